@@ -1,0 +1,99 @@
+"""Forests that are too large to send to every task.
+
+Trees without a depth limit grow with the training data. Only their trunks are kept in memory;
+the branches below stay in a table, and rows are shuffled to the branches to be scored.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staycast.models.binning import Binning
+from staycast.models.blocks import from_payload, records, to_payload
+from staycast.models.classifiers import Classifier, TreeEnsemble
+from staycast.models.encoding import Encoding
+from staycast.models.trees import NODE, WAITING, leaf_values, route, rows_by_node
+from staycast.operators.sizing import task_count
+from staycast.session import checkpoint, map_batches
+
+# The most tree nodes (40 bytes each) that are ever held in one process or sent to tasks.
+MAX_NODES = 2_500_000
+
+BRANCH_SCHEMA = "tree long, node long, nodes long, branch binary"
+# The number of the pieces that carry what the trunks alone add to the scores.
+_TRUNKS = -1
+
+
+@dataclass(frozen=True, eq=False)
+class LargeForest(Classifier):
+    """Trunks whose waiting nodes continue in ``branches``. Both test bins, not encoded values."""
+
+    binning: Binning
+    trunks: Sequence[np.ndarray]
+    branches: DataFrame
+    gives_log_odds = False
+
+    def in_memory(self) -> TreeEnsemble:
+        """Graft the branches onto the trunks; for a forest known to be within ``MAX_NODES``."""
+        pieces = [[trunk.copy()] for trunk in self.trunks]
+        for tree, node, _, data in sorted(records(self.branches.toArrow().to_batches())):
+            branch = np.frombuffer(data, NODE).copy()
+            branch["left"] += sum(map(len, pieces[tree])) - 1
+            pieces[tree][0][node] = branch[0]
+            pieces[tree].append(branch[1:])
+        trees = [self.binning.with_real_borders(np.concatenate(own)) for own in pieces]
+        return TreeEnsemble(trees, scale=1 / len(trees), gives_log_odds=False)
+
+    def outputs(self, rows: DataFrame, encoding: Encoding, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns of each row, and its mean leaf value as ``output``."""
+        binning, trunks = self.binning, self.trunks
+        columns = dict.fromkeys([*keep, *encoding.slots_by_input()])
+        numbered = checkpoint(rows.select(*columns, F.monotonically_increasing_id().alias("_row")))
+
+        def walk_trunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in encoding.portions(batches):
+                numbers, packed = batch["_row"].to_numpy(), binning.pack(encoding.matrix(batch))
+                bins, settled = binning.unpack(packed), np.zeros(len(numbers))
+                for tree, trunk in enumerate(trunks):
+                    ends, waiting = route(trunk, bins), trunk["slot"] == WAITING
+                    settled += np.where(waiting, 0, trunk["value"]).take(ends)
+                    for node, own in rows_by_node(ends):
+                        if waiting[node]:
+                            yield _piece(tree, node, numbers[own], packed[:, own])
+                yield _piece(_TRUNKS, int(numbers[0]), numbers, settled)
+
+        def walk_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            branch = None
+            for batch in batches:
+                numbers, values = [], []
+                for tree, _, payload, data in records([batch]):
+                    if data is not None:
+                        branch = np.frombuffer(data, NODE)
+                        continue
+                    own, content = from_payload(payload)
+                    numbers.append(own)
+                    is_settled = tree == _TRUNKS
+                    values.append(content if is_settled else leaf_values(branch, binning.unpack(content)))
+                if numbers:
+                    terms = pa.table({"_row": np.concatenate(numbers), "v": np.concatenate(values)})
+                    sums = terms.group_by("_row", use_threads=False).aggregate([("v", "sum")])
+                    yield from sums.select(["_row", "v_sum"]).to_batches()
+
+        sums = (
+            numbered.transform(map_batches, walk_trunks, "tree long, node long, payload binary")
+            .unionByName(self.branches.drop("nodes"), allowMissingColumns=True)
+            .repartition(task_count(rows.sparkSession), "tree", "node")
+            .sortWithinPartitions("tree", "node", F.isnull("branch"))
+            .transform(map_batches, walk_branches, "_row long, output double")
+            .groupBy("_row")
+            .agg((F.sum("output") / len(trunks)).alias("output"))
+        )
+        return numbered.select(*keep, "_row").join(sums, "_row").drop("_row")
+
+
+def _piece(tree: int, node: int, numbers: np.ndarray, content: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"tree": [tree], "node": [node], "rows": [to_payload((numbers, content))]})
