@@ -2,14 +2,15 @@
 
 Iterative learners read the same rows a hundred times. Encoding the rows once into compressed
 blocks makes every later pass one narrow Spark job that returns only sums. Blocks are never
-updated and passes keep no state on the executors, so a lost executor costs no more than encoding
-its share again.
+updated and passes keep no state on the executors, so a lost executor costs no more than reading
+its share from the checkpoint again.
 """
 
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.operators.sizing import task_count
-from staycast.session import map_batches
+from staycast.session import checkpoint, map_batches
 
 # At most this many partial sums meet in one place; more are added up in stages.
 FAN_IN = 32
+# Below this many rows, a block costs a pass more in overhead than in arithmetic.
+SMALL_BLOCK_ROWS = 25_000
 
 Block = Sequence[np.ndarray]
 BlockSums = Callable[[int, Block], Iterable[tuple[int, np.ndarray]]]
 
+BLOCK_SCHEMA = "training_set long, payload binary"
 _SUMS_SCHEMA = "key long, lane long, payload binary"
 
 
@@ -101,5 +105,23 @@ class Blocks:
         return partials
 
 
+def store_blocks(encoded: DataFrame, sets: int, rows_per_set: int) -> Blocks:
+    """Checkpoint and cache blocks. The slivers that a small table yields are merged first."""
+    partitions, lanes = encoded.rdd.getNumPartitions(), max(2, rows_per_set // SMALL_BLOCK_ROWS)
+    if lanes < partitions:
+        partitions = sets * lanes
+        target = F.col("training_set").cast("int") * lanes + F.spark_partition_id() % lanes
+        gathered = encoded.withColumn("target", target).repartitionById(partitions, "target")
+        encoded = map_batches(gathered.drop("target"), _merge_blocks, BLOCK_SCHEMA)
+    return Blocks(checkpoint(encoded).persist(), partitions)
+
+
+def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for training_set, own in groupby(records(batches), key=lambda record: record[0]):
+        arrays = zip(*(from_payload(payload) for _, payload in own))
+        block = [np.concatenate(pieces, axis=-1) for pieces in arrays]
+        yield pa.record_batch({"training_set": [training_set], "payload": [to_payload(block)]})
+
+
 def _total(partials: pa.Table) -> np.ndarray:
     return sum(from_payload(payload.as_py()) for payload in partials["payload"])

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from staycast.models.trees import leaf_values
+from staycast.models.trees import sum_of_leaves
 
 
 class Classifier:
@@ -92,10 +92,7 @@ class TreeEnsemble(Classifier):
         return np.unique(tested[tested >= 0]).tolist()
 
     def output(self, matrix: np.ndarray) -> np.ndarray:
-        total = np.zeros(matrix.shape[1])
-        for tree in self.trees:
-            total += leaf_values(tree, matrix)
-        return self.intercept + self.scale * total
+        return self.intercept + self.scale * sum_of_leaves(self.trees, matrix)
 
     def terms_using(self, slots: Sequence[int]) -> "TreeEnsemble":
         wanted = set(slots)

@@ -123,8 +123,9 @@ class _Grower:
         starts = (sizes.cumsum().reshape(sizes.shape) - sizes).T.copy()
         columns = (slots * bins.shape[1]).T.copy()
         total, values = sizes.sum(), bins.ravel()
-        cells = starts.take(places, axis=1) + values.take(columns.take(places, axis=1) + rows)
-        cells += labels[rows] * total
+        cells, class_starts = np.empty((len(starts), len(rows)), int), labels[rows] * total
+        for own, start, column in zip(cells, starts, columns):
+            np.add(start[places] + class_starts, values[column[places] + rows], out=own)
         return np.bincount(cells.ravel(), minlength=2 * total).reshape(2, total)
 
     def split(self, tree: np.ndarray, counts: np.ndarray, slots: np.ndarray, draws: np.ndarray):
@@ -193,8 +194,8 @@ class _Grower:
 def _in_open_nodes(tree: np.ndarray, rows: np.ndarray, ends: np.ndarray):
     """Those of the rows that end in an open node, and that node's place among the open ones."""
     is_open = tree["slot"] == OPEN
-    inside = is_open.take(ends)
-    return rows[inside], (is_open.cumsum() - 1).take(ends[inside])
+    inside = is_open[ends]
+    return rows[inside], (is_open.cumsum() - 1)[ends[inside]]
 
 
 def _grow_by_level(blocks: Blocks, growers: Sequence[_Grower]) -> list[np.ndarray]:

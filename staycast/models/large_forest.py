@@ -16,7 +16,7 @@ from staycast.models.binning import Binning
 from staycast.models.blocks import from_payload, records, to_payload
 from staycast.models.classifiers import Classifier, TreeEnsemble
 from staycast.models.encoding import Encoding
-from staycast.models.trees import NODE, WAITING, leaf_values, route, rows_by_node
+from staycast.models.trees import NODE, WAITING, route, rows_by_node, sum_of_leaves
 from staycast.operators.sizing import task_count
 from staycast.session import checkpoint, map_batches
 
@@ -76,8 +76,9 @@ class LargeForest(Classifier):
                         continue
                     own, content = from_payload(payload)
                     numbers.append(own)
-                    is_settled = tree == _TRUNKS
-                    values.append(content if is_settled else leaf_values(branch, binning.unpack(content)))
+                    if tree != _TRUNKS:
+                        content = sum_of_leaves([branch], binning.unpack(content))
+                    values.append(content)
                 if numbers:
                     terms = pa.table({"_row": np.concatenate(numbers), "v": np.concatenate(values)})
                     sums = terms.group_by("_row", use_threads=False).aggregate([("v", "sum")])

@@ -263,6 +263,7 @@ def _indicator_slots(name: str, cells: pd.DataFrame, class_rows: np.ndarray) ->
     counts = np.zeros((len(categories), 2))
     np.add.at(counts, (codes, cells[LABEL].to_numpy()), cells["n"].to_numpy())
     mode = counts.sum(axis=1).argmax()
+    counts[mode] += class_rows - counts.sum(axis=0)
     shares = counts / np.maximum(class_rows, 1)
     return [
         _Slot(indicator_feature(name, category, code == mode), p, p * (1 - p), np.array([0.5]))

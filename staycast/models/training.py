@@ -4,7 +4,6 @@ Cross-validation fits the same learners on five overlapping training sets, and t
 fits one learner on two. Doing those fits side by side costs about as many Spark jobs as one.
 """
 
-import math
 from collections.abc import Callable, Collection, Hashable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
@@ -18,15 +17,12 @@ from pyspark.sql import functions as F
 from staycast.customers import ID, LABEL
 from staycast.functions.hashing import shuffle_key
 from staycast.models.binning import Binning
-from staycast.models.blocks import Block, Blocks, to_payload
+from staycast.models.blocks import BLOCK_SCHEMA, Block, Blocks, store_blocks, to_payload
 from staycast.models.classifiers import Classifier
 from staycast.models.encoding import Encoding
 from staycast.models.summary import PART, Summary, summarize
 from staycast.session import map_batches, run_together
 
-# Below this many rows, starting another task costs a pass more time than it saves.
-ROWS_PER_TASK = 8_000
-
 
 @dataclass(frozen=True)
 class Model:
@@ -74,11 +70,10 @@ class TrainingSets:
                         block = build(index, encoding.matrix(own), labels, own["_key"].to_numpy())
                         yield pa.record_batch({"set": [index], "payload": [to_payload(block)]})
 
-        table = self.rows.transform(map_batches, encode, "training_set long, payload binary")
-        wanted = max(2, math.ceil(sum(s.rows for s in self.summaries) / ROWS_PER_TASK))
-        partitions = min(wanted, self.rows.rdd.getNumPartitions())
-        self.cached.append(table.coalesce(partitions).persist())
-        return Blocks(self.cached[-1], partitions)
+        encoded = map_batches(self.rows, encode, BLOCK_SCHEMA)
+        blocks = store_blocks(encoded, len(sets), max(summary.rows for summary in self.summaries))
+        self.cached.append(blocks.table)
+        return blocks
 
 
 # A learner is a frozen dataclass of settings. The trainer that is registered for its type takes

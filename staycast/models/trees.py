@@ -1,6 +1,6 @@
 """Binary decision trees, each one array of nodes with the root first."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -38,21 +38,35 @@ def split_nodes(
     return grown
 
 
-def route(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """The node in which each row ends, for a matrix of slots x rows."""
+def route(tree: np.ndarray, matrix: np.ndarray, outcomes: dict | None = None) -> np.ndarray:
+    """The node in which each row ends, for a matrix of slots x rows.
+
+    Trees that are given the same ``outcomes`` dictionary share the tests they have in common.
+    """
     rows = matrix.shape[1]
-    slots, lefts, borders = tree["slot"], tree["left"], tree["border"].astype(matrix.dtype)
     if len(tree) == 1:
         return np.zeros(rows, np.intp)
-
     if len(tree) <= min(255, max(31, rows // 64)):
-        # Small trees: evaluating every test on whole columns beats looking up each row's own.
-        ends = list(np.arange(len(tree), dtype=np.uint8))
-        for node in np.flatnonzero(slots >= 0)[::-1].tolist():
-            left, right = ends[lefts[node]], ends[lefts[node] + 1]
-            ends[node] = left ^ (matrix[slots[node]] > borders[node]).view(np.uint8) * (left ^ right)
-        return ends[0].astype(np.intp)
+        return _route_by_tests(tree, matrix, {} if outcomes is None else outcomes)
+    return _route_by_rows(tree, matrix)
+
 
+def _route_by_tests(tree: np.ndarray, matrix: np.ndarray, outcomes: dict) -> np.ndarray:
+    """Evaluate every test on all rows, and resolve the tree from the leaves up."""
+    ends = list(range(len(tree)))
+    for node, (slot, left, border, *_) in reversed(list(enumerate(tree.tolist()))):
+        if slot >= 0:
+            if (slot, border) not in outcomes:
+                outcomes[slot, border] = (matrix[slot] > matrix.dtype.type(border)).view(np.uint8)
+            ends[node] = outcomes[slot, border] * (ends[left] ^ ends[left + 1])
+            ends[node] ^= ends[left]
+    return ends[0].astype(np.intp)
+
+
+def _route_by_rows(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Move each row down its own path, setting aside those that have arrived now and then."""
+    rows = matrix.shape[1]
+    slots, lefts, borders = tree["slot"], tree["left"], tree["border"].astype(matrix.dtype)
     is_split = slots >= 0
     starts = np.where(is_split, slots, 0).astype(np.intp) * rows
     lefts = np.where(is_split, lefts, np.arange(len(tree)))
@@ -67,9 +81,12 @@ def route(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return ends
 
 
-def leaf_values(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """The value of the node in which each row ends."""
-    return tree["value"][route(tree, matrix)]
+def sum_of_leaves(trees: Iterable[np.ndarray], matrix: np.ndarray) -> np.ndarray:
+    """Per row, the values of the nodes in which it ends, added up in the order of the trees."""
+    total, outcomes = np.zeros(matrix.shape[1]), {}
+    for tree in trees:
+        total += tree["value"][route(tree, matrix, outcomes)]
+    return total
 
 
 def rows_by_node(ends: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
