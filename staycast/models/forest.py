@@ -19,8 +19,15 @@ from pyspark.sql import functions as F
 
 from staycast.models.binning import Binning
 from staycast.models.blocks import Block, Blocks, from_payload, records, to_payload
-from staycast.models.classifiers import Classifier, TreeEnsemble
-from staycast.models.large_forest import BRANCH_SCHEMA, MAX_NODES, LargeForest
+from staycast.models.classifiers import Classifier
+from staycast.models.large_forest import (
+    BRANCH_SCHEMA,
+    MAX_NODES,
+    LargeForest,
+    averaged,
+    fits_in_memory,
+    graft,
+)
 from staycast.models.training import TrainingSets, trains
 from staycast.models.trees import LEAF, OPEN, WAITING, new_nodes, route, rows_by_node, split_nodes
 from staycast.operators.sizing import task_count
@@ -54,35 +61,32 @@ class Forest:
 @trains(Forest)
 def fit_forests(learners: Sequence[Forest], data: TrainingSets) -> list[list[Classifier]]:
     """Grow all the trees of all the forests together."""
-    growers = [
-        _Grower(learner, index, number, data.binnings[index], weights, BRANCH_ROWS)
-        for learner in learners
-        for index, weights in enumerate(s.class_weights(True) for s in data.summaries)
-        for number in range(learner.trees)
-    ]
+    weights = [summary.class_weights(balanced=True) for summary in data.summaries]
+    growers, members = [], {}
+    for learner in learners:
+        for index, binning in enumerate(data.binnings):
+            members[learner, index] = range(len(growers), len(growers) + learner.trees)
+            growers += [
+                _Grower(learner, index, number, binning, weights[index], BRANCH_ROWS)
+                for number in range(learner.trees)
+            ]
     blocks = data.binned_blocks(with_keys=True)
     trees = _grow_by_level(blocks, growers)
-    unfinished = {key for key, tree in enumerate(trees) if WAITING in tree["slot"]}
-    if unfinished:
-        branches = _finish_branches(blocks, {k: (growers[k], trees[k]) for k in unfinished})
-        fits_in_memory = branches.agg(F.sum("nodes")).first()[0] <= MAX_NODES
 
-    forests, start = [], 0
-    for learner in learners:
-        forests.append([])
-        for binning in data.binnings:
-            keys = range(start, start := start + learner.trees)
-            trunks = [trees[key] for key in keys]
-            if unfinished.isdisjoint(keys):
-                whole = [binning.with_real_borders(tree) for tree in trunks]
-                forest = TreeEnsemble(whole, scale=1 / len(whole), gives_log_odds=False)
-            else:
-                own = branches.where(F.col("tree").between(keys[0], keys[-1]))
-                own = own.withColumn("tree", F.col("tree") - keys[0])
-                forest = LargeForest(binning, trunks, own)
-                forest = forest.in_memory() if fits_in_memory else forest
-            forests[-1].append(forest)
-    return forests
+    trunks = {k: (growers[k], tree) for k, tree in enumerate(trees) if WAITING in tree["slot"]}
+    branches = _finish_branches(blocks, trunks) if trunks else None
+    if trunks and fits_in_memory(branches):
+        trees, trunks = graft(trees, branches), {}
+
+    def assemble(keys: range) -> Classifier:
+        binning, own = growers[keys[0]].binning, trees[keys.start : keys.stop]
+        if trunks.keys().isdisjoint(keys):
+            return averaged(binning, own)
+        stored = branches.where(F.col("tree").between(keys[0], keys[-1]))
+        return LargeForest(binning, own, stored.withColumn("tree", F.col("tree") - keys[0]))
+
+    sets = range(len(data.sets))
+    return [[assemble(members[learner, index]) for index in sets] for learner in learners]
 
 
 @dataclass(frozen=True, eq=False)

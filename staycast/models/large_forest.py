@@ -26,6 +26,8 @@ MAX_NODES = 2_500_000
 BRANCH_SCHEMA = "tree long, node long, nodes long, branch binary"
 # The number of the pieces that carry what the trunks alone add to the scores.
 _TRUNKS = -1
+# Leaf values are added up in no fixed order. On this grid the sums are exact, so equal rows tie.
+_GRID = 2.0**-40
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,17 +39,6 @@ class LargeForest(Classifier):
     branches: DataFrame
     gives_log_odds = False
 
-    def in_memory(self) -> TreeEnsemble:
-        """Graft the branches onto the trunks; for a forest known to be within ``MAX_NODES``."""
-        pieces = [[trunk.copy()] for trunk in self.trunks]
-        for tree, node, _, data in sorted(records(self.branches.toArrow().to_batches())):
-            branch = np.frombuffer(data, NODE).copy()
-            branch["left"] += sum(map(len, pieces[tree])) - 1
-            pieces[tree][0][node] = branch[0]
-            pieces[tree].append(branch[1:])
-        trees = [self.binning.with_real_borders(np.concatenate(own)) for own in pieces]
-        return TreeEnsemble(trees, scale=1 / len(trees), gives_log_odds=False)
-
     def outputs(self, rows: DataFrame, encoding: Encoding, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns of each row, and its mean leaf value as ``output``."""
         binning, trunks = self.binning, self.trunks
@@ -78,7 +69,7 @@ class LargeForest(Classifier):
                     numbers.append(own)
                     if tree != _TRUNKS:
                         content = sum_of_leaves([branch], binning.unpack(content))
-                    values.append(content)
+                    values.append(np.rint(content / _GRID) * _GRID)
                 if numbers:
                     terms = pa.table({"_row": np.concatenate(numbers), "v": np.concatenate(values)})
                     sums = terms.group_by("_row", use_threads=False).aggregate([("v", "sum")])
@@ -96,5 +87,27 @@ class LargeForest(Classifier):
         return numbered.select(*keep, "_row").join(sums, "_row").drop("_row")
 
 
+def fits_in_memory(branches: DataFrame) -> bool:
+    """Whether the stored branches have at most ``MAX_NODES`` nodes in all."""
+    return branches.agg(F.sum("nodes")).first()[0] <= MAX_NODES
+
+
+def graft(trunks: Sequence[np.ndarray], branches: DataFrame) -> list[np.ndarray]:
+    """Fetch branches that fit in memory, and put each in the place of its waiting node."""
+    pieces = [[trunk.copy()] for trunk in trunks]
+    for tree, node, _, data in sorted(records(branches.toArrow().to_batches())):
+        branch = np.frombuffer(data, NODE).copy()
+        branch["left"] += sum(map(len, pieces[tree])) - 1
+        pieces[tree][0][node] = branch[0]
+        pieces[tree].append(branch[1:])
+    return [np.concatenate(own) for own in pieces]
+
+
+def averaged(binning: Binning, trees: Sequence[np.ndarray]) -> TreeEnsemble:
+    """The classifier that averages whole trees which were grown on bins."""
+    trees = [binning.with_real_borders(tree) for tree in trees]
+    return TreeEnsemble(trees, scale=1 / len(trees), gives_log_odds=False)
+
+
 def _piece(tree: int, node: int, numbers: np.ndarray, content: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"tree": [tree], "node": [node], "rows": [to_payload((numbers, content))]})

@@ -225,8 +225,9 @@ def _numeric_slot(name: str, cells: pd.DataFrame, median: float, class_rows: np.
     label = np.append(cells[LABEL], [0, 1])
     gaps = class_rows - np.bincount(cells[LABEL], cells["n"], minlength=2)
     rows = np.append(cells["n"], gaps)
+    # A cell of one repeated value must not keep any rounding noise, or a constant would vary.
     means = np.append(np.clip(cells["mean"], cells["low"], cells["high"]), [median, median])
-    variances = np.append(cells["variance"], [0.0, 0.0])
+    variances = np.append(cells["variance"].where(cells["low"] < cells["high"], 0), [0.0, 0.0])
 
     def pooled(weights: np.ndarray) -> tuple[float, float]:
         shares = weights / max(weights.sum(), 1)

@@ -3,7 +3,7 @@
 Every operator reduces the table to cell counts in one pass and then works on those counts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,6 +49,12 @@ def crosstab(cells: DataFrame) -> DataFrame:
     )
 
 
+def wide_crosstab(cells: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """One row per category, and a count column for each outcome that ``columns`` names."""
+    counts = cells.groupBy(*CATEGORY).pivot("outcome", list(columns)).sum("n")
+    return counts.fillna(0).withColumnsRenamed(dict(columns))
+
+
 def mosaic_shares(cells: DataFrame) -> DataFrame:
     """Tiles as wide as the category's share and as high as the outcome's share within it."""
     cells = cells.where(F.isnotnull("outcome"))

@@ -110,10 +110,11 @@ def variance_inflation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     complete = df.select(values.alias("values")).select(
         *(F.get("values", i).alias(name) for i, name in enumerate(columns))
     )
-    n, means, covariance = (
+    n, varies, means, covariance = (
         complete.dropna()
         .agg(
             F.count("*"),
+            F.array(*(F.min(name) < F.max(name) for name in columns)),
             F.array(*map(F.avg, columns)),
             F.array(*(F.array(*(F.covar_pop(a, b) for b in columns)) for a in columns)),
         )
@@ -121,7 +122,7 @@ def variance_inflation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     factors = [None] * (len(columns) + 1)
     if n:
-        means, covariance = np.array(means), np.array(covariance)
+        means, covariance = np.array(means), np.array(covariance) * np.outer(varies, varies)
         about_zero = np.outer([*means, 1.0], [*means, 1.0]) + np.pad(covariance, (0, 1))
         factors = [_inflation(covariance, index) for index in range(len(columns))]
         factors.append(_inflation(about_zero, len(columns)))

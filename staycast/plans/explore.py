@@ -114,6 +114,13 @@ def binary_correlations(customers: DataFrame) -> DataFrame:
     return correlation.correlation_matrix(with_binary_columns(customers), YES_NO_COLUMNS)
 
 
+def encoded_table(customers: DataFrame) -> DataFrame:
+    """All predictors and the target as numbers, with dummy coding for multi-valued text."""
+    numeric = with_binary_columns(with_numeric_total(nans_as_nulls(customers)))
+    vocabulary = indicators.learn_categories(customers, ONE_HOT_COLUMNS)
+    return indicators.one_hot_drop_first(numeric, vocabulary)
+
+
 def explore_and_encode(customers: DataFrame, output_dir: str) -> DataFrame:
     """Profile all customers, then analyse and encode those who are past their first month.
 
@@ -157,17 +164,11 @@ def exploration_report(customers: DataFrame, output_dir: str) -> DataFrame:
     Writes one table per report into ``output_dir``, and the all-numeric table ``encoded``.
     Returns the headline figures by ``section``, ``variable`` and ``item``.
     """
-
-    def encoded() -> DataFrame:
-        numeric = with_binary_columns(with_numeric_total(nans_as_nulls(customers.drop(ID))))
-        vocabulary = indicators.learn_categories(customers, ONE_HOT_COLUMNS)
-        return indicators.one_hot_drop_first(numeric, vocabulary)
-
     reports = _write_reports(
         customers,
         output_dir,
         {
-            "encoded": encoded,
+            "encoded": lambda: encoded_table(customers.drop(ID)),
             "histograms": lambda: measure_histograms(customers),
             "histograms_by_churn": lambda: measure_histograms_by_churn(customers),
             "crosstabs": lambda: churn_crosstab(churn_cells(customers)),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.customers import ID, PROFILE_COLUMNS, build_features, with_label
+from staycast.customers import ID, LABEL, PROFILE_COLUMNS, build_features, with_label
 from staycast.models.store import read_model_tables
 from staycast.operators import leakage, replay
 from staycast.operators.reshape import stack_tables
@@ -28,6 +28,25 @@ def cross_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return leakage.cross_split_rows(_fingerprinted(spark, data_dir))
 
 
+def shared_profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many profiles both sides share, and how many of those have mixed labels."""
+    return leakage.shared_profile_summary(_fingerprinted(spark, data_dir))
+
+
+def shared_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers who are in both the training and the test data."""
+    return leakage.shared_ids(stack_tables(read_sides(spark, data_dir), "split"))
+
+
+def labels_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's training label next to their test label; null on a side they are not on."""
+    train, test = (
+        with_label(table).select(ID, F.col(LABEL).alias(f"{side}_label"))
+        for side, table in read_sides(spark, data_dir).items()
+    )
+    return train.join(test, ID, "full")
+
+
 def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved boosted model's audit for shared ids and profiles, telltale inputs and overfit."""
     saved = read_model_tables(spark, data_dir)["boosted"]

@@ -31,6 +31,22 @@ WINDOW twins AS (PARTITION BY {_PROFILE})
 QUALIFY other_side_rows > 0
 """
 
+_SHARED = """count(*) AS shared_groups, coalesce(sum(total_rows), 0)::BIGINT AS shared_rows,
+    count(*) FILTER (len(labels) = 1) AS same_label_groups,
+    count(*) FILTER (len(labels) = 2) AS mixed_label_groups"""
+
+SHARED_PROFILE_SUMMARY = f"""
+SELECT {_SHARED} FROM ({PROFILE_GROUPS}) WHERE train_rows > 0 AND test_rows > 0
+"""
+
+SHARED_CUSTOMER_IDS = "SELECT customerid FROM subscribers JOIN holdout_subscribers USING (customerid)"
+
+LABELS_SIDE_BY_SIDE = f"""
+SELECT customerid, max({LABEL}) FILTER (split = 'train') AS train_label,
+    max({LABEL}) FILTER (split = 'test') AS test_label
+FROM {_BOTH_SIDES} GROUP BY customerid
+"""
+
 _SCORED_SIDES = f"""(
 SELECT s.*, {LABEL} AS y_true
 FROM {boosted_scores(_BOTH_SIDES, "split, customerid")} s
@@ -46,9 +62,7 @@ FROM (SELECT
     (SELECT bool_or(name = 'customerid') FROM names) AS id_used_as_feature,
     (SELECT coalesce(list(input_name ORDER BY input_name), []) FROM names
         WHERE name LIKE '%churn%' OR name IN ('target', 'label', 'y')) AS target_like_inputs,
-    count(*) AS shared_groups, coalesce(sum(total_rows), 0)::BIGINT AS shared_rows,
-    count(*) FILTER (len(labels) = 1) AS same_label_groups,
-    count(*) FILTER (len(labels) = 2) AS mixed_label_groups,
+    {_SHARED},
     (SELECT (metadata_json ->> 'decision_threshold')::DOUBLE FROM model_metadata
         WHERE model_name = 'boosted') AS decision_threshold,
     (SELECT f2 FROM sides WHERE split = 'train') AS train_f2,

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from staycast.customers import ID, SEGMENT_VARIABLES, THRESHOLD
 from staycast.operators import evaluation, metrics, thresholds
+from staycast.operators.ordering import top_rows
 from staycast.plans.briefing import write_briefing
 from staycast.session import checkpoint, scratch_folder
 from staycast.sources.files import publish_csv, write_report
 from staycast.sources.tables import read_table
 
 BY_SPLIT = ["split"]
+BEST_CUTOFFS = 10
 
 
 def decision_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +48,14 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_csv(sweep, scratch_folder(spark, "threshold-sweep"))
 
 
+def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best cutoffs on the validation rows, which show how flat the optimum is."""
+    validation = _saved_scores(spark, data_dir).where(F.col("split") == "validation")
+    sweep = thresholds.threshold_sweep(validation)
+    best = top_rows(sweep, [], thresholds.cutoff_preference(), BEST_CUTOFFS)
+    return best.select("place", "threshold", *thresholds.SWEEP_METRICS)
+
+
 def select_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cutoff with the best validation F2, and how it performs on every split."""
     sweep = checkpoint(thresholds.threshold_sweep(_saved_scores(spark, data_dir), BY_SPLIT))
@@ -69,6 +79,11 @@ def evaluation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_report(record, scratch_folder(spark, "evaluation"))
 
 
+def evaluation_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of :func:`evaluation_summary` as a list of names and figures."""
+    return evaluation_summary(spark, data_dir).unpivot([], None, "name", "figure")
+
+
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split and customer segment, how well the stored scores rank and decide."""
     scores, subscribers = _saved_scores(spark, data_dir), read_table(spark, data_dir, "subscribers")
@@ -93,6 +108,15 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_csv(_leaderboard(spark, data_dir), scratch_folder(spark, "leaderboard"))
 
 
+def gain_over_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each family's average precision lies above that of the majority baseline."""
+    board = checkpoint(_leaderboard(spark, data_dir).select("model_name", "pr_auc_mean"))
+    floor = board.where(F.col("model_name") == "majority_baseline").select("pr_auc_mean").scalar()
+    return board.withColumn("baseline_pr_auc", floor).withColumn(
+        "gain", F.col("pr_auc_mean") - F.col("baseline_pr_auc")
+    )
+
+
 def briefing_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formatted headline numbers on the customers, the model search and the test results."""
     return write_briefing(

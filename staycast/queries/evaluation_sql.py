@@ -63,6 +63,12 @@ SELECT split, threshold_pct, threshold_pct / 100 AS threshold, tp, fp, fn, {_SWE
 FROM {_SWEEP}
 """
 
+BEST_THRESHOLDS = f"""
+SELECT row_number() OVER (ORDER BY f2 DESC, "precision" DESC, threshold)::INT AS place, threshold,
+    {_SWEEP_METRICS}
+FROM ({THRESHOLD_SWEEP}) WHERE split = 'validation' QUALIFY place <= 10
+"""
+
 SELECT_THRESHOLD = f"""
 WITH sweep AS MATERIALIZED {_SWEEP}
 SELECT split, threshold_pct / 100 AS selected_threshold, n, {_SWEEP_METRICS} FROM sweep
@@ -95,6 +101,11 @@ SELECT (SELECT max(decision_threshold) FROM saved_scores WHERE split = 'test' AN
 FROM {_SIDES}
 """
 
+EVALUATION_FIGURES = f"""
+SELECT * FROM (SELECT COLUMNS(*)::DOUBLE FROM ({EVALUATION_SUMMARY}))
+UNPIVOT INCLUDE NULLS (figure FOR name IN (COLUMNS(*)))
+"""
+
 _SEGMENT_SCORES = categories(
     "saved_scores JOIN subscribers USING (customerid)",
     SEGMENTS,
@@ -130,6 +141,13 @@ SELECT model_name, row_number() OVER ({_MERIT})::INT AS place, * EXCLUDE (model_
     QUALIFY row_number() OVER (PARTITION BY model_name {_MERIT}) = 1)
 """
 
+GAIN_OVER_BASELINE = f"""
+SELECT model_name, pr_auc_mean,
+    max(pr_auc_mean) FILTER (model_name = 'majority_baseline') OVER () AS baseline_pr_auc,
+    pr_auc_mean - baseline_pr_auc AS gain
+FROM ({MODEL_LEADERBOARD})
+"""
+
 _BRIEFED = "tp, fp, fn, tn, precision, recall, f2, predicted_positive_rate, pr_auc"
 
 BRIEFING_FIGURES = f"""

@@ -46,6 +46,13 @@ def churn_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.churn_crosstab(explore.churn_cells(_subscribers(spark, data_dir)))
 
 
+def churn_crosstab_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crosstabs as they are read: known stayers and leavers side by side per category."""
+    columns = {"No": "stayers", "Yes": "churners"}
+    known = _subscribers(spark, data_dir).where(F.col(TARGET).isin(*columns))
+    return association.wide_crosstab(explore.churn_cells(known), columns)
+
+
 def mosaic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mosaic tiles of six predictors against churn."""
     return explore.plan_mosaics(_subscribers(spark, data_dir))
@@ -56,6 +63,11 @@ def chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return association.chi_square_tests(explore.churn_cells(_subscribers(spark, data_dir)))
 
 
+def significant_variables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categorical predictors whose association with churn is significant at 5%."""
+    return association.significant_variables(explore.churn_cells(_subscribers(spark, data_dir)))
+
+
 def pairwise_category_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For predictors associated with churn, how the rates of any two categories compare."""
     return association.pairwise_tests(explore.churn_cells(_subscribers(spark, data_dir)))

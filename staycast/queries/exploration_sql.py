@@ -60,6 +60,12 @@ JOIN (SELECT variable, sum(n) AS total FROM cells GROUP BY ALL) USING (variable)
 LEFT JOIN cells USING (variable, category, churn)
 """
 
+CHURN_CROSSTAB_WIDE = f"""
+SELECT variable, category, count(*) FILTER (churn = 'No') AS stayers,
+    count(*) FILTER (churn = 'Yes') AS churners
+FROM {categories("subscribers", _PREDICTORS, "churn")} WHERE churn IN ('No', 'Yes') GROUP BY ALL
+"""
+
 MOSAIC_SHARES = f"""
 WITH short(variable, category, name) AS (VALUES
     ('paymentmethod', 'Electronic check', 'E-check'),
@@ -101,6 +107,10 @@ SELECT *, p_value < 0.05 AS significant FROM (
         WHERE dof > 0))
 """
 
+SIGNIFICANT_VARIABLES = f"""
+SELECT * EXCLUDE (significant) FROM ({CHI_SQUARE_TESTS}) WHERE significant
+"""
+
 PAIRWISE_CATEGORY_TESTS = f"""
 WITH rates AS (
     SELECT variable, category, avg({LABEL}) AS rate

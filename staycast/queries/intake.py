@@ -7,7 +7,9 @@ from staycast.customers import (
     CUSTOMER_COLUMNS,
     CUSTOMER_TYPES,
     ID,
+    MEASURES,
     MODEL_INPUTS,
+    TARGET,
     build_features,
     with_numeric_total,
 )
@@ -49,6 +51,20 @@ def clean_total_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def blank_total_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscribers with a blank total or no tenure yet, to show that the two go together."""
+    return (
+        read_table(spark, data_dir, "subscribers")
+        .where((F.col("totalcharges") == " ") | (F.col("tenure") == 0))
+        .select(ID, *MEASURES, TARGET)
+    )
+
+
+def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscribers without a gap in any column, once the total is read as a number."""
+    return with_numeric_total(read_table(spark, data_dir, "subscribers")).dropna()
+
+
 def dictionary_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in the feed that break the data dictionary, once per record and column."""
     folder = scratch_folder(spark, "validation")

@@ -10,6 +10,7 @@ from staycast.queries.common_sql import (
     features,
     names,
     number,
+    with_total,
 )
 
 _FIELD = '("(?:[^"]|"")*"|[^,"][^,]*|),'
@@ -70,6 +71,15 @@ SELECT *, (parsed_total IS NULL)::INT AS totalcharges_was_missing,
 FROM (SELECT customerid, {number("totalcharges")} AS parsed_total FROM subscribers)
 """
 
+BLANK_TOTAL_CUSTOMERS = """
+SELECT customerid, tenure, monthlycharges, totalcharges, churn FROM subscribers
+WHERE totalcharges = ' ' OR tenure = 0
+"""
+
+COMPLETE_CASES = f"""
+SELECT * FROM {with_total("subscribers")} WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(monthlycharges)
+"""
+
 _CHECKED = f"{TEXT_PREDICTORS}, seniorcitizen, tenure, churn"
 
 DICTIONARY_VIOLATIONS = f"""

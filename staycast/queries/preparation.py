@@ -7,7 +7,9 @@ from staycast.functions.numbers import finite
 from staycast.models.store import save_encoding
 from staycast.models.summary import fit_encoding
 from staycast.operators import splits
+from staycast.operators.rates import with_balanced_weights
 from staycast.operators.reshape import columns_by_role
+from staycast.plans.explore import encoded_table
 from staycast.session import scratch_folder
 from staycast.sources.tables import read_features, read_table
 
@@ -32,6 +34,16 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.stratified_folds(_labels(spark, data_dir))
 
 
+def balanced_row_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training weight of each subscriber that makes both classes count equally."""
+    return with_balanced_weights(_labels(spark, data_dir))
+
+
+def one_hot_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscribers as an all-numeric table, with an indicator per category but the first."""
+    return encoded_table(read_table(spark, data_dir, "subscribers"))
+
+
 def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save fill values, scaling and vocabularies; one row per encoded feature."""
     encoding = fit_encoding(read_features(spark, data_dir, "subscribers"), MODEL_INPUTS)

@@ -1,6 +1,7 @@
 """DuckDB specifications of the preparation queries."""
 
 from staycast.queries.common_sql import (
+    LABEL,
     NUMERIC_INPUTS,
     TEXT_INPUTS,
     categories,
@@ -12,6 +13,11 @@ from staycast.queries.common_sql import (
 
 BUILD_FEATURES = f"SELECT * FROM {features('subscribers')}"
 
+BALANCED_ROW_WEIGHTS = f"""
+SELECT *, count(*) OVER () / (2 * count(*) OVER (PARTITION BY y_true)) AS balanced_weight
+FROM (SELECT customerid, {LABEL} AS y_true FROM subscribers)
+"""
+
 FIT_PREPROCESSOR = f"""
 WITH training AS MATERIALIZED {features("subscribers")},
 learned AS (

@@ -1,25 +1,47 @@
 """Profiles of the customer tables: shape, gaps, repeats, domains and class balance."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staycast.customers import (
     CUSTOMER_COLUMNS,
     ID,
     MEASURES,
+    MODEL_INPUTS,
+    build_features,
     quality_checks,
     with_label,
     with_numeric_total,
 )
 from staycast.operators import distributions, profile, rates
+from staycast.operators.reshape import columns_by_role
 from staycast.plans import explore
 from staycast.sources.tables import read_sides, read_table, table_path
 
+PREVIEW_ROWS = 5
+
+
+def customer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five subscribers with the smallest ids, for a first look at the table."""
+    return read_table(spark, data_dir, "subscribers").orderBy(ID).limit(PREVIEW_ROWS)
+
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position, stored type and missing values of each column of the subscribers."""
     return profile.table_profile(spark.read.parquet(table_path(data_dir, "subscribers")))
 
 
+def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model input is scaled or one-hot encoded, and how many gaps it has to fill."""
+    inputs = build_features(read_table(spark, data_dir, "subscribers")).select(*MODEL_INPUTS)
+    numeric, _ = columns_by_role(inputs, MODEL_INPUTS)
+    name = F.col("column_name")
+    role = F.when(name.isin(numeric), "numeric").otherwise("categorical")
+    return profile.table_profile(inputs).select(
+        name.alias("input_name"), role.alias("feature_role"), "missing"
+    )
+
+
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of the data checks that precede training."""
     as_stored = spark.read.parquet(table_path(data_dir, "subscribers"))

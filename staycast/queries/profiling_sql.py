@@ -4,13 +4,18 @@ from staycast.queries.common_sql import (
     CUSTOMER_COLUMNS,
     LABEL,
     MEASURES,
+    NUMERIC_INPUTS,
+    TEXT_INPUTS,
     TEXT_PREDICTORS,
     categories,
     each,
+    features,
     numbers,
     with_total,
 )
 
+CUSTOMER_PREVIEW = "SELECT * FROM subscribers ORDER BY customerid LIMIT 5"
+
 _COLUMN_PROFILE = """
 SELECT '{name}' AS column_name, {position} AS ordinal,
     CASE typeof(any_value({name})) WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
@@ -24,6 +29,17 @@ WITH cleaned AS (
 {each(CUSTOMER_COLUMNS, _COLUMN_PROFILE, " UNION ALL ")}
 """
 
+_INPUT_ROLE = """
+SELECT '{name}' AS input_name,
+    if(typeof(any_value({name})) = 'VARCHAR', 'categorical', 'numeric') AS feature_role,
+    count(*) - count({name}) AS missing
+FROM inputs"""
+
+FEATURE_ROLES = f"""
+WITH inputs AS MATERIALIZED {features("subscribers")}
+{each(f"{NUMERIC_INPUTS}, {TEXT_INPUTS}", _INPUT_ROLE, " UNION ALL ")}
+"""
+
 QUALITY_SUMMARY = f"""
 UNPIVOT (
     SELECT count(*) AS "rows", (SELECT count(*) FROM (DESCRIBE subscribers)) AS "columns",
