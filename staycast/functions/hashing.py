@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from staycast.functions import ColumnOrName
 from staycast.functions.numbers import nan_to_null
@@ -16,19 +16,17 @@ def shuffle_key(purpose: str, seed: int, *columns: ColumnOrName) -> Column:
 
 
 def row_fingerprint(fields: Sequence[StructField]) -> Column:
-    """SHA-256 of the fields' values, as 64 hex digits.
+    """A 128-bit hash of the fields' values, as 32 hex digits.
 
-    Null equals null, NaN counts as null and numbers compare by value. Text is prefixed with its
-    length, so no value can imitate a separator, a null or a neighbouring column.
+    Null equals null, NaN counts as null and numbers compare by value. Spark's hash skips nulls,
+    so their places are hashed as well. Among a trillion rows, the chance of any accidental
+    collision is about 1e-15.
     """
-    return F.sha2(F.concat_ws("|", *(F.coalesce(_spelling(f), F.lit("")) for f in fields)), 256)
-
-
-def _spelling(field: StructField) -> Column:
-    if isinstance(field.dataType, DoubleType | FloatType):
-        # Adding zero turns -0.0 into 0.0.
-        return (nan_to_null(field.name) + 0.0).cast("string")
-    text = F.col(field.name).cast("string")
-    if isinstance(field.dataType, NumericType):
-        return text
-    return F.concat(F.octet_length(text), F.lit(":"), text)
+    # Adding zero turns -0.0 into 0.0.
+    values = [
+        nan_to_null(f.name) + 0.0 if isinstance(f.dataType, DoubleType | FloatType) else f.name
+        for f in fields
+    ]
+    gaps = F.array(*map(F.isnull, values))
+    halves = (F.xxhash64(F.lit(half), gaps, *values) for half in (0, 1))
+    return F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves))

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from staycast.functions import ColumnOrName, as_column
 
 
+def pick(options: Sequence, position: ColumnOrName) -> Column:
+    """The constant at a zero-based position in ``options``."""
+    return F.get(F.lit(list(options)), position)
+
+
 def decode(column: ColumnOrName, mapping: Mapping) -> Column:
     """Translate values by ``mapping``; anything it does not list becomes null."""
     column = as_column(column)

@@ -1,16 +1,13 @@
 """Training rows as cached blocks of arrays, and sums over them.
 
 Iterative learners read the same rows a hundred times. Encoding the rows once into compressed
-blocks makes every later pass one narrow Spark job that returns only sums. Blocks are never
-updated and passes keep no state on the executors, so a lost executor costs no more than reading
-its share from the checkpoint again.
+blocks makes every later pass one narrow Spark job that returns only sums. Passes keep no state on
+the executors, so a lost executor costs no more than reading its share from the checkpoint again.
 """
 
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +21,11 @@ from staycast.session import checkpoint, map_batches
 # At most this many partial sums meet in one place; more are added up in stages.
 FAN_IN = 32
 # Below this many rows, a block costs a pass more in overhead than in arithmetic.
-SMALL_BLOCK_ROWS = 25_000
+SMALL_BLOCK_ROWS = 20_000
+# A table counts as small up to this many such blocks per core.
+SMALL_TABLE_BLOCKS = 16
 
-Block = Sequence[np.ndarray]
+Block = dict[str, np.ndarray]
 BlockSums = Callable[[int, Block], Iterable[tuple[int, np.ndarray]]]
 
 BLOCK_SCHEMA = "training_set long, payload binary"
@@ -44,6 +43,11 @@ def from_payload(payload: bytes):
     return pickle.loads(pa.decompress(memoryview(payload)[8:], int.from_bytes(payload[:8]), "lz4"))
 
 
+def block_record(training_set: int, block: Block) -> pa.RecordBatch:
+    """A block as one row of a table of blocks."""
+    return pa.record_batch({"training_set": [training_set], "payload": [to_payload(block)]})
+
+
 def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of a task's batches as tuples; meant for rows that are whole blocks."""
     for batch in batches:
@@ -51,12 +55,30 @@ def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield tuple(value.as_py() for value in row)
 
 
-@dataclass(frozen=True)
 class Blocks:
-    """A table of ``training_set`` and ``payload``, in a known number of partitions."""
+    """A checkpointed table of ``training_set`` and ``payload``, cached inside a ``with``."""
+
+    def __init__(self, blocks: DataFrame):
+        self.table = checkpoint(blocks)
+        self.partitions = self.table.rdd.getNumPartitions()
+
+    def __enter__(self) -> "Blocks":
+        self.table.persist()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.table.unpersist()
 
-    table: DataFrame
-    partitions: int
+    def rewrite(self, change: Callable[[int, Block], Block]) -> None:
+        """Replace every block by a changed copy, in a new checkpoint."""
+
+        def change_blocks(batches):
+            for training_set, payload in records(batches):
+                yield block_record(training_set, change(training_set, from_payload(payload)))
+
+        changed = checkpoint(map_batches(self.table, change_blocks, BLOCK_SCHEMA))
+        self.table.unpersist()
+        self.table = changed.persist()
 
     def sum(self, block_sums: BlockSums) -> dict[int, np.ndarray]:
         """Add up, per key, the arrays that ``block_sums`` yields for each block."""
@@ -105,22 +127,23 @@ class Blocks:
         return partials
 
 
-def store_blocks(encoded: DataFrame, sets: int, rows_per_set: int) -> Blocks:
-    """Checkpoint and cache blocks. The slivers that a small table yields are merged first."""
-    partitions, lanes = encoded.rdd.getNumPartitions(), max(2, rows_per_set // SMALL_BLOCK_ROWS)
-    if lanes < partitions:
-        partitions = sets * lanes
-        target = F.col("training_set").cast("int") * lanes + F.spark_partition_id() % lanes
-        gathered = encoded.withColumn("target", target).repartitionById(partitions, "target")
-        encoded = map_batches(gathered.drop("target"), _merge_blocks, BLOCK_SCHEMA)
-    return Blocks(checkpoint(encoded).persist(), partitions)
-
-
-def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for training_set, own in groupby(records(batches), key=lambda record: record[0]):
-        arrays = zip(*(from_payload(payload) for _, payload in own))
-        block = [np.concatenate(pieces, axis=-1) for pieces in arrays]
-        yield pa.record_batch({"training_set": [training_set], "payload": [to_payload(block)]})
+def store_blocks(rows: DataFrame, encode: Callable, rows_per_set: Sequence[int]) -> Blocks:
+    """The blocks that ``encode`` makes of the rows' batches.
+
+    A small table is first dealt out by its ``_key`` into as few pieces as keep the cores busy.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    lanes = max(2, max(rows_per_set) // SMALL_BLOCK_ROWS)
+    if lanes > SMALL_TABLE_BLOCKS * cores:
+        blocks = map_batches(rows, encode, BLOCK_SCHEMA)
+    else:
+        lanes = min(lanes, cores)
+        blocks = map_batches(rows.repartition(lanes, "_key"), encode, BLOCK_SCHEMA)
+        if len(rows_per_set) > 1 and lanes < cores:
+            target = F.col("training_set").cast("int") * lanes + F.spark_partition_id()
+            blocks = blocks.withColumn("target", target)
+            blocks = blocks.repartitionById(len(rows_per_set) * lanes, "target").drop("target")
+    return Blocks(blocks)
 
 
 def _total(partials: pa.Table) -> np.ndarray:

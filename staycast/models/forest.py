@@ -1,25 +1,25 @@
-"""Class-balanced Gini trees: single trees, random forests and extremely randomised trees.
+"""Training class-balanced Gini trees: single trees, random forests and extra trees.
 
 All trees of all forests and training sets grow together, one level per Spark job. Executors
 count the classes in every open node's bins, the counts are shuffled by tree, and each tree's
 splits are chosen where its counts meet.
 
-Trees without a depth limit grow that way only until a node is small. The rows of each such node
-are then shuffled to one task, which finishes that branch on its own.
+That stops paying when leaves hold only a few rows each, since there are then more counts than
+rows. Such trees grow by levels only until a node is small. Its rows are then shuffled to one
+task, which finishes that branch on its own (as in Panda et al., 2009).
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.models.binning import Binning
 from staycast.models.blocks import Block, Blocks, from_payload, records, to_payload
 from staycast.models.classifiers import Classifier
+from staycast.models.growing import Forest, Grower, open_members
 from staycast.models.large_forest import (
     BRANCH_SCHEMA,
     MAX_NODES,
@@ -29,52 +29,35 @@ from staycast.models.large_forest import (
     graft,
 )
 from staycast.models.training import TrainingSets, trains
-from staycast.models.trees import LEAF, OPEN, WAITING, new_nodes, route, rows_by_node, split_nodes
+from staycast.models.trees import OPEN, WAITING, level_of, new_nodes, route, rows_by_node
 from staycast.operators.sizing import task_count
 from staycast.session import map_batches, scratch_folder
 from staycast.sources.files import write_table
 
 # The most rows that one task takes to finish a branch.
 BRANCH_ROWS = 1 << 18
+# Trees whose depth allows leaves smaller than this on average are finished by branches.
+SMALL_LEAF_ROWS = 50
 
-# How often a bootstrap draws a row follows a Poisson law of mean 1. These are its 32-bit steps.
-_POISSON_STEPS = np.cumsum([2**32 / math.e / math.factorial(k) for k in range(12)])
-
-
-@dataclass(frozen=True)
-class Forest:
-    """Settings of an ensemble whose score is the mean weighted share of positives in a leaf.
-
-    ``depth`` of None means no limit. With ``sqrt_features`` each node considers that many random
-    features, and with ``random_cuts`` just one random cut point of each.
-    """
-
-    trees: int
-    depth: int | None
-    min_leaf: int
-    bootstrap: bool = False
-    sqrt_features: bool = False
-    random_cuts: bool = False
-    seed: int = 42
+Growing = dict[int, tuple[Grower, np.ndarray]]
 
 
 @trains(Forest)
 def fit_forests(learners: Sequence[Forest], data: TrainingSets) -> list[list[Classifier]]:
     """Grow all the trees of all the forests together."""
-    weights = [summary.class_weights(balanced=True) for summary in data.summaries]
-    growers, members = [], {}
+    growers, members, by_branches = [], {}, set()
     for learner in learners:
-        for index, binning in enumerate(data.binnings):
+        for index, (summary, binning) in enumerate(zip(data.summaries, data.binnings)):
+            weights = summary.class_weights(balanced=True)
             members[learner, index] = range(len(growers), len(growers) + learner.trees)
-            growers += [
-                _Grower(learner, index, number, binning, weights[index], BRANCH_ROWS)
-                for number in range(learner.trees)
-            ]
-    blocks = data.binned_blocks(with_keys=True)
-    trees = _grow_by_level(blocks, growers)
-
-    trunks = {k: (growers[k], tree) for k, tree in enumerate(trees) if WAITING in tree["slot"]}
-    branches = _finish_branches(blocks, trunks) if trunks else None
+            growers += [Grower(learner, index, n, binning, weights) for n in range(learner.trees)]
+            if learner.depth is None or summary.rows < SMALL_LEAF_ROWS << learner.depth:
+                by_branches.update(members[learner, index])
+
+    with data.binned_blocks(with_keys=True) as blocks:
+        trees = _grow_by_level(blocks, growers, by_branches)
+        trunks = {k: (growers[k], tree) for k, tree in enumerate(trees) if WAITING in tree["slot"]}
+        branches = _finish_branches(blocks, trunks) if trunks else None
     if trunks and fits_in_memory(branches):
         trees, trunks = graft(trees, branches), {}
 
@@ -89,185 +72,76 @@ def fit_forests(learners: Sequence[Forest], data: TrainingSets) -> list[list[Cla
     return [[assemble(members[learner, index]) for index in sets] for learner in learners]
 
 
-@dataclass(frozen=True, eq=False)
-class _Grower:
-    """Counts rows and chooses splits for one tree. Its random draws follow from its number."""
-
-    learner: Forest
-    training_set: int
-    number: int
-    binning: Binning
-    class_weights: np.ndarray
-    branch_rows: int
-
-    def sample(self, keys: np.ndarray) -> np.ndarray:
-        """The positions of the block's rows that this tree trains on, with repeats."""
-        rows = np.arange(len(keys))
-        if not self.learner.bootstrap:
-            return rows
-        odd = np.random.SeedSequence([self.learner.seed, self.number]).generate_state(1, "u8") | 1
-        return np.repeat(rows, np.searchsorted(_POISSON_STEPS, (keys.view("u8") * odd) >> 32))
-
-    def candidates(self, tree: np.ndarray, branch: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """For each open node, the features it considers and a uniform draw for each of them."""
-        nodes, width = np.count_nonzero(tree["slot"] == OPEN), len(self.binning.bins)
-        random = np.random.default_rng([self.learner.seed, self.number, branch, len(tree)])
-        if self.learner.sqrt_features:
-            count = math.isqrt(width)
-            slots = np.sort(random.random((nodes, width)).argpartition(count - 1)[:, :count])
-        else:
-            slots = np.tile(np.arange(width), (nodes, 1))
-        return slots, random.random(slots.size)
-
-    def count(
-        self, slots: np.ndarray, bins: np.ndarray, labels: np.ndarray, rows: np.ndarray, places
-    ) -> np.ndarray:
-        """Rows per class in every bin of every candidate, given each row's open node."""
-        sizes = self.binning.bins[slots]
-        starts = (sizes.cumsum().reshape(sizes.shape) - sizes).T.copy()
-        columns = (slots * bins.shape[1]).T.copy()
-        total, values = sizes.sum(), bins.ravel()
-        cells, class_starts = np.empty((len(starts), len(rows)), int), labels[rows] * total
-        for own, start, column in zip(cells, starts, columns):
-            np.add(start[places] + class_starts, values[column[places] + rows], out=own)
-        return np.bincount(cells.ravel(), minlength=2 * total).reshape(2, total)
-
-    def split(self, tree: np.ndarray, counts: np.ndarray, slots: np.ndarray, draws: np.ndarray):
-        """Give each open node its best split. Returns the tree and the rows of its new nodes."""
-        sizes = self.binning.bins[slots].ravel()
-        ends = sizes.cumsum()
-        starts, owner = ends - sizes, np.repeat(np.arange(len(sizes)), sizes)
-        running = counts.cumsum(axis=1)
-        before = running[:, starts] - counts[:, starts]
-        cuts = np.arange(ends[-1])
-        if self.learner.random_cuts:
-            filled = np.flatnonzero(counts[0] + counts[1])
-            first = filled[np.searchsorted(filled, starts)]
-            last = filled[np.searchsorted(filled, ends) - 1]
-            cuts = first + (draws * (last - first)).astype(int)
-        owner = owner[cuts]
-        left = running[:, cuts] - before[:, owner]
-        right = running[:, ends - 1][:, owner] - running[:, cuts]
-        gains = self._impurity(left + right) - self._impurity(left) - self._impurity(right)
-        gains[np.minimum(left.sum(axis=0), right.sum(axis=0)) < self.learner.min_leaf] = 0
-
-        place = owner // slots.shape[1]
-        firsts = np.searchsorted(place, np.arange(len(slots)))
-        winners = np.flatnonzero(gains == np.maximum.reduceat(gains, firsts)[place])
-        best = winners[np.searchsorted(winners, firsts)]
-        nodes, useful = np.flatnonzero(tree["slot"] == OPEN), gains[best] > 1e-9
-        tree = tree.copy()
-        self._describe(tree, nodes, (left + right)[:, best])
-        tree["slot"][nodes] = LEAF
-
-        best = best[useful]
-        children = np.stack([left[:, best], right[:, best]], axis=2).reshape(2, -1)
-        new = np.arange(len(tree), len(tree) + 2 * len(best))
-        borders = cuts[best] - starts[owner[best]]
-        tree = split_nodes(tree, nodes[useful], slots.ravel()[owner[best]], borders, gains[best])
-        self._describe(tree, new, children)
-        rows = children.sum(axis=0)
-        tree["slot"][new[(rows < 2 * self.learner.min_leaf) | ~children.all(axis=0)]] = LEAF
-        return tree, rows
-
-    def _impurity(self, counts: np.ndarray) -> np.ndarray:
-        staying, leaving = counts * self.class_weights[:, None]
-        return 2 * staying * leaving / np.maximum(staying + leaving, 1e-300)
-
-    def _describe(self, tree: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> None:
-        staying, leaving = counts * self.class_weights[:, None]
-        tree["cover"][nodes] = staying + leaving
-        tree["value"][nodes] = leaving / np.maximum(staying + leaving, 1e-300)
-
-    def grow_branch(self, branch: int, packed: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """Grow a subtree to the end from rows that are all at hand."""
-        bins, tree = self.binning.unpack(packed), new_nodes(1)
-        rows, ends = np.arange(len(labels)), np.zeros(len(labels), int)
-        while len(rows):
-            slots, draws = self.candidates(tree, branch)
-            counts = self.count(slots, bins, labels, *_in_open_nodes(tree, rows, ends))
-            tree, _ = self.split(tree, counts, slots, draws)
-            slot = tree["slot"][ends]
-            above = bins[slot.clip(min=0), rows] > tree["border"][ends]
-            ends = np.where(slot >= 0, tree["left"][ends] + above, ends)
-            going_on = tree["slot"][ends] == OPEN
-            rows, ends = rows[going_on], ends[going_on]
-        return tree
-
-
-def _in_open_nodes(tree: np.ndarray, rows: np.ndarray, ends: np.ndarray):
-    """Those of the rows that end in an open node, and that node's place among the open ones."""
-    is_open = tree["slot"] == OPEN
-    inside = is_open[ends]
-    return rows[inside], (is_open.cumsum() - 1)[ends[inside]]
-
-
-def _grow_by_level(blocks: Blocks, growers: Sequence[_Grower]) -> list[np.ndarray]:
+def _grow_by_level(
+    blocks: Blocks, growers: Sequence[Grower], by_branches: Collection[int]
+) -> list[np.ndarray]:
     trees, level = [new_nodes(1) for _ in growers], 0
+    branch_rows = dict.fromkeys(by_branches, BRANCH_ROWS)
     while active := {k: (growers[k], tree) for k, tree in enumerate(trees) if OPEN in tree["slot"]}:
-        level += 1
         if sum(len(tree) for _, tree in active.values()) > MAX_NODES:
             raise ValueError(f"the trees in training exceed {MAX_NODES:,} nodes; limit their depth")
+        level += 1
+        add_level = partial(_add_level, active, level, branch_rows)
+        for key, tree in blocks.sum_then(partial(_block_counts, active), add_level).items():
+            trees[key] = tree
+    return trees
 
-        def block_counts(training_set: int, block: Block):
-            packed, labels, keys = block
-            own = {k: pair for k, pair in active.items() if pair[0].training_set == training_set}
-            bins = None
-            for key, (grower, tree) in own.items():
-                bins = grower.binning.unpack(packed) if bins is None else bins
-                rows = grower.sample(keys)
-                members = _in_open_nodes(tree, rows, route(tree, bins)[rows])
-                yield key, grower.count(grower.candidates(tree)[0], bins, labels, *members)
 
-        def next_level(key: int, counts: np.ndarray) -> np.ndarray:
-            grower, tree = active[key]
-            grown, rows = grower.split(tree, counts, *grower.candidates(tree))
-            states = grown["slot"][len(tree) :]
-            if grower.learner.depth is None:
-                states[(states == OPEN) & (rows <= grower.branch_rows)] = WAITING
-            elif level >= grower.learner.depth:
-                states[:] = LEAF
-            return grown
+def _walk(growing: Growing, training_set: int, block: Block) -> Iterator[tuple]:
+    """For each tree that trains on the block: its key, the bins, its rows and where they end."""
+    bins = None
+    for key, (grower, tree) in growing.items():
+        if grower.training_set == training_set:
+            bins = grower.binning.unpack(block["packed"]) if bins is None else bins
+            rows = grower.sample(block["keys"])
+            yield key, bins, rows, route(tree, bins)[rows]
 
-        for key, tree in blocks.sum_then(block_counts, next_level).items():
-            trees[key] = tree
-    return trees
+
+def _block_counts(growing: Growing, training_set: int, block: Block) -> Iterator[tuple]:
+    for key, bins, rows, ends in _walk(growing, training_set, block):
+        grower, tree = growing[key]
+        slots, _ = grower.candidates(tree)
+        yield key, grower.count(slots, bins, block["labels"], open_members(tree, rows, ends))
+
+
+def _add_level(
+    growing: Growing, level: int, branch_rows: dict[int, int], key: int, counts: np.ndarray
+) -> np.ndarray:
+    grower, tree = growing[key]
+    grown, rows = grower.split(tree, level, counts, *grower.candidates(tree))
+    states = grown["slot"][len(tree) :]
+    states[(states == OPEN) & (rows <= branch_rows.get(key, 0))] = WAITING
+    return grown
 
 
-def _finish_branches(blocks: Blocks, trunks: dict[int, tuple[_Grower, np.ndarray]]) -> DataFrame:
+def _finish_branches(blocks: Blocks, trunks: Growing) -> DataFrame:
     """Grow and store the subtree of every waiting node."""
 
     def send_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for training_set, payload in records(batches):
-            packed, labels, keys = from_payload(payload)
-            bins = None
-            for key, (grower, trunk) in trunks.items():
-                if grower.training_set != training_set:
-                    continue
-                bins = grower.binning.unpack(packed) if bins is None else bins
-                rows = grower.sample(keys)
-                members = {
-                    node: to_payload((packed[:, rows[own]], labels[rows[own]]))
-                    for node, own in rows_by_node(route(trunk, bins)[rows])
-                    if trunk["slot"][node] == WAITING
-                }
-                if members:
-                    yield pa.record_batch(
-                        [[key] * len(members), list(members), list(members.values())],
-                        ["tree", "node", "payload"],
-                    )
+            block = from_payload(payload)
+            labelled = np.vstack([block["packed"], block["labels"]])
+            for key, _, rows, ends in _walk(trunks, training_set, block):
+                pieces = [
+                    {"tree": key, "node": node, "payload": to_payload(labelled.take(rows[own], 1))}
+                    for node, own in rows_by_node(ends)
+                    if trunks[key][1]["slot"][node] == WAITING
+                ]
+                if pieces:
+                    yield pa.RecordBatch.from_pylist(pieces)
 
     def grow(key, pieces):
         tree, node = (part.as_py() for part in key)
-        packed, labels = zip(*(from_payload(piece.as_py()) for piece in pieces["payload"]))
-        branch = trunks[tree][0].grow_branch(node, np.hstack(packed), np.concatenate(labels))
+        grower, trunk = trunks[tree]
+        labelled = np.hstack([from_payload(piece.as_py()) for piece in pieces["payload"]])
+        branch = grower.grow_branch(node, level_of(trunk, node), labelled[:-1], labelled[-1])
         return pa.table(
             {"tree": [tree], "node": [node], "nodes": [len(branch)], "branch": [branch.tobytes()]}
         )
 
     spark = blocks.table.sparkSession
     branches = (
-        blocks.table.transform(map_batches, send_rows, "tree long, node long, payload binary")
+        map_batches(blocks.table, send_rows, "tree long, node long, payload binary")
         .repartition(task_count(spark), "tree", "node")
         .groupBy("tree", "node")
         .applyInArrow(grow, BRANCH_SCHEMA)

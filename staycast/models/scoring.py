@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycast.customers import PREDICTION, SCORE, THRESHOLD
+from staycast.functions.labels import pick
 from staycast.functions.statistics import sigmoid
 from staycast.models.large_forest import LargeForest
 from staycast.models.training import Model
@@ -45,7 +46,7 @@ def score_each(
         outputs.append(forest.outputs(own, encoding, keep).withColumn("model", F.lit(index)))
 
     output = F.col("output")
-    in_log_odds = F.get(F.lit([model.classifier.gives_log_odds for model in models]), "model")
+    in_log_odds = pick([model.classifier.gives_log_odds for model in models], "model")
     return reduce(DataFrame.unionByName, outputs).select(
         *keep,
         "model",

@@ -24,7 +24,12 @@ from staycast.models.encoding import (
     indicator_feature,
     numeric_feature,
 )
-from staycast.operators.reshape import columns_by_role, stack_categories, stack_numbers
+from staycast.operators.reshape import (
+    columns_by_role,
+    count_categories,
+    name_variables,
+    stack_numbers,
+)
 from staycast.operators.sizing import collect_bounded, local_table
 from staycast.session import run_together
 
@@ -129,12 +134,7 @@ def _category_cells(
     rows: DataFrame, text: Sequence[str], sets: Sequence[Collection[int]]
 ) -> pd.DataFrame:
     marked = rows.withColumn(_EVERY_ROW, F.lit(""))
-    cells = (
-        stack_categories(marked, [*text, _EVERY_ROW], keep=[PART, LABEL])
-        .where(F.isnotnull("category"))
-        .groupBy(PART, LABEL, "variable", "category")
-        .agg(F.count("*").alias("n"))
-    )
+    cells = count_categories(marked, [*text, _EVERY_ROW], by=[PART, LABEL])
     parts = len(set().union(*sets))
     return collect_bounded(cells, 2 * parts * MAX_FEATURES, "categories to encode").to_pandas()
 
@@ -155,7 +155,7 @@ def _number_cells(rows: DataFrame, numeric: Sequence[str]) -> pd.DataFrame:
             F.var_pop(value).alias("variance"),
         )
     )
-    return cells.fillna({"cell": 0}).toArrow().to_pandas()
+    return name_variables(cells.fillna({"cell": 0}), numeric).toArrow().to_pandas()
 
 
 def _by_variable(cells: pd.DataFrame, parts: Collection[int]) -> dict[str, pd.DataFrame]:
@@ -199,19 +199,20 @@ def _look_inside(
     rows: DataFrame, sets: Sequence[Collection[int]], ranges: Sequence[tuple]
 ) -> dict[tuple, pd.DataFrame]:
     """Finer ordered cells for each range (training set, input, low, high, rows)."""
+    names = sorted({name for _, name, *_ in ranges})
     wanted = local_table(
         rows.sparkSession,
         [
-            (number, part, name, low, high, count <= SUBCELLS)
+            (number, part, names.index(name), low, high, count <= SUBCELLS)
             for number, (index, name, low, high, count) in enumerate(ranges)
             for part in sets[index]
         ],
-        f"number int, {PART} int, variable string, low double, high double, few boolean",
+        f"number int, {PART} int, variable int, low double, high double, few boolean",
     )
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     cell = F.when(F.col("few"), value).otherwise(F.floor((value - low) / (high - low) * SUBCELLS))
     cells = (
-        stack_numbers(rows, sorted({name for _, name, *_ in ranges}), keep=[PART])
+        stack_numbers(rows, names, keep=[PART])
         .join(F.broadcast(wanted), [PART, "variable"])
         .where(value.between(low, high))
         .groupBy("number", cell.alias("cell"))

@@ -5,7 +5,7 @@ fits one learner on two. Doing those fits side by side costs about as many Spark
 """
 
 from collections.abc import Callable, Collection, Hashable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import chain
 
@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from staycast.customers import ID, LABEL
 from staycast.functions.hashing import shuffle_key
 from staycast.models.binning import Binning
-from staycast.models.blocks import BLOCK_SCHEMA, Block, Blocks, store_blocks, to_payload
+from staycast.models.blocks import Block, Blocks, block_record, store_blocks
 from staycast.models.classifiers import Classifier
 from staycast.models.encoding import Encoding
 from staycast.models.summary import PART, Summary, summarize
-from staycast.session import map_batches, run_together
+from staycast.session import run_together
 
 
 @dataclass(frozen=True)
@@ -37,43 +37,40 @@ class TrainingSets:
     """Training sets that are unions of the parts of one table, each preprocessed on its own."""
 
     rows: DataFrame
-    inputs: Sequence[str]
     sets: Sequence[Collection[int]]
     summaries: Sequence[Summary]
-    cached: list[DataFrame] = field(default_factory=list)
 
     @cached_property
     def binnings(self) -> list[Binning]:
         return [Binning(summary.borders) for summary in self.summaries]
 
     def dense_blocks(self) -> Blocks:
-        """Blocks of (encoded matrix, labels)."""
-        return self._blocks(lambda index, matrix, labels, keys: (matrix, labels))
+        """Blocks of the encoded ``matrix`` and the ``labels``."""
+        return self._blocks(lambda index, matrix, keys: {"matrix": matrix})
 
     def binned_blocks(self, with_keys: bool = False) -> Blocks:
-        """Blocks of (packed bins, labels), optionally with a 64-bit hash of each row's id."""
+        """Blocks of ``packed`` bins and ``labels``, optionally with hashed ids as ``keys``."""
         binnings = self.binnings
-        return self._blocks(
-            lambda index, matrix, labels, keys: (binnings[index].pack(matrix), labels)
-            + ((keys,) if with_keys else ())
-        )
 
-    def _blocks(self, build: Callable[[int, np.ndarray, np.ndarray, np.ndarray], Block]) -> Blocks:
+        def build(index: int, matrix: np.ndarray, keys: np.ndarray) -> Block:
+            return {"packed": binnings[index].pack(matrix)} | ({"keys": keys} if with_keys else {})
+
+        return self._blocks(build)
+
+    def _blocks(self, build: Callable[[int, np.ndarray, np.ndarray], Block]) -> Blocks:
         sets, encodings = self.sets, [summary.encoding for summary in self.summaries]
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in max(encodings, key=len).portions(batches):
                 for index, (parts, encoding) in enumerate(zip(sets, encodings)):
-                    own = batch.filter(np.isin(batch[PART].to_numpy(), list(parts)))
-                    if own.num_rows:
-                        labels = own[LABEL].to_numpy().astype(np.uint8)
-                        block = build(index, encoding.matrix(own), labels, own["_key"].to_numpy())
-                        yield pa.record_batch({"set": [index], "payload": [to_payload(block)]})
+                    inside = np.isin(batch[PART].to_numpy(), list(parts))
+                    if inside.any():
+                        own = batch if inside.all() else batch.filter(inside)
+                        block = build(index, encoding.matrix(own), own["_key"].to_numpy())
+                        block["labels"] = own[LABEL].to_numpy().astype(np.uint8)
+                        yield block_record(index, block)
 
-        encoded = map_batches(self.rows, encode, BLOCK_SCHEMA)
-        blocks = store_blocks(encoded, len(sets), max(summary.rows for summary in self.summaries))
-        self.cached.append(blocks.table)
-        return blocks
+        return store_blocks(self.rows, encode, [summary.rows for summary in self.summaries])
 
 
 # A learner is a frozen dataclass of settings. The trainer that is registered for its type takes
@@ -109,19 +106,12 @@ def fit_models(
     by_trainer: dict[Trainer, list[Learner]] = {}
     for learner in dict.fromkeys(learners):
         by_trainer.setdefault(_TRAINERS[type(learner)], []).append(learner)
-    used = (
-        rows.where(F.col(PART).isin(set().union(*sets)))
-        .select(*inputs, LABEL, PART, shuffle_key("row", 0, id_column).alias("_key"))
-        .persist()
+    used = rows.where(F.col(PART).isin(set().union(*sets))).select(
+        *inputs, LABEL, PART, shuffle_key("row", 0, id_column).alias("_key")
     )
-    cached = [used]
-    try:
-        data = TrainingSets(used, inputs, sets, summarize(used, inputs, sets), cached)
-        steps = [partial(trainer, own, data) for trainer, own in by_trainer.items()]
-        results = run_together(rows.sparkSession, steps)
-    finally:
-        for table in reversed(cached):
-            table.unpersist()
+    data = TrainingSets(used, sets, summarize(used, inputs, sets))
+    steps = [partial(trainer, own, data) for trainer, own in by_trainer.items()]
+    results = run_together(rows.sparkSession, steps)
     fitted = dict(zip(chain(*by_trainer.values()), chain(*results)))
     return [
         [Model(summary.encoding, one) for summary, one in zip(data.summaries, fitted[learner])]

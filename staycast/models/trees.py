@@ -38,6 +38,15 @@ def split_nodes(
     return grown
 
 
+def level_of(tree: np.ndarray, node: int) -> int:
+    """How many tests lie between the root and a node."""
+    level = 0
+    while node:
+        is_parent = (tree["slot"] >= 0) & ((tree["left"] == node) | (tree["left"] == node - 1))
+        node, level = is_parent.argmax(), level + 1
+    return level
+
+
 def route(tree: np.ndarray, matrix: np.ndarray, outcomes: dict | None = None) -> np.ndarray:
     """The node in which each row ends, for a matrix of slots x rows.
 

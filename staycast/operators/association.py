@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.functions.statistics import chi_square_tail, continuity_corrected
-from staycast.operators.reshape import stack_categories
+from staycast.operators.reshape import count_categories
 from staycast.operators.sizing import task_count
 
 ALPHA = 0.05
@@ -18,12 +18,7 @@ CATEGORY = ["variable", "category"]
 
 def cell_counts(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Rows ``n`` per variable, non-null category and ``outcome``, the target's value or null."""
-    return (
-        stack_categories(df.withColumn("outcome", F.col(target)), columns, keep=["outcome"])
-        .where(F.isnotnull("category"))
-        .groupBy(*CATEGORY, "outcome")
-        .agg(F.count("*").alias("n"))
-    )
+    return count_categories(df.withColumn("outcome", F.col(target)), columns, ["outcome"])
 
 
 def crosstab(cells: DataFrame) -> DataFrame:

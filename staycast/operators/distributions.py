@@ -10,8 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.numbers import finite, zero_below
-from staycast.operators.ordering import range_cuts, running_totals
-from staycast.operators.reshape import aggregate_each, complete_domain, stack_numbers
+from staycast.operators.ordering import running_totals
+from staycast.operators.reshape import (
+    aggregate_each,
+    complete_domain,
+    name_variables,
+    stack_numbers,
+)
 from staycast.operators.sizing import attach, local_table
 from staycast.session import checkpoint
 
@@ -23,15 +28,13 @@ SMALLEST_DENSITY = 1e-12
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each column."""
-    counts = _distinct_values(df, columns).withColumn("sum", F.col("value") * F.col("n"))
-    ranked = running_totals(
-        counts, ["variable"], "value", ["n", "sum"], range_cuts(counts, "value")
-    )
-    names = local_table(df.sparkSession, zip(columns), "variable string")
+    measures = {"n": F.count("*"), "sum": F.sum("value")}
+    ranked = running_totals(stack_numbers(df, columns), ["variable"], "value", measures)
+    variables = local_table(df.sparkSession, zip(range(len(columns))), "variable int")
     deviation = F.col("value") - F.col("total_sum") / F.col("total_n")
     squares = F.when(F.count("value") > 1, F.sum(F.col("n") * deviation * deviation)).otherwise(0.0)
     return (
-        complete_domain(ranked, names)
+        complete_domain(ranked, variables)
         .groupBy("variable")
         .agg(
             F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
@@ -41,26 +44,28 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             *_exact_quartiles(),
             F.max("value").alias("maximum"),
         )
+        .transform(name_variables, columns)
     )
 
 
 def box_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact quartiles, and whiskers at the furthest values within 1.5 interquartile ranges."""
     keys = ["variable", *by]
-    counts = _distinct_values(df, columns, by)
-    ranked = running_totals(counts, keys, "value", ["n"], range_cuts(counts, "value"))
+    values = _values(df, columns, by)
+    ranked = running_totals(values, keys, "value", {"n": F.count("*")})
     boxes = ranked.groupBy(*keys).agg(*_exact_quartiles())
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     reach = WHISKER_REACH * (q3 - q1) + WHISKER_TOLERANCE
     return (
-        attach(counts, boxes, keys)
+        attach(values, boxes, keys)
         .groupBy(*keys)
         .agg(
-            F.sum("n").alias("n"),
+            F.count("*").alias("n"),
             *(F.min(name).alias(name) for name in QUARTILES),
             F.min(F.least(F.when(value >= q1 - reach, value), q1)).alias("lower_whisker"),
             F.max(F.greatest(F.when(value <= q3 + reach, value), q3)).alias("upper_whisker"),
         )
+        .transform(name_variables, columns)
     )
 
 
@@ -117,6 +122,7 @@ def histograms(
             F.when(index < bins - 1, low + (index + 1) * width).otherwise(high).alias("upper_edge"),
         )
         .agg(F.sum(F.when(index == F.col("filled_bin"), F.col("count")).otherwise(0)).alias("n"))
+        .transform(name_variables, columns)
     )
 
 
@@ -155,12 +161,6 @@ def _values(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFra
     return stack_numbers(df.dropna(subset=list(by)) if by else df, columns, keep=by)
 
 
-def _distinct_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Each distinct value with its count ``n``, stored so that the table is scanned once."""
-    grouped = _values(df, columns, by).groupBy("variable", *by, "value")
-    return checkpoint(grouped.agg(F.count("*").alias("n")))
-
-
 def _exact_quartiles() -> list[Column]:
     """Aggregates that interpolate linearly between the two values around each quartile.
 

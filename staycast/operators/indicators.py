@@ -25,7 +25,7 @@ def learn_categories(df: DataFrame, columns: Sequence[str]) -> Vocabulary:
     domain = stack_categories(df, columns).distinct()
     categories = {name: [] for name in columns}
     for row in collect_bounded(domain, MAX_INDICATORS, "categories to encode").to_pylist():
-        categories[row["variable"]].append(row["category"])
+        categories[columns[row["variable"]]].append(row["category"])
     return {
         name: sorted(values, key=lambda value: (value is None, value))
         for name, values in categories.items()

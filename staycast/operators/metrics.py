@@ -130,8 +130,8 @@ def score_metrics(
     counted = {"pos": positive, "neg": ~positive, "tp": flagged & positive, "flagged": flagged}
     points = _score_points(df, keys, score, counted, cuts)
     pos, neg, above, false_above = map(F.col, ("pos", "neg", "running_pos", "running_neg"))
-    positives, negatives, tp = F.sum(pos), F.sum(neg), F.max("running_tp")
-    fp = F.max("running_flagged") - tp
+    positives, negatives, tp = F.sum(pos), F.sum(neg), F.sum("tp")
+    fp = F.sum("flagged") - tp
     ordered_pairs = F.sum(neg * (above - pos / 2))
     return with_decision_metrics(
         points.groupBy(*keys).agg(
@@ -180,12 +180,9 @@ def _score_points(
     cuts: Sequence[float] | None = None,
 ) -> DataFrame:
     """Counts per distinct score, and their running totals from the highest score down."""
+    counts = {name: F.count_if(condition) for name, condition in counted.items()}
     scored = df.where(is_scored(score))
-    cuts = range_cuts(scored, score) if cuts is None else cuts
-    points = scored.groupBy(*keys, score).agg(
-        *(F.count_if(condition).alias(name) for name, condition in counted.items())
-    )
-    return running_totals(points, keys, score, list(counted), cuts, descending=True)
+    return running_totals(scored, keys, score, counts, descending=True, cuts=cuts)
 
 
 def approx_ranking_metrics(

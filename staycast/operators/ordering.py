@@ -1,7 +1,7 @@
 """Running totals, ranks and top rows that never sort a whole group in one task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +13,7 @@ from staycast.operators.sizing import task_count
 from staycast.session import checkpoint
 
 RANGES_PER_TASK = 4
+CUT_SAMPLE = 0.1
 
 
 def range_cuts(df: DataFrame, column: str) -> list[float]:
@@ -22,26 +23,35 @@ def range_cuts(df: DataFrame, column: str) -> list[float]:
     """
     ranges = RANGES_PER_TASK * task_count(df.sparkSession)
     shares = [step / ranges for step in range(1, ranges)]
-    return sorted(set(filter(math.isfinite, df.approxQuantile(column, shares, 0.5 / ranges))))
+    cuts = df.sample(CUT_SAMPLE, seed=0).approxQuantile(column, shares, 0.5 / ranges)
+    return sorted(set(filter(math.isfinite, cuts)))
 
 
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],
     column: str,
-    measures: Sequence[str],
-    cuts: Sequence[float],
+    measures: Mapping[str, Column],
     descending: bool = False,
+    cuts: Sequence[float] | None = None,
 ) -> DataFrame:
-    """Add ``running_<measure>`` and ``total_<measure>`` per group, in the order of ``column``.
+    """One row per group and distinct value of ``column``, with sums in the order of the values.
 
-    ``df`` should hold one row per group and value, so that ties are merged before they can
-    crowd a range. ``cuts`` come from :func:`range_cuts`.
+    Each of the ``measures`` is an additive aggregate, such as a count. It is given for the value
+    itself, as ``running_<measure>`` up to and including it, and as ``total_<measure>``.
     """
+    cuts = range_cuts(df, column) if cuts is None else cuts
     splits = [-math.inf, *(cuts or [0.0]), math.inf]
     ranged = Bucketizer(splits=splits, inputCol=column, outputCol="_range").transform(df)
+    sums = [measure.alias(name) for name, measure in measures.items()]
     way = F.desc if descending else F.asc
-    return _sum_across_ranges(ranged, keys, measures, way("_range"), [way(column)])
+    return _sum_across_ranges(
+        ranged.groupBy(*keys, "_range", column).agg(*sums),
+        ranged.groupBy(*keys, "_range").agg(*sums),
+        keys,
+        way("_range"),
+        [way(column)],
+    )
 
 
 def shuffled_positions(df: DataFrame, keys: Sequence[str], id_column: str, seed: int) -> DataFrame:
@@ -49,14 +59,15 @@ def shuffled_positions(df: DataFrame, keys: Sequence[str], id_column: str, seed:
     order = shuffle_key("position", seed, *keys, id_column)
     bits = (RANGES_PER_TASK * task_count(df.sparkSession)).bit_length()
     ranged = df.withColumns({"_range": F.shiftright(order, 64 - bits), "one": F.lit(1)})
-    numbered = _sum_across_ranges(ranged, keys, ["one"], F.asc("_range"), [order, id_column])
+    sizes = ranged.groupBy(*keys, "_range").agg(F.count("*").alias("one"))
+    numbered = _sum_across_ranges(ranged, sizes, keys, F.asc("_range"), [order, id_column])
     return numbered.select(*df.columns, F.col("running_one").alias("position"))
 
 
 def _sum_across_ranges(
-    ranged: DataFrame,
+    rows: DataFrame,
+    range_sums: DataFrame,
     keys: Sequence[str],
-    measures: Sequence[str],
     range_order: Column,
     row_order: Sequence[ColumnOrName],
 ) -> DataFrame:
@@ -64,27 +75,24 @@ def _sum_across_ranges(
 
     The only window over a whole group sees one row per range.
     """
+    measures = [name for name in range_sums.columns if name not in (*keys, "_range")]
     group = Window.partitionBy(*keys).orderBy(range_order)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carries = (
-        ranged.groupBy(*keys, "_range")
-        .agg(*(F.sum(m).alias(m) for m in measures))
-        .withColumns(
-            {
-                **{m: F.sum(m).over(earlier) for m in measures},
-                **{f"total_{m}": F.sum(m).over(whole) for m in measures},
-                "_carry": F.lit(True),
-            }
-        )
+    carries = range_sums.withColumns(
+        {
+            **{m: F.sum(m).over(earlier) for m in measures},
+            **{f"total_{m}": F.sum(m).over(whole) for m in measures},
+            "_carry": F.lit(True),
+        }
     )
     so_far = (
-        Window.partitionBy(*keys, "_range")
+        Window.partitionBy("_range", *keys)
         .orderBy(F.desc_nulls_last("_carry"), *row_order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        ranged.unionByName(carries, allowMissingColumns=True)
+        rows.unionByName(carries, allowMissingColumns=True)
         .withColumns(
             {
                 **{f"running_{m}": F.sum(m).over(so_far) for m in measures},

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from staycast.customers import LABEL
 from staycast.functions.labels import bucketize
 from staycast.functions.statistics import pearson
-from staycast.operators.reshape import complete_domain, stack_categories, stack_tables
+from staycast.operators.reshape import (
+    complete_domain,
+    name_variables,
+    stack_categories,
+    stack_tables,
+)
 from staycast.operators.sizing import local_table
 
 
@@ -60,7 +65,8 @@ def rate_by_band(
 
 def category_rates(df: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFrame:
     """The rate in every category of each column, in one pass."""
-    return rate_by(stack_categories(df, columns, keep=[label]), ["variable", "category"], label)
+    stacked = stack_categories(df, columns, keep=[label])
+    return name_variables(rate_by(stacked, ["variable", "category"], label), columns)
 
 
 def segment_rates(df: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFrame:

@@ -1,5 +1,6 @@
 """Moving between wide and long tables, so that one aggregate serves many columns."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -7,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from staycast.functions.numbers import finite, nan_to_null
+from staycast.functions.labels import pick
+from staycast.functions.numbers import nan_to_null
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
@@ -28,16 +30,41 @@ def nans_as_nulls(df: DataFrame) -> DataFrame:
 
 
 def stack_categories(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and column: ``keep``, ``variable`` and ``category`` as text."""
-    types = dict(df.dtypes)
-    as_text = {name: F.col(name).cast("string") for name in columns if types[name] != "string"}
-    return df.withColumns(as_text).unpivot(list(keep), list(columns), "variable", "category")
+    """One row per input row and column: ``keep``, ``variable`` and ``category`` as text.
+
+    ``variable`` is the column's position, which is much cheaper to group by than its name. Use
+    :func:`name_variables` once the rows are aggregated.
+    """
+    return _stack(df, columns, keep, "string", "category")
 
 
 def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per finite value in ``columns``: ``keep``, ``variable`` and ``value``."""
-    stacked = df.unpivot(list(keep), list(columns), "variable", "value")
-    return stacked.withColumn("value", finite("value")).where(F.isnotnull("value"))
+    """Like :func:`stack_categories`, with one row per finite ``value``."""
+    return _stack(df, columns, keep, "double", "value").where(F.abs("value") < math.inf)
+
+
+def _stack(
+    df: DataFrame, columns: Sequence[str], keep: Sequence[str], kind: str, name: str
+) -> DataFrame:
+    types = dict(df.dtypes)
+    values = F.array(*(own if types[own] == kind else F.col(own).cast(kind) for own in columns))
+    return df.select(*keep, F.posexplode(values).alias("variable", name))
+
+
+def name_variables(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the positions in ``variable`` by the names of the stacked columns."""
+    return df.withColumn("variable", pick(columns, "variable"))
+
+
+def count_categories(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Rows ``n`` per ``variable``, non-null ``category`` and ``by``, in one pass."""
+    counts = (
+        stack_categories(df, columns, by)
+        .where(F.isnotnull("category"))
+        .groupBy("variable", "category", *by)
+        .agg(F.count("*").alias("n"))
+    )
+    return name_variables(counts, columns)
 
 
 def stack_tables(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:

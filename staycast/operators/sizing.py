@@ -1,6 +1,8 @@
 """Steps whose safety depends on how large a table is. Each one checks the size first."""
 
+import math
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from staycast.session import checkpoint
+from staycast.session import checkpoint, hadoop_path
 
 BROADCAST_BYTES = 32 << 20
+# By default Spark cuts no file into pieces smaller than this.
+SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def task_count(spark: SparkSession) -> int:
@@ -19,16 +23,21 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a table that is stored in too few pieces.
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a table whose files are too small to be divided among them.
 
-    Worth it before expensive per-row work. A table that already has enough pieces, as any large
-    one does, is returned as it is. ``keys`` should be close to unique.
+    Worth it before expensive per-row work. Any larger table is returned as it is, without a
+    shuffle. ``keys`` should be close to unique.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, *keys)
+    spark = df.sparkSession
+    # The JVM's own array, since the public method would fetch a million names one by one.
+    cores, files = spark.sparkContext.defaultParallelism, df._jdf.inputFiles()
+    if not 0 < 2 * len(files) <= cores:
+        return df
+    located = (hadoop_path(spark, unquote(name)) for name in files)
+    sizes = (file_system.getFileStatus(path).getLen() for file_system, path in located)
+    pieces = sum(math.ceil(size / SMALLEST_SPLIT_BYTES) for size in sizes)
+    return df.repartition(cores, *keys) if 2 * pieces <= cores else df
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -47,19 +56,23 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> pa.Table:
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Inner-join ``rows`` to a table with one row per key, however skewed the keys are.
+    """Join ``rows`` to a table with one row per key, however skewed the keys are.
 
     The lookup is measured, and broadcast if it is small. Otherwise every row gets a salt, and a
     lookup row is copied once per salt that occurs with its key: a hot key is shared among many
-    tasks, while a rare key is not copied at all.
+    tasks, while a rare key is not copied at all. ``how`` is an inner or any left join.
     """
     lookup = checkpoint(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     if (size or 0) <= max_bytes:
-        return rows.join(F.broadcast(lookup), list(keys))
+        return rows.join(F.broadcast(lookup), list(keys), how)
     salts = 4 * task_count(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(salts)))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    copies = salted.select(*keys, "_salt").distinct().join(lookup.hint("merge"), list(keys))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

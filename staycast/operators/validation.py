@@ -7,8 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.operators.profile import category_counts
-from staycast.operators.reshape import stack_categories
+from staycast.operators.reshape import name_variables, stack_categories
 from staycast.operators.sizing import attach
 
 
@@ -29,22 +28,19 @@ def unseen_categories(
 ) -> DataFrame:
     """Categories that arrive but never occurred in training, and how far they have spread.
 
-    The domains are compared first, so only the records that hold a new category are shuffled.
     Rows with the same ``record`` are copies and count once.
     """
     keys = ["variable", "category"]
-    known = category_counts(training, columns)
-    unseen = category_counts(incoming, columns).join(
-        known.withColumnRenamed("n", "known"), keys, "left"
-    )
-    stacked = stack_categories(incoming, columns, keep=[record, customer])
+    known = stack_categories(training, columns).distinct()
+    present = stack_categories(incoming, columns, [record, customer]).where(F.isnotnull("category"))
     all_records = incoming.agg(F.count_distinct(record)).scalar()
     return (
-        attach(stacked, unseen.where(F.isnull("known")).select(*keys), keys)
+        attach(present, known, keys, "left_anti")
         .groupBy(*keys)
         .agg(
             F.count_distinct(record).alias("records"),
             F.count_distinct(customer).alias("customers"),
         )
         .withColumn("share", F.col("records") / all_records)
+        .transform(name_variables, columns)
     )

@@ -42,7 +42,7 @@ def merge_feed(feed: DataFrame, path: str, quarantine_path: str) -> None:
     current = table.read()
     arrivals = feed.where(F.isnotnull(ID)).select(*current.drop("known").columns)
     merged = latest_records(current.drop("known").unionByName(arrivals)).join(
-        current.select(ID, "known"), ID, "left"
+        current.select(ID, "known").hint("merge"), ID, "left"
     )
     nameless = _once_per_record(feed.where(F.isnull(ID)))
     quarantine = quarantine_table(spark, quarantine_path)

@@ -7,7 +7,6 @@ from staycast.customers import ID, LABEL, PROFILE_COLUMNS, build_features, with_
 from staycast.models.store import read_model_tables
 from staycast.operators import leakage, replay
 from staycast.operators.reshape import stack_tables
-from staycast.operators.sizing import spread
 from staycast.plans.audit import audit_model
 from staycast.session import scratch_folder
 from staycast.sources.tables import read_sides, read_table
@@ -75,7 +74,7 @@ def prediction_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = stack_tables(read_sides(spark, data_dir), "split")
-    return with_label(build_features(spread(customers, ID)))
+    return with_label(build_features(customers))
 
 
 def _fingerprinted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from staycast.customers import ID, LABEL, MODEL_INPUTS, with_label
 from staycast.models import families
 from staycast.models.scoring import score
 from staycast.models.training import Learner, fit_model
-from staycast.sources.tables import read_features, read_sides
+from staycast.sources.tables import read_features, read_for_scoring, read_sides
 
 
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +63,4 @@ def balanced_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _holdout_scores(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
     model = fit_model(read_features(spark, data_dir, "subscribers"), MODEL_INPUTS, learner)
-    return score(read_features(spark, data_dir, "holdout_subscribers"), model, [ID, LABEL])
+    return score(read_for_scoring(spark, data_dir, "holdout_subscribers"), model, [ID, LABEL])

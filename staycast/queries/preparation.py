@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycast.customers import ID, LABEL, MODEL_INPUTS, labelled_features, with_label
+from staycast.customers import ID, LABEL, MODEL_INPUTS, with_label
 from staycast.functions.numbers import finite
 from staycast.models.store import save_encoding
 from staycast.models.summary import fit_encoding
@@ -11,12 +11,12 @@ from staycast.operators.rates import with_balanced_weights
 from staycast.operators.reshape import columns_by_role
 from staycast.plans.explore import encoded_table
 from staycast.session import scratch_folder
-from staycast.sources.tables import read_features, read_table
+from staycast.sources.tables import read_features, read_for_scoring, read_table
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 35 model inputs and the label of each subscriber."""
-    return labelled_features(read_table(spark, data_dir, "subscribers"))
+    return read_features(spark, data_dir, "subscribers")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout customers' inputs, with gaps filled by the training medians and modes."""
     encoding = fit_encoding(read_features(spark, data_dir, "subscribers"), MODEL_INPUTS)
-    holdout = labelled_features(read_table(spark, data_dir, "holdout_subscribers")).drop(LABEL)
+    holdout = read_features(spark, data_dir, "holdout_subscribers").drop(LABEL)
     numeric_inputs, _ = columns_by_role(holdout, MODEL_INPUTS)
     never_seen = set(numeric_inputs) - encoding.slots_by_input().keys()
     return encoding.impute(holdout).withColumns({name: finite(name) for name in never_seen})
@@ -63,7 +63,7 @@ def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout customers as numeric vectors, encoded by what the training data taught."""
     encoding = fit_encoding(read_features(spark, data_dir, "subscribers"), MODEL_INPUTS)
-    holdout = read_features(spark, data_dir, "holdout_subscribers")
+    holdout = read_for_scoring(spark, data_dir, "holdout_subscribers")
     return holdout.select(ID, LABEL, encoding.vector().alias("features"))
 
 

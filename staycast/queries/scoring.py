@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.customers import ID, LABEL, PREDICTION, SCORE, THRESHOLD, with_label
+from staycast.functions.labels import pick
 from staycast.models.scoring import score, score_each, with_decision
 from staycast.models.store import read_model_tables
 from staycast.operators.metrics import (
@@ -15,7 +16,7 @@ from staycast.operators.metrics import (
 )
 from staycast.operators.ordering import number_rows, top_rows
 from staycast.session import checkpoint
-from staycast.sources.tables import read_features, read_table
+from staycast.sources.tables import read_for_scoring, read_table
 
 TOP_CUSTOMERS = 20
 
@@ -45,7 +46,7 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All active subscribers, numbered by falling risk: the order in which to contact them."""
     saved = read_model_tables(spark, data_dir)["boosted"]
-    active = read_features(spark, data_dir, "subscribers").where(F.col(LABEL) == 0)
+    active = read_for_scoring(spark, data_dir, "subscribers").where(F.col(LABEL) == 0)
     scores = score(active, saved.model, [ID]).select(ID, SCORE)
     ranked = number_rows(scores, [F.desc(SCORE), ID], "priority")
     return with_decision(ranked, saved.threshold).select(ID, "priority", SCORE, PREDICTION)
@@ -56,14 +57,14 @@ def top_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = ["contract", "internetservice"]
     active = with_label(read_table(spark, data_dir, "subscribers")).where(F.col(LABEL) == 0)
     scores = read_table(spark, data_dir, "saved_scores").where(is_scored()).select(ID, SCORE)
-    scored = active.select(ID, *plan).dropna().join(scores, ID)
+    scored = active.select(ID, *plan).dropna().join(scores.hint("merge"), ID)
     return top_rows(scored, plan, [F.desc(SCORE), ID], TOP_CUSTOMERS).select(*plan, "place", ID, SCORE)
 
 
 def _scores_by_model(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame:
     models = read_model_tables(spark, data_dir)
-    holdout = read_features(spark, data_dir, "holdout_subscribers")
+    holdout = read_for_scoring(spark, data_dir, "holdout_subscribers")
     scores = score_each(holdout, [saved.model for saved in models.values()], keep)
-    cutoff = F.get(F.lit([saved.threshold for saved in models.values()]), "model")
-    named = scores.withColumn("model_name", F.get(F.lit(list(models)), "model"))
+    cutoff = pick([saved.threshold for saved in models.values()], "model")
+    named = scores.withColumn("model_name", pick(list(models), "model"))
     return with_decision(named, cutoff).drop("model")

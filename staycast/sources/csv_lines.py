@@ -10,9 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staycast.functions.labels import pick
 from staycast.functions.numbers import is_integer, is_number
 from staycast.operators.sizing import attach
-from staycast.sources.files import NULL_TOKENS, PARSERS
+from staycast.sources.files import PARSERS, null_token_as_null
 
 ACCEPTED, EMPTY = "accepted", "empty_lines"
 BAD_SHAPE, MISSING_ID, BAD_NUMBER = REJECTIONS = ("bad_shape", "missing_id", "bad_number")
@@ -55,19 +56,10 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, in which the spellings of a missing value are null."""
-    tokens = F.lit(list(NULL_TOKENS))
-    fields = split_fields(F.col("line_text"))
-    return lines.withColumn(
-        "fields", F.transform(fields, lambda text: F.when(~F.array_contains(tokens, text), text))
-    )
-
-
 def judge_lines(lines: DataFrame, types: Mapping[str, str], id_column: str) -> DataFrame:
     """Add the typed columns and a ``verdict``, which is null for a file's header line."""
-    fields = {name: F.get("fields", position) for position, name in enumerate(types)}
-    typed = _with_fields(lines).withColumns(
+    fields = {name: null_token_as_null(F.get("fields", place)) for place, name in enumerate(types)}
+    typed = lines.withColumn("fields", split_fields(F.col("line_text"))).withColumns(
         {name: PARSERS[kind](fields[name]) for name, kind in types.items()}
     )
     unreadable = F.lit(False)
@@ -100,8 +92,10 @@ def infer_schema(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per file and column, the narrowest type that holds all the values of well-formed lines."""
     whole = F.when(F.array_size("fields") == len(columns), F.col("fields"))
     values = (
-        _with_fields(lines.where(F.col("line_no") > 1))
+        lines.where(F.col("line_no") > 1)
+        .withColumn("fields", split_fields(F.col("line_text")))
         .select("file_name", F.posexplode(whole).alias("position", "text"))
+        .withColumn("text", null_token_as_null("text"))
         .withColumn("numeric", is_number("text"))
     )
     counts = values.groupBy("file_name", "position").agg(
@@ -113,7 +107,7 @@ def infer_schema(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     inferred = F.when(is_text, "string").when(F.col("integers"), "integer").otherwise("double")
     return counts.select(
         "file_name",
-        F.get(F.lit(list(columns)), "position").alias("column_name"),
+        pick(columns, "position").alias("column_name"),
         "non_null",
         "non_numeric",
         inferred.alias("inferred_type"),

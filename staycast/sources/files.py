@@ -6,6 +6,7 @@ Writers replace what an earlier run left at the same path.
 import json
 import re
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,12 @@ CSV_DIALECT = {
 def null_token_as_null(text: ColumnOrName) -> Column:
     """The text, or null if it is one of the spellings of a missing value."""
     text = as_column(text)
-    return F.when(~text.isin(*NULL_TOKENS), text)
+    return F.when(~F.array_contains(_null_tokens(), text), text)
+
+
+@cache
+def _null_tokens() -> Column:
+    return F.lit(list(NULL_TOKENS))
 
 
 def read_customers(spark: SparkSession, path: str) -> DataFrame:
@@ -56,8 +62,8 @@ def read_customers(spark: SparkSession, path: str) -> DataFrame:
 def _holds_csv(spark: SparkSession, path: str) -> bool:
     if path.endswith(".parquet"):
         return False
-    files = spark.read.format("binaryFile").load(path).inputFiles()
-    return any(re.search(r"\.csv(\.\w+)?$", name, re.IGNORECASE) for name in files)
+    file = spark.read.format("binaryFile").load(path).select("path").first()
+    return bool(file and re.search(r"\.csv(\.\w+)?$", file.path, re.IGNORECASE))
 
 
 def _require_columns(df: DataFrame, path: str) -> DataFrame:

@@ -55,7 +55,12 @@ def read_sides(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def read_features(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A customer table as id, model inputs and label, laid out for training or scoring."""
+    """A customer table as id, model inputs and label."""
+    return labelled_features(read_table(spark, data_dir, name))
+
+
+def read_for_scoring(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read_features`, divided among all cores even if the table is one small file."""
     return labelled_features(spread(read_table(spark, data_dir, name), ID))
 
 

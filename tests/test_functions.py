@@ -96,7 +96,7 @@ def test_fingerprints_differ_exactly_where_profiles_do(spark):
     table = local_table(spark, rows, "number int, s string, t string, x double")
     pairs = set(with_fingerprint(table, ["s", "t", "x"]).select("number", "fingerprint").collect())
     assert len(pairs) == len({fingerprint for _, fingerprint in pairs}) == len(groups)
-    assert {len(fingerprint) for _, fingerprint in pairs} == {64}
+    assert {len(fingerprint) for _, fingerprint in pairs} == {32}
 
 
 def test_target_like_inputs_ignore_case():

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows
 def test_running_totals_do_not_depend_on_the_cuts(spark, cuts):
     rows = [(key, float(value), value % 3) for key in ("a", None) for value in range(15, -15, -1)]
     table = local_table(spark, rows, "key string, value double, n long")
-    result = ordering.running_totals(table, ["key"], "value", ["n"], cuts, descending=True)
+    result = ordering.running_totals(table, ["key"], "value", {"n": F.sum("n")}, True, cuts)
     sums = list(accumulate(n for _, _, n in rows[:30])) * 2
     expected = [(key, value, total, sums[-1]) for (key, value, _), total in zip(rows, sums)]
     assert_same_rows(result.select("key", "value", "running_n", "total_n").collect(), expected)
@@ -53,7 +53,7 @@ def test_attach_with_a_hot_key(spark, max_bytes):
         local_table(spark, rows, "id int, key string"),
         local_table(spark, lookup.items(), "key string, value int"),
         ["key"],
-        max_bytes,
+        max_bytes=max_bytes,
     )
     expected = [(i, key, lookup[key]) for i, key in rows if key in lookup]
     assert_same_rows(joined.select("id", "key", "value").collect(), expected)
@@ -65,6 +65,10 @@ def test_collect_bounded_fails_instead_of_truncating(spark):
         collect_bounded(spark.range(11), 10, "rows")
 
 
-def test_spread_leaves_a_well_divided_table_alone(spark):
-    table = spark.range(0, 100, 1, 4 * spark.sparkContext.defaultParallelism)
-    assert spread(table, "id") is table
+def test_spread_shuffles_only_a_table_in_too_few_pieces(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for pieces in (1, cores):
+        spark.range(0, 100, 1, pieces).write.parquet(str(tmp_path / f"in {pieces}"), mode="ignore")
+    one_file, many_files = (spark.read.parquet(str(tmp_path / f"in {n}")) for n in (1, cores))
+    assert spread(one_file, "id").rdd.getNumPartitions() == cores
+    assert spread(many_files, "id") is many_files
