@@ -15,11 +15,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.operators.sizing import task_count
 from staycast.session import checkpoint, map_batches
 
-# At most this many partial sums meet in one place; more are added up in stages.
-FAN_IN = 32
+# At most this many partial sums, or bytes of them, meet in one place; more are added in stages.
+FAN_IN = 64
+FAN_IN_BYTES = 256 << 20
 # Below this many rows, a block costs a pass more in overhead than in arithmetic.
 SMALL_BLOCK_ROWS = 20_000
 # A table counts as small up to this many such blocks per core.
@@ -80,31 +80,34 @@ class Blocks:
         self.table.unpersist()
         self.table = changed.persist()
 
-    def sum(self, block_sums: BlockSums) -> dict[int, np.ndarray]:
-        """Add up, per key, the arrays that ``block_sums`` yields for each block."""
-        totals = {}
-        for key, _, payload in records(self._partial_sums(block_sums).toArrow().to_batches()):
+    def sum(self, block_sums: BlockSums, numbers: int) -> dict[int, np.ndarray]:
+        """Add up, per key, the arrays that ``block_sums`` yields for each block.
+
+        ``numbers`` is about how many numbers the result holds.
+        """
+        totals, partials = {}, self._partial_sums(block_sums, numbers).toArrow()
+        for key, _, payload in records(partials.to_batches()):
             totals[key] = totals.get(key, 0) + from_payload(payload)
         return totals
 
     def sum_then(
-        self, block_sums: BlockSums, finish: Callable[[int, np.ndarray], np.ndarray]
+        self, block_sums: BlockSums, numbers: int, finish: Callable[[int, np.ndarray], np.ndarray]
     ) -> dict[int, np.ndarray]:
-        """Like :meth:`sum` for sums too large to fetch: executors reduce each with ``finish``."""
+        """Like :meth:`sum` with ``numbers`` per key, which executors reduce with ``finish``."""
 
         def finish_key(key, partials):
             result = finish(key[0].as_py(), _total(partials))
             return pa.table({"key": [key[0]], "payload": [to_payload(result)]})
 
         results = (
-            self._partial_sums(block_sums)
-            .repartition(task_count(self.table.sparkSession), "key")
+            self._partial_sums(block_sums, numbers)
+            .repartition(self.table.sparkSession.sparkContext.defaultParallelism, "key")
             .groupBy("key")
             .applyInArrow(finish_key, "key long, payload binary")
         )
         return {key: from_payload(data) for key, data in records(results.toArrow().to_batches())}
 
-    def _partial_sums(self, block_sums: BlockSums) -> DataFrame:
+    def _partial_sums(self, block_sums: BlockSums, numbers: int) -> DataFrame:
         def sum_partition(batches):
             totals = {}
             for training_set, payload in records(batches):
@@ -120,8 +123,9 @@ class Blocks:
             return pa.table({"key": [key[0]], "lane": [key[1]], "payload": [payload]})
 
         partials, lanes = self.table.transform(map_batches, sum_partition, _SUMS_SCHEMA), self.partitions
-        while lanes > FAN_IN:
-            lanes = math.ceil(lanes / FAN_IN)
+        fan_in = min(FAN_IN, max(2, FAN_IN_BYTES // (8 * numbers)))
+        while lanes > fan_in:
+            lanes = math.ceil(lanes / fan_in)
             merged = partials.withColumn("lane", F.col("lane") % lanes).groupBy("key", "lane")
             partials = merged.applyInArrow(sum_lane, _SUMS_SCHEMA)
         return partials
@@ -133,7 +137,7 @@ def store_blocks(rows: DataFrame, encode: Callable, rows_per_set: Sequence[int])
     A small table is first dealt out by its ``_key`` into as few pieces as keep the cores busy.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    lanes = max(2, max(rows_per_set) // SMALL_BLOCK_ROWS)
+    lanes = math.ceil(max(rows_per_set) / SMALL_BLOCK_ROWS)
     if lanes > SMALL_TABLE_BLOCKS * cores:
         blocks = map_batches(rows, encode, BLOCK_SCHEMA)
     else:

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.functions.labels import pick
 from staycast.functions.numbers import finite
 from staycast.operators.sizing import local_table
 
@@ -139,12 +140,16 @@ class Encoding:
 
 
 def _standardised(features: Sequence[Feature]) -> Column:
-    return F.array(
-        *(
-            F.coalesce((finite(f.input_name) - f.center) / f.spread, F.lit(f.when_missing))
-            for f in features
+    """The numbers in one loop, since spelled out they exceed what the JVM compiles."""
+
+    def encode(value: Column, index: Column) -> Column:
+        center, spread, when_missing = (
+            pick([getattr(feature, name) for feature in features], index)
+            for name in ("center", "spread", "when_missing")
         )
-    )
+        return F.coalesce((finite(value) - center) / spread, when_missing)
+
+    return F.transform(F.array(*(feature.input_name for feature in features)), encode)
 
 
 def _indicators(features: Sequence[Feature]) -> Column:

@@ -82,7 +82,9 @@ def _grow_by_level(
             raise ValueError(f"the trees in training exceed {MAX_NODES:,} nodes; limit their depth")
         level += 1
         add_level = partial(_add_level, active, level, branch_rows)
-        for key, tree in blocks.sum_then(partial(_block_counts, active), add_level).items():
+        numbers = max(len(tree) * grower.binning.bins.sum() for grower, tree in active.values())
+        grown = blocks.sum_then(partial(_block_counts, active), int(numbers), add_level)
+        for key, tree in grown.items():
             trees[key] = tree
     return trees
 

@@ -40,6 +40,7 @@ CELLS_PER_DOUBLING = 64
 SMALLEST_EXPONENT = -1075
 # A median's cell is divided this finely per scan, or listed by value if it has no more rows.
 SUBCELLS = 1 << 14
+MAX_CELLS = 5_000_000
 MAX_BORDERS = 63
 
 # A constant that is stacked like one more text input, so that its cells count the rows.
@@ -155,7 +156,8 @@ def _number_cells(rows: DataFrame, numeric: Sequence[str]) -> pd.DataFrame:
             F.var_pop(value).alias("variance"),
         )
     )
-    return name_variables(cells.fillna({"cell": 0}), numeric).toArrow().to_pandas()
+    named = name_variables(cells.fillna({"cell": 0}), numeric)
+    return collect_bounded(named, MAX_CELLS, "magnitudes in the numeric inputs").to_pandas()
 
 
 def _by_variable(cells: pd.DataFrame, parts: Collection[int]) -> dict[str, pd.DataFrame]:

@@ -1,16 +1,17 @@
 """Linear dependence among numeric columns: correlations and variance inflation."""
 
 from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.functions.numbers import finite
 from staycast.functions.statistics import clip_correlation
 from staycast.operators.sizing import local_table
-from staycast.session import checkpoint, map_batches
+from staycast.session import map_batches
 
 # A fit counts as perfect when it leaves less than this share of the variation unexplained.
 PERFECT_FIT = 1e-12
@@ -25,14 +26,17 @@ _MOMENTS_SCHEMA = (
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``r`` for every ordered pair of columns, over the ``n`` rows finite in both.
 
-    ``r`` is null if either column is constant on those rows. Tasks reduce each batch to centred
-    moments with one matrix product, because hundreds of separate covariance aggregates are too
-    wide for generated code. Spark then pools the moments around the overall means.
+    ``r`` is null if either column is constant on those rows. Each task reduces its rows to centred
+    moments by matrix products, because hundreds of separate covariance aggregates are too wide
+    for generated code. Spark then pools the tasks' moments around the overall means.
     """
-    moments = checkpoint(df.select(*columns).transform(map_batches, _batch_moments, _MOMENTS_SCHEMA))
-    n = F.col("n")
-    one_per_pair = moments.groupBy("a", "b").agg(
-        *((F.sum(n * F.col(f"mean_{s}")) / F.sum(n)).alias(f"center_{s}") for s in "ab")
+    n, one_row_per_task = F.col("n"), Window.partitionBy("a", "b")
+    moments = map_batches(df.select(*columns), _task_moments, _MOMENTS_SCHEMA).withColumns(
+        {
+            f"center_{s}": F.sum(n * F.col(f"mean_{s}")).over(one_row_per_task)
+            / F.sum(n).over(one_row_per_task)
+            for s in "ab"
+        }
     )
     shift_a, shift_b = (F.col(f"mean_{s}") - F.col(f"center_{s}") for s in "ab")
     product = F.sum(F.col("product") + n * shift_a * shift_b)
@@ -42,11 +46,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     r = F.when(F.col("a") == F.col("b"), 1.0).otherwise(
         F.try_divide(product, F.sqrt(squares_a) * F.sqrt(squares_b))
     )
-    pooled = (
-        moments.join(F.broadcast(one_per_pair), ["a", "b"])
-        .groupBy("a", "b")
-        .agg(F.sum(n).alias("n"), F.when(both_vary, r).alias("r"))
-    )
+    pooled = moments.groupBy("a", "b").agg(F.sum(n).alias("n"), F.when(both_vary, r).alias("r"))
     names = list(enumerate(columns))
     pairs = local_table(
         df.sparkSession,
@@ -61,43 +61,59 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Moments of each column pair in each batch, over the rows where both are finite."""
+class _PairMoments:
+    """Running moments: entry [i, j] describes column i on the rows where j is finite as well."""
+
+    def __init__(self, width: int):
+        self.n, self.mean, self.squares, self.product = np.zeros((4, width, width))
+        self.low, self.high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
+
+    def add(self, first: list[int], second: list[int], a: np.ndarray, b: np.ndarray) -> None:
+        """Take in rows that are complete in the columns ``first`` (a) and ``second`` (b)."""
+        cells, mirrored, rows = np.ix_(first, second), np.ix_(second, first), a.shape[1]
+        mean_a, mean_b = a.mean(axis=1, keepdims=True), b.mean(axis=1, keepdims=True)
+        share = rows / (self.n[cells] + rows)
+        drift = (mean_a - self.mean[cells]) * (mean_b - self.mean[mirrored]).T
+        self.product[cells] += (a - mean_a) @ (b - mean_b).T + self.n[cells] * share * drift
+        self.product[mirrored] = self.product[cells].T
+        self._add_side(cells, a, mean_a, share)
+        if first != second:
+            self._add_side(mirrored, b, mean_b, share.T)
+
+    def _add_side(self, cells: tuple, values: np.ndarray, mean: np.ndarray, share: np.ndarray):
+        drift = mean - self.mean[cells]
+        own_squares = ((values - mean) ** 2).sum(axis=1, keepdims=True)
+        self.squares[cells] += own_squares + self.n[cells] * share * drift**2
+        self.mean[cells] += share * drift
+        self.n[cells] += values.shape[1]
+        self.low[cells] = np.minimum(self.low[cells], values.min(axis=1, keepdims=True))
+        self.high[cells] = np.maximum(self.high[cells], values.max(axis=1, keepdims=True))
+
+    def as_batch(self) -> pa.RecordBatch:
+        a, b = np.triu(self.n).nonzero()
+        pairs = {"a": a, "b": b, "n": self.n[a, b].astype(int), "product": self.product[a, b]}
+        for side, cells in {"a": (a, b), "b": (b, a)}.items():
+            for name in ("mean", "squares", "low", "high"):
+                pairs[f"{name}_{side}"] = getattr(self, name)[cells]
+        return pa.record_batch(pairs)
+
+
+def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    moments = None
     for batch in batches:
+        moments = moments or _PairMoments(batch.num_columns)
         values = np.array([c.to_numpy(zero_copy_only=False) for c in batch.columns], dtype=float)
         present = np.isfinite(values)
         # Columns with the same gaps share their rows, and most columns have no gaps at all.
         families: dict[bytes, list[int]] = {}
         for index, mask in enumerate(present):
             families.setdefault(mask.tobytes(), []).append(index)
-        for first in families.values():
-            for second in families.values():
-                rows = present[first[0]] & present[second[0]]
-                i, j = np.nonzero(np.less_equal.outer(first, second))
-                if len(i) and rows.any():
-                    centred_a, figures_a = _centre(values[first][:, rows])
-                    centred_b, figures_b = _centre(values[second][:, rows])
-                    yield pa.record_batch(
-                        {
-                            "a": np.take(first, i),
-                            "b": np.take(second, j),
-                            "n": np.full(len(i), rows.sum()),
-                            "product": (centred_a @ centred_b.T)[i, j],
-                            **{f"{name}_a": figure[i] for name, figure in figures_a.items()},
-                            **{f"{name}_b": figure[j] for name, figure in figures_b.items()},
-                        }
-                    )
-
-
-def _centre(values: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    mean = values.mean(axis=1)
-    centred = values - mean[:, None]
-    return centred, {
-        "mean": mean,
-        "squares": np.einsum("ij,ij->i", centred, centred),
-        "low": values.min(axis=1),
-        "high": values.max(axis=1),
-    }
+        for first, second in combinations_with_replacement(families.values(), 2):
+            rows = present[first[0]] & present[second[0]]
+            if rows.any():
+                moments.add(first, second, *(values[own].compress(rows, 1) for own in (first, second)))
+    if moments:
+        yield moments.as_batch()
 
 
 def variance_inflation(df: DataFrame, columns: Sequence[str]) -> DataFrame:

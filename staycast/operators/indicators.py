@@ -44,23 +44,28 @@ def active_indicators(vocabulary: Vocabulary) -> Column:
     return F.sort_array(F.array_compact(F.array(*names)))
 
 
-def one_hot_drop_first(df: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def one_hot_drop_first(df: DataFrame, vocabulary: Vocabulary, check: bool = True) -> DataFrame:
     """The wide form: each encoded column is replaced by its indicators.
 
-    A category outside the vocabulary is an error, since it would pass for the first one. Spark
-    ignores case in column names, so a name that repeats in that sense gets ``#2``, ``#3``, ...
+    A category outside the vocabulary is an error, since it would pass for the first one; rows that
+    the vocabulary was learned from need no such ``check``. Spark ignores case in column names, so
+    a name that repeats in that sense ends in ``#2``, ``#3`` and so on.
     """
-    taken = Counter(name.lower() for name in df.columns)
-    checked, indicators = {}, {}
+    if check:
+        df = df.withColumns({name: _checked(name, own) for name, own in vocabulary.items()})
+    taken, indicators = Counter(name.lower() for name in df.columns), {}
     for column, categories in vocabulary.items():
-        value = F.col(column)
-        listed = value.isin([category for category in categories if category is not None])
-        known = F.when(value.isNull(), None in categories).otherwise(listed)
-        complaint = F.concat_ws(" ", F.lit(f"unseen category in {column}:"), value)
-        checked[column] = F.when(known, value).otherwise(F.raise_error(complaint))
         for category in categories[1:]:
             name = f"{column}_{MISSING_NAME if category is None else category}"
             taken[name.lower()] += 1
             repeat = taken[name.lower()]
-            indicators[name if repeat == 1 else f"{name}#{repeat}"] = equals_flag(value, category)
-    return df.withColumns(checked).withColumns(indicators).drop(*vocabulary)
+            indicators[name if repeat == 1 else f"{name}#{repeat}"] = equals_flag(column, category)
+    return df.withColumns(indicators).drop(*vocabulary)
+
+
+def _checked(column: str, categories: Sequence[str | None]) -> Column:
+    value = F.col(column)
+    listed = value.isin([category for category in categories if category is not None])
+    known = F.when(value.isNull(), None in categories).otherwise(listed)
+    complaint = F.concat_ws(" ", F.lit(f"unseen category in {column}:"), value)
+    return F.when(known, value).otherwise(F.raise_error(complaint))

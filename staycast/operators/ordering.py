@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,18 +14,19 @@ from staycast.operators.sizing import task_count
 from staycast.session import checkpoint
 
 RANGES_PER_TASK = 4
-CUT_SAMPLE = 0.1
+SAMPLE_PER_RANGE = 50
 
 
 def range_cuts(df: DataFrame, column: str) -> list[float]:
     """Values that divide a column into ranges of about equal row counts.
 
-    The cuts only balance the work. No result depends on where exactly they fall.
+    They come from a sample of fixed size, and only balance the work: no result depends on where
+    exactly they fall.
     """
-    ranges = RANGES_PER_TASK * task_count(df.sparkSession)
-    shares = [step / ranges for step in range(1, ranges)]
-    cuts = df.sample(CUT_SAMPLE, seed=0).approxQuantile(column, shares, 0.5 / ranges)
-    return sorted(set(filter(math.isfinite, cuts)))
+    wanted = SAMPLE_PER_RANGE * RANGES_PER_TASK * task_count(df.sparkSession)
+    sample = df.select(column).sample(wanted / max(df.count(), wanted), seed=0)
+    values = np.sort(sample.toArrow()[column].to_numpy())
+    return np.unique(values[np.isfinite(values)][::SAMPLE_PER_RANGE] + 0.0).tolist()
 
 
 def running_totals(
@@ -42,6 +44,8 @@ def running_totals(
     """
     cuts = range_cuts(df, column) if cuts is None else cuts
     splits = [-math.inf, *(cuts or [0.0]), math.inf]
+    # Adding zero keeps -0.0 and 0.0 in one range.
+    df = df.withColumn(column, F.col(column) + 0.0)
     ranged = Bucketizer(splits=splits, inputCol=column, outputCol="_range").transform(df)
     sums = [measure.alias(name) for name, measure in measures.items()]
     way = F.desc if descending else F.asc

@@ -118,7 +118,7 @@ def encoded_table(customers: DataFrame) -> DataFrame:
     """All predictors and the target as numbers, with dummy coding for multi-valued text."""
     numeric = with_binary_columns(with_numeric_total(nans_as_nulls(customers)))
     vocabulary = indicators.learn_categories(customers, ONE_HOT_COLUMNS)
-    return indicators.one_hot_drop_first(numeric, vocabulary)
+    return indicators.one_hot_drop_first(numeric, vocabulary, check=False)
 
 
 def explore_and_encode(customers: DataFrame, output_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def explore_and_encode(customers: DataFrame, output_dir: str) -> DataFrame:
         customers,
         output_dir,
         {
-            "encoded": lambda: indicators.one_hot_drop_first(numeric.drop(ID), vocabulary),
+            "encoded": lambda: indicators.one_hot_drop_first(numeric, vocabulary, False).drop(ID),
             "numeric_summary": lambda: numeric_summary(customers),
             "pairwise_tests": lambda: association.pairwise_tests(cells),
             "chi_square_tests": lambda: association.chi_square_tests(cells),

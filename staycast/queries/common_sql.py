@@ -45,6 +45,11 @@ def with_total(table: str) -> str:
     return f"(SELECT * REPLACE ({number('totalcharges')} AS totalcharges) FROM {table})"
 
 
+def with_blank_row(table: str) -> str:
+    """A customer table plus a row without values, so that groups exist even if it is empty."""
+    return f"(FROM {table} UNION ALL BY NAME SELECT '' AS customerid)"
+
+
 def categories(table: str, columns: str, keep: str = "") -> str:
     """One row per non-null value of the columns: ``variable``, ``category`` and ``keep``."""
     select = f"""SELECT '{{name}}' AS variable, {{name}}::VARCHAR AS category, {keep}

@@ -11,6 +11,7 @@ from staycast.queries.common_sql import (
     features,
     names,
     numbers,
+    with_blank_row,
     with_total,
 )
 
@@ -203,7 +204,8 @@ WHERE (variable_set, variable) <> ('without_total', 'totalcharges')
 
 def _correlations(table: str, columns: str) -> str:
     return f"""
-    WITH wide AS MATERIALIZED {table}, long AS {numbers("wide", columns, "customerid")}
+    WITH wide AS MATERIALIZED {with_blank_row(table)},
+        long AS {numbers("wide", columns, "customerid")}
     SELECT a.variable AS column_a, b.variable AS column_b, count(a.x + b.x) AS n,
         nullif(corr(a.x, b.x), 'NaN'::DOUBLE) AS r
     FROM long a JOIN long b USING (customerid) GROUP BY ALL

@@ -11,6 +11,7 @@ from staycast.queries.common_sql import (
     each,
     features,
     numbers,
+    with_blank_row,
     with_total,
 )
 
@@ -55,7 +56,8 @@ DESCRIBE_NUMERIC = f"""
 SELECT variable, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS minimum,
     quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3,
     max(x) AS maximum
-FROM {numbers(with_total("subscribers"), f"seniorcitizen, {MEASURES}")} GROUP BY variable
+FROM {numbers(with_total(with_blank_row("subscribers")), f"seniorcitizen, {MEASURES}")}
+GROUP BY variable
 """
 
 VALUE_COUNTS = f"""

@@ -5,14 +5,17 @@ functions work on a table of ``file_name``, ``line_no`` and ``line_text`` instea
 file is its header, and no record spans lines.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.labels import pick
 from staycast.functions.numbers import is_integer, is_number
-from staycast.operators.sizing import attach
+from staycast.session import map_batches
 from staycast.sources.files import PARSERS, null_token_as_null
 
 ACCEPTED, EMPTY = "accepted", "empty_lines"
@@ -24,23 +27,26 @@ _WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as numbered lines. A large file is still divided among many tasks."""
+    """Read text files as numbered lines, in one scan and without a shuffle.
+
+    Spark divides a large file among tasks. Past the file's first piece, ``line_no`` is null.
+    """
     lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
-    )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
-    shifts = (
-        lines.groupBy("path", "block")
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-        .select("path", "block", (lines_so_far - F.col("last")).alias("shift"))
-    )
-    return attach(lines, shifts, ["path", "block"]).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+        "_metadata.file_path", "_metadata.file_block_start", "_metadata.file_name", "value"
     )
+    return map_batches(lines, _number_lines, "file_name string, line_no long, line_text string")
+
+
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen = Counter()
+    for batch in batches:
+        paths, start = pc.run_end_encode(batch["file_path"]), 0
+        for path, end in zip(paths.values.to_pylist(), paths.run_ends.to_pylist()):
+            lines, start = batch[start:end], end
+            in_first_piece = lines["file_block_start"].to_numpy() == 0
+            numbers = pa.array(seen[path] + in_first_piece.cumsum(), mask=~in_first_piece)
+            seen[path] += in_first_piece.sum()
+            yield lines.select(["file_name", "value"]).add_column(1, "line_no", numbers)
 
 
 def split_fields(line: Column) -> Column:
@@ -92,7 +98,7 @@ def infer_schema(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per file and column, the narrowest type that holds all the values of well-formed lines."""
     whole = F.when(F.array_size("fields") == len(columns), F.col("fields"))
     values = (
-        lines.where(F.col("line_no") > 1)
+        lines.where(~F.col("line_no").eqNullSafe(1))
         .withColumn("fields", split_fields(F.col("line_text")))
         .select("file_name", F.posexplode(whole).alias("position", "text"))
         .withColumn("text", null_token_as_null("text"))

@@ -1,6 +1,6 @@
 """Customer files, result tables and reports on any storage that Spark can reach.
 
-Writers replace what an earlier run left at the same path.
+Writers replace what an earlier run left at the same path, and refuse to replace anything else.
 """
 
 import json
@@ -8,7 +8,7 @@ import re
 from collections.abc import Mapping
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
@@ -74,9 +74,19 @@ def _require_columns(df: DataFrame, path: str) -> DataFrame:
     return df.select(*CUSTOMER_COLUMNS)
 
 
+def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer for a path that is new or holds nothing but the output of an earlier run."""
+    file_system, location = hadoop_path(df.sparkSession, path)
+    if file_system.exists(location):
+        earlier_output = file_system.globStatus(location.suffix("/{part-*,_*,.*.crc}"))
+        if len(earlier_output) != len(file_system.listStatus(location)):
+            raise FileExistsError(f"{path} holds files that are not the output of an earlier run")
+    return df.write.mode("overwrite")
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as read back."""
-    df.write.mode("overwrite").parquet(path)
+    _replacing(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -84,7 +94,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of headed CSV files. Nested values are written as JSON text."""
     nested = [f.name for f in df.schema if isinstance(f.dataType, ArrayType | MapType | StructType)]
     flat = df.withColumns({name: F.to_json(name) for name in nested})
-    flat.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+    _replacing(flat, path).options(**CSV_DIALECT).csv(path)
 
 
 def publish_csv(df: DataFrame, path: str) -> DataFrame:
@@ -103,7 +113,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 def write_report(record: DataFrame, path: str) -> DataFrame:
     """Write a record as JSON, null fields included, and return it as read back."""
-    record.write.mode("overwrite").json(path, ignoreNullFields=False)
+    _replacing(record, path).json(path, ignoreNullFields=False)
     return read_report(record.sparkSession, path, record.schema)
 
 
@@ -115,7 +125,7 @@ def read_report(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 def write_document(spark: SparkSession, document: Mapping, path: str) -> None:
     """Write settings as one indented JSON object."""
     text = local_table(spark, [[json.dumps(document, indent=2)]], "value string")
-    text.write.mode("overwrite").text(path)
+    _replacing(text, path).text(path)
 
 
 def read_document(spark: SparkSession, path: str) -> dict:

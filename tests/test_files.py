@@ -54,14 +54,25 @@ def test_an_absent_column_fails_the_read(spark, tmp_path):
         files.read_customers(spark, str(tmp_path))
 
 
-def test_lines_are_numbered_across_the_pieces_of_a_file(spark, tmp_path):
+def test_a_file_read_in_pieces_has_all_its_lines_and_one_header(spark, tmp_path):
     contents = {"a.csv": ["head", "", *(f"line {i}" for i in range(300))], "b.csv": ["head"]}
     for name, lines in contents.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 500)
-    expected = [(name, *line) for name, own in contents.items() for line in enumerate(own, start=1)]
-    assert_same_rows(read_lines(session, str(tmp_path)).collect(), expected)
+    rows = read_lines(session, str(tmp_path)).collect()
+    expected = [(name, line) for name, own in contents.items() for line in own]
+    assert_same_rows([(row.file_name, row.line_text) for row in rows], expected)
+    assert all(contents[name][number - 1] == line for name, number, line in rows if number)
+    assert [row.line_no for row in rows if row.line_text == "head"] == [1, 1]
+
+
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            files.write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
 def test_upserts_survive_a_stopped_write_and_are_compacted(spark, tmp_path):

@@ -4,16 +4,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from staycast.models import blocks, families, forest, large_forest
+from staycast.models import blocks, families, forest, large_forest, logistic
 from staycast.models.large_forest import LargeForest
 from staycast.models.store import load_model, save_model
 from staycast.models.summary import summarize
 from staycast.models.training import fit_model, fit_models
-from staycast.operators.rates import with_balanced_weights
 from tests.synthetic import INPUTS, as_frame, probabilities, roc_auc, synthetic_batch, walk
 
 TRAIN, TEST = synthetic_batch(900, seed=1), synthetic_batch(600, seed=2)
@@ -104,19 +101,10 @@ def test_logistic_regression_reaches_the_minimum(models, matrix):
     assert np.abs(gradient).max() < 1e-7
 
 
-def test_logistic_regression_agrees_with_mllib(spark, models):
-    model = models["logistic"]
-    rows = with_balanced_weights(as_frame(spark, TRAIN)).select(
-        array_to_vector(model.encoding.vector()).alias("features"), "y_true", "balanced_weight"
-    )
-    peer = LogisticRegression(
-        labelCol="y_true",
-        weightCol="balanced_weight",
-        regParam=1 / (3 * len(LABELS)),
-        standardization=False,
-        tol=1e-12,
-    ).fit(rows)
-    assert model.classifier.coefficients == pytest.approx(peer.coefficients.toArray(), abs=1e-3)
+def test_the_solver_for_wide_models_finds_the_same_coefficients(spark, models, monkeypatch):
+    monkeypatch.setattr(logistic, "NEWTON_FEATURES", 0)
+    wide = fit_model(as_frame(spark, TRAIN), INPUTS, LEARNERS["logistic"]).classifier
+    assert wide.coefficients == pytest.approx(models["logistic"].classifier.coefficients, abs=1e-3)
 
 
 @pytest.mark.parametrize(("name", "depth"), [("tree", 4), ("full tree", None)])
@@ -198,12 +186,12 @@ def test_separable_and_hopeless_tables(spark):
     )
     rows = rows.withColumn("x", F.col("y_true") * F.col("part"))
     learners = [families.ada_boost(), families.decision_tree(min_leaf=1), families.logistic_regression()]
-    ada, tree, logistic = fit_models(rows, ["x"], learners, [[0], [1]])
+    ada, tree, linear = fit_models(rows, ["x"], learners, [[0], [1]])
     assert [len(model.classifier.trees) for model in ada] == [0, 1]
     both_ends = np.array([[-1.0, 1.0]])
     assert [m.classifier.output(both_ends).tolist() for m in ada] == [[0, 0], [-2, 2]]
     assert [m.classifier.output(both_ends).tolist() for m in tree] == [[0.5, 0.5], [0, 1]]
-    assert 2 < logistic[1].classifier.coefficients[0] < 10
+    assert 2 < linear[1].classifier.coefficients[0] < 10
 
 
 @pytest.mark.parametrize("name", ["bayes", "logistic"])

@@ -72,7 +72,9 @@ def test_correlations_use_the_rows_complete_in_each_pair(spark):
     frame = pd.DataFrame(rng.normal(size=(400, 3)).cumsum(axis=1), columns=["a", "b", "far"])
     frame = frame.assign(far=frame["far"] + 1e6, constant=0.1).mask(rng.random((400, 4)) < 0.2)
     frame["empty"] = math.nan
-    table = numbers(spark, **frame).repartition(3)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    table = numbers(session, **frame).repartition(3)
     rows = correlation.correlation_matrix(table, table.columns).collect()
     assert len(rows) == 25
     for row in rows:
