@@ -60,7 +60,12 @@ def apply(
 
 
 def replay(
-    spark: SparkSession, data: str, model: str, stored: str, output: str, metadata: str | None = None
+    spark: SparkSession,
+    data: str,
+    model: str,
+    stored: str,
+    output: str,
+    metadata: str | None = None,
 ) -> DataFrame:
     """Check that a saved model reproduces stored test predictions."""
     return replay_model(spark, data, model, metadata, stored, output)
@@ -91,7 +96,8 @@ def stream(
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
     """Run a ready-made query, named like ``exploration.segment_rates``."""
     module, _, function = name.partition(".")
-    result = getattr(importlib.import_module(f"staycast.queries.{module}"), function)(spark, data_dir)
+    run = getattr(importlib.import_module(f"staycast.queries.{module}"), function)
+    result = run(spark, data_dir)
     return write_table(result, output) if output else result
 
 

@@ -122,7 +122,7 @@ class Blocks:
             payload = to_payload(_total(partials))
             return pa.table({"key": [key[0]], "lane": [key[1]], "payload": [payload]})
 
-        partials, lanes = self.table.transform(map_batches, sum_partition, _SUMS_SCHEMA), self.partitions
+        partials, lanes = map_batches(self.table, sum_partition, _SUMS_SCHEMA), self.partitions
         fan_in = min(FAN_IN, max(2, FAN_IN_BYTES // (8 * numbers)))
         while lanes > fan_in:
             lanes = math.ceil(lanes / fan_in)

@@ -31,8 +31,8 @@ from staycast.models.large_forest import (
 from staycast.models.training import TrainingSets, trains
 from staycast.models.trees import OPEN, WAITING, level_of, new_nodes, route, rows_by_node
 from staycast.operators.sizing import task_count
-from staycast.session import map_batches, scratch_folder
-from staycast.sources.files import write_table
+from staycast.session import map_batches
+from staycast.sources.files import stage_table
 
 # The most rows that one task takes to finish a branch.
 BRANCH_ROWS = 1 << 18
@@ -141,11 +141,10 @@ def _finish_branches(blocks: Blocks, trunks: Growing) -> DataFrame:
             {"tree": [tree], "node": [node], "nodes": [len(branch)], "branch": [branch.tobytes()]}
         )
 
-    spark = blocks.table.sparkSession
     branches = (
         map_batches(blocks.table, send_rows, "tree long, node long, payload binary")
-        .repartition(task_count(spark), "tree", "node")
+        .repartition(task_count(blocks.table.sparkSession), "tree", "node")
         .groupBy("tree", "node")
         .applyInArrow(grow, BRANCH_SCHEMA)
     )
-    return write_table(branches, scratch_folder(spark, "branches"))
+    return stage_table(branches, "branches")

@@ -110,4 +110,6 @@ def averaged(binning: Binning, trees: Sequence[np.ndarray]) -> TreeEnsemble:
 
 
 def _piece(tree: int, node: int, numbers: np.ndarray, content: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"tree": [tree], "node": [node], "rows": [to_payload((numbers, content))]})
+    return pa.record_batch(
+        {"tree": [tree], "node": [node], "rows": [to_payload((numbers, content))]}
+    )

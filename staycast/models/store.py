@@ -5,7 +5,6 @@ from dataclasses import asdict, dataclass, fields
 
 import numpy as np
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from staycast.models.binning import Binning
 from staycast.models.classifiers import Constant, GaussianClasses, Linear, TreeEnsemble
@@ -145,7 +144,11 @@ def read_model_tables(spark: SparkSession, data_dir: str) -> dict[str, SavedMode
     ``model_features`` holds the shared preprocessing and the linear coefficients, ``model_trees``
     the symmetric trees, and ``model_metadata`` each model's intercept and settings.
     """
-    limits = {"model_metadata": MAX_MODELS, "model_features": MAX_FEATURES, "model_trees": MAX_TREES}
+    limits = {
+        "model_metadata": MAX_MODELS,
+        "model_features": MAX_FEATURES,
+        "model_trees": MAX_TREES,
+    }
     metadata, features, trees = run_together(
         spark,
         [

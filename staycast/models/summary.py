@@ -1,4 +1,4 @@
-"""What preprocessing needs to know about the inputs, for many training sets in one scan.
+"""What preprocessing needs to know about the inputs, for many training sets at once.
 
 The table is divided by an integer ``part`` column, and a training set is a union of parts. Spark
 reduces every input to cells per part and class: a cell is one category of a text input, or a
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +46,8 @@ MAX_BORDERS = 63
 # A constant that is stacked like one more text input, so that its cells count the rows.
 _EVERY_ROW = "_every_row"
 
+Cells = np.ndarray
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -61,11 +63,15 @@ class Summary:
     def rows(self) -> int:
         return int(self.class_rows.sum())
 
-    def class_weights(self, balanced: bool) -> np.ndarray:
-        """The weight of a row of each class. Training on a single class is an error."""
+    def class_shares(self) -> np.ndarray:
+        """Each class's share of the rows. Training on a single class is an error."""
         if not self.class_rows.all():
             raise ValueError("the training rows must include both classes")
-        return self.rows / (2 * self.class_rows) if balanced else np.ones(2)
+        return self.class_rows / self.rows
+
+    def class_weights(self, balanced: bool) -> np.ndarray:
+        """The weight of a row of each class."""
+        return np.where(balanced, 0.5 / self.class_shares(), 1.0)
 
 
 class _Slot(NamedTuple):
@@ -75,13 +81,14 @@ class _Slot(NamedTuple):
     borders: np.ndarray
 
 
-class _Search(NamedTuple):
-    """The value that has ``rank`` values before it among the ``rows`` in [low, high]."""
+class _Range(NamedTuple):
+    """The ``rows`` values of an input that lie in [low, high] in one training set."""
 
+    training_set: int
+    name: str
     low: float
     high: float
     rows: int
-    rank: int
 
 
 def fit_encoding(rows: DataFrame, inputs: Sequence[str]) -> Encoding:
@@ -99,115 +106,122 @@ def summarize(
         rows.sparkSession,
         [lambda: _number_cells(rows, numeric), lambda: _category_cells(rows, text, sets)],
     )
-    by_set = [_by_variable(numbers, parts) | _by_variable(categories, parts) for parts in sets]
-    medians = _medians(
-        rows,
-        sets,
-        {(i, name): own[name] for i, own in enumerate(by_set) for name in numeric if name in own},
-    )
-
-    summaries = []
-    for index, cells in enumerate(by_set):
-        labels = cells.get(_EVERY_ROW, categories[:0])
-        class_rows = np.bincount(labels[LABEL], labels["n"], minlength=2)
-        slots = [
-            _numeric_slot(name, cells[name], medians[index, name], class_rows)
-            for name in numeric
-            if name in cells
-        ]
-        for name in text:
-            slots += _indicator_slots(name, cells[name], class_rows) if name in cells else []
+    cells = {
+        (index, name): own
+        for index, parts in enumerate(sets)
+        for name, of_all_parts in (numbers | categories).items()
+        if len(own := of_all_parts[np.isin(of_all_parts[PART], list(parts))])
+    }
+    medians = _medians(rows, sets, {key: own for key, own in cells.items() if key[1] in numeric})
+
+    def summary(index: int) -> Summary:
+        counted = cells.get((index, _EVERY_ROW))
+        class_rows = np.zeros(2) if counted is None else _class_rows(counted)
+        slots = []
+        for name in (*numeric, *text):
+            if (index, name) in medians:
+                slots += [_numeric_slot(name, cells[index, name], medians[index, name], class_rows)]
+            elif (index, name) in cells:
+                slots += _indicator_slots(name, cells[index, name], class_rows)
         if len(slots) > MAX_FEATURES:
             raise ValueError(f"too many categories to encode: the limit is {MAX_FEATURES:,}")
-        summaries.append(
-            Summary(
-                Encoding(tuple(slot.feature for slot in slots)),
-                class_rows,
-                np.array([slot.class_means for slot in slots]).reshape(-1, 2).T,
-                np.array([slot.class_variances for slot in slots]).reshape(-1, 2).T,
-                tuple(slot.borders for slot in slots),
-            )
+        return Summary(
+            Encoding(tuple(slot.feature for slot in slots)),
+            class_rows,
+            np.array([slot.class_means for slot in slots]).reshape(-1, 2).T,
+            np.array([slot.class_variances for slot in slots]).reshape(-1, 2).T,
+            tuple(slot.borders for slot in slots),
         )
-    return summaries
+
+    return [summary(index) for index in range(len(sets))]
 
 
 def _category_cells(
     rows: DataFrame, text: Sequence[str], sets: Sequence[Collection[int]]
-) -> pd.DataFrame:
+) -> dict[str, Cells]:
     marked = rows.withColumn(_EVERY_ROW, F.lit(""))
     cells = count_categories(marked, [*text, _EVERY_ROW], by=[PART, LABEL])
-    parts = len(set().union(*sets))
-    return collect_bounded(cells, 2 * parts * MAX_FEATURES, "categories to encode").to_pandas()
+    limit = 2 * len(set().union(*sets)) * MAX_FEATURES
+    return _divide(collect_bounded(cells, limit, "categories to encode"), "variable")
 
 
-def _number_cells(rows: DataFrame, numeric: Sequence[str]) -> pd.DataFrame:
+def _number_cells(rows: DataFrame, numeric: Sequence[str]) -> dict[str, Cells]:
     if not numeric:
-        return pd.DataFrame(columns=[PART, "variable"])
+        return {}
     value = F.col("value")
     magnitude = F.floor((F.log2(F.abs(value)) - SMALLEST_EXPONENT) * CELLS_PER_DOUBLING)
+    cell = F.coalesce(F.signum(value).cast("long") * magnitude, F.lit(0))
     cells = (
         stack_numbers(rows, numeric, keep=[PART, LABEL])
-        .groupBy(PART, LABEL, "variable", (F.signum(value).cast("long") * magnitude).alias("cell"))
+        .groupBy(PART, LABEL, "variable", cell.alias("cell"))
         .agg(
             F.count("*").alias("n"),
             F.min(value).alias("low"),
             F.max(value).alias("high"),
-            F.avg(value).alias("mean"),
+            F.avg(value).alias("average"),
             F.var_pop(value).alias("variance"),
         )
+        .transform(name_variables, numeric)
     )
-    named = name_variables(cells.fillna({"cell": 0}), numeric)
-    return collect_bounded(named, MAX_CELLS, "magnitudes in the numeric inputs").to_pandas()
+    return _divide(collect_bounded(cells, MAX_CELLS, "value ranges").sort_by("cell"), "variable")
+
 
+def _divide(cells: pa.Table, key: str) -> dict:
+    """The cells of each key as a record array, in their given order."""
+    groups = cells.to_pandas().groupby(key)
+    return {value: np.asarray(own.to_records(index=False)) for value, own in groups}
 
-def _by_variable(cells: pd.DataFrame, parts: Collection[int]) -> dict[str, pd.DataFrame]:
-    return dict(list(cells[cells[PART].isin(parts)].groupby("variable")))
 
+def _class_rows(cells: Cells) -> np.ndarray:
+    return np.bincount(cells[LABEL], cells["n"], minlength=2)
 
-def _merged(cells: pd.DataFrame) -> pd.DataFrame:
-    """The cells in value order, with parts and classes pooled."""
-    return cells.groupby("cell").agg({"n": "sum", "low": "min", "high": "max"})
+
+def _pooled(cells: Cells) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows, lowest and highest value of each ordered cell, over all parts and classes."""
+    _, starts = np.unique(cells["cell"], return_index=True)
+    return (
+        np.add.reduceat(cells["n"], starts),
+        np.minimum.reduceat(cells["low"], starts),
+        np.maximum.reduceat(cells["high"], starts),
+    )
 
 
-def _narrow(cells: pd.DataFrame, rank: int) -> _Search:
-    """The one of the ordered cells that holds the value of the given rank."""
-    ends = cells["n"].to_numpy().cumsum()
-    index = np.searchsorted(ends, rank, side="right")
-    rows, low, high = (cells[name].iloc[index].item() for name in ("n", "low", "high"))
-    return _Search(low, high, rows, rank - int(ends[index] - rows))
+def _narrow(key: tuple[int, str], cells: Cells, rank: int) -> tuple[_Range, int]:
+    """The cell that holds the value of a given rank, and that value's rank within the cell."""
+    rows, low, high = _pooled(cells)
+    index = rows.cumsum().searchsorted(rank, side="right")
+    found = _Range(*key, float(low[index]), float(high[index]), int(rows[index]))
+    return found, rank - int(rows[:index].sum())
 
 
 def _medians(
-    rows: DataFrame, sets: Sequence[Collection[int]], cells: dict[tuple[int, str], pd.DataFrame]
+    rows: DataFrame, sets: Sequence[Collection[int]], cells: dict[tuple[int, str], Cells]
 ) -> dict[tuple[int, str], float]:
     """The exact median per training set and input: the mean of its two middle values."""
-    searches = {}
-    for key, own in cells.items():
-        ordered, count = _merged(own), int(own["n"].sum())
-        searches[key] = [_narrow(ordered, (count - 1) // 2), _narrow(ordered, count // 2)]
-
-    while ranges := sorted(
-        {(*key, *s[:3]) for key, pair in searches.items() for s in pair if s.low < s.high}
-    ):
+    searches = {
+        (key, upper): _narrow(key, own, (int(own["n"].sum()) - 1 + upper) // 2)
+        for key, own in cells.items()
+        for upper in (False, True)
+    }
+    while ranges := sorted({found for found, _ in searches.values() if found.low < found.high}):
         inside = _look_inside(rows, sets, ranges)
-        searches = {
-            key: [_narrow(inside[*key, *s[:3]], s.rank) if s.low < s.high else s for s in pair]
-            for key, pair in searches.items()
-        }
-    return {key: lower.low / 2 + upper.low / 2 for key, (lower, upper) in searches.items()}
+        for (key, upper), (found, rank) in searches.items():
+            if found in inside:
+                searches[key, upper] = _narrow(key, inside[found], rank)
+    return {key: sum(searches[key, upper][0].low / 2 for upper in (False, True)) for key in cells}
 
 
 def _look_inside(
-    rows: DataFrame, sets: Sequence[Collection[int]], ranges: Sequence[tuple]
-) -> dict[tuple, pd.DataFrame]:
-    """Finer ordered cells for each range (training set, input, low, high, rows)."""
-    names = sorted({name for _, name, *_ in ranges})
+    rows: DataFrame, sets: Sequence[Collection[int]], ranges: Sequence[_Range]
+) -> dict[_Range, Cells]:
+    """Finer cells for each of the ranges."""
+    names = sorted({own.name for own in ranges})
     wanted = local_table(
         rows.sparkSession,
         [
-            (number, part, names.index(name), low, high, count <= SUBCELLS)
-            for number, (index, name, low, high, count) in enumerate(ranges)
-            for part in sets[index]
+            (number, part, names.index(own.name), own.low, own.high, own.rows <= SUBCELLS)
+            for number, own in enumerate(ranges)
+            for part in sets[own.training_set]
         ],
         f"number int, {PART} int, variable int, low double, high double, few boolean",
     )
@@ -220,52 +234,53 @@ def _look_inside(
         .groupBy("number", cell.alias("cell"))
         .agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
     )
-    ordered = cells.toArrow().to_pandas().sort_values("cell")
-    return {ranges[number]: own for number, own in ordered.groupby("number")}
+    by_number = _divide(collect_bounded(cells, MAX_CELLS, "value ranges").sort_by("cell"), "number")
+    return {own: by_number[number] for number, own in enumerate(ranges)}
 
 
-def _numeric_slot(name: str, cells: pd.DataFrame, median: float, class_rows: np.ndarray) -> _Slot:
+def _numeric_slot(name: str, cells: Cells, median: float, class_rows: np.ndarray) -> _Slot:
+    """The gaps of each class count as one more cell, at the median."""
     label = np.append(cells[LABEL], [0, 1])
-    gaps = class_rows - np.bincount(cells[LABEL], cells["n"], minlength=2)
-    rows = np.append(cells["n"], gaps)
+    rows = np.append(cells["n"], class_rows - _class_rows(cells))
     # A cell of one repeated value must not keep any rounding noise, or a constant would vary.
-    means = np.append(np.clip(cells["mean"], cells["low"], cells["high"]), [median, median])
-    variances = np.append(cells["variance"].where(cells["low"] < cells["high"], 0), [0.0, 0.0])
+    means = np.append(cells["average"].clip(cells["low"], cells["high"]), [median, median])
+    variances = np.append(cells["variance"] * (cells["low"] < cells["high"]), [0.0, 0.0])
 
-    def pooled(weights: np.ndarray) -> tuple[float, float]:
+    def moments(weights: np.ndarray) -> tuple[float, float]:
         shares = weights / max(weights.sum(), 1)
         mean = median + shares @ (means - median)
         return float(mean), float(shares @ (variances + (means - mean) ** 2))
 
-    center, variance = pooled(rows)
+    center, variance = moments(rows)
     spread = variance**0.5 or 1.0
-    class_means, class_variances = np.transpose([pooled(rows * (label == c)) for c in (0, 1)])
+    class_means, class_variances = np.transpose([moments(rows * (label == c)) for c in (0, 1)])
     return _Slot(
         numeric_feature(name, median, center, spread),
         (class_means - center) / spread,
         class_variances / spread**2,
-        _borders(_merged(cells), center, spread),
+        _borders(cells, center, spread),
     )
 
 
-def _borders(cells: pd.DataFrame, center: float, spread: float) -> np.ndarray:
+def _borders(cells: Cells, center: float, spread: float) -> np.ndarray:
     """Cut points for trees: between all values if these are few, else at even quantiles."""
-    low, high = ((cells[end].to_numpy() - center) / spread for end in ("low", "high"))
-    if len(cells) <= MAX_BORDERS + 1 and (low == high).all():
+    rows, *extremes = _pooled(cells)
+    low, high = ((values - center) / spread for values in extremes)
+    if len(rows) <= MAX_BORDERS + 1 and (low == high).all():
         return (high[:-1] + low[1:]) / 2
-    rows = cells["n"].to_numpy()
     ends = rows.cumsum()
     ranks = np.linspace(0, ends[-1], MAX_BORDERS + 2)[1:-1]
-    cell = np.searchsorted(ends, ranks)
+    cell = ends.searchsorted(ranks)
     quantiles = high[cell] - (high - low)[cell] * (ends[cell] - ranks) / rows[cell]
     # The nudge keeps values that differ only by rounding on the same side.
     return np.unique(quantiles) + 1e-9
 
 
-def _indicator_slots(name: str, cells: pd.DataFrame, class_rows: np.ndarray) -> list[_Slot]:
-    categories, codes = np.unique(cells["category"].to_numpy(object), return_inverse=True)
+def _indicator_slots(name: str, cells: Cells, class_rows: np.ndarray) -> list[_Slot]:
+    """The gaps of each class count for the most frequent category."""
+    categories, codes = np.unique(cells["category"], return_inverse=True)
     counts = np.zeros((len(categories), 2))
-    np.add.at(counts, (codes, cells[LABEL].to_numpy()), cells["n"].to_numpy())
+    np.add.at(counts, (codes, cells[LABEL]), cells["n"])
     mode = counts.sum(axis=1).argmax()
     counts[mode] += class_rows - counts.sum(axis=0)
     shares = counts / np.maximum(class_rows, 1)

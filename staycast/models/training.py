@@ -119,6 +119,8 @@ def fit_models(
     ]
 
 
-def fit_model(rows: DataFrame, inputs: Sequence[str], learner: Learner, id_column: str = ID) -> Model:
+def fit_model(
+    rows: DataFrame, inputs: Sequence[str], learner: Learner, id_column: str = ID
+) -> Model:
     """Fit the preprocessing and one classifier on all of ``rows``."""
     return fit_models(rows.withColumn(PART, F.lit(0)), inputs, [learner], [[0]], id_column)[0][0]

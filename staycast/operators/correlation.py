@@ -111,7 +111,9 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for first, second in combinations_with_replacement(families.values(), 2):
             rows = present[first[0]] & present[second[0]]
             if rows.any():
-                moments.add(first, second, *(values[own].compress(rows, 1) for own in (first, second)))
+                moments.add(
+                    first, second, *(values[own].compress(rows, 1) for own in (first, second))
+                )
     if moments:
         yield moments.as_batch()
 

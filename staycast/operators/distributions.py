@@ -18,7 +18,6 @@ from staycast.operators.reshape import (
     stack_numbers,
 )
 from staycast.operators.sizing import attach, local_table
-from staycast.session import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5

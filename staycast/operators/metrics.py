@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from staycast.customers import LABEL, SCORE, THRESHOLD
 from staycast.functions.numbers import ratio_or_zero
 from staycast.functions.statistics import f_beta
-from staycast.operators.ordering import range_cuts, running_totals
+from staycast.operators.ordering import running_totals
 from staycast.operators.sizing import attach
 from staycast.session import checkpoint
 
@@ -122,8 +122,8 @@ def score_metrics(
     """Exact average precision and ROC-AUC per group, along with all the decision metrics.
 
     ``pr_auc`` is a sum over distinct scores without interpolation, and 0 without positives.
-    ``roc_auc`` counts ties as half, and is null unless both classes occur. ``df`` is read once
-    more to find ``cuts`` (see :func:`range_cuts`) unless they are given.
+    ``roc_auc`` counts ties as half, and is null unless both classes occur. ``df`` is read several
+    times, so store scores that are expensive to compute. ``cuts`` are as in ``running_totals``.
     """
     flagged = reaches_threshold(score) if flagged is None else flagged
     positive = F.col(label).eqNullSafe(1)
@@ -219,7 +219,9 @@ def _screen(scored: DataFrame, label: str, score: str) -> DataFrame:
         (F.min(p) < F.max(p)).cast("double").alias("mixed"),
     )
     from_top = Window.partitionBy("_group").orderBy(F.desc("cell"))
-    cells = cells.withColumns({"tp": F.sum("pos").over(from_top), "fp": F.sum("neg").over(from_top)})
+    cells = cells.withColumns(
+        {"tp": F.sum("pos").over(from_top), "fp": F.sum("neg").over(from_top)}
+    )
 
     pos, neg, mixed, tp, fp = map(F.col, ("pos", "neg", "mixed", "tp", "fp"))
     positives, pairs = F.sum(pos), F.sum(pos).cast("double") * F.sum(neg)

@@ -134,7 +134,9 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> Data
     return numbered.withColumn(name, F.col(name) + F.col("_shift")).drop("_range", "_shift")
 
 
-def top_rows(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:
+def top_rows(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int
+) -> DataFrame:
     """The first ``k`` rows of each group, numbered in ``place``.
 
     Spark applies the limit before the shuffle as well, so a task sends at most ``k`` rows of even

@@ -26,7 +26,9 @@ def write_briefing(
     test_figures = {item: F.max(item) for item in TEST_ITEMS}
     bands = rate_by_band(labelled, "tenure", TENURE_EDGES, TENURE_GROUPS)
     sections = {
-        "base": aggregate_each(labelled, head_counts | {"churn_rate": F.avg(LABEL)}, "item", "figure"),
+        "base": aggregate_each(
+            labelled, head_counts | {"churn_rate": F.avg(LABEL)}, "item", "figure"
+        ),
         "segment": segment_rates(labelled, SEGMENT_VARIABLES).select("label", "churn_rate"),
         "tenure": bands.select("band", "churn_rate"),
         "model": leaderboard.select("model_name", "pr_auc_mean"),

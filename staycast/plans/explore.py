@@ -53,7 +53,9 @@ SHORT_NAMES = {
 
 def numeric_summary(customers: DataFrame) -> DataFrame:
     """Moments and exact quartiles of the four numeric columns."""
-    return distributions.describe_numeric(with_numeric_total(customers), ["seniorcitizen", *MEASURES])
+    return distributions.describe_numeric(
+        with_numeric_total(customers), ["seniorcitizen", *MEASURES]
+    )
 
 
 def churn_cells(customers: DataFrame) -> DataFrame:
@@ -94,7 +96,9 @@ def charge_collinearity(customers: DataFrame) -> DataFrame:
     """Variance inflation of tenure and the charges, with and without the total."""
     variable_sets = {"with_total": MEASURES, "without_total": ("tenure", "monthlycharges")}
     numbers = with_numeric_total(customers)
-    steps = [partial(correlation.variance_inflation, numbers, own) for own in variable_sets.values()]
+    steps = [
+        partial(correlation.variance_inflation, numbers, own) for own in variable_sets.values()
+    ]
     results = run_together(customers.sparkSession, steps)
     return stack_tables(dict(zip(variable_sets, results)), "variable_set")
 
@@ -187,7 +191,9 @@ def _write_reports(
     """Write the reports, and those on gaps and duplicates, side by side; return them as stored."""
     reports = {
         **reports,
-        "duplicates": lambda: profile.duplicate_counts(customers, {"all_columns": customers.columns}),
+        "duplicates": lambda: profile.duplicate_counts(
+            customers, {"all_columns": customers.columns}
+        ),
         "profile": lambda: profile.table_profile(customers),
     }
     steps = [

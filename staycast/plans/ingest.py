@@ -22,7 +22,9 @@ def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> Dat
     judged = judge_lines(lines, CUSTOMER_TYPES, ID)
     verdict = F.col("verdict")
     accepted = judged.where(verdict == ACCEPTED).select(*CUSTOMER_COLUMNS)
-    rejected = judged.where(verdict.isin(*REJECTIONS)).select(*lines.columns, verdict.alias("reason"))
+    rejected = judged.where(verdict.isin(*REJECTIONS)).select(
+        *lines.columns, verdict.alias("reason")
+    )
     table, _ = run_together(
         lines.sparkSession,
         [lambda: write_table(accepted, table_path), lambda: write_table(rejected, quarantine_path)],

@@ -15,7 +15,7 @@ _SNAPSHOT_SCHEMA = f"{CUSTOMER_SCHEMA}, record_id long, extracted_at timestamp_n
 
 
 def latest_records(records: DataFrame) -> DataFrame:
-    """Each customer's row with the greatest ``extracted_at``, then ``record_id``; null is oldest."""
+    """Each customer's newest row by ``extracted_at``, then by ``record_id``; null is oldest."""
     newest_first = [F.desc_nulls_last("extracted_at"), F.desc_nulls_last("record_id")]
     return best_rows(records, [ID], newest_first)
 

@@ -39,7 +39,9 @@ SHARED_PROFILE_SUMMARY = f"""
 SELECT {_SHARED} FROM ({PROFILE_GROUPS}) WHERE train_rows > 0 AND test_rows > 0
 """
 
-SHARED_CUSTOMER_IDS = "SELECT customerid FROM subscribers JOIN holdout_subscribers USING (customerid)"
+SHARED_CUSTOMER_IDS = """
+SELECT customerid FROM subscribers JOIN holdout_subscribers USING (customerid)
+"""
 
 LABELS_SIDE_BY_SIDE = f"""
 SELECT customerid, max({LABEL}) FILTER (split = 'train') AS train_label,

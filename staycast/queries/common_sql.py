@@ -142,7 +142,9 @@ def ratio(numerator: str, denominator: str) -> str:
     return f"coalesce(({numerator}) / nullif({denominator}, 0), 0)"
 
 
-def decisions(table: str, keys: str, flagged: str = "churn_probability >= decision_threshold") -> str:
+def decisions(
+    table: str, keys: str, flagged: str = "churn_probability >= decision_threshold"
+) -> str:
     """Confusion counts and decision metrics per ``keys``."""
     return f"""(
     SELECT {keys}, count(*) - count(flag) AS unscored, count(flag) AS n,

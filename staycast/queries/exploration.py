@@ -20,7 +20,7 @@ from staycast.operators import association, correlation, distributions, rates
 from staycast.operators.reshape import columns_by_role
 from staycast.operators.sizing import spread
 from staycast.plans import explore
-from staycast.session import scratch_folder
+from staycast.session import checkpoint, scratch_folder
 from staycast.sources.tables import read_table
 
 
@@ -70,7 +70,8 @@ def significant_variables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairwise_category_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For predictors associated with churn, how the rates of any two categories compare."""
-    return association.pairwise_tests(explore.churn_cells(_subscribers(spark, data_dir)))
+    cells = checkpoint(explore.churn_cells(_subscribers(spark, data_dir)))
+    return association.pairwise_tests(cells)
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,12 +115,14 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explore_and_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the main exploration reports; returns the established customers, encoded."""
-    return explore.explore_and_encode(_subscribers(spark, data_dir), scratch_folder(spark, "explore"))
+    folder = scratch_folder(spark, "exploration")
+    return explore.explore_and_encode(_subscribers(spark, data_dir), folder)
 
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the overview reports on all customers; returns their headline figures."""
-    return explore.exploration_report(_subscribers(spark, data_dir), scratch_folder(spark, "report"))
+    folder = scratch_folder(spark, "overview")
+    return explore.exploration_report(_subscribers(spark, data_dir), folder)
 
 
 def _subscribers(spark: SparkSession, data_dir: str) -> DataFrame:

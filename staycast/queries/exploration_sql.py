@@ -20,7 +20,8 @@ _PLANS = "contract, internetservice, paymentmethod, paperlessbilling, seniorciti
 _YES_NO = "partner, dependents, phoneservice, paperlessbilling, churn"
 _ONE_HOT = ", ".join(name for name in names(TEXT_PREDICTORS) if name not in names(_YES_NO))
 _BINARY = each(_YES_NO, "CASE {name} WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END AS {name}")
-_MEASURED = f"(SELECT * FROM {numbers(with_total('subscribers'), MEASURES, 'churn')} WHERE x NOT NULL)"
+_MEASURED = f"""(
+SELECT * FROM {numbers(with_total("subscribers"), MEASURES, "churn")} WHERE x IS NOT NULL)"""
 
 SEGMENT_RATES = f"""
 SELECT *, churn_rate >= overall_rate AS at_or_above_overall FROM (

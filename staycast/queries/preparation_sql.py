@@ -51,7 +51,9 @@ imputed AS MATERIALIZED (
     FROM (SELECT *, 'train' AS split FROM {features("subscribers")}
         UNION ALL SELECT *, 'test' FROM {features("holdout_subscribers")}))"""
 
-IMPUTE_MISSING = f"WITH {_IMPUTED} SELECT * EXCLUDE (y_true, split) FROM imputed WHERE split = 'test'"
+IMPUTE_MISSING = f"""
+WITH {_IMPUTED} SELECT * EXCLUDE (y_true, split) FROM imputed WHERE split = 'test'
+"""
 
 _ROW = "split, customerid, y_true"
 

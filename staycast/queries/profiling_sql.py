@@ -26,7 +26,8 @@ FROM cleaned"""
 
 TABLE_PROFILE = f"""
 WITH cleaned AS (
-    SELECT * REPLACE (if(isnan(monthlycharges), NULL, monthlycharges) AS monthlycharges) FROM subscribers)
+    SELECT * REPLACE (if(isnan(monthlycharges), NULL, monthlycharges) AS monthlycharges)
+    FROM subscribers)
 {each(CUSTOMER_COLUMNS, _COLUMN_PROFILE, " UNION ALL ")}
 """
 
@@ -60,11 +61,13 @@ FROM {numbers(with_total(with_blank_row("subscribers")), f"seniorcitizen, {MEASU
 GROUP BY variable
 """
 
+_LISTED = f"{TEXT_PREDICTORS}, seniorcitizen, tenure, totalcharges, churn"
+
 VALUE_COUNTS = f"""
 SELECT *, n / (SELECT count(*) FROM subscribers) AS share_of_rows,
     n / sum(n) OVER (PARTITION BY variable) AS share_of_present
 FROM (SELECT variable, category, count(*) AS n
-    FROM {categories("subscribers", f"{TEXT_PREDICTORS}, seniorcitizen, tenure, totalcharges, churn")}
+    FROM {categories("subscribers", _LISTED)}
     GROUP BY ALL)
 """
 
@@ -73,7 +76,8 @@ _REPEATS = """count(*) AS distinct_count, coalesce(sum(n), 0)::BIGINT AS row_cou
 
 DUPLICATE_ROWS = f"""
 WITH feed AS (
-    SELECT * REPLACE (if(isnan(monthlycharges), NULL, monthlycharges) AS monthlycharges) FROM subscriber_feed)
+    SELECT * REPLACE (if(isnan(monthlycharges), NULL, monthlycharges) AS monthlycharges)
+    FROM subscriber_feed)
 SELECT compared_on, row_count, distinct_count, duplicate_count, largest_group FROM (
     SELECT 'all_columns' AS compared_on, {_REPEATS}
     FROM (SELECT *, count(*) AS n FROM feed GROUP BY ALL)

@@ -58,7 +58,8 @@ def top_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     active = with_label(read_table(spark, data_dir, "subscribers")).where(F.col(LABEL) == 0)
     scores = read_table(spark, data_dir, "saved_scores").where(is_scored()).select(ID, SCORE)
     scored = active.select(ID, *plan).dropna().join(scores.hint("merge"), ID)
-    return top_rows(scored, plan, [F.desc(SCORE), ID], TOP_CUSTOMERS).select(*plan, "place", ID, SCORE)
+    riskiest = top_rows(scored, plan, [F.desc(SCORE), ID], TOP_CUSTOMERS)
+    return riskiest.select(*plan, "place", ID, SCORE)
 
 
 def _scores_by_model(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from staycast.functions import ColumnOrName, as_column
 from staycast.functions.numbers import parse_integer, parse_number
 from staycast.operators.reshape import lowercase_columns
 from staycast.operators.sizing import local_table
-from staycast.session import checkpoint, hadoop_path
+from staycast.session import checkpoint, hadoop_path, scratch_folder
 
 # Spellings of a missing value in CSV files.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -90,6 +90,11 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Compute a large table once into the shared folder, for jobs that read parts of it often."""
+    return write_table(df, scratch_folder(df.sparkSession, name))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of headed CSV files. Nested values are written as JSON text."""
     nested = [f.name for f in df.schema if isinstance(f.dataType, ArrayType | MapType | StructType)]

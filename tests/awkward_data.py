@@ -72,7 +72,9 @@ def _spoil_scores(rows: list[dict], rng: random.Random) -> None:
 def _feed(rows: list[dict], rng: random.Random) -> list[dict]:
     records = list({row["record_id"]: row for row in rows}.values())
     for record in records:
-        record["customerid"] = rng.choices([record["customerid"], "HOT", "", None], [60, 33, 2, 5])[0]
+        record["customerid"] = rng.choices(
+            [record["customerid"], "HOT", "", None], [60, 33, 2, 5]
+        )[0]
         if rng.random() < 0.2:
             record["extracted_at"] = rng.choice([None, records[0]["sent_at"]])
     return records + rng.sample(records, 100) + records[:1] * 700

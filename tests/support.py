@@ -26,7 +26,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the specification."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
-    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    assert list(map(_type_name, actual.schema.types)) == list(
+        map(_type_name, expected.schema.types)
+    )
     assert_same_rows(*([tuple(row.values()) for row in t.to_pylist()] for t in (actual, expected)))
 
 

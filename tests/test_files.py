@@ -17,11 +17,15 @@ from tests.support import assert_same_rows
 
 def test_csv_round_trip_keeps_awkward_text_and_every_digit(spark, tmp_path):
     texts = ["", None, " ", " padded ", 'a,"b"', "back\\slash", "two\nlines", "#hash", "NA", "é😀"]
-    table = local_table(spark, [(t, 0.1 + i / 3) for i, t in enumerate(texts)], "t string, x double")
+    table = local_table(
+        spark, [(t, 0.1 + i / 3) for i, t in enumerate(texts)], "t string, x double"
+    )
     path = str(tmp_path / "out")
     files.write_csv(table.limit(1), path)
     files.write_csv(table, path)
-    assert sorted(files.read_csv(spark, path, table.schema).collect(), key=lambda r: r.x) == table.collect()
+    assert sorted(
+        files.read_csv(spark, path, table.schema).collect(), key=lambda r: r.x
+    ) == table.collect()
 
 
 def test_nested_values_are_written_to_csv_as_json(spark, tmp_path):
@@ -39,7 +43,9 @@ def test_reports_keep_null_fields(spark, tmp_path):
 def test_customers_are_read_from_csv_by_name(spark, small_dir, tmp_path):
     source = f"{small_dir}/subscribers.parquet"
     frame = pd.read_parquet(source).astype({"seniorcitizen": "Int32", "tenure": "Int32"})
-    frame.iloc[:, ::-1].rename(columns=str.upper).assign(extra=1).to_csv(tmp_path / "a.csv", index=False)
+    frame.iloc[:, ::-1].rename(columns=str.upper).assign(extra=1).to_csv(
+        tmp_path / "a.csv", index=False
+    )
     expected = files.read_customers(spark, source).replace(float("nan"), None, "monthlycharges")
     expected = expected.replace(["", "NaN"], None, "totalcharges")
     for path in (tmp_path, tmp_path / "a.csv"):
@@ -77,7 +83,9 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
 
 def test_upserts_survive_a_stopped_write_and_are_compacted(spark, tmp_path):
     schema = "key string, age int"
-    table = UpsertTable(spark, str(tmp_path), schema, lambda rows: best_rows(rows, ["key"], ["age"]), 2)
+    table = UpsertTable(
+        spark, str(tmp_path), schema, lambda rows: best_rows(rows, ["key"], ["age"]), 2
+    )
     assert table.read().collect() == []
     table.upsert(local_table(spark, [("a", 5), ("b", 5)], schema))
     # What a writer that was stopped halfway leaves behind; the content is made up.

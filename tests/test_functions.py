@@ -16,19 +16,39 @@ def evaluate(spark, column, values, kind):
 
 def test_parse_number_is_stricter_than_a_cast(spark):
     readable = {" 1.5 ": 1.5, "+.5": 0.5, "5.": 5.0, "-2E3\n": -2000.0, "-Infinity": -math.inf}
-    unreadable = [None, "", " ", "1d", "NaN", "1,204.50", "$88.10", "４２０", "0x1F", "1e", "9" * 5000 + "x"]
+    unreadable = [
+        None,
+        "",
+        " ",
+        "1d",
+        "NaN",
+        "1,204.50",
+        "$88.10",
+        "４２０",
+        "0x1F",
+        "1e",
+        "9" * 5000 + "x",
+    ]
     parsed = evaluate(spark, numbers.parse_number("x"), [*readable, *unreadable], "string")
     assert parsed == [*readable.values(), *[None] * len(unreadable)]
 
 
 def test_parse_integer_takes_32_bits_only(spark):
     texts = [" 7 ", "-2147483648", "2147483648", "7.0", "seven"]
-    assert evaluate(spark, numbers.parse_integer("x"), texts, "string") == [7, -(2**31), None, None, None]
+    assert evaluate(spark, numbers.parse_integer("x"), texts, "string") == [
+        7,
+        -(2**31),
+        None,
+        None,
+        None,
+    ]
 
 
 def test_safe_ratio_never_fails(spark):
     divisors = [2.0, 0.0, None, math.nan, 1e-320]
-    assert evaluate(spark, numbers.safe_ratio(F.lit(1.0), "x"), divisors, "double") == [0.5, 0, 0, 0, 0]
+    assert evaluate(
+        spark, numbers.safe_ratio(F.lit(1.0), "x"), divisors, "double"
+    ) == [0.5, 0, 0, 0, 0]
 
 
 def test_a_missing_value_equals_nothing(spark):
@@ -68,14 +88,22 @@ def test_zero_counts_as_increasing(spark):
 
 def test_chi_square_tail_matches_closed_forms(spark):
     values = [0.0, 0.3, 6.75, 80.0, 1200.0]
-    one, two = (evaluate(spark, statistics.chi_square_tail("x", F.lit(d)), values, "double") for d in (1, 2))
+    one, two = (
+        evaluate(spark, statistics.chi_square_tail("x", F.lit(d)), values, "double") for d in (1, 2)
+    )
     assert one == pytest.approx([math.erfc(math.sqrt(x / 2)) for x in values], rel=1e-10, abs=0)
     assert two == pytest.approx([math.exp(-x / 2) for x in values], rel=1e-10, abs=0)
-    assert evaluate(spark, statistics.chi_square_tail("x", F.lit(1)), [1400.0, None], "double") == [0, None]
+    assert evaluate(
+        spark, statistics.chi_square_tail("x", F.lit(1)), [1400.0, None], "double"
+    ) == [0, None]
 
 
 def test_features_of_a_brand_new_customer_with_gaps(spark):
-    customer = dict.fromkeys(CUSTOMER_COLUMNS) | {"tenure": 0, "totalcharges": " ", "monthlycharges": 50.0}
+    customer = dict.fromkeys(CUSTOMER_COLUMNS) | {
+        "tenure": 0,
+        "totalcharges": " ",
+        "monthlycharges": 50.0,
+    }
     row = build_features(local_table(spark, [customer.values()], CUSTOMER_SCHEMA)).first()
     assert (row.totalcharges, row.totalcharges_was_missing) == (0, 1)
     assert (row.avg_charge_per_tenure, row.charges_gap) == (0, 50)
@@ -100,4 +128,8 @@ def test_fingerprints_differ_exactly_where_profiles_do(spark):
 
 
 def test_target_like_inputs_ignore_case():
-    assert target_like_inputs(["Y", "year", "pastChurn", "label", "labels"]) == ["Y", "label", "pastChurn"]
+    assert target_like_inputs(["Y", "year", "pastChurn", "label", "labels"]) == [
+        "Y",
+        "label",
+        "pastChurn",
+    ]

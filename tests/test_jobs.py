@@ -35,8 +35,12 @@ def test_ingest_from_real_files(spark, awkward_dir, tmp_path):
     for name, own in lines.groupby("file_name"):
         (exports / name).write_text("\r\n".join(own["line_text"]) + "\r\n", encoding="utf-8")
     for _ in range(2):
-        cli.main(["ingest", f"--exports={exports}", f"--table={table}", f"--quarantine={quarantine}"])
-    assert_matches_sql(spark.read.parquet(str(table)), intake_sql.INGEST_SUBSCRIBER_CSV, awkward_dir)
+        cli.main(
+            ["ingest", f"--exports={exports}", f"--table={table}", f"--quarantine={quarantine}"]
+        )
+    assert_matches_sql(
+        spark.read.parquet(str(table)), intake_sql.INGEST_SUBSCRIBER_CSV, awkward_dir
+    )
     rejected = pd.read_parquet(quarantine)
     audit = run_sql(intake_sql.CSV_LOAD_AUDIT, awkward_dir).to_pandas()
     reasons = audit[["bad_shape", "missing_id", "bad_number"]].sum().to_dict()
@@ -130,7 +134,9 @@ def test_applying_exported_tables_writes_exactly_the_test_rows(spark, awkward_di
     written = read_csv(spark, output, train.PREDICTIONS_SCHEMA).collect()
     assert len(written) == 200
     assert set(written) == set(predictions.where("split = 'test'").drop("split").collect())
-    assert set(predictions.collect()) == set(lifecycle.apply_saved_model(spark, awkward_dir).collect())
+    assert set(predictions.collect()) == set(
+        lifecycle.apply_saved_model(spark, awkward_dir).collect()
+    )
 
 
 def test_the_search_grid_has_21_candidates_in_ten_families():
@@ -145,7 +151,9 @@ def test_selection_finishes_the_winner(spark, small_dir, tmp_path):
         Candidate(families.decision_tree, {"depth": 1}),
         QUICK_BOOSTING,
     ]
-    board = select.select_model(spark, table_path(small_dir, "subscribers"), str(tmp_path), candidates)
+    board = select.select_model(
+        spark, table_path(small_dir, "subscribers"), str(tmp_path), candidates
+    )
     winner, _, floor = board.orderBy("place").collect()
     assert (winner.model_name, winner.selected) == ("balanced_boosting", True)
     assert (floor.roc_auc_mean, floor.selected, floor.test_f2) == (0.5, False, None)
@@ -170,7 +178,9 @@ def test_tree_tuning_marks_the_best_mean(spark, small_dir):
     held_out = result[result["split"] == "validation"]
     assert (len(result), set(result["n"]), set(held_out["n"])) == (60, {200, 800}, {200})
     best = held_out.groupby(["depth", "min_leaf"])["pr_auc"].mean().round(10).idxmax()
-    assert result["is_best"].tolist() == [pair == best for pair in zip(result["depth"], result["min_leaf"])]
+    assert result["is_best"].tolist() == [
+        pair == best for pair in zip(result["depth"], result["min_leaf"])
+    ]
 
 
 def test_out_of_fold_scores_come_from_a_model_without_the_fold(spark, awkward_dir):

@@ -108,7 +108,9 @@ def test_the_solver_for_wide_models_finds_the_same_coefficients(spark, models, m
 
 
 @pytest.mark.parametrize(("name", "depth"), [("tree", 4), ("full tree", None)])
-def test_a_tree_makes_the_best_allowed_split_everywhere(models, matrix, candidate_tests, name, depth):
+def test_a_tree_makes_the_best_allowed_split_everywhere(
+    models, matrix, candidate_tests, name, depth
+):
     (tree,) = models[name].classifier.trees
     inside = members(tree, matrix)
     for node, rows in zip(tree, inside):
@@ -176,7 +178,9 @@ def test_shapes_of_boosted_trees(models, matrix):
     assert max(leaves) == leaves.most_common(1)[0][0] == 6
     for tree in models["balanced"].classifier.trees:
         paths = (walk(tree, row)[:-1] for row in matrix.T)
-        tests = {(level, *tree[["slot", "border"]][n].item()) for p in paths for level, n in enumerate(p)}
+        tests = {
+            (level, *tree[["slot", "border"]][n].item()) for p in paths for level, n in enumerate(p)
+        }
         assert len({test[1:] for test in tests}) <= 3
 
 
@@ -185,7 +189,11 @@ def test_separable_and_hopeless_tables(spark):
         "string(id) AS customerid", "int(id % 2) AS y_true", "int(id < 60) AS part"
     )
     rows = rows.withColumn("x", F.col("y_true") * F.col("part"))
-    learners = [families.ada_boost(), families.decision_tree(min_leaf=1), families.logistic_regression()]
+    learners = [
+        families.ada_boost(),
+        families.decision_tree(min_leaf=1),
+        families.logistic_regression(),
+    ]
     ada, tree, linear = fit_models(rows, ["x"], learners, [[0], [1]])
     assert [len(model.classifier.trees) for model in ada] == [0, 1]
     both_ends = np.array([[-1.0, 1.0]])
@@ -207,7 +215,9 @@ def test_a_forest_beyond_memory_scores_the_same_from_its_table(spark, monkeypatc
     assert isinstance(model.classifier, LargeForest)
     save_model(spark, model, str(tmp_path))
     stored = model.classifier
-    whole = large_forest.averaged(stored.binning, large_forest.graft(stored.trunks, stored.branches))
+    whole = large_forest.averaged(
+        stored.binning, large_forest.graft(stored.trunks, stored.branches)
+    )
     expected = whole.output(model.encoding.matrix(TEST))
     scores = probabilities(as_frame(spark, TEST), load_model(spark, str(tmp_path)))
     assert scores == pytest.approx(expected, abs=1e-9)

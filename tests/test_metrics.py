@@ -72,7 +72,9 @@ def test_approximate_ranking_falls_back_where_scores_are_crowded(spark):
 
 
 def test_approximate_ranking_of_a_search(spark, medium_dir):
-    exact = run_sql(f"FROM {rankings('fold_scores', 'candidate_id, split')} ORDER BY ALL", medium_dir)
+    exact = run_sql(
+        f"FROM {rankings('fold_scores', 'candidate_id, split')} ORDER BY ALL", medium_dir
+    )
     result = sorted(queries.approx_ranking_metrics(spark, medium_dir).collect())
     for row, expected in zip(result, exact.to_pylist(), strict=True):
         assert row.asDict() == pytest.approx(expected, abs=0.01)

@@ -40,7 +40,9 @@ def test_shuffled_positions_draw_every_permutation_equally_often(spark):
 
 def test_sample_ignores_the_layout(spark):
     ids = spark.range(500)
-    first, second = (ordering.sample_rows(t, "id", 20, 3).collect() for t in (ids, ids.repartition(7)))
+    first, second = (
+        ordering.sample_rows(t, "id", 20, 3).collect() for t in (ids, ids.repartition(7))
+    )
     assert first == second
     assert len(set(first)) == 20
 

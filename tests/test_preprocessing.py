@@ -2,11 +2,15 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from staycast.models import summary
+from staycast.models.stages import FeatureBuilder, Preprocessor
 from staycast.models.store import load_encoding, save_encoding
 from staycast.models.summary import fit_encoding, summarize
 from staycast.operators.sizing import local_table
+from staycast.sources.tables import read_sides
 
 SCHEMA = "x double, plan string, constant int, empty double"
 INPUTS = ["plan", "x", "constant", "empty"]
@@ -68,3 +72,16 @@ def test_an_unbounded_vocabulary_is_refused(spark, monkeypatch):
     monkeypatch.setattr(summary, "MAX_FEATURES", 10)
     with pytest.raises(ValueError, match="too many categories"):
         fit_encoding(spark.range(100).selectExpr("string(id) AS note"), ["note"])
+
+
+def test_stages_work_in_a_stored_mllib_pipeline(spark, awkward_dir, tmp_path):
+    train, test = read_sides(spark, awkward_dir).values()
+    stages = [FeatureBuilder(), Preprocessor(), DecisionTreeClassifier(labelCol="y_true")]
+    fitted = Pipeline(stages=stages).fit(train)
+    fitted.save(str(tmp_path / "model"))
+    before, after = (
+        sorted(model.transform(test.drop("churn")).select("customerid", "probability").collect())
+        for model in (fitted, PipelineModel.load(str(tmp_path / "model")))
+    )
+    assert before == after
+    assert len({row.probability[1] for row in after}) > 3

@@ -20,7 +20,10 @@ def sizes(df, column):
 
 def test_exact_quotas(spark):
     table = customers(spark, 7043, 1869)
-    assert sizes(splits.stratified_split(table), "split") == {"train": (5634, 1495), "test": (1409, 374)}
+    assert sizes(splits.stratified_split(table), "split") == {
+        "train": (5634, 1495),
+        "test": (1409, 374),
+    }
     assert sizes(splits.nested_split(table), "split") == {
         "fit": (4507, 1196),
         "validation": (1127, 299),
@@ -72,7 +75,11 @@ def test_bad_arguments_are_refused(spark):
 def test_split_queries_agree_and_folds_are_unrelated_to_them(spark, awkward_dir):
     plain, nested, folds = (
         {row[0]: row[2] for row in query(spark, awkward_dir).collect()}
-        for query in (preparation.stratified_split, preparation.nested_split, preparation.stratified_folds)
+        for query in (
+            preparation.stratified_split,
+            preparation.nested_split,
+            preparation.stratified_folds,
+        )
     )
     test_ids = {customer for customer, part in plain.items() if part == "test"}
     assert test_ids == {customer for customer, part in nested.items() if part == "test"}

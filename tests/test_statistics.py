@@ -19,18 +19,28 @@ def numbers(spark, **columns):
 
 
 def test_quartiles_interpolate_and_empty_columns_stay(spark):
-    table = numbers(spark, x=[1, 2, 3, 4, math.inf], one=[7, None, None, None, None], none=[math.nan] * 5)
-    rows = {row.variable: row for row in distributions.describe_numeric(table, table.columns).collect()}
+    table = numbers(
+        spark, x=[1, 2, 3, 4, math.inf], one=[7, None, None, None, None], none=[math.nan] * 5
+    )
+    rows = {
+        row.variable: row for row in distributions.describe_numeric(table, table.columns).collect()
+    }
     assert rows["x"][1:] == pytest.approx((4, 2.5, math.sqrt(5 / 3), 1, 1.75, 2.5, 3.25, 4))
     assert rows["one"][1:] == (1, 7, None, 7, 7, 7, 7, 7)
     assert rows["none"][1:] == (0, *[None] * 7)
 
 
 @pytest.mark.parametrize(
-    "values", [[0, 1, 2, 9, 10], [3, 3], np.linspace(0.1, 0.8, 36)], ids=["gaps", "constant", "on edges"]
+    "values", [[0, 1, 2, 9, 10], [3, 3], np.linspace(0.1, 0.8, 36)], ids=[
+        "gaps",
+        "constant",
+        "on edges",
+    ]
 )
 def test_histograms_agree_with_numpy(spark, values):
-    rows = distributions.histograms(numbers(spark, x=values), ["x"], bins=5).orderBy("bin").collect()
+    rows = distributions.histograms(
+        numbers(spark, x=values), ["x"], bins=5
+    ).orderBy("bin").collect()
     counts, edges = np.histogram(values, 5)
     assert [row.n for row in rows] == counts.tolist()
     assert [row.lower_edge for row in rows] + [rows[-1].upper_edge] == edges.tolist()
@@ -49,19 +59,25 @@ def test_two_by_two_tables_are_corrected_and_smaller_ones_skipped(spark):
     table = local_table(spark, rows, "plan string, churn string, constant string")
     cells = association.cell_counts(table, ["plan", "constant"], "churn")
     (test,) = association.chi_square_tests(cells).collect()
-    assert (test.n, test.statistic, test.p_value) == pytest.approx((75, 6.752232, 0.009363), abs=1e-6)
+    assert (test.n, test.statistic, test.p_value) == pytest.approx(
+        (75, 6.752232, 0.009363), abs=1e-6
+    )
     (pair,) = association.pairwise_tests(cells).collect()
     assert (pair.p_value, pair.difference) == pytest.approx((test.p_value, 1 / 3))
 
 
 def test_variance_inflation(spark):
     a, b = np.arange(1, 7), np.array([2, 1, 4, 3, 7, 5])
-    table = numbers(spark, a=a, b=b, product=a * b, twice=2 * a, constant=[0.1] * 6, none=[None] * 6)
+    table = numbers(
+        spark, a=a, b=b, product=a * b, twice=2 * a, constant=[0.1] * 6, none=[None] * 6
+    )
 
     def factors(*columns):
         return [row.vif for row in correlation.variance_inflation(table, columns).collect()]
 
-    assert factors("a", "b", "product") == pytest.approx([9.808455, 17.657380, 39.466717, 30.812026])
+    assert factors("a", "b", "product") == pytest.approx(
+        [9.808455, 17.657380, 39.466717, 30.812026]
+    )
     assert [vif is None for vif in factors("a", "twice", "b")] == [True, True, False, False]
     assert factors("a", "constant") == [pytest.approx(1), None, None]
     assert factors("a", "none") == [None, None, None]
@@ -108,7 +124,9 @@ def test_approximate_distinct_counts_keep_their_bound(spark, awkward_dir):
     rows = profiling.approx_distinct_counts(spark, awkward_dir).collect()
     assert {row.column_name: row.present for row in rows} == feed.count().to_dict()
     for row in rows:
-        assert row.distinct_estimate == pytest.approx(feed[row.column_name].nunique(), rel=0.05, abs=1)
+        assert row.distinct_estimate == pytest.approx(
+            feed[row.column_name].nunique(), rel=0.05, abs=1
+        )
 
 
 def test_dummy_coding_agrees_with_pandas(spark, awkward_dir):
