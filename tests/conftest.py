@@ -31,7 +31,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """The sample with 10,000 subscribers, enough to judge a model's accuracy."""
+    """The sample with 10,000 subscribers, enough to measure a model's accuracy."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staycast.models import blocks, families, forest, large_forest, logistic
+from staycast.models import blocks, boosting, families, forest, large_forest, logistic
 from staycast.models.large_forest import LargeForest
 from staycast.models.store import load_model, save_model
 from staycast.models.summary import summarize
@@ -94,6 +94,24 @@ def test_neither_other_parts_nor_the_layout_influence_a_model(spark, fitted, mon
         assert outputs[0] == pytest.approx(outputs[1], abs=1e-9)
 
 
+def test_boosting_survives_losing_its_cache_and_storing_its_margins(
+    spark, models, matrix, monkeypatch
+):
+    plain_sum = blocks.Blocks.sum
+
+    def sum_after_a_loss(self, *arguments):
+        spark.catalog.clearCache()
+        return plain_sum(self, *arguments)
+
+    monkeypatch.setattr(blocks.Blocks, "sum", sum_after_a_loss)
+    monkeypatch.setattr(boosting, "SETTLE_EVERY", 5)
+    names = ["ada", "leafwise"]
+    refitted = fit_models(as_frame(spark, TRAIN), INPUTS, [LEARNERS[n] for n in names], [[0, 1]])
+    for name, (model,) in zip(names, refitted):
+        expected = models[name].classifier.output(matrix)
+        assert model.classifier.output(matrix) == pytest.approx(expected, abs=1e-9)
+
+
 def test_logistic_regression_reaches_the_minimum(models, matrix):
     linear = models["logistic"].classifier
     residuals = 3 * BALANCED * (1 / (1 + np.exp(-linear.output(matrix))) - LABELS)
