@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycast.operators.sizing import spread
 from staycast.session import checkpoint, map_batches
 
 # At most this many partial sums, or bytes of them, meet in one place; more are added in stages.
@@ -22,8 +23,6 @@ FAN_IN = 64
 FAN_IN_BYTES = 256 << 20
 # Below this many rows, a block costs a pass more in overhead than in arithmetic.
 SMALL_BLOCK_ROWS = 20_000
-# A table counts as small up to this many such blocks per core.
-SMALL_TABLE_BLOCKS = 16
 
 Block = dict[str, np.ndarray]
 BlockSums = Callable[[int, Block], Iterable[tuple[int, np.ndarray]]]
@@ -134,19 +133,16 @@ class Blocks:
 def store_blocks(rows: DataFrame, encode: Callable, rows_per_set: Sequence[int]) -> Blocks:
     """The blocks that ``encode`` makes of the rows' batches.
 
-    A small table is first dealt out by its ``_key`` into as few pieces as keep the cores busy.
+    A small table is first dealt out by its ``_key``, into no more pieces than are worth a task.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     lanes = math.ceil(max(rows_per_set) / SMALL_BLOCK_ROWS)
-    if lanes > SMALL_TABLE_BLOCKS * cores:
-        blocks = map_batches(rows, encode, BLOCK_SCHEMA)
-    else:
-        lanes = min(lanes, cores)
-        blocks = map_batches(rows.repartition(lanes, "_key"), encode, BLOCK_SCHEMA)
-        if len(rows_per_set) > 1 and lanes < cores:
-            target = F.col("training_set").cast("int") * lanes + F.spark_partition_id()
-            blocks = blocks.withColumn("target", target)
-            blocks = blocks.repartitionById(len(rows_per_set) * lanes, "target").drop("target")
+    if lanes >= rows.sparkSession.sparkContext.defaultParallelism:
+        return Blocks(map_batches(spread(rows, "_key"), encode, BLOCK_SCHEMA))
+    blocks = map_batches(rows.repartition(lanes, "_key"), encode, BLOCK_SCHEMA)
+    if len(rows_per_set) > 1:
+        target = F.col("training_set").cast("int") * lanes + F.spark_partition_id()
+        blocks = blocks.withColumn("target", target)
+        blocks = blocks.repartitionById(len(rows_per_set) * lanes, "target").drop("target")
     return Blocks(blocks)
 
 

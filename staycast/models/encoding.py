@@ -86,9 +86,8 @@ class Encoding:
     def vector(self) -> Column:
         """The encoded row as an ``array<double>`` expression."""
         pieces = [F.array().cast("array<double>")]
-        for text_input, run in groupby(self.features, lambda f: not f.is_numeric and f.input_name):
-            features = list(run)
-            pieces.append(_indicators(features) if text_input else _standardised(features))
+        for is_numeric, run in groupby(self.features, lambda feature: feature.is_numeric):
+            pieces.append((_standardised if is_numeric else _indicators)(list(run)))
         return F.concat(*pieces)
 
     def matrix(self, batch: pa.RecordBatch, slots: Sequence[int] | None = None) -> np.ndarray:
@@ -140,7 +139,11 @@ class Encoding:
 
 
 def _standardised(features: Sequence[Feature]) -> Column:
-    """The numbers in one loop, since spelled out they exceed what the JVM compiles."""
+    """The numbers in one loop.
+
+    That also keeps the projection out of whole-stage code generation, whose single method would
+    be too large for the JVM to compile.
+    """
 
     def encode(value: Column, index: Column) -> Column:
         center, spread, when_missing = (
@@ -153,10 +156,9 @@ def _standardised(features: Sequence[Feature]) -> Column:
 
 
 def _indicators(features: Sequence[Feature]) -> Column:
-    """One input's indicators, cut from a constant strip so the code stays small for any width."""
-    name, width = features[0].input_name, len(features)
-    position = F.array_position(F.lit([f.category for f in features]), F.col(name)).cast("int")
-    zeros = F.array_repeat(F.lit(0.0), width)
-    strip = F.concat(zeros, F.array(F.lit(1.0)), zeros)
-    present = F.slice(strip, width + 2 - position, width)
-    return F.coalesce(present, F.lit([f.when_missing for f in features]))
+    inputs = {name: F.col(name) for name in {feature.input_name for feature in features}}
+    matches = (
+        F.coalesce((inputs[f.input_name] == f.category).cast("double"), F.lit(f.when_missing))
+        for f in features
+    )
+    return F.array(*matches)

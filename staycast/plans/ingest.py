@@ -40,7 +40,7 @@ def validate_feed(feed: DataFrame, valid_path: str, quarantine_path: str) -> Dat
     rules = dictionary_rules()
 
     def write_records(condition, path: str) -> DataFrame:
-        return write_table(feed.where(condition).dropDuplicates(["record_id"]), path)
+        return write_table(feed.where(condition).distinct(), path)
 
     is_valid = meets_rules(rules)
     _, quarantined = run_together(
