@@ -9,7 +9,7 @@ rows. Such trees grow by levels only until a node is small. Its rows are then sh
 task, which finishes that branch on its own (as in Panda et al., 2009).
 """
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -34,8 +34,10 @@ from staycast.operators.sizing import task_count
 from staycast.session import map_batches
 from staycast.sources.files import stage_table
 
-# The most rows that one task takes to finish a branch.
+# One task finishes a branch of up to this many rows. The limit rises with the table, up to the
+# second value, to keep a trunk at a few hundred nodes.
 BRANCH_ROWS = 1 << 18
+MAX_BRANCH_ROWS = 1 << 22
 # Trees whose depth allows leaves smaller than this on average are finished by branches.
 SMALL_LEAF_ROWS = 50
 
@@ -45,17 +47,16 @@ Growing = dict[int, tuple[Grower, np.ndarray]]
 @trains(Forest)
 def fit_forests(learners: Sequence[Forest], data: TrainingSets) -> list[list[Classifier]]:
     """Grow all the trees of all the forests together."""
-    growers, members, by_branches = [], {}, set()
+    growers, members, branch_rows = [], {}, []
     for learner in learners:
         for index, (summary, binning) in enumerate(zip(data.summaries, data.binnings)):
             weights = summary.class_weights(balanced=True)
             members[learner, index] = range(len(growers), len(growers) + learner.trees)
             growers += [Grower(learner, index, n, binning, weights) for n in range(learner.trees)]
-            if learner.depth is None or summary.rows < SMALL_LEAF_ROWS << learner.depth:
-                by_branches.update(members[learner, index])
+            branch_rows += [_branch_rows(learner, summary.rows)] * learner.trees
 
     with data.binned_blocks(with_keys=True) as blocks:
-        trees = _grow_by_level(blocks, growers, by_branches)
+        trees = _grow_by_level(blocks, growers, branch_rows)
         trunks = {k: (growers[k], tree) for k, tree in enumerate(trees) if WAITING in tree["slot"]}
         branches = _finish_branches(blocks, trunks) if trunks else None
     if trunks and fits_in_memory(branches):
@@ -72,11 +73,17 @@ def fit_forests(learners: Sequence[Forest], data: TrainingSets) -> list[list[Cla
     return [[assemble(members[learner, index]) for index in sets] for learner in learners]
 
 
+def _branch_rows(learner: Forest, rows: int) -> int:
+    """The size up to which a node is handed to one task; 0 to grow by levels throughout."""
+    if learner.depth is not None and rows >= SMALL_LEAF_ROWS * 2**learner.depth:
+        return 0
+    return min(max(BRANCH_ROWS, rows // 128), MAX_BRANCH_ROWS)
+
+
 def _grow_by_level(
-    blocks: Blocks, growers: Sequence[Grower], by_branches: Collection[int]
+    blocks: Blocks, growers: Sequence[Grower], branch_rows: Sequence[int]
 ) -> list[np.ndarray]:
     trees, level = [new_nodes(1) for _ in growers], 0
-    branch_rows = dict.fromkeys(by_branches, BRANCH_ROWS)
     while active := {k: (growers[k], tree) for k, tree in enumerate(trees) if OPEN in tree["slot"]}:
         if sum(len(tree) for _, tree in active.values()) > MAX_NODES:
             raise ValueError(f"the trees in training exceed {MAX_NODES:,} nodes; limit their depth")
@@ -107,12 +114,12 @@ def _block_counts(growing: Growing, training_set: int, block: Block) -> Iterator
 
 
 def _add_level(
-    growing: Growing, level: int, branch_rows: dict[int, int], key: int, counts: np.ndarray
+    growing: Growing, level: int, branch_rows: Sequence[int], key: int, counts: np.ndarray
 ) -> np.ndarray:
     grower, tree = growing[key]
     grown, rows = grower.split(tree, level, counts, *grower.candidates(tree))
     states = grown["slot"][len(tree) :]
-    states[(states == OPEN) & (rows <= branch_rows.get(key, 0))] = WAITING
+    states[(states == OPEN) & (rows <= branch_rows[key])] = WAITING
     return grown
 
 

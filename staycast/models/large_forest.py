@@ -76,7 +76,7 @@ class LargeForest(Classifier):
                     yield from sums.select(["_row", "v_sum"]).to_batches()
 
         sums = (
-            numbered.transform(map_batches, walk_trunks, "tree long, node long, payload binary")
+            map_batches(numbered, walk_trunks, "tree long, node long, payload binary")
             .unionByName(self.branches.drop("nodes"), allowMissingColumns=True)
             .repartition(task_count(rows.sparkSession), "tree", "node")
             .sortWithinPartitions("tree", "node", F.isnull("branch"))
@@ -84,7 +84,7 @@ class LargeForest(Classifier):
             .groupBy("_row")
             .agg((F.sum("output") / len(trunks)).alias("output"))
         )
-        return numbered.select(*keep, "_row").join(sums, "_row").drop("_row")
+        return numbered.select(*keep, "_row").join(sums.hint("merge"), "_row").drop("_row")
 
 
 def fits_in_memory(branches: DataFrame) -> bool:

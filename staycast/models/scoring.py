@@ -69,26 +69,28 @@ def kept_schema(rows: DataFrame, keep: Sequence[str], added: str) -> StructType:
 def _outputs(
     rows: DataFrame, models: dict[int, Model], keep: Sequence[str], chosen_by: str | None
 ) -> DataFrame:
-    # Models of one training set share their preprocessing, and so the encoded matrix.
-    classifiers, slots = {}, {}
+    # Models that see the same rows through the same preprocessing share one encoded matrix.
+    groups: dict[object, list[int]] = {}
     for index, model in models.items():
-        classifiers.setdefault(model.encoding, {})[index] = model.classifier
-        slots.setdefault(model.encoding, set()).update(model.classifier.slots())
-    inputs = [name for own in slots for name in own.slots_by_input(sorted(slots[own]))]
+        groups.setdefault(index if chosen_by else model.encoding, []).append(index)
+    shared = []
+    for members in groups.values():
+        slots = sorted({slot for index in members for slot in models[index].classifier.slots()})
+        shared.append((models[members[0]].encoding, slots, members))
+    widest = max((encoding for encoding, _, _ in shared), key=len)
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in max(slots, key=len).portions(batches):
-            for encoding, members in classifiers.items():
-                own, matrix = batch, None
-                for index, classifier in members.items():
-                    if chosen_by:
-                        own, matrix = batch.filter(batch[chosen_by].to_numpy() == index), None
-                    if matrix is None:
-                        matrix = encoding.matrix(own, sorted(slots[encoding]))
-                    numbers = pa.array(np.full(own.num_rows, index, np.int32))
-                    result = own.select(keep).append_column("model", numbers)
-                    yield result.append_column("output", pa.array(classifier.output(matrix)))
-
+        for batch in widest.portions(batches):
+            for encoding, slots, members in shared:
+                part = batch.filter(np.isin(batch[chosen_by], members)) if chosen_by else batch
+                matrix = encoding.matrix(part, slots)
+                for index in members:
+                    position = pa.array(np.full(part.num_rows, index, np.int32))
+                    output = pa.array(models[index].classifier.output(matrix))
+                    result = [*part.select(keep).columns, position, output]
+                    yield pa.record_batch(result, [*keep, "model", "output"])
+
+    inputs = [name for encoding, slots, _ in shared for name in encoding.slots_by_input(slots)]
     columns = dict.fromkeys([*keep, *inputs, *([chosen_by] if chosen_by else [])])
     schema = kept_schema(rows, keep, "model int, output double")
-    return rows.select(*columns).transform(map_batches, evaluate, schema)
+    return map_batches(rows.select(*columns), evaluate, schema)

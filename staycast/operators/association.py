@@ -22,7 +22,10 @@ def cell_counts(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame
 
 
 def crosstab(cells: DataFrame) -> DataFrame:
-    """Every combination of category and outcome: its count, share and expected count."""
+    """Every combination of category and outcome: its count, share and expected count.
+
+    A variable may have any number of categories. Only its few outcomes ever meet in one window.
+    """
     cells = cells.where(F.isnotnull("outcome"))
     categories = cells.groupBy(*CATEGORY).agg(F.sum("n").alias("category_rows"))
     outcomes = (
@@ -53,9 +56,9 @@ def wide_crosstab(cells: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 def mosaic_shares(cells: DataFrame) -> DataFrame:
     """Tiles as wide as the category's share and as high as the outcome's share within it."""
     cells = cells.where(F.isnotnull("outcome"))
-    per_variable = cells.groupBy("variable").agg(F.sum("n").alias("rows"))
+    one_per_variable = cells.groupBy("variable").agg(F.sum("n").alias("rows"))
     category_rows = F.sum("n").over(Window.partitionBy(*CATEGORY))
-    return cells.join(F.broadcast(per_variable), "variable").select(
+    return cells.join(F.broadcast(one_per_variable), "variable").select(
         *CATEGORY,
         "outcome",
         "n",

@@ -46,14 +46,16 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     r = F.when(F.col("a") == F.col("b"), 1.0).otherwise(
         F.try_divide(product, F.sqrt(squares_a) * F.sqrt(squares_b))
     )
-    pooled = moments.groupBy("a", "b").agg(F.sum(n).alias("n"), F.when(both_vary, r).alias("r"))
+    one_per_pair = moments.groupBy("a", "b").agg(
+        F.sum(n).alias("n"), F.when(both_vary, r).alias("r")
+    )
     names = list(enumerate(columns))
     pairs = local_table(
         df.sparkSession,
         [(min(i, j), max(i, j), first, second) for i, first in names for j, second in names],
         "a long, b long, column_a string, column_b string",
     )
-    return pairs.join(F.broadcast(pooled), ["a", "b"], "left").select(
+    return pairs.join(F.broadcast(one_per_pair), ["a", "b"], "left").select(
         "column_a",
         "column_b",
         F.coalesce(n, F.lit(0)).alias("n"),

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from staycast.customers import CUSTOMER_COLUMNS, CUSTOMER_TYPES, ID, dictionary_rules
 from staycast.operators.validation import meets_rules, rule_violations
 from staycast.session import run_together
-from staycast.sources.csv_lines import ACCEPTED, REJECTIONS, judge_lines, read_lines
+from staycast.sources.csv_lines import (
+    ACCEPTED,
+    REJECTIONS,
+    judge_lines,
+    read_lines,
+    require_headers,
+)
 from staycast.sources.files import write_table
 
 
@@ -14,7 +20,9 @@ def ingest_folder(
     spark: SparkSession, input_dir: str, table_path: str, quarantine_path: str
 ) -> DataFrame:
     """Load a folder of headed CSV exports into a typed customer table, and return that table."""
-    return ingest_lines(read_lines(spark, input_dir), table_path, quarantine_path)
+    lines = read_lines(spark, input_dir)
+    require_headers(lines, CUSTOMER_COLUMNS)
+    return ingest_lines(lines, table_path, quarantine_path)
 
 
 def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:

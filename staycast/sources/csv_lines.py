@@ -62,6 +62,14 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def require_headers(lines: DataFrame, columns: Sequence[str]) -> None:
+    """Fail unless every file's header, once lower-cased, names ``columns`` in their order."""
+    as_declared = split_fields(F.lower("line_text")).eqNullSafe(F.lit(list(columns)))
+    stray = lines.where((F.col("line_no") == 1) & ~as_declared).first()
+    if stray:
+        raise ValueError(f"{stray.file_name} has an unexpected header: {stray.line_text}")
+
+
 def judge_lines(lines: DataFrame, types: Mapping[str, str], id_column: str) -> DataFrame:
     """Add the typed columns and a ``verdict``, which is null for a file's header line."""
     fields = {name: null_token_as_null(F.get("fields", place)) for place, name in enumerate(types)}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staycast import cli
-from staycast.customers import MODEL_INPUTS, labelled_features
+from staycast.customers import CUSTOMER_COLUMNS, MODEL_INPUTS, labelled_features
 from staycast.models import families
 from staycast.models.families import Candidate
 from staycast.models.scoring import score
@@ -48,6 +48,12 @@ def test_ingest_from_real_files(spark, awkward_dir, tmp_path):
     assert len(rejected.merge(lines)) == len(rejected)
 
 
+def test_ingest_refuses_columns_in_another_order(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",".join(reversed(CUSTOMER_COLUMNS)) + "\n")
+    with pytest.raises(ValueError, match="a.csv has an unexpected header"):
+        ingest.ingest_folder(spark, str(tmp_path), f"{tmp_path}/table", f"{tmp_path}/quarantine")
+
+
 def test_validation_writes_every_record_once(spark, awkward_dir, tmp_path):
     feed = read_table(spark, awkward_dir, "subscriber_feed")
     paths = [str(tmp_path / name) for name in ("valid", "quarantine")]
