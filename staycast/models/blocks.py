@@ -21,8 +21,6 @@ from staycast.session import checkpoint, map_batches
 # At most this many partial sums, or bytes of them, meet in one place; more are added in stages.
 FAN_IN = 64
 FAN_IN_BYTES = 256 << 20
-# Below this many rows, a block costs a pass more in overhead than in arithmetic.
-SMALL_BLOCK_ROWS = 20_000
 
 Block = dict[str, np.ndarray]
 BlockSums = Callable[[int, Block], Iterable[tuple[int, np.ndarray]]]
@@ -130,12 +128,15 @@ class Blocks:
         return partials
 
 
-def store_blocks(rows: DataFrame, encode: Callable, rows_per_set: Sequence[int]) -> Blocks:
+def store_blocks(
+    rows: DataFrame, encode: Callable, rows_per_set: Sequence[int], task_rows: int
+) -> Blocks:
     """The blocks that ``encode`` makes of the rows' batches.
 
-    A small table is first dealt out by its ``_key``, into no more pieces than are worth a task.
+    With fewer than ``task_rows`` rows, a task costs more to start than to run. A small table is
+    therefore first dealt out by its ``_key`` into pieces of about that size.
     """
-    lanes = math.ceil(max(rows_per_set) / SMALL_BLOCK_ROWS)
+    lanes = max(2, math.ceil(max(rows_per_set) / task_rows))
     if lanes >= rows.sparkSession.sparkContext.defaultParallelism:
         return Blocks(map_batches(spread(rows, "_key"), encode, BLOCK_SCHEMA))
     blocks = map_batches(rows.repartition(lanes, "_key"), encode, BLOCK_SCHEMA)

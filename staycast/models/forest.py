@@ -34,6 +34,7 @@ from staycast.operators.sizing import task_count
 from staycast.session import map_batches
 from staycast.sources.files import stage_table
 
+TASK_ROWS = 10_000
 # One task finishes a branch of up to this many rows. The limit rises with the table, up to the
 # second value, to keep a trunk at a few hundred nodes.
 BRANCH_ROWS = 1 << 18
@@ -55,7 +56,7 @@ def fit_forests(learners: Sequence[Forest], data: TrainingSets) -> list[list[Cla
             growers += [Grower(learner, index, n, binning, weights) for n in range(learner.trees)]
             branch_rows += [_branch_rows(learner, summary.rows)] * learner.trees
 
-    with data.binned_blocks(with_keys=True) as blocks:
+    with data.binned_blocks(TASK_ROWS, with_keys=True) as blocks:
         trees = _grow_by_level(blocks, growers, branch_rows)
         trunks = {k: (growers[k], tree) for k, tree in enumerate(trees) if WAITING in tree["slot"]}
         branches = _finish_branches(blocks, trunks) if trunks else None

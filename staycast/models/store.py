@@ -71,7 +71,7 @@ def load_metadata(spark: SparkSession, path: str) -> Metadata:
 
 def save_encoding(spark: SparkSession, encoding: Encoding, path: str) -> None:
     """Write fitted preprocessing on its own, as a table with one row per feature."""
-    write_table(encoding.describe(spark).coalesce(1), path)
+    write_table(encoding.describe(spark), path)
 
 
 def load_encoding(spark: SparkSession, path: str) -> Encoding:

@@ -44,20 +44,20 @@ class TrainingSets:
     def binnings(self) -> list[Binning]:
         return [Binning(summary.borders) for summary in self.summaries]
 
-    def dense_blocks(self) -> Blocks:
+    def dense_blocks(self, task_rows: int) -> Blocks:
         """Blocks of the encoded ``matrix`` and the ``labels``."""
-        return self._blocks(lambda index, matrix, keys: {"matrix": matrix})
+        return self._blocks(lambda index, matrix, keys: {"matrix": matrix}, task_rows)
 
-    def binned_blocks(self, with_keys: bool = False) -> Blocks:
+    def binned_blocks(self, task_rows: int, with_keys: bool = False) -> Blocks:
         """Blocks of ``packed`` bins and ``labels``, optionally with hashed ids as ``keys``."""
         binnings = self.binnings
 
         def build(index: int, matrix: np.ndarray, keys: np.ndarray) -> Block:
             return {"packed": binnings[index].pack(matrix)} | ({"keys": keys} if with_keys else {})
 
-        return self._blocks(build)
+        return self._blocks(build, task_rows)
 
-    def _blocks(self, build: Callable[[int, np.ndarray, np.ndarray], Block]) -> Blocks:
+    def _blocks(self, build: Callable[..., Block], task_rows: int) -> Blocks:
         sets, encodings = self.sets, [summary.encoding for summary in self.summaries]
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +70,8 @@ class TrainingSets:
                         block["labels"] = own[LABEL].to_numpy().astype(np.uint8)
                         yield block_record(index, block)
 
-        return store_blocks(self.rows, encode, [summary.rows for summary in self.summaries])
+        rows_per_set = [summary.rows for summary in self.summaries]
+        return store_blocks(self.rows, encode, rows_per_set, task_rows)
 
 
 # A learner is a frozen dataclass of settings. The trainer that is registered for its type takes

@@ -23,7 +23,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles a method above 8,000 bytes, and wide projections can exceed that.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording a call site for every column expression triples the time to build a plan.
+    # Jobs rerun the same stages often enough to outgrow the default of 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

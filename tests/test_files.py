@@ -1,4 +1,7 @@
+import csv
+import io
 import json
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +13,7 @@ from staycast.operators.ordering import best_rows
 from staycast.operators.sizing import local_table
 from staycast.session import shared_folder
 from staycast.sources import files
-from staycast.sources.csv_lines import read_lines
+from staycast.sources.csv_lines import read_lines, split_fields
 from staycast.sources.versioned import UpsertTable
 from tests.support import assert_same_rows
 
@@ -28,6 +31,19 @@ def test_csv_round_trip_keeps_awkward_text_and_every_digit(spark, tmp_path):
     ) == table.collect()
 
 
+def test_fields_come_back_as_a_csv_writer_got_them(spark):
+    rng = random.Random(6)
+    records = [
+        ["".join(rng.choices('ab ,"\\é', k=rng.randint(0, 4))) for _ in range(rng.randint(2, 5))]
+        for _ in range(2000)
+    ]
+    text = io.StringIO()
+    for record in records:
+        csv.writer(text, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(record)
+    lines = local_table(spark, zip(text.getvalue().splitlines()), "line string")
+    assert [row[0] for row in lines.select(split_fields(lines["line"])).collect()] == records
+
+
 def test_nested_values_are_written_to_csv_as_json(spark, tmp_path):
     files.write_csv(spark.sql("SELECT 1 AS n, map('depth', 4) AS params"), str(tmp_path))
     assert tuple(files.read_csv(spark, str(tmp_path)).first()) == (1, '{"depth":4}')

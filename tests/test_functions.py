@@ -1,4 +1,5 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +34,20 @@ def test_parse_number_is_stricter_than_a_cast(spark):
     assert parsed == [*readable.values(), *[None] * len(unreadable)]
 
 
+def test_parse_number_agrees_with_python_on_random_text(spark):
+    rng = random.Random(5)
+    pieces = ["1", "07", ".", "-", "+", "e", "E", " ", "inf", "INITY", "d", ","]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 5))) for _ in range(5000)]
+
+    def by_python(text):
+        try:
+            return float(text)
+        except ValueError:
+            return None
+
+    assert evaluate(spark, numbers.parse_number("x"), texts, "string") == [*map(by_python, texts)]
+
+
 def test_parse_integer_takes_32_bits_only(spark):
     texts = [" 7 ", "-2147483648", "2147483648", "7.0", "seven"]
     assert evaluate(spark, numbers.parse_integer("x"), texts, "string") == [

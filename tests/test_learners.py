@@ -85,7 +85,8 @@ def test_a_stored_model_scores_the_same(spark, models, matrix, name, tmp_path):
 
 
 def test_neither_other_parts_nor_the_layout_influence_a_model(spark, fitted, monkeypatch):
-    monkeypatch.setattr(blocks, "SMALL_BLOCK_ROWS", 1)
+    for module in (boosting, forest, logistic):
+        monkeypatch.setattr(module, "TASK_ROWS", 1)
     monkeypatch.setattr(blocks, "FAN_IN", 3)
     alone = as_frame(spark, TRAIN, partitions=5).where("part = 0")
     refitted = fit_models(alone, INPUTS, list(LEARNERS.values()), [[0]])
