@@ -72,17 +72,6 @@ class Encoding:
             inputs.setdefault(self.features[slot].input_name, []).append(slot)
         return inputs
 
-    def impute(self, df: DataFrame) -> DataFrame:
-        """Fill gaps in the inputs with the learned medians and modes, without encoding them."""
-        fills = {
-            f.input_name: F.coalesce(finite(f.input_name), F.lit(f.fill))
-            if f.is_numeric
-            else F.coalesce(f.input_name, F.lit(f.category))
-            for f in self.features
-            if f.is_numeric or f.fill
-        }
-        return df.withColumns(fills)
-
     def vector(self) -> Column:
         """The encoded row as an ``array<double>`` expression."""
         pieces = [F.array().cast("array<double>")]

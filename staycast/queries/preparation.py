@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.customers import ID, LABEL, MODEL_INPUTS, with_label
-from staycast.functions.numbers import finite
+from staycast.models.imputation import impute, learn_fill_values
 from staycast.models.store import save_encoding
 from staycast.models.summary import fit_encoding
 from staycast.operators import splits
 from staycast.operators.rates import with_balanced_weights
-from staycast.operators.reshape import columns_by_role
 from staycast.plans.explore import encoded_table
 from staycast.session import scratch_folder
 from staycast.sources.tables import read_features, read_for_scoring, read_table
@@ -53,11 +52,8 @@ def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout customers' inputs, with gaps filled by the training medians and modes."""
-    encoding = fit_encoding(read_features(spark, data_dir, "subscribers"), MODEL_INPUTS)
-    holdout = read_features(spark, data_dir, "holdout_subscribers").drop(LABEL)
-    numeric_inputs, _ = columns_by_role(holdout, MODEL_INPUTS)
-    never_seen = set(numeric_inputs) - encoding.slots_by_input().keys()
-    return encoding.impute(holdout).withColumns({name: finite(name) for name in never_seen})
+    fill_values = learn_fill_values(read_features(spark, data_dir, "subscribers"), MODEL_INPUTS)
+    return impute(read_features(spark, data_dir, "holdout_subscribers").drop(LABEL), fill_values)
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

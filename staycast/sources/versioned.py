@@ -2,7 +2,7 @@
 
 Every update goes to a new numbered folder and counts only once Spark has marked that folder as
 complete. A job that stops halfway thus leaves the previous state readable, and can be rerun.
-Superseded folders are left for the storage's retention policy.
+A table takes one writer at a time. Superseded folders are left to a retention policy.
 """
 
 import re
