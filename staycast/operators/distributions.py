@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.numbers import finite, zero_below
-from staycast.operators.ordering import running_totals
+from staycast.operators.ordering import range_cuts, running_totals, sample_for_cuts
 from staycast.operators.reshape import (
     aggregate_each,
     complete_domain,
@@ -27,8 +27,7 @@ SMALLEST_DENSITY = 1e-12
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each column."""
-    measures = {"n": F.count("*"), "sum": F.sum("value")}
-    ranked = running_totals(stack_numbers(df, columns), ["variable"], "value", measures)
+    ranked = _ranked_values(df, columns, [], {"n": F.count("*"), "sum": F.sum("value")})
     variables = local_table(df.sparkSession, zip(range(len(columns))), "variable int")
     deviation = F.col("value") - F.col("total_sum") / F.col("total_n")
     squares = F.when(F.count("value") > 1, F.sum(F.col("n") * deviation * deviation)).otherwise(0.0)
@@ -50,13 +49,12 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def box_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact quartiles, and whiskers at the furthest values within 1.5 interquartile ranges."""
     keys = ["variable", *by]
-    values = _values(df, columns, by)
-    ranked = running_totals(values, keys, "value", {"n": F.count("*")})
+    ranked = _ranked_values(df, columns, by, {"n": F.count("*")})
     boxes = ranked.groupBy(*keys).agg(*_exact_quartiles())
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     reach = WHISKER_REACH * (q3 - q1) + WHISKER_TOLERANCE
     return (
-        attach(values, boxes, keys)
+        attach(_values(df, columns, by), boxes, keys)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n"),
@@ -160,6 +158,13 @@ def _values(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFra
     return stack_numbers(df.dropna(subset=list(by)) if by else df, columns, keep=by)
 
 
+def _ranked_values(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str], measures: dict[str, Column]
+) -> DataFrame:
+    cuts = range_cuts(stack_numbers(sample_for_cuts(df), columns), "value")
+    return running_totals(_values(df, columns, by), ["variable", *by], "value", measures, cuts)
+
+
 def _exact_quartiles() -> list[Column]:
     """Aggregates that interpolate linearly between the two values around each quartile.
 

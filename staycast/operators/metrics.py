@@ -8,13 +8,14 @@ reaches its own ``decision_threshold``.
 from collections.abc import Sequence
 from functools import cache
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.customers import LABEL, SCORE, THRESHOLD
 from staycast.functions.numbers import ratio_or_zero
 from staycast.functions.statistics import f_beta
-from staycast.operators.ordering import running_totals
+from staycast.operators.ordering import range_cuts, running_totals, sample_for_cuts, with_range
 from staycast.operators.sizing import attach
 from staycast.session import checkpoint
 
@@ -24,6 +25,9 @@ RANKING_METRICS = ("pr_auc", "roc_auc")
 FLAGGED_SHARE = "predicted_positive_rate"
 
 CELLS_PER_LOGIT = 256
+# A score counts as frequent if a sample of this many rows hits it this often.
+TIE_SAMPLE_ROWS = 20_000
+TIE_SAMPLE_HITS = 10
 
 
 def is_scored(score: str = SCORE) -> Column:
@@ -181,8 +185,8 @@ def _score_points(
 ) -> DataFrame:
     """Counts per distinct score, and their running totals from the highest score down."""
     counts = {name: F.count_if(condition) for name, condition in counted.items()}
-    scored = df.where(is_scored(score))
-    return running_totals(scored, keys, score, counts, descending=True, cuts=cuts)
+    cuts = range_cuts(sample_for_cuts(df.select(score)), score) if cuts is None else cuts
+    return running_totals(df.where(is_scored(score)), keys, score, counts, cuts, descending=True)
 
 
 def approx_ranking_metrics(
@@ -192,11 +196,11 @@ def approx_ranking_metrics(
     label: str = LABEL,
     score: str = SCORE,
 ) -> DataFrame:
-    """:func:`ranking_metrics` to within ``tolerance``, usually in one pass and without a sort.
+    """:func:`ranking_metrics` to within ``tolerance``, usually without shuffling any rows.
 
     Probabilities are counted in cells of equal width in log-odds, which stay fine near 0 and 1
-    and number at most 200,000. The counts also bound the error. A group whose scores are so
-    crowded that the bound exceeds ``tolerance`` is computed exactly instead.
+    and number about 200,000 at most. Large ties get cells of their own. The counts also bound the
+    error, and a group so crowded that its bound exceeds ``tolerance`` is computed exactly.
     """
     scored = df.where(is_scored(score)).withColumn("_group", F.struct(*keys))
     screened = checkpoint(_screen(scored, label, score))
@@ -209,11 +213,21 @@ def approx_ranking_metrics(
     return metrics.select("_group.*", "n", "positives", *RANKING_METRICS)
 
 
+def _cuts_around_ties(scored: DataFrame, score: str) -> list[float]:
+    """Cuts that put each frequent score into a range of its own."""
+    sample = sample_for_cuts(scored.select(score), TIE_SAMPLE_ROWS).toArrow()[score].to_numpy()
+    values, counts = np.unique(sample[np.isfinite(sample)] + 0.0, return_counts=True)
+    ties = values[counts >= TIE_SAMPLE_HITS]
+    return np.union1d(ties, np.nextafter(ties, np.inf)).tolist()
+
+
 def _screen(scored: DataFrame, label: str, score: str) -> DataFrame:
     """Treat each cell as one tie, and bound what any order inside the cells could change."""
     p, positive = F.col(score), F.col(label).eqNullSafe(1)
     logit = F.when(p <= 0, -1000.0).when(p >= 1, 1000.0).otherwise(F.log(p / (1 - p)))
-    cells = scored.groupBy("_group", F.floor(logit * CELLS_PER_LOGIT).alias("cell")).agg(
+    ranged = with_range(scored, score, _cuts_around_ties(scored, score), "_range")
+    cell = F.floor(logit * CELLS_PER_LOGIT) + F.col("_range")
+    cells = ranged.groupBy("_group", cell.alias("cell")).agg(
         F.count_if(positive).alias("pos"),
         F.count_if(~positive).alias("neg"),
         (F.min(p) < F.max(p)).cast("double").alias("mixed"),

@@ -17,36 +17,44 @@ RANGES_PER_TASK = 4
 SAMPLE_PER_RANGE = 50
 
 
-def range_cuts(df: DataFrame, column: str) -> list[float]:
-    """Values that divide a column into ranges of about equal row counts.
+def sample_for_cuts(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """A sample of about ``rows`` rows; by default enough to cut a few ranges for every task."""
+    rows = rows or SAMPLE_PER_RANGE * RANGES_PER_TASK * task_count(df.sparkSession)
+    return df.sample(rows / max(df.count(), rows), seed=0)
 
-    They come from a sample of fixed size, and only balance the work: no result depends on where
-    exactly they fall.
+
+def range_cuts(sample: DataFrame, column: str) -> list[float]:
+    """Values that divide a column of :func:`sample_for_cuts` into ranges of about equal size.
+
+    They only balance the work: no result depends on where exactly they fall.
     """
-    wanted = SAMPLE_PER_RANGE * RANGES_PER_TASK * task_count(df.sparkSession)
-    sample = df.select(column).sample(wanted / max(df.count(), wanted), seed=0)
-    values = np.sort(sample.toArrow()[column].to_numpy())
+    values = np.sort(sample.select(column).toArrow()[column].to_numpy())
     return np.unique(values[np.isfinite(values)][::SAMPLE_PER_RANGE] + 0.0).tolist()
 
 
+def with_range(df: DataFrame, column: str, cuts: Sequence[float], name: str) -> DataFrame:
+    """Add the number of the range in which ``column`` lies. A range includes its lower cut."""
+    splits = [-math.inf, *(cuts or [0.0]), math.inf]
+    # Adding zero keeps -0.0 and 0.0 in one range.
+    df = df.withColumn(column, F.col(column) + 0.0)
+    return Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(df)
+
+
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],
     column: str,
     measures: Mapping[str, Column],
+    cuts: Sequence[float],
     descending: bool = False,
-    cuts: Sequence[float] | None = None,
 ) -> DataFrame:
     """One row per group and distinct value of ``column``, with sums in the order of the values.
 
     Each of the ``measures`` is an additive aggregate, such as a count. It is given for the value
-    itself, as ``running_<measure>`` up to and including it, and as ``total_<measure>``.
+    itself, as ``running_<measure>`` up to and including it, and as ``total_<measure>``. The work
+    is divided at the ``cuts`` of :func:`range_cuts`.
     """
-    cuts = range_cuts(df, column) if cuts is None else cuts
-    splits = [-math.inf, *(cuts or [0.0]), math.inf]
-    # Adding zero keeps -0.0 and 0.0 in one range.
-    df = df.withColumn(column, F.col(column) + 0.0)
-    ranged = Bucketizer(splits=splits, inputCol=column, outputCol="_range").transform(df)
+    ranged = with_range(df, column, cuts, "_range")
     sums = [measure.alias(name) for name, measure in measures.items()]
     way = F.desc if descending else F.asc
     return _sum_across_ranges(

@@ -71,6 +71,15 @@ def test_approximate_ranking_falls_back_where_scores_are_crowded(spark):
         assert (row.n, row.pr_auc, row.roc_auc) == pytest.approx((400, *exact), abs=0.01)
 
 
+def test_a_large_tie_needs_no_exact_fallback(spark, monkeypatch):
+    rng = random.Random(4)
+    scores = [rng.choice([0.4, rng.random(), rng.random()]) for _ in range(1500)] + [0.4 + 1e-9]
+    pairs = [(int(rng.random() < score), score) for score in scores]
+    monkeypatch.delattr(metrics, "ranking_metrics")
+    row = metrics.approx_ranking_metrics(scored(spark, pairs), ["decision_threshold"]).first()
+    assert (row.pr_auc, row.roc_auc) == pytest.approx(rank_by_definition(pairs), abs=0.01)
+
+
 def test_approximate_ranking_of_a_search(spark, medium_dir):
     exact = run_sql(
         f"FROM {rankings('fold_scores', 'candidate_id, split')} ORDER BY ALL", medium_dir

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows
 def test_running_totals_do_not_depend_on_the_cuts(spark, cuts):
     rows = [(key, float(value), value % 3) for key in ("a", None) for value in range(15, -15, -1)]
     table = local_table(spark, rows, "key string, value double, n long")
-    result = ordering.running_totals(table, ["key"], "value", {"n": F.sum("n")}, True, cuts)
+    result = ordering.running_totals(table, ["key"], "value", {"n": F.sum("n")}, cuts, True)
     sums = list(accumulate(n for _, _, n in rows[:30])) * 2
     expected = [(key, value, total, sums[-1]) for (key, value, _), total in zip(rows, sums)]
     assert_same_rows(result.select("key", "value", "running_n", "total_n").collect(), expected)
