@@ -78,9 +78,10 @@ def stream(
     output: str,
     metadata: str | None = None,
     interval: str | None = None,
+    files_per_batch: str | None = None,
 ) -> None:
     """Run the four streaming jobs: until they have caught up, or for good given an interval."""
-    feed = stream_table(spark, data_dir, "subscriber_feed")
+    feed = stream_table(spark, data_dir, "subscriber_feed", int(files_per_batch or 0))
     saved = load_saved_model(spark, model, metadata)
     queries = [
         *scoring.start_scoring(feed, saved, output, interval),
@@ -94,7 +95,7 @@ def stream(
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run a ready-made query, named like ``exploration.segment_rates``."""
+    """Run a ready-made query, named like exploration.segment_rates."""
     module, _, function = name.partition(".")
     run = getattr(importlib.import_module(f"staycast.queries.{module}"), function)
     result = run(spark, data_dir)

@@ -21,6 +21,7 @@ CONCURRENT_JOBS = 8
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a method above 8,000 bytes, and wide projections can exceed that.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs rerun the same stages often enough to outgrow the default of 100 compiled classes.

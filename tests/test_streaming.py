@@ -18,11 +18,12 @@ def output(spark, awkward_dir, tmp_path_factory) -> str:
     arrivals, output = root / "subscriber_feed.parquet", root / "output"
     arrivals.mkdir()
     feed = pq.read_table(Path(awkward_dir) / "subscriber_feed.parquet")
-    pieces = [feed.slice(1200), feed.slice(0, 700), feed.slice(700, 500)]
-    for number, piece in enumerate(pieces):
-        pq.write_table(piece, arrivals / f"piece-{number}.parquet")
-        cli.main(["stream", f"--data-dir={root}", f"--model={awkward_dir}", f"--output={output}"])
-        if number == 1:
+    paths = [f"--data-dir={root}", f"--model={awkward_dir}", f"--output={output}"]
+    for run, pieces in enumerate([[feed[1200:]], [feed[:700]], [feed[700:900], feed[900:1200]]]):
+        for number, piece in enumerate(pieces):
+            pq.write_table(piece, arrivals / f"piece-{run}-{number}.parquet")
+        cli.main(["stream", *paths, "--files-per-batch=1"])
+        if run == 1:
             # As if each job had died after writing its batch, but before recording that it had.
             for commits in output.glob("progress/*/commits"):
                 (commits / "1").unlink()
