@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from staycast.models.trees import sum_of_leaves
+from staycast.models.trees import sum_of_gains, sum_of_leaves
 
 
 class Classifier:
@@ -100,8 +100,4 @@ class TreeEnsemble(Classifier):
 
     def gains(self, width: int) -> np.ndarray:
         """The improvement credited to the splits on each of ``width`` features."""
-        gains = np.zeros(width)
-        for tree in self.trees:
-            splits = tree[tree["slot"] >= 0]
-            np.add.at(gains, splits["slot"], splits["gain"])
-        return gains
+        return sum_of_gains(self.trees, width)

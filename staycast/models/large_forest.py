@@ -16,7 +16,7 @@ from staycast.models.binning import Binning
 from staycast.models.blocks import from_payload, records, to_payload
 from staycast.models.classifiers import Classifier, TreeEnsemble
 from staycast.models.encoding import Encoding
-from staycast.models.trees import NODE, WAITING, route, rows_by_node, sum_of_leaves
+from staycast.models.trees import NODE, WAITING, route, rows_by_node, sum_of_gains, sum_of_leaves
 from staycast.operators.sizing import task_count
 from staycast.session import checkpoint, map_batches
 
@@ -24,6 +24,7 @@ from staycast.session import checkpoint, map_batches
 MAX_NODES = 2_500_000
 
 BRANCH_SCHEMA = "tree long, node long, nodes long, branch binary"
+_GAINS_SCHEMA = "slot long, gain double"
 # The number of the pieces that carry what the trunks alone add to the scores.
 _TRUNKS = -1
 # Leaf values are added up in no fixed order. On this grid the sums are exact, so equal rows tie.
@@ -39,6 +40,17 @@ class LargeForest(Classifier):
     branches: DataFrame
     gives_log_odds = False
 
+    def gains(self, width: int) -> np.ndarray:
+        """The improvement credited to the splits on each of ``width`` features."""
+
+        def branch_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            branches = (np.frombuffer(data, NODE) for (data,) in records(batches))
+            yield pa.record_batch({"slot": np.arange(width), "gain": sum_of_gains(branches, width)})
+
+        by_task = map_batches(self.branches.select("branch"), branch_gains, _GAINS_SCHEMA)
+        one_per_slot = by_task.groupBy("slot").sum("gain").toArrow().sort_by("slot")
+        return sum_of_gains(self.trunks, width) + one_per_slot["sum(gain)"].to_numpy()
+
     def outputs(self, rows: DataFrame, encoding: Encoding, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns of each row, and its mean leaf value as ``output``."""
         binning, trunks = self.binning, self.trunks

@@ -98,6 +98,15 @@ def sum_of_leaves(trees: Iterable[np.ndarray], matrix: np.ndarray) -> np.ndarray
     return total
 
 
+def sum_of_gains(trees: Iterable[np.ndarray], width: int) -> np.ndarray:
+    """For each of ``width`` slots, the gains of all the splits that test it."""
+    gains = np.zeros(width)
+    for tree in trees:
+        splits = tree[tree["slot"] >= 0]
+        gains += np.bincount(splits["slot"], splits["gain"], width)
+    return gains
+
+
 def rows_by_node(ends: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each node in the result of :func:`route`, with the positions of its rows."""
     order = np.argsort(ends, kind="stable")

@@ -64,9 +64,9 @@ def attach(
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key, however skewed the keys are.
 
-    The lookup is measured, and broadcast if it is small. Otherwise every row gets a salt, and a
-    lookup row is copied once per salt that occurs with its key: a hot key is shared among many
-    tasks, while a rare key is not copied at all. ``how`` is an inner or any left join.
+    The lookup is measured, and broadcast if it is small. Otherwise every row gets a salt from its
+    values, and a lookup row is copied once per salt that occurs with its key: a hot key is shared
+    among many tasks, while a rare key is not copied at all. ``how`` is an inner or any left join.
     """
     lookup = checkpoint(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

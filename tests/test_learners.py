@@ -241,3 +241,5 @@ def test_a_forest_beyond_memory_scores_the_same_from_its_table(spark, monkeypatc
     scores = probabilities(as_frame(spark, TEST), load_model(spark, str(tmp_path)))
     assert scores == pytest.approx(expected, abs=1e-9)
     assert len(np.unique(scores)) == len(np.unique(expected))
+    width = len(model.encoding)
+    assert stored.gains(width) == pytest.approx(whole.gains(width))

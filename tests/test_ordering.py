@@ -51,14 +51,14 @@ def test_sample_ignores_the_layout(spark):
 def test_attach_with_a_hot_key(spark, max_bytes):
     rows = [(i, "hot" if i % 3 else f"k{i}") for i in range(300)] + [(0, None), (1, "hot")]
     lookup = {"hot": 1, "k3": 2, "absent": 3}
-    joined = attach(
+    tables = (
         local_table(spark, rows, "id int, key string"),
         local_table(spark, lookup.items(), "key string, value int"),
-        ["key"],
-        max_bytes=max_bytes,
     )
-    expected = [(i, key, lookup[key]) for i, key in rows if key in lookup]
-    assert_same_rows(joined.select("id", "key", "value").collect(), expected)
+    joined = attach(*tables, ["key"], max_bytes=max_bytes).select("id", "key", "value")
+    assert_same_rows(joined.collect(), [(i, key, lookup[key]) for i, key in rows if key in lookup])
+    unmatched = attach(*tables, ["key"], "left_anti", max_bytes).select("id", "key")
+    assert_same_rows(unmatched.collect(), [(i, key) for i, key in rows if key not in lookup])
 
 
 def test_collect_bounded_fails_instead_of_truncating(spark):
