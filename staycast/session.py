@@ -79,11 +79,12 @@ def map_batches(
     schema: StructType | str,
 ) -> DataFrame:
     """``mapInArrow`` for functions of this package, which executors need not have installed."""
-    _ship_package(df.sparkSession)
+    ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
-def _ship_package(spark: SparkSession) -> None:
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors. Only the first call does any work."""
     package = Path(__file__).parent
     with _setup_lock:
         # A package that was imported from an archive came with --py-files already.
