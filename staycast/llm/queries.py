@@ -6,8 +6,11 @@ A query is called as ``query(spark, data_dir)``, where the folder holds the corp
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.llm import chat, quality, recipe, simhash, urls
+from staycast.llm import chat, packing, quality, recipe, simhash, toxicity, urls
 from staycast.llm.corpus import read_spread, read_table
+from staycast.llm.embedding_duplicates import embedding_groups
+from staycast.llm.language_model import fit_language_model, score_texts
+from staycast.llm.licenses import scan_licenses
 from staycast.llm.mixing import fit_mixture
 
 
@@ -29,11 +32,50 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.assess_quality(read_spread(spark, data_dir, "documents"), rules)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic. ``held_out`` marks those not learned from."""
+    model = recipe.toxicity_model(spark, data_dir)
+    scored = toxicity.score_toxicity(read_spread(spark, data_dir, "documents"), model)
+    held_out = recipe.held_out_of_toxicity().alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted", "worst_span")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
+    pieces = recipe.token_pieces(read_spread(spark, data_dir, "documents"))
+    return packing.pack_pieces(pieces.drop("ids"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its group, and whether it stays."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document is, or carries a notice of."""
+    return scan_licenses(read_spread(spark, data_dir, "documents"))
+
+
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation rendered once for each participant, with the spans to train on."""
     return chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, under a model of all that are not ``held_out``."""
+    docs, held_out = read_spread(spark, data_dir, "documents"), recipe.held_out_of_language_model()
+    model = fit_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.smoothing.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the smallest id in its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_spread(spark, data_dir, "documents"))

@@ -1,15 +1,22 @@
 """The production settings, and the models that queries and the pipeline train from the tables."""
 
-from pyspark.sql import SparkSession
+import os
 
-from staycast.llm import quality
-from staycast.llm.corpus import labelled_sample, read_table
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staycast.llm import packing, quality, toxicity
+from staycast.llm.corpus import id_remainder, labelled_sample, read_table
 from staycast.llm.domains import DomainClassifier, fit_domain_classifier
 from staycast.llm.urls import ALLOW, BLOCK, Rule
 
 # The most labelled documents that each model learns from.
 LANGUAGE_SAMPLE = 10_000
 QUALITY_SAMPLE = 3_000
+TOXICITY_SAMPLE = 8_000
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
 
 # The share of the tokens that each language should have.
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
@@ -37,3 +44,26 @@ def quality_rules(spark: SparkSession, data_dir: str) -> quality.QualityRules:
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     labelled = labelled_sample(docs, labels, "quality", QUALITY_SAMPLE)
     return quality.QualityRules(quality.fit_line_model(labelled))
+
+
+def held_out_of_toxicity() -> Column:
+    """The quarter of the documents whose toxicity labels are kept for testing."""
+    return id_remainder(4).eqNullSafe(2)
+
+
+def held_out_of_language_model() -> Column:
+    """The tenth of the documents that the language model does not learn from."""
+    return id_remainder(10).eqNullSafe(0)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model learned from ``labels.toxic``, without the held-out documents."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    labels = labels.where(~held_out_of_toxicity())
+    return toxicity.fit_toxicity(labelled_sample(docs, labels, "toxic", TOXICITY_SAMPLE))
+
+
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces, with a checksum of their ids. The folder defaults to TOKENIZER_DIR."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return packing.cut_pieces(docs, file, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
