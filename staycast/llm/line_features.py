@@ -32,7 +32,6 @@ FEATURES = (
     "stuttered_words",
     "repeated_words",
     "ends_sentence",
-    "is_duplicate",
 )
 
 
@@ -86,7 +85,6 @@ def measure_lines(texts: pa.Array) -> Lines:
         "stuttered_words": runs.sums(stuttered, counts) / (counts + 2),
         "repeated_words": repeated / counts,
         "ends_sentence": pc.match_substring_regex(last_words, r"[.?!。][\pP]?$"),
-        "is_duplicate": is_duplicate,
     }
     return Lines(
         per_text=per_text,

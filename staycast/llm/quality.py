@@ -1,8 +1,9 @@
 """Quality rules: label every line as content or boilerplate, and keep documents by content share.
 
 A conditional random field labels the lines of a document together, so a heading or a short remark
-inside prose stays content while the same words inside a menu do not. Applying the rules is one
-pass over the texts without a shuffle.
+inside prose stays content while the same words inside a menu do not. A line that repeats an earlier
+one is boilerplate outright and stays out of the chain, since a running footer says nothing about
+the prose around it. Applying the rules is one pass over the texts without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -71,7 +72,8 @@ def _report(docs: DataFrame, rules: QualityRules) -> Column:
 
 
 def _judge(lines: Lines, rules: QualityRules) -> pa.StructArray:
-    is_content = rules.line_model.decode(lines.features, lines.per_text)
+    is_new, is_content = ~lines.is_duplicate, np.zeros(len(lines.words), bool)
+    is_content[is_new] = rules.line_model.decode(lines.features[is_new], lines.total(is_new))
     report = {
         "n_words": lines.total(lines.words),
         "word_chars": lines.total(lines.chars),
@@ -97,7 +99,7 @@ def fit_line_model(labelled: DataFrame, max_stretches: int = 3_000, seed: int =
 
     ``labelled`` has ``text`` and ``label``. A label is either an array with one flag per line,
     true for content, or 0 or 1 for the whole document. A good document's lines then count as
-    content unless they repeat an earlier line, and a bad document's as boilerplate.
+    content, and a bad document's as boilerplate.
 
     Stretches are joined at random in twos, which shows the model borders between prose and junk
     even if every document is all one or the other. Without examples, every line is content.
@@ -117,17 +119,18 @@ def fit_line_model(labelled: DataFrame, max_stretches: int = 3_000, seed: int =
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_chunks(batches):
         lines = measure_lines(texts)
-        starts = np.flatnonzero(runs.ranges(0, lines.per_text) % STRETCH_LINES == 0)
-        lengths = np.diff(starts, append=len(lines.numbers))
-        features = runs.to_lists(lines.features.ravel(), lengths * len(FEATURES))
-        is_content = runs.to_lists(_line_labels(rows["label"], lines), lengths)
+        is_new = ~lines.is_duplicate
+        starts = np.flatnonzero(runs.ranges(0, lines.total(is_new)) % STRETCH_LINES == 0)
+        lengths = np.diff(starts, append=is_new.sum())
+        features = runs.to_lists(lines.features[is_new].ravel(), lengths * len(FEATURES))
+        is_content = runs.to_lists(_line_labels(rows["label"], lines)[is_new], lengths)
         yield pa.record_batch({"features": features, "is_content": is_content})
 
 
 def _line_labels(labels: pa.Array, lines: Lines) -> np.ndarray:
     text = runs.owners(lines.per_text)
     if not pa.types.is_list(labels.type):
-        return labels.cast(pa.bool_()).to_numpy(zero_copy_only=False)[text] & ~lines.is_duplicate
+        return labels.cast(pa.bool_()).to_numpy(zero_copy_only=False)[text]
     given = pc.list_value_length(labels).to_numpy()
     if (lines.numbers >= given[text]).any():
         raise ValueError("a labelled text has more lines than labels")
