@@ -30,7 +30,7 @@ _STRINGS_AT_ONCE = 4_000
 
 @dataclass(frozen=True)
 class StringMachine:
-    """A decision function: ``bias`` plus a weighted sum of the kernel with each landmark.
+    """A decision function: -1 plus a weighted sum of the kernel with each landmark.
 
     The sum is folded into one weight per subsequence, so applying the machine costs the same for
     any number of landmarks.
@@ -38,7 +38,6 @@ class StringMachine:
 
     subsequences: np.ndarray
     weights: np.ndarray
-    bias: float
 
     def margins(self, strings: pa.Array) -> np.ndarray:
         table = np.zeros(1 << HASH_BITS, np.float32)
@@ -50,7 +49,7 @@ class StringMachine:
             for hashes, weights in text.subsequences():
                 total += table.take(hashes) * weights
             margins[start : start + _STRINGS_AT_ONCE] = runs.sums(total, text.lengths)
-        return margins + self.bias
+        return margins - 1
 
 
 def fit_machine(
@@ -59,16 +58,22 @@ def fit_machine(
     """Minimise the squared hinge loss, weighted by ``costs``, in the span of the landmarks.
 
     The Nyström features of a string are its kernel values with the landmarks, whitened by the
-    landmarks' own kernel matrix (Williams and Seeger, 2001).
+    landmarks' own kernel matrix (Williams and Seeger, 2001). The offset is fixed, so that a string
+    unlike every landmark lies on the negative margin.
     """
     values, vectors = np.linalg.eigh(kernel(landmarks, landmarks))
     whitening = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-    features = np.column_stack([kernel(strings, landmarks) @ whitening, np.ones(len(strings))])
-    solution = _fit_linear_machine(features * signs[:, None], costs)
+    signed = kernel(strings, landmarks) @ whitening * signs[:, None]
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        slack = np.maximum(1 + signs - signed @ weights, 0)
+        return weights @ weights / 2 + costs @ slack**2, weights - 2 * (costs * slack) @ signed
+
+    solution = minimize(objective, np.zeros(signed.shape[1]), tolerance=1e-5)
     landmark, hashes, weights = _Characters(landmarks).occurrences()
     subsequences, places = np.unique(hashes, return_inverse=True)
-    folded = np.bincount(places, (whitening @ solution[:-1])[landmark] * weights)
-    return StringMachine(subsequences, folded, float(solution[-1]))
+    folded = np.bincount(places, (whitening @ solution)[landmark] * weights)
+    return StringMachine(subsequences, folded)
 
 
 def kernel(strings: pa.Array, landmarks: pa.Array) -> np.ndarray:
@@ -87,14 +92,6 @@ def kernel(strings: pa.Array, landmarks: pa.Array) -> np.ndarray:
     return matrix
 
 
-def _fit_linear_machine(signed: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        slack = np.maximum(1 - signed @ weights, 0)
-        return weights @ weights / 2 + costs @ slack**2, weights - 2 * (costs * slack) @ signed
-
-    return minimize(objective, np.zeros(signed.shape[1]), tolerance=1e-5)
-
-
 class _Characters:
     """The code points of some strings end to end, each string between two line feeds."""
 

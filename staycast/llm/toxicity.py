@@ -120,7 +120,7 @@ def fit_toxicity(
 
     seeds = [lambda: first_by(-F.col("clean")), lambda: first_by(F.xxhash64("span"))]
     negatives = pa.concat_tables(run_together(labelled.sparkSession, seeds))
-    machine = StringMachine(np.zeros(0, int), np.zeros(0), -1.0)
+    machine = StringMachine(np.zeros(0, int), np.zeros(0))
     if len(witnesses) and len(negatives):
         machine = _fit(witnesses, negatives, negatives[:0], landmarks, cost)
         for _ in range(mining_rounds):
