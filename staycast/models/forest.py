@@ -1,16 +1,16 @@
 """Training class-balanced Gini trees: single trees, random forests and extra trees.
 
-All trees of all forests and training sets grow together, one level per Spark job. Executors
-count the classes in every open node's bins, the counts are shuffled by tree, and each tree's
-splits are chosen where its counts meet.
+The trees of all forests and training sets grow together, in batches of bounded size, one level per
+Spark job. Executors count the classes in every open node's bins, the counts are shuffled by tree,
+and each tree's splits are chosen where its counts meet.
 
-That stops paying when leaves hold only a few rows each, since there are then more counts than
-rows. Such trees grow by levels only until a node is small. Its rows are then shuffled to one
-task, which finishes that branch on its own (as in Panda et al., 2009).
+Trees without a depth limit end in leaves of a few rows, where there are more counts than rows.
+They grow by levels until a node is small. Its rows are then shuffled to one task, which finishes
+that branch (as in Panda et al., 2009). Where that happens has no influence on the tree.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,122 +18,121 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.models.blocks import Block, Blocks, from_payload, records, to_payload
-from staycast.models.classifiers import Classifier
+from staycast.models.classifiers import Classifier, TreeEnsemble
 from staycast.models.growing import Forest, Grower, open_members
-from staycast.models.large_forest import (
-    BRANCH_SCHEMA,
-    MAX_NODES,
-    LargeForest,
-    averaged,
-    fits_in_memory,
-    graft,
-)
+from staycast.models.stored_forest import BATCH_NODES, PIECE_SCHEMA, TRUNK, StoredForest
 from staycast.models.training import TrainingSets, trains
-from staycast.models.trees import OPEN, WAITING, level_of, new_nodes, route, rows_by_node
-from staycast.operators.sizing import task_count
+from staycast.models.trees import OPEN, WAITING, path_to, route, rows_by_node, with_stem
+from staycast.operators.sizing import local_table, task_count
 from staycast.session import map_batches
 from staycast.sources.files import stage_table
 
 TASK_ROWS = 10_000
-# One task finishes a branch of up to this many rows. The limit rises with the table, up to the
-# second value, to keep a trunk at a few hundred nodes.
-BRANCH_ROWS = 1 << 18
-MAX_BRANCH_ROWS = 1 << 22
-# Trees whose depth allows leaves smaller than this on average are finished by branches.
-SMALL_LEAF_ROWS = 50
+# One task finishes a branch of up to this many rows.
+BRANCH_ROWS = 1 << 20
+# A forest is held in memory if its settings allow no more nodes than this, whatever the data.
+BOUNDED_NODES = 2_500_000
 
 Growing = dict[int, tuple[Grower, np.ndarray]]
 
 
 @trains(Forest)
 def fit_forests(learners: Sequence[Forest], data: TrainingSets) -> list[list[Classifier]]:
-    """Grow all the trees of all the forests together."""
-    growers, members, branch_rows = [], {}, []
+    """Grow all the trees of all the forests."""
+    growers, members = [], {}
     for learner in learners:
         for index, (summary, binning) in enumerate(zip(data.summaries, data.binnings)):
             weights = summary.class_weights(balanced=True)
             members[learner, index] = range(len(growers), len(growers) + learner.trees)
             growers += [Grower(learner, index, n, binning, weights) for n in range(learner.trees)]
-            branch_rows += [_branch_rows(learner, summary.rows)] * learner.trees
 
+    in_memory, tables = {}, []
     with data.binned_blocks(TASK_ROWS, with_keys=True) as blocks:
-        trees = _grow_by_level(blocks, growers, branch_rows)
-        trunks = {k: (growers[k], tree) for k, tree in enumerate(trees) if WAITING in tree["slot"]}
-        branches = _finish_branches(blocks, trunks) if trunks else None
-    if trunks and fits_in_memory(branches):
-        trees, trunks = graft(trees, branches), {}
+        for batch in _batches(growers, max(summary.rows for summary in data.summaries)):
+            grown = _grow_by_level(blocks, batch)
+            trunks = {key: own for key, own in grown.items() if not _is_bounded(own[0].learner)}
+            in_memory |= {key: tree for key, (_, tree) in grown.items() if key not in trunks}
+            if trunks:
+                tables.append(_finish_and_store(blocks, trunks))
 
     def assemble(keys: range) -> Classifier:
-        binning, own = growers[keys[0]].binning, trees[keys.start : keys.stop]
-        if trunks.keys().isdisjoint(keys):
-            return averaged(binning, own)
-        stored = branches.where(F.col("tree").between(keys[0], keys[-1]))
-        return LargeForest(binning, own, stored.withColumn("tree", F.col("tree") - keys[0]))
+        binning = growers[keys[0]].binning
+        if keys[0] in in_memory:
+            trees = [binning.with_real_borders(in_memory[key]) for key in keys]
+            return TreeEnsemble(trees, scale=1 / len(trees), gives_log_odds=False)
+        pieces = reduce(DataFrame.union, tables).where(F.col("tree").between(keys[0], keys[-1]))
+        return StoredForest(binning, len(keys), pieces.withColumn("tree", F.col("tree") - keys[0]))
 
     sets = range(len(data.sets))
     return [[assemble(members[learner, index]) for index in sets] for learner in learners]
 
 
-def _branch_rows(learner: Forest, rows: int) -> int:
-    """The size up to which a node is handed to one task; 0 to grow by levels throughout."""
-    if learner.depth is not None and rows >= SMALL_LEAF_ROWS * 2**learner.depth:
-        return 0
-    return min(max(BRANCH_ROWS, rows // 128), MAX_BRANCH_ROWS)
+def _is_bounded(learner: Forest) -> bool:
+    return learner.depth is not None and learner.trees * 2 ** (learner.depth + 1) <= BOUNDED_NODES
 
 
-def _grow_by_level(
-    blocks: Blocks, growers: Sequence[Grower], branch_rows: Sequence[int]
-) -> list[np.ndarray]:
-    trees, level = [new_nodes(1) for _ in growers], 0
-    while active := {k: (growers[k], tree) for k, tree in enumerate(trees) if OPEN in tree["slot"]}:
-        if sum(len(tree) for _, tree in active.values()) > MAX_NODES:
-            raise ValueError(f"the trees in training exceed {MAX_NODES:,} nodes; limit their depth")
+def _batches(growers: Sequence[Grower], rows: int) -> Iterator[Growing]:
+    """Roots of as many trees at a time as will have about ``BATCH_NODES`` nodes grown by level."""
+    batch, nodes = {}, 0
+    for key, grower in enumerate(growers):
+        learner = grower.learner
+        size = 2 ** (learner.depth + 1) if _is_bounded(learner) else 3 + 16 * (rows // BRANCH_ROWS)
+        if batch and nodes + size > BATCH_NODES:
+            yield batch
+            batch, nodes = {}, 0
+        batch[key], nodes = (grower, grower.root()), nodes + size
+    yield batch
+
+
+def _grow_by_level(blocks: Blocks, growing: Growing) -> Growing:
+    level = 0
+    while active := {key: own for key, own in growing.items() if OPEN in own[1]["slot"]}:
         level += 1
-        add_level = partial(_add_level, active, level, branch_rows)
-        numbers = max(len(tree) * grower.binning.bins.sum() for grower, tree in active.values())
+        numbers = max(2 * len(tree) * grower.binning.bins.sum() for grower, tree in active.values())
+        add_level = partial(_add_level, active, level, BRANCH_ROWS)
         grown = blocks.sum_then(partial(_block_counts, active), int(numbers), add_level)
-        for key, tree in grown.items():
-            trees[key] = tree
-    return trees
+        growing = growing | {key: (growing[key][0], tree) for key, tree in grown.items()}
+    return growing
 
 
 def _walk(growing: Growing, training_set: int, block: Block) -> Iterator[tuple]:
-    """For each tree that trains on the block: its key, the bins, its rows and where they end."""
+    """For each tree that trains on the block: its key, the bins, its sample and where that ends."""
     bins = None
     for key, (grower, tree) in growing.items():
         if grower.training_set == training_set:
             bins = grower.binning.unpack(block["packed"]) if bins is None else bins
-            rows = grower.sample(block["keys"])
-            yield key, bins, rows, route(tree, bins)[rows]
+            rows, kinds = grower.sample(block["keys"], block["labels"])
+            yield key, bins, rows, kinds, route(tree, bins)[rows]
 
 
 def _block_counts(growing: Growing, training_set: int, block: Block) -> Iterator[tuple]:
-    for key, bins, rows, ends in _walk(growing, training_set, block):
+    for key, bins, *sample in _walk(growing, training_set, block):
         grower, tree = growing[key]
         slots, _ = grower.candidates(tree)
-        yield key, grower.count(slots, bins, block["labels"], open_members(tree, rows, ends))
+        yield key, grower.count(slots, bins, open_members(tree, *sample))
 
 
 def _add_level(
-    growing: Growing, level: int, branch_rows: Sequence[int], key: int, counts: np.ndarray
+    growing: Growing, level: int, branch_rows: int, key: int, counts: np.ndarray
 ) -> np.ndarray:
     grower, tree = growing[key]
     grown, rows = grower.split(tree, level, counts, *grower.candidates(tree))
-    states = grown["slot"][len(tree) :]
-    states[(states == OPEN) & (rows <= branch_rows[key])] = WAITING
+    if not _is_bounded(grower.learner):
+        states = grown["slot"][len(tree) :]
+        states[(states == OPEN) & (rows <= branch_rows)] = WAITING
     return grown
 
 
-def _finish_branches(blocks: Blocks, trunks: Growing) -> DataFrame:
-    """Grow and store the subtree of every waiting node."""
+def _finish_and_store(blocks: Blocks, trunks: Growing) -> DataFrame:
+    """Grow the branch of every waiting node, and store all pieces of the trees."""
 
     def send_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for training_set, payload in records(batches):
             block = from_payload(payload)
-            labelled = np.vstack([block["packed"], block["labels"]])
-            for key, _, rows, ends in _walk(trunks, training_set, block):
+            for key, _, rows, kinds, ends in _walk(trunks, training_set, block):
+                drawn = np.vstack([block["packed"].take(rows, axis=1), kinds])
                 pieces = [
-                    {"tree": key, "node": node, "payload": to_payload(labelled.take(rows[own], 1))}
+                    {"tree": key, "node": node, "payload": to_payload(drawn.take(own, axis=1))}
                     for node, own in rows_by_node(ends)
                     if trunks[key][1]["slot"][node] == WAITING
                 ]
@@ -143,16 +142,23 @@ def _finish_branches(blocks: Blocks, trunks: Growing) -> DataFrame:
     def grow(key, pieces):
         tree, node = (part.as_py() for part in key)
         grower, trunk = trunks[tree]
-        labelled = np.hstack([from_payload(piece.as_py()) for piece in pieces["payload"]])
-        branch = grower.grow_branch(node, level_of(trunk, node), labelled[:-1], labelled[-1])
+        drawn = np.hstack([from_payload(piece.as_py()) for piece in pieces["payload"]])
+        level = len(path_to(trunk, node)) - 1
+        branch = grower.grow_branch(trunk["border"][node], level, drawn[:-1], drawn[-1])
+        piece = with_stem(trunk, node, branch)
         return pa.table(
-            {"tree": [tree], "node": [node], "nodes": [len(branch)], "branch": [branch.tobytes()]}
+            {"tree": [tree], "node": [node], "nodes": [len(piece)], "piece": [piece.tobytes()]}
         )
 
+    spark, stumps = blocks.table.sparkSession, []
     branches = (
         map_batches(blocks.table, send_rows, "tree long, node long, payload binary")
-        .repartition(task_count(blocks.table.sparkSession), "tree", "node")
+        .repartition(task_count(spark), "tree", "node")
         .groupBy("tree", "node")
-        .applyInArrow(grow, BRANCH_SCHEMA)
+        .applyInArrow(grow, PIECE_SCHEMA)
     )
-    return stage_table(branches, "branches")
+    for tree, (_, trunk) in trunks.items():
+        stump = trunk.copy()
+        stump["value"][stump["slot"] == WAITING] = 0
+        stumps.append((tree, TRUNK, len(stump), stump.tobytes()))
+    return stage_table(branches.union(local_table(spark, stumps, PIECE_SCHEMA)), "forest")

@@ -6,7 +6,7 @@ compile, and scoring becomes several times slower.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,11 @@ from pyspark.sql.types import StructType
 from staycast.customers import PREDICTION, SCORE, THRESHOLD
 from staycast.functions.labels import pick
 from staycast.functions.statistics import sigmoid
-from staycast.models.large_forest import LargeForest
+from staycast.models.classifiers import Constant
+from staycast.models.encoding import Encoding
+from staycast.models.stored_forest import StoredForest
 from staycast.models.training import Model
-from staycast.session import map_batches
+from staycast.session import map_batches, run_together
 
 
 def score(rows: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
@@ -37,13 +39,15 @@ def score_each(
 
     Every row is scored by every model, or only by the one whose position is in ``chosen_by``.
     """
-    large = {i for i, model in enumerate(models) if isinstance(model.classifier, LargeForest)}
-    small = {i: model for i, model in enumerate(models) if i not in large}
-    outputs = [_outputs(rows, small, keep, chosen_by)] if small else []
-    for index in large:
+    apart = {i: m for i, m in enumerate(models) if isinstance(m.classifier, Constant | StoredForest)}
+    together = {index: model for index, model in enumerate(models) if index not in apart}
+
+    def outputs_of(index: int) -> DataFrame:
         own = rows.where(F.col(chosen_by) == index) if chosen_by else rows
-        forest, encoding = models[index].classifier, models[index].encoding
-        outputs.append(forest.outputs(own, encoding, keep).withColumn("model", F.lit(index)))
+        return _outputs_alone(own, models[index], keep).withColumn("model", F.lit(index))
+
+    outputs = run_together(rows.sparkSession, [partial(outputs_of, index) for index in apart])
+    outputs += [_outputs(rows, together, keep, chosen_by)] if together else []
 
     output = F.col("output")
     in_log_odds = pick([model.classifier.gives_log_odds for model in models], "model")
@@ -66,6 +70,27 @@ def kept_schema(rows: DataFrame, keep: Sequence[str], added: str) -> StructType:
     return StructType([*(rows.schema[name] for name in keep), *StructType.fromDDL(added)])
 
 
+def kept_and_encoded(
+    encoding: Encoding, slots: Sequence[int], keep: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A task's rows in portions: their ``keep`` columns, and their matrix with ``slots`` filled."""
+    for batch in encoding.portions(batches):
+        yield batch.select(keep), encoding.matrix(batch, slots)
+
+
+def _outputs_alone(rows: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
+    """The ``output`` of a model that needs no scan, or a shuffle of its own."""
+    encoding, classifier = model.encoding, model.classifier
+    if isinstance(classifier, Constant):
+        return rows.select(*keep, F.lit(classifier.probability).alias("output"))
+    return classifier.outputs(
+        rows.select(*dict.fromkeys([*keep, *encoding.slots_by_input()])),
+        partial(kept_and_encoded, encoding, classifier.slots(), keep),
+        lambda kept, output: pa.record_batch([*kept.columns, output], [*keep, "output"]),
+        kept_schema(rows, keep, "output double"),
+    )
+
+
 def _outputs(
     rows: DataFrame, models: dict[int, Model], keep: Sequence[str], chosen_by: str | None
 ) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import json
 from dataclasses import asdict, dataclass, fields
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from staycast.models.binning import Binning
@@ -15,7 +17,8 @@ from staycast.models.encoding import (
     indicator_feature,
     numeric_feature,
 )
-from staycast.models.large_forest import BRANCH_SCHEMA, LargeForest
+from staycast.models.provenance import Provenance
+from staycast.models.stored_forest import PIECE_SCHEMA, StoredForest
 from staycast.models.training import Model
 from staycast.models.trees import LEAF, NODE
 from staycast.operators.sizing import collect_bounded, local_table
@@ -23,10 +26,11 @@ from staycast.session import run_together
 from staycast.sources.files import matching_paths, read_document, write_document, write_table
 from staycast.sources.tables import read_table, table_path
 
-MAX_MODELS = 1_000
-MAX_TREES = 10_000
+MAX_TABLE_ROWS = 100_000
 
-_MODEL_SCHEMA = "kind string, features string, parameters string, trees array<binary>"
+_MODEL_SCHEMA = (
+    "kind string, features string, parameters string, trees array<binary>, provenance string"
+)
 _CLASSIFIERS = {kind.__name__: kind for kind in (Constant, GaussianClasses, Linear, TreeEnsemble)}
 
 
@@ -74,9 +78,9 @@ def save_encoding(spark: SparkSession, encoding: Encoding, path: str) -> None:
     write_table(encoding.describe(spark), path)
 
 
-def load_encoding(spark: SparkSession, path: str) -> Encoding:
-    """Read what :func:`save_encoding` wrote."""
-    table = collect_bounded(spark.read.parquet(path), MAX_FEATURES, "features").sort_by("slot")
+def load_encoding(spark: SparkSession, path: str, max_features: int = MAX_FEATURES) -> Encoding:
+    """Read what :func:`save_encoding` wrote; more than ``max_features`` are an error."""
+    table = collect_bounded(spark.read.parquet(path), max_features, "features").sort_by("slot")
     return Encoding(
         tuple(
             numeric_feature(row["input_name"], row["fill_number"], row["center"], row["spread"])
@@ -88,12 +92,12 @@ def load_encoding(spark: SparkSession, path: str) -> Encoding:
 
 
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
-    """Write preprocessing and classifier as one model, replacing an earlier one."""
+    """Write preprocessing, classifier and provenance as one model, replacing an earlier one."""
     classifier = model.classifier
-    if isinstance(classifier, LargeForest):
-        write_table(classifier.branches, f"{path}/branches")
+    if isinstance(classifier, StoredForest):
+        write_table(classifier.pieces, f"{path}/pieces")
         borders = np.split(classifier.binning.borders, classifier.binning.first_border[1:])
-        parameters, trees = {"borders": borders}, classifier.trunks
+        parameters, trees = {"borders": borders, "trees": classifier.trees}, None
     else:
         parameters = {own.name: getattr(classifier, own.name) for own in fields(classifier)}
         trees = parameters.pop("trees", None)
@@ -102,6 +106,7 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
         json.dumps([feature._asdict() for feature in model.encoding.features]),
         json.dumps(parameters, default=np.ndarray.tolist),
         None if trees is None else [tree.tobytes() for tree in trees],
+        json.dumps(asdict(model.provenance)),
     )
     write_table(local_table(spark, [record], _MODEL_SCHEMA), f"{path}/model")
 
@@ -111,15 +116,16 @@ def load_model(spark: SparkSession, path: str) -> Model:
     record = spark.read.schema(_MODEL_SCHEMA).parquet(f"{path}/model").first()
     encoding = Encoding(tuple(Feature(**own) for own in json.loads(record.features)))
     parameters = json.loads(record.parameters)
+    provenance = Provenance(**json.loads(record.provenance or "{}"))
     trees = [np.frombuffer(tree, NODE) for tree in record.trees or []]
-    if record.kind == LargeForest.__name__:
+    if record.kind == StoredForest.__name__:
         binning = Binning([np.array(own) for own in parameters["borders"]])
-        branches = spark.read.schema(BRANCH_SCHEMA).parquet(f"{path}/branches")
-        return Model(encoding, LargeForest(binning, trees, branches))
+        pieces = spark.read.schema(PIECE_SCHEMA).parquet(f"{path}/pieces")
+        return Model(encoding, StoredForest(binning, parameters["trees"], pieces), provenance)
     values = {k: np.array(v) if isinstance(v, list) else v for k, v in parameters.items()}
     if record.trees is not None:
         values["trees"] = trees
-    return Model(encoding, _CLASSIFIERS[record.kind](**values))
+    return Model(encoding, _CLASSIFIERS[record.kind](**values), provenance)
 
 
 def load_saved_model(
@@ -138,26 +144,21 @@ def load_saved_model(
     return SavedModel(load_model(spark, model_path), metadata)
 
 
-def read_model_tables(spark: SparkSession, data_dir: str) -> dict[str, SavedModel]:
+def read_model_tables(
+    spark: SparkSession, data_dir: str, max_rows: int = MAX_TABLE_ROWS
+) -> dict[str, SavedModel]:
     """Load the ``boosted`` and the ``linear`` model from their exchange format.
 
     ``model_features`` holds the shared preprocessing and the linear coefficients, ``model_trees``
-    the symmetric trees, and ``model_metadata`` each model's intercept and settings.
+    the symmetric trees, and ``model_metadata`` each model's intercept and settings. The tables are
+    held in memory, so one of over ``max_rows`` rows is an error.
     """
-    limits = {
-        "model_metadata": MAX_MODELS,
-        "model_features": MAX_FEATURES,
-        "model_trees": MAX_TREES,
-    }
-    metadata, features, trees = run_together(
-        spark,
-        [
-            lambda name=name: collect_bounded(
-                read_table(spark, data_dir, name), limits[name], f"rows in {name}"
-            )
-            for name in limits
-        ],
-    )
+
+    def fetch(name: str) -> pa.Table:
+        return collect_bounded(read_table(spark, data_dir, name), max_rows, f"rows in {name}")
+
+    names = ("model_metadata", "model_features", "model_trees")
+    metadata, features, trees = run_together(spark, [partial(fetch, name) for name in names])
     features = features.sort_by("slot").to_pylist()
     encoding = Encoding(tuple(map(_exported_feature, features)))
     slots = {feature.name: slot for slot, feature in enumerate(encoding.features)}

@@ -40,7 +40,6 @@ CELLS_PER_DOUBLING = 64
 SMALLEST_EXPONENT = -1075
 # A median's cell is divided this finely per scan, or listed by value if it has no more rows.
 SUBCELLS = 1 << 14
-MAX_CELLS = 5_000_000
 MAX_BORDERS = 63
 
 # A constant that is stacked like one more text input, so that its cells count the rows.
@@ -91,20 +90,32 @@ class _Range(NamedTuple):
     rows: int
 
 
-def fit_encoding(rows: DataFrame, inputs: Sequence[str]) -> Encoding:
+def fit_encoding(
+    rows: DataFrame, inputs: Sequence[str], max_features: int = MAX_FEATURES
+) -> Encoding:
     """Learn fill values, scaling and vocabularies from all of ``rows``."""
     unlabelled = rows.withColumns({PART: F.lit(0), LABEL: F.lit(0)})
-    return summarize(unlabelled, inputs, [[0]])[0].encoding
+    return summarize(unlabelled, inputs, [[0]], max_features)[0].encoding
 
 
 def summarize(
-    rows: DataFrame, inputs: Sequence[str], sets: Sequence[Collection[int]]
+    rows: DataFrame,
+    inputs: Sequence[str],
+    sets: Sequence[Collection[int]],
+    max_features: int = MAX_FEATURES,
 ) -> list[Summary]:
-    """Summarise each training set. Numbers get the first slots, then text, in input order."""
+    """Summarise each training set. Numbers get the first slots, then text, in input order.
+
+    Every category needs a slot. More than ``max_features`` slots are an error, which usually means
+    that an id or free text was given as an input; raise the limit if they are intended.
+    """
     numeric, text = columns_by_role(rows, inputs)
     numbers, categories = run_together(
         rows.sparkSession,
-        [lambda: _number_cells(rows, numeric), lambda: _category_cells(rows, text, sets)],
+        [
+            lambda: _number_cells(rows, numeric),
+            lambda: _category_cells(rows, text, 2 * len(set().union(*sets)) * (max_features + 1)),
+        ],
     )
     cells = {
         (index, name): own
@@ -123,8 +134,8 @@ def summarize(
                 slots += [_numeric_slot(name, cells[index, name], medians[index, name], class_rows)]
             elif (index, name) in cells:
                 slots += _indicator_slots(name, cells[index, name], class_rows)
-        if len(slots) > MAX_FEATURES:
-            raise ValueError(f"too many categories to encode: the limit is {MAX_FEATURES:,}")
+        if len(slots) > max_features:
+            raise ValueError(f"too many categories to encode: the limit is {max_features:,}")
         return Summary(
             Encoding(tuple(slot.feature for slot in slots)),
             class_rows,
@@ -136,12 +147,9 @@ def summarize(
     return [summary(index) for index in range(len(sets))]
 
 
-def _category_cells(
-    rows: DataFrame, text: Sequence[str], sets: Sequence[Collection[int]]
-) -> dict[str, Cells]:
+def _category_cells(rows: DataFrame, text: Sequence[str], limit: int) -> dict[str, Cells]:
     marked = rows.withColumn(_EVERY_ROW, F.lit(""))
     cells = count_categories(marked, [*text, _EVERY_ROW], by=[PART, LABEL])
-    limit = 2 * len(set().union(*sets)) * MAX_FEATURES
     return _divide(collect_bounded(cells, limit, "categories to encode"), "variable")
 
 
@@ -163,7 +171,7 @@ def _number_cells(rows: DataFrame, numeric: Sequence[str]) -> dict[str, Cells]:
         )
         .transform(name_variables, numeric)
     )
-    return _divide(collect_bounded(cells, MAX_CELLS, "value ranges").sort_by("cell"), "variable")
+    return _divide(cells.toArrow().sort_by("cell"), "variable")
 
 
 def _divide(cells: pa.Table, key: str) -> dict:
@@ -234,7 +242,7 @@ def _look_inside(
         .groupBy("number", cell.alias("cell"))
         .agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
     )
-    by_number = _divide(collect_bounded(cells, MAX_CELLS, "value ranges").sort_by("cell"), "number")
+    by_number = _divide(cells.toArrow().sort_by("cell"), "number")
     return {own: by_number[number] for number, own in enumerate(ranges)}
 
 

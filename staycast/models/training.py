@@ -19,17 +19,19 @@ from staycast.functions.hashing import shuffle_key
 from staycast.models.binning import Binning
 from staycast.models.blocks import Block, Blocks, block_record, store_blocks
 from staycast.models.classifiers import Classifier
-from staycast.models.encoding import Encoding
+from staycast.models.encoding import MAX_FEATURES, Encoding
+from staycast.models.provenance import Provenance
 from staycast.models.summary import PART, Summary, summarize
 from staycast.session import run_together
 
 
 @dataclass(frozen=True)
 class Model:
-    """Preprocessing and classifier, fitted on the same rows."""
+    """Preprocessing and classifier, fitted on the same rows, and what is known about those rows."""
 
     encoding: Encoding
     classifier: Classifier
+    provenance: Provenance = Provenance()
 
 
 @dataclass
@@ -98,11 +100,13 @@ def fit_models(
     learners: Sequence[Learner],
     sets: Sequence[Collection[int]],
     id_column: str = ID,
+    max_features: int = MAX_FEATURES,
 ) -> list[list[Model]]:
     """For each learner, one model per training set.
 
     ``rows`` has the id, the ``inputs``, the label ``y_true`` and an integer ``part``. Each of the
     ``sets`` lists the parts that it trains on; other rows have no influence on its models.
+    ``max_features`` is as in :func:`summarize`.
     """
     by_trainer: dict[Trainer, list[Learner]] = {}
     for learner in dict.fromkeys(learners):
@@ -110,7 +114,7 @@ def fit_models(
     used = rows.where(F.col(PART).isin(set().union(*sets))).select(
         *inputs, LABEL, PART, shuffle_key("row", 0, id_column).alias("_key")
     )
-    data = TrainingSets(used, sets, summarize(used, inputs, sets))
+    data = TrainingSets(used, sets, summarize(used, inputs, sets, max_features))
     steps = [partial(trainer, own, data) for trainer, own in by_trainer.items()]
     results = run_together(rows.sparkSession, steps)
     fitted = dict(zip(chain(*by_trainer.values()), chain(*results)))
@@ -120,8 +124,6 @@ def fit_models(
     ]
 
 
-def fit_model(
-    rows: DataFrame, inputs: Sequence[str], learner: Learner, id_column: str = ID
-) -> Model:
-    """Fit the preprocessing and one classifier on all of ``rows``."""
-    return fit_models(rows.withColumn(PART, F.lit(0)), inputs, [learner], [[0]], id_column)[0][0]
+def fit_model(rows: DataFrame, inputs: Sequence[str], learner: Learner, **options) -> Model:
+    """Fit the preprocessing and one classifier on all ``rows``; options as in :func:`fit_models`."""
+    return fit_models(rows.withColumn(PART, F.lit(0)), inputs, [learner], [[0]], **options)[0][0]

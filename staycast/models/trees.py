@@ -1,6 +1,7 @@
 """Binary decision trees, each one array of nodes with the root first."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 
@@ -17,7 +18,8 @@ NODE = np.dtype(
     ]
 )
 # Values of ``slot`` in a node without a test: it is final, is yet to be considered for a split,
-# or stands for a branch that is grown and stored separately.
+# or stands for a branch that is grown and stored separately. In a forest, such a node keeps the
+# seed of its random draws in ``border``.
 LEAF, OPEN, WAITING = -1, -2, -3
 
 
@@ -38,13 +40,29 @@ def split_nodes(
     return grown
 
 
-def level_of(tree: np.ndarray, node: int) -> int:
-    """How many tests lie between the root and a node."""
-    level = 0
-    while node:
-        is_parent = (tree["slot"] >= 0) & ((tree["left"] == node) | (tree["left"] == node - 1))
-        node, level = is_parent.argmax(), level + 1
-    return level
+def path_to(tree: np.ndarray, node: int) -> list[int]:
+    """The nodes from the root down to ``node``."""
+    path = [node]
+    while path[0]:
+        is_parent = (tree["slot"] >= 0) & np.isin(path[0] - tree["left"], (0, 1))
+        path.insert(0, int(is_parent.argmax()))
+    return path
+
+
+def with_stem(trunk: np.ndarray, node: int, branch: np.ndarray) -> np.ndarray:
+    """A tree that is ``branch`` for the rows that reach ``node`` of the trunk, and 0 for others."""
+    path = path_to(trunk, node)
+    stem, place = np.zeros(2 * len(path) - 1, NODE), 0
+    for level, (above, below) in enumerate(pairwise(path)):
+        left, children = trunk["left"][above], stem[2 * level + 1 :][:2]
+        stem[place] = trunk[above]
+        stem["left"][place], stem["gain"][place] = 2 * level + 1, 0
+        children["slot"], children["cover"] = LEAF, trunk["cover"][left : left + 2]
+        place = 2 * level + 1 + below - left
+    branch = branch.copy()
+    branch["left"] += len(stem) - 1
+    stem[place] = branch[0]
+    return np.concatenate([stem, branch[1:]])
 
 
 def route(tree: np.ndarray, matrix: np.ndarray, outcomes: dict | None = None) -> np.ndarray:

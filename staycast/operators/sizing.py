@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -76,3 +76,28 @@ def attach(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(lookup.hint("merge"), list(keys))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def meet_shards(
+    requests: DataFrame, shards: DataFrame, sender: str, size: Column, size_per_task: int
+) -> PandasCogroupedOps:
+    """Group requests with the rows of the ``shard`` that they name, for a model kept in a table.
+
+    A shard is copied once for every ``size_per_task`` of its requests' ``size``, and the senders
+    are dealt among the copies, so a popular shard is served by many tasks. ``requests`` is read
+    twice.
+    """
+    copies = F.greatest(F.ceil(F.sum(size) / size_per_task), F.lit(1)).alias("copies")
+    load = checkpoint(requests.groupBy("shard").agg(copies))
+    tasks = 4 * task_count(requests.sparkSession)
+    asked = attach(requests, load, ["shard"]).withColumn("copy", F.pmod(F.xxhash64(sender), "copies"))
+    served = attach(shards, load, ["shard"]).select(
+        F.col("shard").alias("served"),
+        F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("served_copy"),
+        *shards.drop("shard").columns,
+    )
+    left, right = (
+        side.drop("copies").repartition(tasks, *keys).groupBy(*keys)
+        for side, keys in ((asked, ("shard", "copy")), (served, ("served", "served_copy")))
+    )
+    return left.cogroup(right)
