@@ -61,11 +61,7 @@ def leafwise_boosting(
     feature_share: float = 0.8,
 ) -> Boosting:
     """Class-balanced boosting that spends a budget of leaves where the gain is largest."""
-    # Two levels more than a full tree needs leave room for lopsided shapes.
-    depth = (leaves - 1).bit_length() + 2
-    return Boosting(
-        trees, rate, depth, leaves, min_leaf, feature_share=feature_share, balanced=True
-    )
+    return Boosting(trees, rate, None, leaves, min_leaf, feature_share=feature_share, balanced=True)
 
 
 def balanced_boosting(
