@@ -3,14 +3,17 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from staycast.models import blocks, boosting, families, forest, large_forest, logistic
-from staycast.models.large_forest import LargeForest
+from staycast.functions.hashing import shuffle_key
+from staycast.models import blocks, boosting, families, forest, logistic
+from staycast.models.growing import Grower
 from staycast.models.store import load_model, save_model
 from staycast.models.summary import summarize
 from staycast.models.training import fit_model, fit_models
+from staycast.models.trees import path_to
 from tests.synthetic import INPUTS, as_frame, probabilities, roc_auc, synthetic_batch, walk
 
 TRAIN, TEST = synthetic_batch(900, seed=1), synthetic_batch(600, seed=2)
@@ -21,9 +24,9 @@ LEARNERS = {
     "bayes": families.gaussian_nb(),
     "logistic": families.logistic_regression(),
     "tree": families.decision_tree(depth=4, min_leaf=20),
-    "full tree": families.decision_tree(depth=None, min_leaf=20),
+    "full tree": families.decision_tree(depth=18, min_leaf=20),
     "forest": families.random_forest(trees=15, depth=4),
-    "extra": families.extra_trees(trees=25, depth=None, min_leaf=5),
+    "extra": families.extra_trees(trees=25, depth=10, min_leaf=5),
     "ada": families.ada_boost(trees=12, rate=0.5),
     "gradient": families.gradient_boosting(trees=12),
     "leafwise": families.leafwise_boosting(trees=12, leaves=6, feature_share=0.6),
@@ -49,10 +52,15 @@ def matrix(models):
 
 
 @pytest.fixture(scope="module")
-def candidate_tests(spark, matrix):
-    """For every candidate cut, which training rows lie above it."""
+def candidate_cuts(spark):
     (summary,) = summarize(as_frame(spark, TRAIN), INPUTS, [[0, 1]])
-    return [matrix[slot] > border for slot, own in enumerate(summary.borders) for border in own]
+    return [(slot, border) for slot, own in enumerate(summary.borders) for border in own]
+
+
+@pytest.fixture(scope="module")
+def candidate_tests(candidate_cuts, matrix):
+    """For every candidate cut, which training rows lie above it."""
+    return np.array([matrix[slot] > border for slot, border in candidate_cuts])
 
 
 def gini(weights):
@@ -113,17 +121,26 @@ def test_boosting_survives_losing_its_cache_and_storing_its_margins(
         assert model.classifier.output(matrix) == pytest.approx(expected, abs=1e-9)
 
 
-def test_logistic_regression_reaches_the_minimum(models, matrix):
-    linear = models["logistic"].classifier
+def largest_gradient(model, batch):
+    linear, matrix = model.classifier, model.encoding.matrix(batch)
     residuals = 3 * BALANCED * (1 / (1 + np.exp(-linear.output(matrix))) - LABELS)
-    gradient = [residuals.sum(), *(matrix @ residuals + linear.coefficients)]
-    assert np.abs(gradient).max() < 1e-7
+    return np.abs([residuals.sum(), *(matrix @ residuals + linear.coefficients)]).max()
 
 
-def test_the_solver_for_wide_models_finds_the_same_coefficients(spark, models, monkeypatch):
-    monkeypatch.setattr(logistic, "NEWTON_FEATURES", 0)
-    wide = fit_model(as_frame(spark, TRAIN), INPUTS, LEARNERS["logistic"]).classifier
-    assert wide.coefficients == pytest.approx(models["logistic"].classifier.coefficients, abs=1e-3)
+def test_logistic_regression_reaches_the_minimum(models):
+    assert largest_gradient(models["logistic"], TRAIN) < 1e-7
+
+
+def test_a_wide_logistic_regression_reaches_the_minimum_too(spark):
+    wide, rng = TRAIN, np.random.default_rng(0)
+    for name in ("town", "shop"):
+        wide = wide.append_column(name, pa.array(rng.integers(0, 900, len(LABELS)).astype(str)))
+    rows, inputs = as_frame(spark, wide), [*INPUTS, "town", "shop"]
+    model = fit_model(rows, inputs, LEARNERS["logistic"])
+    assert len(model.encoding) > logistic.CORE_FEATURES + 100
+    assert largest_gradient(model, wide) < 1e-7
+    with pytest.raises(ValueError, match="too many categories"):
+        fit_model(rows, inputs, LEARNERS["logistic"], max_features=1_000)
 
 
 @pytest.mark.parametrize(("name", "depth"), [("tree", 4), ("full tree", None)])
@@ -160,6 +177,16 @@ def test_random_trees_differ_and_only_bootstrapped_ones_resample(models, matrix)
         assert tree["cover"] == pytest.approx(inside @ BALANCED)
 
 
+def test_bootstrapped_leaves_hold_enough_distinct_rows(spark, models, matrix):
+    keys = as_frame(spark, TRAIN).select("customerid", shuffle_key("row", 0, "customerid"))
+    keys = keys.toArrow().sort_by("customerid")[1].to_numpy()
+    for number, tree in enumerate(models["forest"].classifier.trees):
+        drawn, _ = Grower(LEARNERS["forest"], 0, number, None, None).sample(keys, LABELS)
+        inside = members(tree, matrix)
+        assert tree["cover"] == pytest.approx(inside[:, drawn] @ BALANCED[drawn])
+        assert inside[:, np.unique(drawn)].sum(axis=1).min() >= 10
+
+
 def test_ada_boost_follows_its_definition(models, matrix, candidate_tests):
     ensemble = models["ada"].classifier
     weights, votes, total = np.ones(len(LABELS)), np.zeros(len(LABELS)), 0
@@ -187,11 +214,41 @@ def test_boosted_leaves_are_newton_steps_on_the_current_loss(models, matrix, nam
         leaves = inside[tree["slot"] < 0]
         steps = leaves @ (weights * (LABELS - p)) / (leaves @ (weights * p * (1 - p)) + learner.l2)
         assert tree["value"][tree["slot"] < 0] == pytest.approx(learner.rate * steps, abs=1e-6)
-        assert inside.sum(axis=0).max() <= learner.depth + 1
+        assert inside.sum(axis=0).max() <= (learner.depth or learner.max_leaves) + 1
         assert leaves.sum(axis=1).min() >= learner.min_leaf
         margin += learner.rate * steps @ leaves
 
 
+@pytest.mark.parametrize(("name", "balanced"), [("gradient", 0), ("leafwise", 1), ("balanced", 1)])
+def test_every_boosted_split_is_the_best_under_the_current_gradients(
+    models, matrix, candidate_cuts, candidate_tests, name, balanced
+):
+    learner, ensemble = LEARNERS[name], models[name].classifier
+    weights, margin = BALANCED**balanced, np.full(len(LABELS), ensemble.intercept)
+    for number, tree in enumerate(ensemble.trees):
+        inside, p = members(tree, matrix), 1 / (1 + np.exp(-margin))
+        drawn = boosting.drawn_slots(learner, number, len(matrix))
+        tests = candidate_tests[[drawn[slot] for slot, _ in candidate_cuts]]
+        sides = inside[:, None] & tests, inside[:, None] & ~tests, inside[:, None]
+        above, below, whole = (
+            (rows @ (weights * (LABELS - p))) ** 2 / (rows @ (weights * p * (1 - p)) + learner.l2 + 1e-30)
+            for rows in sides
+        )
+        large_enough = np.minimum(*(rows.sum(axis=2) for rows in sides[:2])) >= learner.min_leaf
+        gains, is_split = np.where(large_enough, above + below - whole, 0), tree["slot"] >= 0
+        left = tree["left"] * is_split
+        achieved = (whole[left] + whole[left + 1] - whole)[:, 0] * is_split
+        levels = np.array([len(path_to(tree, node)) - 1 for node in range(len(tree))])
+        if learner.symmetric:
+            for level in (levels == level for level in range(learner.depth)):
+                assert achieved[level].sum() == pytest.approx(gains[level].sum(axis=0).max(), rel=1e-5)
+        else:
+            assert achieved[is_split] == pytest.approx(gains.max(axis=1)[is_split], rel=1e-5)
+        if learner.max_leaves:
+            assert gains[~is_split][:-2].max() <= achieved[left.argmax()] * (1 + 1e-5)
+        margin += tree["value"] @ (inside & ~is_split[:, None])
+
+
 def test_shapes_of_boosted_trees(models, matrix):
     leaves = Counter(int((tree["slot"] < 0).sum()) for tree in models["leafwise"].classifier.trees)
     assert max(leaves) == leaves.most_common(1)[0][0] == 6
@@ -225,21 +282,3 @@ def test_separable_and_hopeless_tables(spark):
 def test_training_on_one_class_is_an_error(spark, name):
     with pytest.raises(ValueError, match="both classes"):
         fit_model(as_frame(spark, TRAIN).where("y_true = 1"), ["months"], LEARNERS[name])
-
-
-def test_a_forest_beyond_memory_scores_the_same_from_its_table(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(forest, "BRANCH_ROWS", 200)
-    monkeypatch.setattr(large_forest, "MAX_NODES", 0)
-    model = fit_model(as_frame(spark, TRAIN), INPUTS, families.extra_trees(6, None, 5))
-    assert isinstance(model.classifier, LargeForest)
-    save_model(spark, model, str(tmp_path))
-    stored = model.classifier
-    whole = large_forest.averaged(
-        stored.binning, large_forest.graft(stored.trunks, stored.branches)
-    )
-    expected = whole.output(model.encoding.matrix(TEST))
-    scores = probabilities(as_frame(spark, TEST), load_model(spark, str(tmp_path)))
-    assert scores == pytest.approx(expected, abs=1e-9)
-    assert len(np.unique(scores)) == len(np.unique(expected))
-    width = len(model.encoding)
-    assert stored.gains(width) == pytest.approx(whole.gains(width))
