@@ -1,28 +1,30 @@
 """The stored one-row-per-customer snapshot, refreshed from the record feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staycast.customers import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, ID
 from staycast.operators.ordering import best_rows
 from staycast.session import run_together
 from staycast.sources.tables import SCHEMAS
-from staycast.sources.versioned import UpsertTable, VersionedTable
+from staycast.sources.versioned import UpsertTable
 
 # Besides the customer columns, a stored row remembers its record, so that a merge that comes
 # later with an older record leaves it alone, and whether the first snapshot had the customer.
 _SNAPSHOT_SCHEMA = f"{CUSTOMER_SCHEMA}, record_id long, extracted_at timestamp_ntz, known boolean"
 
 
-def latest_records(records: DataFrame) -> DataFrame:
+def latest_records(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each customer's newest row by ``extracted_at``, then by ``record_id``; null is oldest."""
     newest_first = [F.desc_nulls_last("extracted_at"), F.desc_nulls_last("record_id")]
-    return best_rows(records, [ID], newest_first)
+    return best_rows(records, [ID, *within], newest_first)
 
 
 def create_snapshot(customers: DataFrame, path: str) -> None:
     """Store the first copy of the snapshot, unless there is one already."""
-    table = VersionedTable(customers.sparkSession, path, _SNAPSHOT_SCHEMA)
+    table = _snapshot_table(customers.sparkSession, path)
     if not table.version():
         bookkeeping = {
             "record_id": F.lit(None).cast("long"),
@@ -35,18 +37,16 @@ def create_snapshot(customers: DataFrame, path: str) -> None:
 def merge_feed(feed: DataFrame, path: str, quarantine_path: str) -> None:
     """Upsert each customer's latest record, and set aside the records without a customer.
 
-    Merging a feed in portions, in any order, or twice, gives the same table.
+    Only the feed's customers are written, and the stored rows are not read. Merging a feed in
+    portions, in any order, or twice, gives the same table.
     """
     spark = feed.sparkSession
-    table = VersionedTable(spark, path, _SNAPSHOT_SCHEMA)
-    current = table.read()
-    arrivals = feed.where(F.isnotnull(ID)).select(*current.drop("known").columns)
-    merged = latest_records(current.drop("known").unionByName(arrivals)).join(
-        current.select(ID, "known").hint("merge"), ID, "left"
-    )
+    table = _snapshot_table(spark, path)
+    named = feed.where(F.isnotnull(ID)).select(*CUSTOMER_COLUMNS, "record_id", "extracted_at")
+    arrivals = latest_records(named).withColumn("known", F.lit(False))
     nameless = _once_per_record(feed.where(F.isnull(ID)))
     quarantine = quarantine_table(spark, quarantine_path)
-    run_together(spark, [lambda: table.replace(merged), lambda: quarantine.upsert(nameless)])
+    run_together(spark, [lambda: table.upsert(arrivals), lambda: quarantine.upsert(nameless)])
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -54,13 +54,20 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     outcome = (
         F.when(F.isnull("record_id"), "kept").when(F.col("known"), "updated").otherwise("inserted")
     )
-    table = VersionedTable(spark, path, _SNAPSHOT_SCHEMA).read()
+    table = _snapshot_table(spark, path).read()
     return table.select(*CUSTOMER_COLUMNS, "record_id", outcome.alias("outcome"))
 
 
 def quarantine_table(spark: SparkSession, path: str) -> UpsertTable:
     """The records that merges have set aside, each of them once."""
-    return UpsertTable(spark, path, SCHEMAS["subscriber_feed"], _once_per_record)
+    return UpsertTable(spark, path, SCHEMAS["subscriber_feed"], "record_id", _once_per_record)
+
+
+def _snapshot_table(spark: SparkSession, path: str) -> UpsertTable:
+    def resolve(rows: DataFrame) -> DataFrame:
+        return latest_records(rows.withColumn("known", F.max("known").over(Window.partitionBy(ID))))
+
+    return UpsertTable(spark, path, _SNAPSHOT_SCHEMA, ID, resolve)
 
 
 def _once_per_record(records: DataFrame) -> DataFrame:

@@ -2,26 +2,38 @@
 
 Every update goes to a new numbered folder and counts only once Spark has marked that folder as
 complete. A job that stops halfway thus leaves the previous state readable, and can be rerun.
-A table takes one writer at a time. Superseded folders are left to a retention policy.
+A table takes one writer at a time.
 """
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staycast.operators.sizing import local_table
+from staycast.session import hadoop_path
 from staycast.sources.files import matching_paths
 
+KEY_BUCKETS = 1 << 14
+_BUCKET = "key_bucket"
+
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table that each update replaces as a whole."""
+    """A table that each update replaces as a whole.
+
+    With ``keep_versions``, only so many of the newest versions stay readable: after an update, this
+    object removes the folders that it wrote itself and that none of them needs.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    _: KW_ONLY
+    keep_versions: int | None = None
+    _written: set[str] = field(default_factory=set, init=False, repr=False)
 
     def version(self) -> int:
         """The number of the newest complete update, or 0 if there is none."""
@@ -59,6 +71,15 @@ class VersionedTable:
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(self._folder(number, kind))
+        if self.keep_versions:
+            self._written.add(self._folder(number, kind))
+            self._expire(before=self._live_folders(number - self.keep_versions + 1))
+
+    def _expire(self, before: list[str]) -> None:
+        for folder in [own for own in self._written if before and own < before[0]]:
+            file_system, location = hadoop_path(self.spark, folder)
+            file_system.delete(location, True)
+            self._written.remove(folder)
 
 
 @dataclass(frozen=True)
@@ -66,9 +87,11 @@ class UpsertTable(VersionedTable):
     """A keyed table in which an upsert writes only its own rows.
 
     ``resolve`` keeps the winning row of each key, whatever the order of arrival. Readers apply it
-    across at most ``max_folders`` folders; the upsert after that compacts them into one.
+    across at most ``max_folders`` folders; the upsert after that compacts them into one. Files
+    are sorted by a hash bucket of the ``key``, so that a lookup can skip most of their pages.
     """
 
+    key: str
     resolve: Callable[[DataFrame], DataFrame]
     max_folders: int = 16
 
@@ -78,9 +101,14 @@ class UpsertTable(VersionedTable):
         return self.resolve(rows) if len(folders) > 1 else rows
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The current rows of the given keys only."""
-        rows = self._read_folders(self._live_folders(version))
-        return self.resolve(rows.join(keys, keys.columns, "left_semi"))
+        """The current rows of the given keys, reading only their buckets."""
+        if not (folders := self._live_folders(version)):
+            return self._read_folders(folders)
+        buckets = [str(row[0]) for row in keys.select(self._bucket()).distinct().collect()]
+        rows = self.spark.read.schema(f"{self.schema}, {_BUCKET} int").parquet(*folders)
+        if len(buckets) < KEY_BUCKETS:
+            rows = rows.where(f"{_BUCKET} IN ({', '.join(buckets) or 'NULL'})")
+        return self.resolve(rows.drop(_BUCKET).join(keys.select(self.key), self.key, "left_semi"))
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Merge in ``changes``, which hold at most one row per key."""
@@ -90,3 +118,10 @@ class UpsertTable(VersionedTable):
             self._write(changes, version, "changes")
         else:
             self.replace(self.resolve(self._read_folders(folders).unionByName(changes)), version)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.key), F.lit(KEY_BUCKETS))
+
+    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+        bucketed = rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET)
+        super()._write(bucketed, number, kind)

@@ -8,7 +8,7 @@ from staycast.customers import ID, LABEL, SEGMENT_VARIABLES, TARGET, quality_che
 from staycast.operators.rates import category_rates
 from staycast.plans.snapshot import latest_records
 from staycast.sources.versioned import UpsertTable, VersionedTable
-from staycast.streaming.running import first_deliveries, start
+from staycast.streaming.running import KEEP_VERSIONS, first_deliveries, start
 
 MEMBER_COLUMNS = (ID, "record_id", "extracted_at", LABEL, *SEGMENT_VARIABLES)
 MEMBERS_SCHEMA = "customerid string, record_id long, extracted_at timestamp_ntz, y_true int, " + (
@@ -22,29 +22,39 @@ DAILY_SCHEMA = (
 
 
 def start_segment_rates(
-    feed: DataFrame, output_dir: str, interval: str | None = None
+    feed: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    keep_versions: int = KEEP_VERSIONS,
 ) -> StreamingQuery:
     """Keep the table ``rates`` current, counting each customer by their latest labelled record.
 
     The table ``members`` holds that record. A batch takes its customers' earlier records out of
     the counts and puts their current ones in, so other customers are never counted again.
     """
+    rates = _rates_table(feed.sparkSession, output_dir, keep_versions)
+    # The members run one version ahead until a batch has written its rates.
+    members = UpsertTable(
+        feed.sparkSession,
+        f"{output_dir}/members",
+        MEMBERS_SCHEMA,
+        ID,
+        latest_records,
+        keep_versions=keep_versions + 1,
+    )
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        members = UpsertTable(spark, f"{output_dir}/members", MEMBERS_SCHEMA, latest_records)
-        rates = _rates_table(spark, output_dir)
         # The rates are written last, so their version is the newest one that both tables have.
         before = rates.version()
         arrivals = latest_records(batch).persist()
+        outgoing = members.lookup(arrivals, before).persist()
         try:
             members.upsert(arrivals, before + 1)
-            outgoing, incoming = (
-                category_rates(members.lookup(arrivals.select(ID), version), SEGMENT_VARIABLES)
-                for version in (before, before + 1)
-            )
-            rates.replace(_adjust(rates.read(before), outgoing, incoming), before + 1)
+            incoming = latest_records(outgoing.unionByName(arrivals))
+            changes = (category_rates(rows, SEGMENT_VARIABLES) for rows in (outgoing, incoming))
+            rates.replace(_adjust(rates.read(before), *changes), before + 1)
         finally:
+            outgoing.unpersist()
             arrivals.unpersist()
 
     labelled = with_label(feed.dropna(subset=[ID, TARGET])).select(*MEMBER_COLUMNS)
@@ -70,12 +80,15 @@ def read_segment_rates(spark: SparkSession, output_dir: str) -> DataFrame:
     return _rates_table(spark, output_dir).read()
 
 
-def _rates_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output_dir}/rates", RATES_SCHEMA)
+def _rates_table(spark: SparkSession, output_dir: str, keep: int | None = None) -> VersionedTable:
+    return VersionedTable(spark, f"{output_dir}/rates", RATES_SCHEMA, keep_versions=keep)
 
 
 def start_daily_quality(
-    feed: DataFrame, output_dir: str, interval: str | None = None
+    feed: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    keep_versions: int = KEEP_VERSIONS,
 ) -> StreamingQuery:
     """Keep the table ``daily`` of data checks per day. Late records correct their own day.
 
@@ -95,11 +108,8 @@ def start_daily_quality(
             *(F.count_if(name).alias(name) for name in checks),
         )
     )
-
-    def publish(all_days: DataFrame, _batch_id: int) -> None:
-        _daily_table(all_days.sparkSession, output_dir).replace(all_days)
-
-    writer = daily.writeStream.outputMode("complete").foreachBatch(publish)
+    table = _daily_table(feed.sparkSession, output_dir, keep_versions)
+    writer = daily.writeStream.outputMode("complete").foreachBatch(lambda days, _: table.replace(days))
     return start(feed.sparkSession, writer, f"{output_dir}/progress/daily", interval)
 
 
@@ -108,5 +118,5 @@ def read_daily_quality(spark: SparkSession, output_dir: str) -> DataFrame:
     return _daily_table(spark, output_dir).read()
 
 
-def _daily_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output_dir}/daily", DAILY_SCHEMA)
+def _daily_table(spark: SparkSession, output_dir: str, keep: int | None = None) -> VersionedTable:
+    return VersionedTable(spark, f"{output_dir}/daily", DAILY_SCHEMA, keep_versions=keep)

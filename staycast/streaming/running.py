@@ -18,6 +18,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A job keeps so many versions of a table readable, for readers that are slower than its batches.
+KEEP_VERSIONS = 50
+
 
 def start(
     spark: SparkSession, writer: DataStreamWriter, progress_dir: str, interval: str | None

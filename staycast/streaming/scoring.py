@@ -9,7 +9,7 @@ from staycast.models.scoring import score, with_decision
 from staycast.models.store import SavedModel
 from staycast.plans.snapshot import latest_records
 from staycast.sources.versioned import UpsertTable
-from staycast.streaming.running import first_deliveries, start
+from staycast.streaming.running import KEEP_VERSIONS, first_deliveries, start
 
 PREDICTIONS_SCHEMA = (
     "record_id long, customerid string, churn_probability double, decision_threshold double, "
@@ -47,19 +47,24 @@ def read_predictions(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def start_latest_risk(
-    feed: DataFrame, saved: SavedModel, output_dir: str, interval: str | None = None
+    feed: DataFrame,
+    saved: SavedModel,
+    output_dir: str,
+    interval: str | None = None,
+    keep_versions: int = KEEP_VERSIONS,
 ) -> StreamingQuery:
     """Keep the table ``risk`` at the score of each customer's latest record.
 
     A batch is reduced to one record per customer before it is scored. An older record never
     wins against a stored one, so repeating a batch changes nothing.
     """
+    table = _risk_table(feed.sparkSession, output_dir, keep_versions)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         latest = build_features(latest_records(batch))
         scored = score(latest, saved.model, [ID, "record_id", "extracted_at"])
         risks = with_decision(scored, saved.threshold).drop("log_odds", THRESHOLD)
-        _risk_table(batch.sparkSession, output_dir).upsert(risks)
+        table.upsert(risks)
 
     writer = feed.where(F.isnotnull(ID)).writeStream.foreachBatch(upsert)
     return start(feed.sparkSession, writer, f"{output_dir}/progress/risk", interval)
@@ -70,5 +75,6 @@ def read_latest_risk(spark: SparkSession, output_dir: str) -> DataFrame:
     return _risk_table(spark, output_dir).read().select(ID, "record_id", SCORE, PREDICTION)
 
 
-def _risk_table(spark: SparkSession, output_dir: str) -> UpsertTable:
-    return UpsertTable(spark, f"{output_dir}/risk", RISK_SCHEMA, latest_records)
+def _risk_table(spark: SparkSession, output_dir: str, keep: int | None = None) -> UpsertTable:
+    path = f"{output_dir}/risk"
+    return UpsertTable(spark, path, RISK_SCHEMA, ID, latest_records, keep_versions=keep)
