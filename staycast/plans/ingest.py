@@ -13,28 +13,41 @@ from staycast.sources.csv_lines import (
     read_lines,
     require_headers,
 )
-from staycast.sources.files import write_table
+from staycast.sources.files import stage_table, write_table
 
 
 def ingest_folder(
     spark: SparkSession, input_dir: str, table_path: str, quarantine_path: str
 ) -> DataFrame:
     """Load a folder of headed CSV exports into a typed customer table, and return that table."""
-    lines = read_lines(spark, input_dir)
-    require_headers(lines, CUSTOMER_COLUMNS)
-    return ingest_lines(lines, table_path, quarantine_path)
+    judged = _judge_once(read_lines(spark, input_dir))
+    require_headers(judged.where(~F.col("accepted")), CUSTOMER_COLUMNS)
+    return _deliver(judged, table_path, quarantine_path)
 
 
 def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Write accepted lines as customers, and rejected ones with their file, line and reason."""
-    judged = judge_lines(lines, CUSTOMER_TYPES, ID)
-    verdict = F.col("verdict")
-    accepted = judged.where(verdict == ACCEPTED).select(*CUSTOMER_COLUMNS)
-    rejected = judged.where(verdict.isin(*REJECTIONS)).select(
-        *lines.columns, verdict.alias("reason")
+    return _deliver(_judge_once(lines), table_path, quarantine_path)
+
+
+def _judge_once(lines: DataFrame) -> DataFrame:
+    """Parse every line once. Accepted lines are stored without their text, apart from the rest."""
+    accepted = F.col("verdict").eqNullSafe(ACCEPTED)
+    judged = judge_lines(lines, CUSTOMER_TYPES, ID).withColumns(
+        {"accepted": accepted, "line_text": F.when(~accepted, F.col("line_text"))}
+    )
+    return stage_table(judged, "judged-lines", partition_by=["accepted"])
+
+
+def _deliver(judged: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    accepted = judged.where("accepted").select(*CUSTOMER_COLUMNS)
+    rejected = (
+        judged.where(~F.col("accepted") & F.col("verdict").isin(*REJECTIONS))
+        .drop("accepted", *CUSTOMER_COLUMNS)
+        .withColumnRenamed("verdict", "reason")
     )
     table, _ = run_together(
-        lines.sparkSession,
+        judged.sparkSession,
         [lambda: write_table(accepted, table_path), lambda: write_table(rejected, quarantine_path)],
     )
     return table

@@ -5,9 +5,9 @@ functions work on a table of ``file_name``, ``line_no`` and ``line_text`` instea
 file is its header, and no record spans lines.
 """
 
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,24 +29,29 @@ _WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as numbered lines, in one scan and without a shuffle.
 
-    Spark divides a large file among tasks. Past the file's first piece, ``line_no`` is null.
+    Spark divides a large file into pieces for several tasks. Every line gets the byte offset
+    ``piece_start`` of its piece and its number ``piece_line`` there, counted from the first line
+    that starts after that offset. ``line_no`` counts from the top, so only the first piece has it.
     """
     lines = spark.read.text(path).select(
-        "_metadata.file_path", "_metadata.file_block_start", "_metadata.file_name", "value"
+        F.concat_ws("@", "_metadata.file_path", "_metadata.file_block_start").alias("piece"),
+        "_metadata.file_name",
+        F.col("value").alias("line_text"),
+        F.col("_metadata.file_block_start").alias("piece_start"),
     )
-    return map_batches(lines, _number_lines, "file_name string, line_no long, line_text string")
+    numbered = map_batches(lines, _number_lines, lines.drop("piece").schema.add("piece_line", "long"))
+    line_no = F.when(F.col("piece_start") == 0, F.col("piece_line")).alias("line_no")
+    return numbered.select("file_name", line_no, "line_text", "piece_start", "piece_line")
 
 
 def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = Counter()
+    piece, seen = None, 0
     for batch in batches:
-        paths, start = pc.run_end_encode(batch["file_path"]), 0
-        for path, end in zip(paths.values.to_pylist(), paths.run_ends.to_pylist()):
-            lines, start = batch[start:end], end
-            in_first_piece = lines["file_block_start"].to_numpy() == 0
-            numbers = pa.array(seen[path] + in_first_piece.cumsum(), mask=~in_first_piece)
-            seen[path] += in_first_piece.sum()
-            yield lines.select(["file_name", "value"]).add_column(1, "line_no", numbers)
+        pieces, start = pc.run_end_encode(batch["piece"]), 0
+        for name, end in zip(pieces.values.to_pylist(), pieces.run_ends.to_pylist()):
+            numbers = np.arange(1, end - start + 1) + (seen if name == piece else 0)
+            yield batch[start:end].drop_columns("piece").append_column("piece_line", numbers)
+            piece, seen, start = name, numbers[-1], end
 
 
 def split_fields(line: Column) -> Column:

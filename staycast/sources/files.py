@@ -5,7 +5,8 @@ Writers replace what an earlier run left at the same path, and refuse to replace
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -32,6 +33,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# For each open ``temporary_staging`` block, the folders that were staged inside it.
+_staged_folders: list[list[str]] = []
+
 
 def null_token_as_null(text: ColumnOrName) -> Column:
     """The text, or null if it is one of the spellings of a missing value."""
@@ -90,9 +94,29 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stage_table(df: DataFrame, name: str) -> DataFrame:
+def stage_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a large table once into the shared folder, for jobs that read parts of it often."""
-    return write_table(df, scratch_folder(df.sparkSession, name))
+    folder = scratch_folder(df.sparkSession, name)
+    df.write.parquet(folder, partitionBy=list(partition_by) or None)
+    if _staged_folders:
+        _staged_folders[-1].append(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving the block, the tables that :func:`stage_table` made inside it.
+
+    Results that are still to be used must be written somewhere else before then. Outside such a
+    block, staged tables stay. Use one block at a time in a process, or nest them.
+    """
+    _staged_folders.append([])
+    try:
+        yield
+    finally:
+        for folder in _staged_folders.pop():
+            file_system, location = hadoop_path(spark, folder)
+            file_system.delete(location, True)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

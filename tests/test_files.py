@@ -14,7 +14,7 @@ from staycast.operators.sizing import local_table
 from staycast.session import shared_folder
 from staycast.sources import files
 from staycast.sources.csv_lines import read_lines, split_fields
-from staycast.sources.versioned import UpsertTable
+from staycast.sources.versioned import UpsertTable, VersionedTable
 from tests.support import assert_same_rows
 
 
@@ -85,7 +85,10 @@ def test_a_file_read_in_pieces_has_all_its_lines_and_one_header(spark, tmp_path)
     rows = read_lines(session, str(tmp_path)).collect()
     expected = [(name, line) for name, own in contents.items() for line in own]
     assert_same_rows([(row.file_name, row.line_text) for row in rows], expected)
-    assert all(contents[name][number - 1] == line for name, number, line in rows if number)
+    for name, number, line, start, place in rows:
+        after_start = (tmp_path / name).read_text()[start:].split("\n")[bool(start) :]
+        assert after_start[place - 1] == line
+        assert number == (None if start else place)
     assert [row.line_no for row in rows if row.line_text == "head"] == [1, 1]
 
 
@@ -100,7 +103,7 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
 def test_upserts_survive_a_stopped_write_and_are_compacted(spark, tmp_path):
     schema = "key string, age int"
     table = UpsertTable(
-        spark, str(tmp_path), schema, lambda rows: best_rows(rows, ["key"], ["age"]), 2
+        spark, str(tmp_path), schema, "key", lambda rows: best_rows(rows, ["key"], ["age"]), 2
     )
     assert table.read().collect() == []
     table.upsert(local_table(spark, [("a", 5), ("b", 5)], schema))
@@ -115,6 +118,34 @@ def test_upserts_survive_a_stopped_write_and_are_compacted(spark, tmp_path):
     assert (tmp_path / "0000000003-full").is_dir()
 
 
+def test_a_lookup_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    table = UpsertTable(session, str(tmp_path), "key long, age long", "key", lambda rows: rows)
+    table.replace(session.range(0, 400_000, 1, 1).selectExpr("id AS key", "-id AS age"))
+    found = table.lookup(local_table(session, [[7], [12_345]], "key long"))
+    assert dict(found.collect()) == {7: -7, 12_345: -12_345}
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 80_000
+
+
+def test_a_writer_removes_only_its_own_superseded_versions(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), "id long").replace(spark.range(1))
+    table = VersionedTable(spark, str(tmp_path), "id long", keep_versions=2)
+    for size in range(2, 6):
+        table.replace(spark.range(size))
+    assert sorted(int(folder.name[:10]) for folder in tmp_path.iterdir()) == [1, 4, 5]
+    assert table.read(version=4).count() == 4
+
+
+def test_tables_staged_inside_a_block_go_with_it(spark):
+    lasting = files.stage_table(spark.range(3), "lasting")
+    with files.temporary_staging(spark):
+        assert files.stage_table(spark.range(2), "fleeting").count() == 2
+    assert not list(Path(shared_folder(spark)).glob("fleeting-*"))
+    assert lasting.count() == 3
+
+
 def test_the_shared_folder_comes_from_the_session(spark):
     assert Path(shared_folder(spark)) == Path(spark.conf.get("spark.checkpoint.dir"))
 
