@@ -52,10 +52,10 @@ def clean_total_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blank_total_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subscribers with a blank total or no tenure yet, to show that the two go together."""
+    """The subscribers with a blank total or no tenure yet, to show how far the two go together."""
     return (
         read_table(spark, data_dir, "subscribers")
-        .where((F.col("totalcharges") == " ") | (F.col("tenure") == 0))
+        .where(F.col("totalcharges").rlike(r"\A\s*\z") | (F.col("tenure") == 0))
         .select(ID, *MEASURES, TARGET)
     )
 

@@ -73,7 +73,7 @@ FROM (SELECT customerid, {number("totalcharges")} AS parsed_total FROM subscribe
 
 BLANK_TOTAL_CUSTOMERS = """
 SELECT customerid, tenure, monthlycharges, totalcharges, churn FROM subscribers
-WHERE totalcharges = ' ' OR tenure = 0
+WHERE regexp_full_match(totalcharges, '[[:space:]]*') OR tenure = 0
 """
 
 COMPLETE_CASES = f"""
