@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.numbers import finite
 from staycast.functions.statistics import clip_correlation
+from staycast.operators.reshape import complete_domain
 from staycast.operators.sizing import local_table
 from staycast.session import map_batches
 
@@ -63,6 +64,26 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def flag_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`correlation_matrix` for a few columns of 0, 1 and null, entirely in the JVM.
+
+    The rows are first reduced to their distinct combinations, of which there are few.
+    """
+    cells = df.groupBy(*columns).count()
+    flags = F.map_from_arrays(F.lit(list(columns)), F.array(*columns))
+    a, b = F.col("a"), F.col("b")
+    rows = F.when(a.isNotNull() & b.isNotNull(), F.col("count")).otherwise(0)
+    n, sum_a, sum_b, both = (F.sum(rows * own).cast("double") for own in (1, a, b, a * b))
+    r = F.try_divide(n * both - sum_a * sum_b, F.sqrt(sum_a * (n - sum_a) * (sum_b * (n - sum_b))))
+    return (
+        complete_domain(cells, local_table(df.sparkSession, [[0]], "count long"))
+        .select("*", F.explode(flags).alias("column_a", "a"))
+        .select("*", F.explode(flags).alias("column_b", "b"))
+        .groupBy("column_a", "column_b")
+        .agg(F.sum(rows).alias("n"), clip_correlation(r).alias("r"))
+    )
+
+
 class _PairMoments:
     """Running moments: entry [i, j] describes column i on the rows where j is finite as well."""
 

@@ -20,11 +20,13 @@ MAX_INDICATORS = 10_000
 Vocabulary = Mapping[str, Sequence[str | None]]
 
 
-def learn_categories(df: DataFrame, columns: Sequence[str]) -> Vocabulary:
-    """Each column's categories in order. Fails if there are too many to be columns."""
+def learn_categories(
+    df: DataFrame, columns: Sequence[str], max_indicators: int = MAX_INDICATORS
+) -> Vocabulary:
+    """Each column's categories in order. Each becomes a column, so over ``max_indicators`` fail."""
     domain = stack_categories(df, columns).distinct()
     categories = {name: [] for name in columns}
-    for row in collect_bounded(domain, MAX_INDICATORS, "categories to encode").to_pylist():
+    for row in collect_bounded(domain, max_indicators, "categories to encode").to_pylist():
         categories[columns[row["variable"]]].append(row["category"])
     return {
         name: sorted(values, key=lambda value: (value is None, value))

@@ -57,13 +57,9 @@ def running_totals(
     ranged = with_range(df, column, cuts, "_range")
     sums = [measure.alias(name) for name, measure in measures.items()]
     way = F.desc if descending else F.asc
-    return _sum_across_ranges(
-        ranged.groupBy(*keys, "_range", column).agg(*sums),
-        ranged.groupBy(*keys, "_range").agg(*sums),
-        keys,
-        way("_range"),
-        [way(column)],
-    )
+    by_value = ranged.groupBy(*keys, "_range", column).agg(*sums)
+    by_range = by_value.groupBy(*keys, "_range").agg(*(F.sum(name).alias(name) for name in measures))
+    return _sum_across_ranges(by_value, by_range, keys, way("_range"), [way(column)])
 
 
 def shuffled_positions(df: DataFrame, keys: Sequence[str], id_column: str, seed: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from staycast.customers import (
 )
 from staycast.functions.labels import encode_yes_no, recode
 from staycast.operators import association, correlation, distributions, indicators, profile, rates
+from staycast.operators.indicators import MAX_INDICATORS
 from staycast.operators.reshape import nans_as_nulls, stack_tables
 from staycast.session import checkpoint, run_together
 from staycast.sources.files import write_table
@@ -115,37 +117,35 @@ def with_binary_columns(customers: DataFrame) -> DataFrame:
 
 def binary_correlations(customers: DataFrame) -> DataFrame:
     """The correlation matrix of the yes/no columns."""
-    return correlation.correlation_matrix(with_binary_columns(customers), YES_NO_COLUMNS)
+    return correlation.flag_correlations(with_binary_columns(customers), YES_NO_COLUMNS)
 
 
-def encoded_table(customers: DataFrame) -> DataFrame:
+def encoded_table(customers: DataFrame, max_indicators: int = MAX_INDICATORS) -> DataFrame:
     """All predictors and the target as numbers, with dummy coding for multi-valued text."""
     numeric = with_binary_columns(with_numeric_total(nans_as_nulls(customers)))
-    vocabulary = indicators.learn_categories(customers, ONE_HOT_COLUMNS)
+    vocabulary = indicators.learn_categories(customers, ONE_HOT_COLUMNS, max_indicators)
     return indicators.one_hot_drop_first(numeric, vocabulary, check=False)
 
 
-def explore_and_encode(customers: DataFrame, output_dir: str) -> DataFrame:
+def explore_and_encode(
+    customers: DataFrame, output_dir: str, max_indicators: int = MAX_INDICATORS
+) -> DataFrame:
     """Profile all customers, then analyse and encode those who are past their first month.
 
     Writes one table per report into ``output_dir``, and the all-numeric table ``encoded``. The
     total is left out of it, being nearly tenure times the monthly charge. Returns the encoded
-    rows in sparse form, with their id.
+    rows in sparse form, with their id. More than ``max_indicators`` categories are an error, which
+    is raised once all the other reports are written.
     """
     settled = customers.where(~F.col("tenure").eqNullSafe(0))
-    cells, vocabulary = run_together(
-        customers.sparkSession,
-        [
-            lambda: checkpoint(churn_cells(settled)),
-            lambda: indicators.learn_categories(settled, ONE_HOT_COLUMNS),
-        ],
-    )
+    cells = checkpoint(churn_cells(settled))
+    vocabulary = cache(lambda: indicators.learn_categories(settled, ONE_HOT_COLUMNS, max_indicators))
     numeric = with_binary_columns(nans_as_nulls(settled.drop("totalcharges")))
     _write_reports(
         customers,
         output_dir,
         {
-            "encoded": lambda: indicators.one_hot_drop_first(numeric, vocabulary, False).drop(ID),
+            "encoded": lambda: indicators.one_hot_drop_first(numeric, vocabulary(), False).drop(ID),
             "numeric_summary": lambda: numeric_summary(customers),
             "pairwise_tests": lambda: association.pairwise_tests(cells),
             "chi_square_tests": lambda: association.chi_square_tests(cells),
@@ -158,7 +158,7 @@ def explore_and_encode(customers: DataFrame, output_dir: str) -> DataFrame:
             "binary_correlations": lambda: binary_correlations(settled),
         },
     )
-    sparse = numeric.withColumn("indicators", indicators.active_indicators(vocabulary))
+    sparse = numeric.withColumn("indicators", indicators.active_indicators(vocabulary()))
     return sparse.drop(*ONE_HOT_COLUMNS)
 
 
