@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from staycast.llm import runs
 from staycast.llm.words import byte_strings, text_bytes
-from staycast.operators.sizing import attach
-from staycast.session import checkpoint, ship_package
+from staycast.operators.sizing import meet_shards
+from staycast.session import ship_package
 
 # About one absent key in sixty passes a probe.
 BITS_PER_ENTRY = 10
@@ -120,22 +120,8 @@ def questions_by_shard(asker: int, keys: np.ndarray, shards: int) -> pa.RecordBa
 
 
 def answer(questions: DataFrame, shards: DataFrame) -> DataFrame:
-    """Probe a filter that stays in its table: the keys found, and their levels, for each asker.
-
-    A shard is copied once for every ``KEYS_AT_ONCE`` keys that it is asked about, so the shard of a
-    very common key is served by many tasks.
-    """
-    copies = F.ceil(F.sum(F.length("keys")) / (8 * KEYS_AT_ONCE)).alias("copies")
-    load = checkpoint(questions.groupBy("shard").agg(copies))
-    asked = attach(questions, load, ["shard"]).select(
-        "shard", F.pmod(F.xxhash64("asker"), "copies").alias("copy"), "asker", "keys"
-    )
-    served = attach(shards, load, ["shard"]).select(
-        F.col("shard").alias("served"),
-        F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("served_copy"),
-        "bits",
-    )
-    both = asked.groupBy("shard", "copy").cogroup(served.groupBy("served", "served_copy"))
+    """Probe a filter that stays in its table: each asker's known keys and their levels."""
+    both = meet_shards(questions, shards, "asker", F.length("keys") / 8, KEYS_AT_ONCE)
     return both.applyInArrow(_answer_from_shard, ANSWER_SCHEMA)
 
 
