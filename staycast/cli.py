@@ -8,13 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.models.store import load_saved_model
+from staycast.plans.audit import audit_provenance
+from staycast.plans.calibrate import calibrate as calibrate_scores
+from staycast.plans.explain import explain_model
 from staycast.plans.explore import exploration_report, explore_and_encode
 from staycast.plans.ingest import ingest_folder, validate_feed
+from staycast.plans.monitor import monitor_model
 from staycast.plans.select import select_model
 from staycast.plans.snapshot import create_snapshot, merge_feed
 from staycast.plans.train import apply_model, replay_model, train_model
 from staycast.session import build_session
-from staycast.sources.files import read_customers, write_table
+from staycast.sources.files import read_customers, temporary_staging, write_table
 from staycast.sources.tables import read_table, stream_table
 from staycast.streaming import monitoring, scoring
 
@@ -71,6 +75,29 @@ def replay(
     return replay_model(spark, data, model, metadata, stored, output)
 
 
+def explain(spark: SparkSession, data: str, model: str, output: str) -> DataFrame:
+    """Rank what a saved model of any family relies on, using labelled customers."""
+    return explain_model(spark, model, data, output).orderBy("place", "method")
+
+
+def provenance(spark: SparkSession, model: str, output: str) -> DataFrame:
+    """Report whether test customers shaped a saved model's preprocessing or cutoff."""
+    return audit_provenance(spark, model, output)
+
+
+def monitor(
+    spark: SparkSession, data_dir: str, model: str, output: str, metadata: str | None = None
+) -> DataFrame:
+    """Report a saved model's metrics and the drift of its inputs for each month of the feed."""
+    tables = (read_table(spark, data_dir, name) for name in ("subscribers", "subscriber_feed"))
+    return monitor_model(load_saved_model(spark, model, metadata), *tables, output)
+
+
+def calibrate(spark: SparkSession, scores: str, mapping: str, output: str) -> None:
+    """Learn and save a mapping from scores to observed churn, and write the mapped scores."""
+    write_table(calibrate_scores(spark.read.parquet(scores), mapping), output)
+
+
 def stream(
     spark: SparkSession,
     data_dir: str,
@@ -102,7 +129,11 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
     return write_table(result, output) if output else result
 
 
-JOBS = (ingest, validate, merge, explore, select, train, apply, replay, stream, query)
+JOBS = (
+    *(ingest, validate, merge, explore),
+    *(select, train, apply, replay),
+    *(explain, provenance, monitor, calibrate, stream, query),
+)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -121,6 +152,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and show the start of its result if it has one."""
     arguments = vars(build_parser().parse_args(argv))
-    result = arguments.pop("job")(build_session(), **arguments)
-    if result is not None:
-        result.show(50, truncate=60)
+    spark = build_session()
+    with temporary_staging(spark):
+        result = arguments.pop("job")(spark, **arguments)
+        if result is not None:
+            result.show(50, truncate=60)

@@ -46,6 +46,20 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def quantile_cuts(df: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[float]]:
+    """Each column's distinct exact quantiles: cut k has rank ceil(k * n / parts) of n values."""
+    cuts = {name: [] for name in columns}
+    if columns:
+        ranked = _ranked_values(df, columns, [], {"n": F.count("*")})
+        reached, before = (
+            F.expr(f"least({rank} * {parts} div total_n, {parts - 1})")
+            for rank in ("running_n", "(running_n - n)")
+        )
+        for variable, value in sorted(ranked.where(reached > before).select("variable", "value").collect()):
+            cuts[columns[variable]].append(value)
+    return cuts
+
+
 def box_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact quartiles, and whiskers at the furthest values within 1.5 interquartile ranges."""
     keys = ["variable", *by]

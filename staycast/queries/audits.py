@@ -1,4 +1,4 @@
-"""Whether results can be trusted: leakage between the two sides, and reproducibility."""
+"""Whether results can be trusted: leakage, provenance, drift and reproducibility."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +7,11 @@ from staycast.customers import ID, LABEL, PROFILE_COLUMNS, build_features, with_
 from staycast.models.store import read_model_tables
 from staycast.operators import leakage, replay
 from staycast.operators.reshape import stack_tables
-from staycast.plans.audit import audit_model
+from staycast.plans.audit import PROVENANCE_FLAGS, audit_model, audit_provenance
+from staycast.plans.monitor import monitor_model
+from staycast.plans.train import train_model
 from staycast.session import scratch_folder
-from staycast.sources.tables import read_sides, read_table
+from staycast.sources.tables import read_sides, read_table, table_path
 
 
 def profile_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = audit_model(_both_sides(spark, data_dir), saved, scratch_folder(spark, "audit"))
     gaps = ["train_minus_test_f2", "train_minus_test_roc_auc"]
     return report.select(
-        *report.drop("train_metrics", "test_metrics", *gaps).columns,
+        *report.drop("train_metrics", "test_metrics", *gaps, *PROVENANCE_FLAGS).columns,
         *(
             F.col(f"{side}_metrics.{metric}").alias(f"{side}_{metric}")
             for metric in ("f2", "roc_auc")
@@ -62,6 +64,25 @@ def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_model_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For a newly trained model and each exported one, whether test customers shaped it."""
+    folder = scratch_folder(spark, "provenance")
+    train_model(spark, table_path(data_dir, "subscribers"), f"{folder}/model", f"{folder}/metadata")
+    exported = {name: saved.model for name, saved in read_model_tables(spark, data_dir).items()}
+    audits = {
+        name: audit_provenance(spark, model, f"{folder}/audit-{number}")
+        for number, (name, model) in enumerate({**exported, "trained": f"{folder}/model"}.items())
+    }
+    return stack_tables(audits, "model_name")
+
+
+def monitor_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of the feed, the saved boosted model's metrics and the drift of its inputs."""
+    saved = read_model_tables(spark, data_dir)["boosted"]
+    tables = (read_table(spark, data_dir, name) for name in ("subscribers", "subscriber_feed"))
+    return monitor_model(saved, *tables, scratch_folder(spark, "monitoring"))
+
+
 def compare_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the replayed scoring run reproduces the stored one."""
     return replay.compare_predictions(*_scoring_runs(spark, data_dir))

@@ -15,7 +15,8 @@ from staycast.operators.metrics import (
     score_metrics,
 )
 from staycast.operators.ordering import number_rows, top_rows
-from staycast.session import checkpoint
+from staycast.plans.calibrate import CALIBRATED, calibrate
+from staycast.session import checkpoint, scratch_folder
 from staycast.sources.tables import read_for_scoring, read_table
 
 TOP_CUSTOMERS = 20
@@ -62,6 +63,12 @@ def top_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return riskiest.select(*plan, "place", ID, SCORE)
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored score as the share of validation customers with such a score who really left."""
+    scores = read_table(spark, data_dir, "saved_scores")
+    return calibrate(scores, scratch_folder(spark, "calibration")).select(ID, "split", CALIBRATED)
+
+
 def _scores_by_model(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame:
     models = read_model_tables(spark, data_dir)
     holdout = read_for_scoring(spark, data_dir, "holdout_subscribers")

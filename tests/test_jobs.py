@@ -13,8 +13,10 @@ from staycast.customers import CUSTOMER_COLUMNS, MODEL_INPUTS, labelled_features
 from staycast.models import families
 from staycast.models.families import Candidate
 from staycast.models.scoring import score
+from staycast.models.store import read_model_tables
 from staycast.models.training import fit_model
 from staycast.plans import explore, ingest, select, snapshot, train
+from staycast.plans.audit import audit_provenance
 from staycast.queries import intake_sql, lifecycle
 from staycast.sources.files import read_csv, write_csv
 from staycast.sources.tables import read_table, table_path
@@ -76,6 +78,15 @@ def test_merging_in_portions_gives_the_same_snapshot(spark, awkward_dir, tmp_pat
     assert_same_rows(set_aside.collect(), nameless.collect())
 
 
+def test_a_small_feed_writes_only_its_own_customers(spark, small_dir, tmp_path):
+    table, quarantine = tmp_path / "table", tmp_path / "quarantine"
+    snapshot.create_snapshot(read_table(spark, small_dir, "subscribers"), str(table))
+    feed = read_table(spark, small_dir, "subscriber_feed").where("customerid IS NOT NULL").limit(3)
+    snapshot.merge_feed(feed, str(table), str(quarantine))
+    stored, changes = (len(pd.read_parquet(folder)) for folder in sorted(table.iterdir()))
+    assert stored == 1000 and 0 < changes <= 3
+
+
 def test_exploration_delivers_its_reports_and_a_numeric_table(spark, small_dir, tmp_path):
     customers = read_table(spark, small_dir, "subscribers")
     sparse = explore.explore_and_encode(customers, str(tmp_path)).toPandas()
@@ -119,6 +130,19 @@ def test_training_saves_the_cutoff_with_the_best_validation_f2(trained):
     }
 
 
+def test_provenance_reports_what_a_run_really_did(spark, trained, medium_dir, tmp_path):
+    run, (_, honest, _), _ = trained
+    peeking, report = str(tmp_path / "model"), tmp_path / "report"
+    train.fit_and_save(run.data, Candidate(families.gaussian_nb), peeking, f"{tmp_path}/metadata", "test")
+    exported = read_model_tables(spark, medium_dir)["linear"].model
+    assert [audit_provenance(spark, own, str(report)).first() for own in (honest, peeking, exported)] == [
+        (True, 2000, 8000, 1600, "validation", False, False),
+        (True, 2000, 8000, 2000, "test", False, True),
+        (True, None, None, None, None, None, None),
+    ]
+    assert read_json(report)["threshold_selected_on_test"] is None
+
+
 def test_replay_from_reordered_csv_reproduces_the_predictions(spark, trained, tmp_path):
     run, (data_path, *saved_paths), stored = trained
     reordered, output = str(tmp_path / "customers"), str(tmp_path / "replayed")
@@ -176,9 +200,18 @@ def test_selection_finishes_the_winner(spark, small_dir, tmp_path):
     audit, report = read_json(tmp_path / "audit"), read_json(tmp_path / "test_metrics")
     assert winner.test_roc_auc == report["test_roc_auc"] == pytest.approx(measured)
     assert (audit["id_overlap"], audit["test_metrics"]["f2"]) == (0, winner.test_f2)
+    assert (audit["preprocessing_inside_pipeline"], audit["threshold_selected_on_test"]) == (True, False)
     assert read_json(tmp_path / "metadata")["decision_threshold"] == winner.decision_threshold
 
 
+def test_a_winner_of_unlimited_depth_gets_all_three_importances(spark, small_dir, tmp_path):
+    deep = Candidate(families.extra_trees, {"trees": 5, "depth": None, "min_leaf": 5})
+    select.select_model(spark, table_path(small_dir, "subscribers"), str(tmp_path), [deep])
+    for kind, least in (("model", 60), ("permutation", 35), ("shapley", 60)):
+        parts = (tmp_path / f"{kind}_importance").glob("*.csv")
+        assert len(pd.concat(map(pd.read_csv, parts))) >= least
+
+
 def test_tree_tuning_marks_the_best_mean(spark, small_dir):
     result = lifecycle.tune_decision_tree(spark, small_dir).toPandas()
     held_out = result[result["split"] == "validation"]

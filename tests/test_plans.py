@@ -6,7 +6,15 @@ import re
 
 import pytest
 
-from staycast.queries import audits, evaluation, exploration, preparation, profiling, scoring
+from staycast.queries import (
+    audits,
+    classifiers,
+    evaluation,
+    exploration,
+    preparation,
+    profiling,
+    scoring,
+)
 
 
 def plan_of(query, spark, data_dir) -> str:
@@ -23,6 +31,7 @@ def plan_of(query, spark, data_dir) -> str:
         preparation.stratified_folds,
         preparation.impute_missing,
         audits.profile_fingerprints,
+        classifiers.majority_baseline,
     ],
 )
 def test_row_wise_queries_neither_shuffle_nor_leave_the_jvm(spark, small_dir, query):
@@ -33,10 +42,12 @@ def test_row_wise_queries_neither_shuffle_nor_leave_the_jvm(spark, small_dir, qu
     "query",
     [
         profiling.describe_numeric,
+        exploration.binary_correlations,
         exploration.chi_square_tests,
         exploration.pairwise_category_tests,
         evaluation.precision_recall_curve,
         evaluation.segment_metrics,
+        scoring.calibrate_scores,
         audits.cross_split_rows,
         audits.prediction_mismatches,
     ],
