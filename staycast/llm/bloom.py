@@ -102,7 +102,9 @@ def probe(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return levels
 
 
-def probe_shards(bits_of: Callable[[int], bytes], shards: int, sorted_keys: np.ndarray) -> np.ndarray:
+def probe_shards(
+    bits_of: Callable[[int], bytes], shards: int, sorted_keys: np.ndarray
+) -> np.ndarray:
     """The level of each key, from whichever shard holds it."""
     levels = np.zeros(len(sorted_keys), np.int8)
     numbers, bounds = shard_runs(sorted_keys, shards)

@@ -119,11 +119,12 @@ def _message(turn: Column, narrators: Sequence[str], template: ChatTemplate) ->
 
 def _loss_spans(messages: Column) -> Column:
     def add(so_far: Column, message: Column) -> Column:
+        start = so_far["offset"] + message["header"]
         end = so_far["offset"] + F.length(message["text"])
-        span = F.struct((so_far["offset"] + message["header"]).alias("start"), (end - 1).alias("end"))
+        span = F.struct(start.alias("start"), (end - 1).alias("end"))
         spans = F.when(message["own"], F.array_append(so_far["spans"], span))
         return F.struct(end.alias("offset"), spans.otherwise(so_far["spans"]).alias("spans"))
 
     no_spans = F.array().cast("array<struct<start: int, end: int>>")
-    start = F.struct(F.lit(0).alias("offset"), no_spans.alias("spans"))
-    return F.aggregate(messages, start, add, lambda done: done["spans"])
+    origin = F.struct(F.lit(0).alias("offset"), no_spans.alias("spans"))
+    return F.aggregate(messages, origin, add, lambda done: done["spans"])

@@ -68,4 +68,5 @@ def join_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame
 
     The document comes back as the struct ``row``, so that none of its columns can clash.
     """
-    return attach(docs.select(F.struct("*").alias("row"), *document_key()), decisions, DOCUMENT_KEY, how)
+    keyed = docs.select(F.struct("*").alias("row"), *document_key())
+    return attach(keyed, decisions, DOCUMENT_KEY, how)

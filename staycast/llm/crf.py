@@ -23,9 +23,9 @@ class ChainModel:
         for start, end in zip(edges, edges[1:]):
             off, on, came_from_on = 0.0, emissions[start], []
             for emission in emissions[start + 1 : end]:
-                came_from_on.append((on + turn_off >= off + stay_off, on + stay_on >= off + turn_on))
-                off, on = max(off + stay_off, on + turn_off), max(off + turn_on, on + stay_on)
-                on += emission
+                to_off, to_on = (off + stay_off, on + turn_off), (off + turn_on, on + stay_on)
+                came_from_on.append((to_off[1] >= to_off[0], to_on[1] >= to_on[0]))
+                off, on = max(to_off), max(to_on) + emission
             states[end - 1] = on >= off
             for item in range(end - 2, start - 1, -1):
                 states[item] = came_from_on[item - start][states[item + 1]]

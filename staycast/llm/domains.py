@@ -48,9 +48,8 @@ def fit_domain_classifier(
     )
     totals = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts.columns)).first()
     floor = smoothing / max(sum(totals[name] for name in names), 1)
-    likelihoods = counts.dropna(subset="feature").select(
-        "feature", *(F.log(F.col(name) / max(totals[name], 1) + floor).alias(name) for name in names)
-    )
+    logs = (F.log(F.col(name) / max(totals[name], 1) + floor).alias(name) for name in names)
+    likelihoods = counts.dropna(subset="feature").select("feature", *logs)
     priors = tuple(math.log(totals[f"texts_{name}"] + 1e-9) for name in names)
     return DomainClassifier(tuple(domains), priors, likelihoods)
 
@@ -81,7 +80,9 @@ def domain_posteriors(
         )
     )
     temperature = F.greatest("n_rows", F.col("known") / evidence_words)
-    logits = [prior + F.col(name) / temperature for name, prior in zip(names, classifier.log_priors)]
+    logits = [
+        prior + F.col(name) / temperature for name, prior in zip(names, classifier.log_priors)
+    ]
     return (
         sums.withColumn("highest", F.array_max(F.array(*logits)))
         .withColumns({n: F.exp(logit - F.col("highest")) for n, logit in zip(names, logits)})

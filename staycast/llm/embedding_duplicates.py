@@ -24,7 +24,8 @@ from staycast.operators.sizing import attach, collect_bounded, local_table
 from staycast.session import ship_package
 from staycast.sources.files import stage_table
 
-MAX_DIMENSIONS = 1_000
+# Each length of vector gets an index of its own.
+MAX_VECTOR_LENGTHS = 1_000
 _CALIBRATION_VECTORS = 2_000
 _SAMPLED_BALL_MEMBERS = 4
 
@@ -58,14 +59,18 @@ def embedding_groups(
     row with a null id takes part but is never kept.
     """
     rows = _with_digests(embeddings)
-    nodes = rows.dropna(subset="digest").groupBy("digest").agg(
-        F.first("vector").alias("vector"), F.count("*").alias("weight"), F.min("vec_id").alias("id")
+    nodes = (
+        rows.dropna(subset="digest")
+        .groupBy("digest")
+        .agg(F.first("vector"), F.count("*"), F.min("vec_id"))
+        .toDF("digest", "vector", "weight", "id")
     )
     nodes = stage_table(nodes.withColumn("node", F.monotonically_increasing_id()), "vectors")
-    dimensions = nodes.groupBy(F.size("vector").alias("dimension")).count().where("count > 1")
+    length = F.size("vector")
+    lengths = nodes.groupBy(length.alias("length")).count().where("count > 1")
     findings = [
-        _search(nodes.where(F.size("vector") == row["dimension"]), row["count"], threshold, settings)
-        for row in collect_bounded(dimensions, MAX_DIMENSIONS, "vector lengths").to_pylist()
+        _search(nodes.where(length == row["length"]), row["count"], threshold, settings)
+        for row in collect_bounded(lengths, MAX_VECTOR_LENGTHS, "vector lengths").to_pylist()
     ]
     nothing = local_table(embeddings.sparkSession, [], FINDING_SCHEMA)
     findings = stage_table(reduce(DataFrame.unionByName, findings, nothing), "vector-links")
@@ -89,7 +94,7 @@ def embedding_groups(
 
 
 def _with_digests(embeddings: DataFrame) -> DataFrame:
-    """``vec_id``, ``vector``, and a ``digest`` of the vector that is null if it has no direction."""
+    """``vec_id``, ``vector``, and its ``digest``, which is null if it has no direction."""
     rows = embeddings.select("vec_id", F.col("embedding").alias("vector"))
     # NaN sorts above infinity.
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))

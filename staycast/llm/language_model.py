@@ -81,7 +81,9 @@ class LanguageModel:
     vocabulary: DataFrame
 
 
-def fit_language_model(docs: DataFrame, order: int = 2, context_weight: float = 0.3) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, order: int = 2, context_weight: float = 0.3
+) -> LanguageModel:
     """Count all n-grams of up to ``order`` tokens in ``text``. A null text is an empty one.
 
     ``context_weight`` is the share of a probability that comes from each longer known context.

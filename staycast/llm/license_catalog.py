@@ -68,8 +68,12 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
     """The licence id, category and wording of every full text, identifier tag and notice."""
     yield ALL_RIGHTS_RESERVED
     for license_id, (category, version, names) in LICENSES.items():
-        versions = [f"{word}{version}{minor}" for word in ("", "v", "version ") for minor in ("", ".0")]
-        notices = product(NOTICE_SUBJECTS, NOTICE_VERBS, ("", "the"), names, versions if version else [""])
+        versions = [
+            f"{word}{version}{minor}" for word in ("", "v", "version ") for minor in ("", ".0")
+        ]
+        notices = product(
+            NOTICE_SUBJECTS, NOTICE_VERBS, ("", "the"), names, versions if version else [""]
+        )
         texts = [f"SPDX-License-Identifier: {license_id}", *map(" ".join, notices)]
         if license_id in FULL_TEXTS:
             titles = ("", names[0], f"The {names[0]}", f"The {names[0]} ({license_id})")

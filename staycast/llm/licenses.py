@@ -82,11 +82,11 @@ def _canonical_lines(text: str) -> Column:
     """Each line as lower-case words between single spaces; a copyright line is empty."""
 
     def canonical(line: Column) -> Column:
-        line = F.replace(F.regexp_replace(line, _LIST_NUMBER, ""), F.lit(" & "), F.lit(" and "))
-        return F.trim(F.regexp_replace(line, _SEPARATORS, " "))
+        words = F.replace(F.regexp_replace(line, _LIST_NUMBER, ""), F.lit(" & "), F.lit(" and "))
+        words = F.trim(F.regexp_replace(words, _SEPARATORS, " "))
+        return F.when(line.rlike(_COPYRIGHT_LINE), "").otherwise(words)
 
-    lines = F.split(F.lower(F.coalesce(text, F.lit(""))), "\n")
-    return F.transform(lines, lambda l: F.when(l.rlike(_COPYRIGHT_LINE), "").otherwise(canonical(l)))
+    return F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), "\n"), canonical)
 
 
 def _units(lines: Column) -> Column:
@@ -95,19 +95,20 @@ def _units(lines: Column) -> Column:
     def unit(line: Column, text: Column) -> Column:
         return F.struct(line.alias("line"), text.alias("unit"))
 
+    def paragraph(run: Column) -> Column:
+        return unit(run.start, _joined(F.slice(lines, run.start + 1, run.end - run.start)))
+
     def paragraphs(gaps: Column) -> Column:
         """The runs of several lines between empty ones, unless there is only one run."""
         starts = F.transform(F.array_prepend(gaps, -1), lambda gap: gap + 1)
         runs = F.arrays_zip(starts.alias("start"), F.array_append(gaps, F.size(lines)).alias("end"))
-        runs = F.filter(runs, lambda run: (run.end - run.start > 1) & (F.size(gaps) > 0))
-        return F.transform(
-            runs, lambda r: unit(r.start, F.array_join(F.slice(lines, r.start + 1, r.end - r.start), " "))
-        )
+        runs = F.filter(runs, lambda run: (run.end - run.start).between(2, F.size(lines) - 1))
+        return F.transform(runs, paragraph)
 
     gaps = F.array_compact(F.transform(lines, lambda line, number: F.when(line == "", number)))
     return F.concat(
         F.array(unit(F.lit(None).cast("int"), _joined(lines))),
-        F.flatten(F.transform(F.array(gaps), paragraphs)),
+        paragraphs(gaps),
         F.transform(lines, lambda line, number: unit(number, line)),
     )
 

@@ -62,7 +62,9 @@ def fit_markov(texts: DataFrame, order: int, min_context: int, max_ngrams: int)
         map_batches(texts.select("text"), count, "ngram long, count long")
         .groupBy("ngram")
         .agg(F.sum("count").alias("count"))
-        .withColumns({"total": F.sum("count").over(followers), "kinds": F.count("*").over(followers)})
+        .withColumns(
+            {"total": F.sum("count").over(followers), "kinds": F.count("*").over(followers)}
+        )
         .where(F.col("total") >= min_context)
         .orderBy(F.desc("count"), "ngram")
         .limit(max_ngrams)

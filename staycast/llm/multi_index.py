@@ -34,7 +34,9 @@ class MultiIndex:
         """
         k, rows = len(self.first), np.arange(len(vectors))
         halves = np.array_split(vectors, 2, axis=1)
-        distances = [_distances(half, book) for half, book in zip(halves, (self.first, self.second))]
+        distances = [
+            _distances(half, book) for half, book in zip(halves, (self.first, self.second))
+        ]
         first_order, second_order = (np.argsort(d, axis=1, kind="stable") for d in distances)
         first, second = (np.sort(d, axis=1) for d in distances)
         second = np.column_stack([second, np.full(len(vectors), np.inf)])

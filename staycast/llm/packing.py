@@ -96,7 +96,8 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> Da
 
     rows = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("*").alias("identity"))
     ranked = shuffled_positions(rows, ["length"], "identity", seed=0)
-    return ranked.select("row", seat_of("length", "position").alias("seat")).select("row.*", "seat.*")
+    seated = ranked.select("row", seat_of("length", "position").alias("seat"))
+    return seated.select("row.*", "seat.*")
 
 
 def _seats(plan: Counter[Configuration]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,12 +114,13 @@ def _seats(plan: Counter[Configuration]) -> tuple[np.ndarray, np.ndarray, np.nda
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

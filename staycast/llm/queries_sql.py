@@ -10,14 +10,15 @@ WITH texts AS (
 ), windows AS (
     SELECT doc_id, place, count(*) OVER (PARTITION BY doc_id, phrase) AS occurrences
     FROM (
-        SELECT doc_id, place, string_agg(word, ' ') OVER eight AS phrase, count(*) OVER eight AS size
+        SELECT doc_id, place, string_agg(word, ' ') OVER w AS phrase, count(*) OVER w AS size
         FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
-        WINDOW eight AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+        WINDOW w AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
     )
     WHERE size = 8
 ), repeats AS (
     SELECT doc_id, count(DISTINCT covered) AS n
-    FROM (SELECT doc_id, unnest(range(place, place + 8)) AS covered FROM windows WHERE occurrences > 1)
+    FROM (SELECT doc_id, unnest(range(place, place + 8)) AS covered
+          FROM windows WHERE occurrences > 1)
     GROUP BY doc_id
 ), lines AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n

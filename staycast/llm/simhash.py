@@ -113,7 +113,8 @@ def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndar
     spans = map(slice, edges[first].tolist(), (edges[last] - 1).tolist())
     digests = map(xxhash.xxh64_intdigest, map(joined.__getitem__, spans), repeat(SEED))
     hashes = np.fromiter(digests, np.uint64, len(first))
-    return np.packbits(2 * _votes(hashes, per_text) > per_text[:, None], bitorder="little").view("<i8")
+    majority = 2 * _votes(hashes, per_text) > per_text[:, None]
+    return np.packbits(majority, bitorder="little").view("<i8")
 
 
 def _votes(hashes: np.ndarray, per_text: np.ndarray) -> np.ndarray:

@@ -62,12 +62,15 @@ def _letters_and_parts(words: pa.Array) -> tuple[pa.Array, np.ndarray, pa.ListAr
     return letters, compound.to_numpy(zero_copy_only=False), parts
 
 
-def _spelt_out(letters: pa.Array, codes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+def _spelt_out(
+    letters: pa.Array, codes: np.ndarray, text: np.ndarray
+) -> tuple[np.ndarray, pa.Array]:
     """The text and the joined letters of each row of one-letter words."""
     single = np.flatnonzero((pc.utf8_length(letters).to_numpy() == 1)[codes])
     starts = np.flatnonzero(np.diff(single + text[single], prepend=-2) > 1)
     lengths = np.diff(starts, append=len(single))
-    starts, lengths = single[starts[lengths >= SHORTEST_SPELLING]], lengths[lengths >= SHORTEST_SPELLING]
+    long_enough = lengths >= SHORTEST_SPELLING
+    starts, lengths = single[starts[long_enough]], lengths[long_enough]
     rows = runs.to_lists(letters.take(codes[runs.ranges(starts, lengths)]), lengths)
     return text[starts], pc.binary_join(rows, "")
 

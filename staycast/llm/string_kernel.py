@@ -88,7 +88,9 @@ def kernel(strings: pa.Array, landmarks: pa.Array) -> np.ndarray:
         shared = np.searchsorted(known, hashes, "right") - first
         match, block = runs.ranges(first, shared), matrix[start : start + step]
         cells = np.repeat(string, shared) * len(landmarks) + landmark[match]
-        block.flat = np.bincount(cells, np.repeat(weights, shared) * known_weights[match], block.size)
+        block.flat = np.bincount(
+            cells, np.repeat(weights, shared) * known_weights[match], block.size
+        )
     return matrix
 
 
@@ -134,4 +136,6 @@ class _Characters:
         )
         scale = np.repeat(np.maximum(squares, 1).astype(np.float32) ** -0.5, self.lengths)
         room = (-runs.ranges(-self.lengths, self.lengths)).astype(np.int32)
-        return {(n, gaps): scale * (room >= n + gaps) * np.float32(DECAY**gaps) for n, gaps in kinds}
+        return {
+            (n, gaps): scale * (room >= n + gaps) * np.float32(DECAY**gaps) for n, gaps in kinds
+        }

@@ -47,7 +47,9 @@ class ToxicityModel:
     calibration: Calibration
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from ``threshold``) and ``worst_span``.
 
     Null and wordless texts get the lowest score and a null span. Each row is scored by its text

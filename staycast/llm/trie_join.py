@@ -67,7 +67,8 @@ def hamming_links(
         return pa.table(restored, ["node", "root"])
 
     subtries = reduce(DataFrame.unionByName, _deal_subtries(keys, max_distance, keys_per_task))
-    return subtries.groupBy("turn", "depth", "left", "right").applyInArrow(link_subtries, LINK_SCHEMA)
+    pairs = subtries.groupBy("turn", "depth", "left", "right")
+    return pairs.applyInArrow(link_subtries, LINK_SCHEMA)
 
 
 def _rotate(bits: Column, turn: int) -> Column:

@@ -62,7 +62,9 @@ def prose(seed: int, sentences: int = 12, syllables: str = "ka lo mi ne su ta re
     draw, parts = random.Random(seed), syllables.split()
 
     def sentence(number: int) -> str:
-        words = ("".join(draw.choices(parts, k=draw.randint(1, 3))) for _ in range(draw.randint(6, 14)))
+        words = (
+            "".join(draw.choices(parts, k=draw.randint(1, 3))) for _ in range(draw.randint(6, 14))
+        )
         return " ".join(words).capitalize() + (".\n" if number % 3 == 2 else ". ")
 
     return "".join(map(sentence, range(sentences))).strip()
@@ -75,7 +77,9 @@ def documents(spark: SparkSession, texts: Sequence, ids: Sequence | None = None)
 
 
 def with_clashes(df: DataFrame) -> DataFrame:
-    return df.withColumns({name: F.lit("mine") for name in CLASHING_COLUMNS if name not in df.columns})
+    return df.withColumns(
+        {name: F.lit("mine") for name in CLASHING_COLUMNS if name not in df.columns}
+    )
 
 
 def rows_of(folder: str, table: str) -> list[dict]:
@@ -119,4 +123,6 @@ def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -
 
 
 def runs_python(df: DataFrame) -> bool:
-    return bool(re.search("Python|Pandas|InArrow", df._jdf.queryExecution().executedPlan().toString()))
+    return bool(
+        re.search("Python|Pandas|InArrow", df._jdf.queryExecution().executedPlan().toString())
+    )

@@ -61,7 +61,9 @@ def test_recall_on_pairs_just_above_the_threshold(spark):
     expected = true_links(vectors).sum(axis=1)
     assert (found <= expected).all()
     assert found.sum() >= 0.9 * expected.sum()
-    assert measure_recall(table, groups, probes=3_000) == pytest.approx(found.sum() / expected.sum())
+    assert measure_recall(table, groups, probes=3_000) == pytest.approx(
+        found.sum() / expected.sum()
+    )
 
 
 def test_odd_vectors(spark):
@@ -70,7 +72,9 @@ def test_odd_vectors(spark):
     rows += [(None, [2.0, 0.1]), (22, [1.0, 0.0, 0.0]), (23, [3.0]), (24, [1.0]), (25, [-1.0])]
     found = embedding_groups(with_clashes(local_table(spark, rows, SCHEMA))).collect()
     expected = [(n, 0, n, True) for n in (*range(12), 22, 25)] + [(20, 3, 20, True)]
-    expected += [(n, 3, 20, False) for n in (21, 21, None)] + [(23, 1, 23, True), (24, 1, 23, False)]
+    expected += [(n, 3, 20, False) for n in (21, 21, None)] + [
+        (23, 1, 23, True), (24, 1, 23, False)
+    ]
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
@@ -79,5 +83,7 @@ def test_empty_table(spark):
 
 
 def test_query_leaves_unrelated_vectors_alone(spark, odd_corpus):
-    expected = [(row["vec_id"], 0, row["vec_id"], True) for row in rows_of(odd_corpus, "embeddings")]
+    expected = [
+        (row["vec_id"], 0, row["vec_id"], True) for row in rows_of(odd_corpus, "embeddings")
+    ]
     assert sorted(map(tuple, queries.embedding_duplicates(spark, odd_corpus).collect())) == expected

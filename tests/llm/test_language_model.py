@@ -54,7 +54,9 @@ def test_scores_follow_a_model_with_plainly_stored_counts(spark, trigrams):
 
     texts = [prose(3), prose(100), prose(100, syllables="zu xi qo")]
     found = [row.score for row in sorted(score_texts(documents(spark, texts), trigrams).collect())]
-    assert found == pytest.approx([sum(map(log_probability, ngrams_of(t, 3))) for t in texts], rel=0.03)
+    assert found == pytest.approx(
+        [sum(map(log_probability, ngrams_of(t, 3))) for t in texts], rel=0.03
+    )
     per_token = [score / len(tokens_of(text)) for score, text in zip(found, texts)]
     assert per_token == sorted(per_token, reverse=True)
 

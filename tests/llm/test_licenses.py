@@ -19,7 +19,9 @@ def test_canonical_forms_match_and_changed_terms_do_not(spark):
     cases = {
         f"The MIT Licence (MIT)\r\n\r\nCopyright (c) 2031 Ann Example\r\n{mit}": (["MIT"], True),
         textwrap.fill(mit.upper().replace("SUBLICENSE", "SUB-LICENCE"), 31): (["MIT"], True),
-        "© 1999 Acme" + bsd.replace("HOLDER", "OWNER").replace("1.", "(a)"): (["BSD-3-Clause"], True),
+        "© 1999 Acme" + bsd.replace("HOLDER", "OWNER").replace("1.", "(a)"): (
+            ["BSD-3-Clause"], True
+        ),
         f"code\n/*\n * Copyright 2030 Acme\n{commented}\n */\nmore": (["Apache-2.0"], False),
         f"{prose(1)}\n// SPDX-License-Identifier: MPL-2.0": (["MPL-2.0"], False),
         "licenced under the GPL, v3\nReleased under MIT": (["GPL-3.0", "MIT"], False),
@@ -40,8 +42,12 @@ def test_canonical_forms_match_and_changed_terms_do_not(spark):
 
 def test_own_catalog_null_ids_and_repeated_rows(spark):
     terms = [("House", "internal", "Staff only & guests."), ("Blank", "permissive", None)]
-    catalog = digest_licenses(local_table(spark, terms, "license_id string, category string, text string"))
-    docs = documents(spark, ["STAFF ONLY and guests", "STAFF ONLY and guests", None], [None, None, 1])
+    catalog = digest_licenses(
+        local_table(spark, terms, "license_id string, category string, text string")
+    )
+    docs = documents(
+        spark, ["STAFF ONLY and guests", "STAFF ONLY and guests", None], [None, None, 1]
+    )
     found = [(row.doc_id, row.category) for row in scan_licenses(docs, catalog).collect()]
     assert sorted(found, key=str) == [(1, None), (None, "internal")]
     assert scan_licenses(docs.limit(0), catalog).count() == 0

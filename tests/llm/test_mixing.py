@@ -20,7 +20,9 @@ def blend(north: int, south: int, seed: int) -> str:
 @pytest.fixture(scope="module")
 def classifier(spark):
     rows = [(prose(n, 12, own), name) for name, own in DIALECTS.items() for n in range(20)]
-    labelled = local_table(spark, [*rows, (None, "north"), ("x", None)], "text string, label string")
+    labelled = local_table(
+        spark, [*rows, (None, "north"), ("x", None)], "text string, label string"
+    )
     return fit_domain_classifier(labelled, [*DIALECTS, "unseen"])
 
 

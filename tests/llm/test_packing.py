@@ -28,7 +28,8 @@ def test_remembering_words_changes_no_id(tokenizer_file, name):
     for _ in range(2):
         texts = ["".join(draw.choices(bits, k=draw.randrange(14))) for _ in range(4_000)]
         ids, counts = encoder.encode(pa.array(texts))
-        assert [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])] == plain_ids(file, texts)
+        found = [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])]
+        assert found == plain_ids(file, texts)
 
 
 def test_knapsack():

@@ -1,7 +1,6 @@
 from itertools import product
 
 import numpy as np
-import pytest
 
 from staycast.llm import quality, queries, recipe
 from staycast.llm.crf import ChainModel, fit_chain
@@ -70,7 +69,8 @@ def test_labels_per_line(spark):
     rows = [(f"{prose(n, 6)}\n\nPAGE {n} OF 2024", [True, True, None, False]) for n in range(30)]
     model = quality.fit_line_model(local_table(spark, rows, "text string, label array<boolean>"))
     docs = documents(spark, [f"PAGE 77 OF 1999\n{prose(99)}"])
-    assert quality.assess_quality(docs, quality.QualityRules(model)).first().boilerplate_lines == [0]
+    report = quality.assess_quality(docs, quality.QualityRules(model))
+    assert report.first().boilerplate_lines == [0]
 
 
 def test_without_examples_every_line_is_content(spark):

@@ -16,7 +16,9 @@ from tests.llm.samples import ODD_TEXTS, documents, prose, smallest_reachable
 def plain_fingerprint(text: str | None, size: int = 3) -> int:
     words = samples.words_of(samples.ascii_lower(text))
     shingles = [words[at : at + size] for at in range(max(len(words) - size + 1, bool(words)))]
-    hashes = np.array([xxhash.xxh64_intdigest(" ".join(s).encode(), 42) for s in shingles], np.uint64)
+    hashes = np.array(
+        [xxhash.xxh64_intdigest(" ".join(s).encode(), 42) for s in shingles], np.uint64
+    )
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -27,7 +29,9 @@ def test_fingerprints_follow_their_definition(texts, size):
     assert found.view(np.uint64).tolist() == [plain_fingerprint(text, size) for text in texts]
 
 
-@pytest.mark.parametrize(("distance", "keys_per_task"), [(3, 10_000), (3, 40), (0, 10_000), (6, 400)])
+@pytest.mark.parametrize(
+    ("distance", "keys_per_task"), [(3, 10_000), (3, 40), (0, 10_000), (6, 400)]
+)
 def test_trie_join_loses_no_link(spark, distance, keys_per_task):
     draw = random.Random(distance)
 
@@ -44,11 +48,15 @@ def test_trie_join_loses_no_link(spark, distance, keys_per_task):
 
 
 def test_query_matches_brute_force(spark, odd_corpus):
-    prints = {r["doc_id"]: plain_fingerprint(r["text"]) for r in samples.rows_of(odd_corpus, "documents")}
+    prints = {
+        r["doc_id"]: plain_fingerprint(r["text"]) for r in samples.rows_of(odd_corpus, "documents")
+    }
     close = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
-    expected = [(n, f"{prints[n]:016x}", root) for n, root in smallest_reachable(prints, close).items()]
+    expected = [
+        (n, f"{prints[n]:016x}", root) for n, root in smallest_reachable(prints, close).items()
+    ]
     assert any(prints[a] != prints[b] for a, b in close)
-    assert sorted(map(tuple, queries.simhash_groups(spark, odd_corpus).collect())) == sorted(expected)
+    assert sorted(queries.simhash_groups(spark, odd_corpus).collect()) == sorted(expected)
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -68,7 +68,9 @@ def model(spark):
 
 def test_disguised_insults_are_found_anywhere_in_a_text(spark, model):
     # Made-up disguises.
-    disguises = ["IDIOT!", "i.d.i.o.t", "i d i o t", "idiiot", "stuxpid", "worth-less", "worthxless"]
+    disguises = [
+        "IDIOT!", "i.d.i.o.t", "i d i o t", "idiiot", "stuxpid", "worth-less", "worthxless"
+    ]
     disguises += ["st*upid", "you,idiot", "kalomi" * 20 + "worthless" + "suta" * 20]
     texts = [f"{prose(n + 1_000, 400)} {insult}" for n, insult in enumerate(disguises)]
     clean = [prose(n + 2_000, 400) for n in range(10)] + ODD_TEXTS

@@ -41,8 +41,12 @@ def test_unseen_addresses_are_judged_by_their_likeness(spark):
         return f"https://{words[1]}.example/{'/'.join(words[2 : 3 + number % 4])}"
 
     labelled = [(address(n), (urls.ALLOW, urls.BLOCK)[n % 2]) for n in range(400)] + [(None, None)]
-    model = urls.fit_url_model(local_table(spark, labelled, "url string, verdict string"), max_ngrams=300)
-    pages = local_table(spark, [(n, address(n)) for n in range(400, 600)], "page_id long, url string")
+    model = urls.fit_url_model(
+        local_table(spark, labelled, "url string, verdict string"), max_ngrams=300
+    )
+    pages = local_table(
+        spark, [(n, address(n)) for n in range(400, 600)], "page_id long, url string"
+    )
     rows = urls.judge_urls(pages, [], model).collect()
     assert all(row.verdict == (urls.ALLOW, urls.BLOCK)[row.page_id % 2] for row in rows)
     assert sum(row.block_probability for row in rows) == pytest.approx(100, abs=5)
@@ -60,5 +64,7 @@ def test_without_labels_only_rules_block(spark):
     rules = [urls.Rule(urls.BLOCK, "a.example"), urls.Rule(urls.ALLOW, "example", "/xy")]
     rows = [(None, None), (1, "ftp://a.example/xy"), (1, "ftp://a.example/xy")]
     pages = with_clashes(local_table(spark, rows, "page_id long, url string"))
-    assert [r.verdict for r in urls.judge_urls(pages, rules, model).collect()] == ["allow", "block", "block"]
+    assert [r.verdict for r in urls.judge_urls(pages, rules, model).collect()] == [
+        "allow", "block", "block"
+    ]
     assert urls.judge_urls(pages.limit(0), rules, model).collect() == []
