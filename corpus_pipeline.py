@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group. Wordless texts are one group."""
+    """Keep the smallest id of each SimHash group. Wordless texts are one group."""
     return simhash.drop_near_duplicates(spread(docs, "doc_id"))
 
 
