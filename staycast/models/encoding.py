@@ -40,6 +40,11 @@ class Feature(NamedTuple):
     def is_numeric(self) -> bool:
         return self.category is None
 
+    @property
+    def is_bit(self) -> bool:
+        """Whether the slot is always 0 or 1."""
+        return not self.is_numeric and self.when_missing in (0, 1)
+
     @property
     def raw_name(self) -> str:
         return f"{'numeric' if self.is_numeric else 'categorical'}__{self.name}"

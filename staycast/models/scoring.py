@@ -39,7 +39,9 @@ def score_each(
 
     Every row is scored by every model, or only by the one whose position is in ``chosen_by``.
     """
-    apart = {i: m for i, m in enumerate(models) if isinstance(m.classifier, Constant | StoredForest)}
+    apart = {
+        i: m for i, m in enumerate(models) if isinstance(m.classifier, Constant | StoredForest)
+    }
     together = {index: model for index, model in enumerate(models) if index not in apart}
 
     def outputs_of(index: int) -> DataFrame:

@@ -166,7 +166,7 @@ class StoredForest(Classifier):
 
         def serve(visitors: pa.Table, pieces: pa.Table) -> pa.Table:
             if not len(pieces):
-                return visitors.select(["visitor", "payload"]).rename_columns(["visitor", "sums"])[:0]
+                return pa.table({"visitor": visitors["visitor"], "sums": visitors["payload"]})[:0]
             places, packed = zip(*map(from_payload, visitors["payload"].to_pylist()))
             bins, total = binning.unpack(np.hstack(packed)), 0
             for piece in pieces["piece"].to_pylist():
@@ -182,10 +182,11 @@ class StoredForest(Classifier):
                     rows = from_payload(block["packed"][0].as_py()).shape[1]
                     total = np.zeros((*sums.shape[:-1], rows))
                 total[..., places] += sums
-            return pa.table(finish(from_payload(block["context"][0].as_py()), total * _GRID / trees))
+            context = from_payload(block["context"][0].as_py())
+            return pa.table(finish(context, total * _GRID / trees))
 
-        answers = meetings.applyInArrow(serve, "visitor long, sums binary")
-        return blocks.groupBy("block").cogroup(answers.groupBy("visitor")).applyInArrow(add_up, schema)
+        answers = meetings.applyInArrow(serve, "visitor long, sums binary").groupBy("visitor")
+        return blocks.groupBy("block").cogroup(answers).applyInArrow(add_up, schema)
 
 
 def _visits(blocks: DataFrame, shards_for: Callable[[np.ndarray], Iterator[tuple]]) -> DataFrame:

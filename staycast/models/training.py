@@ -125,5 +125,5 @@ def fit_models(
 
 
 def fit_model(rows: DataFrame, inputs: Sequence[str], learner: Learner, **options) -> Model:
-    """Fit the preprocessing and one classifier on all ``rows``; options as in :func:`fit_models`."""
+    """:func:`fit_models`, with its ``options``, for one learner on all of ``rows``."""
     return fit_models(rows.withColumn(PART, F.lit(0)), inputs, [learner], [[0]], **options)[0][0]

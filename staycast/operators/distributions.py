@@ -55,7 +55,8 @@ def quantile_cuts(df: DataFrame, columns: Sequence[str], parts: int) -> dict[str
             F.expr(f"least({rank} * {parts} div total_n, {parts - 1})")
             for rank in ("running_n", "(running_n - n)")
         )
-        for variable, value in sorted(ranked.where(reached > before).select("variable", "value").collect()):
+        on_a_cut = ranked.where(reached > before).select("variable", "value")
+        for variable, value in sorted(on_a_cut.collect()):
             cuts[columns[variable]].append(value)
     return cuts
 

@@ -58,7 +58,9 @@ def _bin_shares(
         below = sum(((value > cut).cast("int") for cut in cuts[name]), F.lit(0))
         return F.when(value.isNotNull(), below)
 
-    stacked = stack_categories(rows.withColumns({name: bin_of(name) for name in cuts}), columns, keys)
+    stacked = stack_categories(
+        rows.withColumns({name: bin_of(name) for name in cuts}), columns, keys
+    )
     counts = checkpoint(stacked.groupBy(*keys, "variable", "category").count())
     sizes = counts.groupBy(*keys, "variable").agg(F.sum("count").alias("n"))
     share = F.greatest(F.col("count") / F.col("n"), F.lit(SMALLEST_SHARE))

@@ -58,7 +58,7 @@ def running_totals(
     sums = [measure.alias(name) for name, measure in measures.items()]
     way = F.desc if descending else F.asc
     by_value = ranged.groupBy(*keys, "_range", column).agg(*sums)
-    by_range = by_value.groupBy(*keys, "_range").agg(*(F.sum(name).alias(name) for name in measures))
+    by_range = by_value.groupBy(*keys, "_range").agg(*(F.sum(m).alias(m) for m in measures))
     return _sum_across_ranges(by_value, by_range, keys, way("_range"), [way(column)])
 
 

@@ -90,7 +90,8 @@ def meet_shards(
     copies = F.greatest(F.ceil(F.sum(size) / size_per_task), F.lit(1)).alias("copies")
     load = checkpoint(requests.groupBy("shard").agg(copies))
     tasks = 4 * task_count(requests.sparkSession)
-    asked = attach(requests, load, ["shard"]).withColumn("copy", F.pmod(F.xxhash64(sender), "copies"))
+    copy = F.pmod(F.xxhash64(sender), "copies")
+    asked = attach(requests, load, ["shard"]).withColumn("copy", copy)
     served = attach(shards, load, ["shard"]).select(
         F.col("shard").alias("served"),
         F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("served_copy"),

@@ -46,7 +46,9 @@ def fit_calibration(scores: DataFrame) -> DataFrame:
     return local_table(scores.sparkSession, knots, MAPPING_SCHEMA)
 
 
-def apply_calibration(scores: DataFrame, mapping: DataFrame, max_knots: int = MAX_KNOTS) -> DataFrame:
+def apply_calibration(
+    scores: DataFrame, mapping: DataFrame, max_knots: int = MAX_KNOTS
+) -> DataFrame:
     """Add ``calibrated_probability``: linear between the knots, and flat beyond the outer ones.
 
     It is null for an unscored row, and throughout if the mapping is empty. The rows are not

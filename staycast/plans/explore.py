@@ -139,7 +139,9 @@ def explore_and_encode(
     """
     settled = customers.where(~F.col("tenure").eqNullSafe(0))
     cells = checkpoint(churn_cells(settled))
-    vocabulary = cache(lambda: indicators.learn_categories(settled, ONE_HOT_COLUMNS, max_indicators))
+    vocabulary = cache(
+        lambda: indicators.learn_categories(settled, ONE_HOT_COLUMNS, max_indicators)
+    )
     numeric = with_binary_columns(nans_as_nulls(settled.drop("totalcharges")))
     _write_reports(
         customers,

@@ -39,7 +39,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line_text"),
         F.col("_metadata.file_block_start").alias("piece_start"),
     )
-    numbered = map_batches(lines, _number_lines, lines.drop("piece").schema.add("piece_line", "long"))
+    numbered = map_batches(
+        lines, _number_lines, lines.drop("piece").schema.add("piece_line", "long")
+    )
     line_no = F.when(F.col("piece_start") == 0, F.col("piece_line")).alias("line_no")
     return numbered.select("file_name", line_no, "line_text", "piece_start", "piece_line")
 

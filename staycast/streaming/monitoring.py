@@ -109,7 +109,9 @@ def start_daily_quality(
         )
     )
     table = _daily_table(feed.sparkSession, output_dir, keep_versions)
-    writer = daily.writeStream.outputMode("complete").foreachBatch(lambda days, _: table.replace(days))
+    writer = daily.writeStream.outputMode("complete").foreachBatch(
+        lambda days, _: table.replace(days)
+    )
     return start(feed.sparkSession, writer, f"{output_dir}/progress/daily", interval)
 
 

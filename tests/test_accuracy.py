@@ -54,14 +54,18 @@ def short_ensembles(monkeypatch):
     for family in families.SEARCH_GRID:
         settings = {name: own.default for name, own in inspect.signature(family).parameters.items()}
         shorter = {"trees": 10, "rate": 0.3}
-        monkeypatch.setattr(family, "__defaults__", tuple(shorter.get(*own) for own in settings.items()))
+        monkeypatch.setattr(
+            family, "__defaults__", tuple(shorter.get(*own) for own in settings.items())
+        )
 
 
 @pytest.mark.usefixtures("short_ensembles")
 class TestWholeJobs:
     def test_training(self, spark, medium_dir):
         scores = lifecycle.train_final_model(spark, medium_dir).toPandas()
-        assert scores["split"].value_counts().to_dict() == {"fit": 6400, "validation": 1600, "test": 2000}
+        assert scores["split"].value_counts().to_dict() == {
+            "fit": 6400, "validation": 1600, "test": 2000
+        }
         assert (scores["tuning_probability"].notna() == (scores["split"] == "validation")).all()
         assert area_under_curve(scores[scores["split"] == "test"]) >= 0.77
 
@@ -71,7 +75,8 @@ class TestWholeJobs:
         assert row.roc_auc >= 0.77 and row.f2 >= 0.66
 
     def test_provenance(self, spark, small_dir):
-        assert {row[0]: row[1:] for row in audits.audit_model_provenance(spark, small_dir).collect()} == {
+        rows = audits.audit_model_provenance(spark, small_dir).collect()
+        assert {row[0]: row[1:] for row in rows} == {
             "boosted": (True, *[None] * 6),
             "linear": (True, *[None] * 6),
             "trained": (True, 200, 800, 160, "validation", False, False),
@@ -85,7 +90,9 @@ class TestWholeJobs:
         assert shares.filter(regex="^gender_").sum() < 4
 
     def test_selection(self, spark, medium_dir):
-        rows = {row.model_name: row for row in lifecycle.select_best_model(spark, medium_dir).collect()}
+        rows = {
+            row.model_name: row for row in lifecycle.select_best_model(spark, medium_dir).collect()
+        }
         (winner,) = (row for row in rows.values() if row.selected)
         assert sum(row.n_candidates for row in rows.values()) == 21
         assert winner.pr_auc_mean == max(row.pr_auc_mean for row in rows.values())
@@ -111,7 +118,9 @@ class TestWholeJobs:
 
     def test_forest_contributions(self, spark, medium_dir):
         table = explanations.forest_contributions(spark, medium_dir).toPandas()
-        totals = table.groupby("customerid").agg({"contribution": "sum", "churn_probability": "max"})
+        totals = table.groupby("customerid").agg(
+            {"contribution": "sum", "churn_probability": "max"}
+        )
         assert len(totals) == 2500
         assert table["base_value"].unique() == pytest.approx([0.5], abs=1e-9)
         assert (0.5 + totals["contribution"] - totals["churn_probability"]).abs().max() < 1e-9

@@ -96,7 +96,10 @@ EXPECTED = {
     ),
     exploration.box_stats_by_churn: (
         "variable = 'tenure'",
-        [("tenure", "No", 5, 2.0, 3.0, 4.0, 1.0, 4.0), ("tenure", "Yes", 2, 1.5, 2.0, 2.5, 1.0, 3.0)],
+        [
+            ("tenure", "No", 5, 2.0, 3.0, 4.0, 1.0, 4.0),
+            ("tenure", "Yes", 2, 1.5, 2.0, 2.5, 1.0, 3.0),
+        ],
     ),
     exploration.segment_rates: (
         "variable = 'contract'",
@@ -201,7 +204,9 @@ EXPECTED = {
 def write_tables(sample_dir: str, folder: Path, tables: dict[str, list[tuple]]) -> str:
     """The sample's tables, with the given ones replaced and the models' intercepts at zero."""
     contents = {name: pq.read_table(f"{sample_dir}/{name}.parquet") for name in SCHEMAS}
-    records = {"model_metadata": [r | {"intercept": 0} for r in contents["model_metadata"].to_pylist()]}
+    records = {
+        "model_metadata": [r | {"intercept": 0} for r in contents["model_metadata"].to_pylist()]
+    }
     for header, rows in tables.items():
         name, *columns = header.split()
         records[name] = [dict(zip(columns, row, strict=True)) for row in rows]
@@ -223,12 +228,18 @@ def test_query(spark, tiny_dir, query):
 
 
 def test_stream_scores(spark, tiny_dir):
-    expected = [(1, "a", LOW_RISK, 0), (2, "a", LOW_RISK, 0), (4, "b", LOW_RISK, 0), (5, "b", HIGH_RISK, 1)]
-    assert_same_rows(streams.stream_scores(spark, tiny_dir).drop("decision_threshold").collect(), expected)
+    expected = [
+        (1, "a", LOW_RISK, 0), (2, "a", LOW_RISK, 0), (4, "b", LOW_RISK, 0), (5, "b", HIGH_RISK, 1)
+    ]
+    assert_same_rows(
+        streams.stream_scores(spark, tiny_dir).drop("decision_threshold").collect(), expected
+    )
 
 
 def test_every_kind_of_blank_total_is_listed(spark, small_dir, tmp_path):
-    totals = {"empty": "", "space": " ", "spaces": "   ", "tab": "\t", "null": None, "padded": " 5 "}
+    totals = {
+        "empty": "", "space": " ", "spaces": "   ", "tab": "\t", "null": None, "padded": " 5 "
+    }
     rows = [(f"{name} {n}", n, total) for name, total in totals.items() for n in (0, 7)]
     folder = write_tables(small_dir, tmp_path, {"subscribers customerid tenure totalcharges": rows})
     listed = {row.customerid for row in intake.blank_total_customers(spark, folder).collect()}

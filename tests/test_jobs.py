@@ -133,9 +133,12 @@ def test_training_saves_the_cutoff_with_the_best_validation_f2(trained):
 def test_provenance_reports_what_a_run_really_did(spark, trained, medium_dir, tmp_path):
     run, (_, honest, _), _ = trained
     peeking, report = str(tmp_path / "model"), tmp_path / "report"
-    train.fit_and_save(run.data, Candidate(families.gaussian_nb), peeking, f"{tmp_path}/metadata", "test")
+    train.fit_and_save(
+        run.data, Candidate(families.gaussian_nb), peeking, f"{tmp_path}/metadata", "test"
+    )
     exported = read_model_tables(spark, medium_dir)["linear"].model
-    assert [audit_provenance(spark, own, str(report)).first() for own in (honest, peeking, exported)] == [
+    found = [audit_provenance(spark, m, str(report)).first() for m in (honest, peeking, exported)]
+    assert found == [
         (True, 2000, 8000, 1600, "validation", False, False),
         (True, 2000, 8000, 2000, "test", False, True),
         (True, None, None, None, None, None, None),
@@ -200,7 +203,7 @@ def test_selection_finishes_the_winner(spark, small_dir, tmp_path):
     audit, report = read_json(tmp_path / "audit"), read_json(tmp_path / "test_metrics")
     assert winner.test_roc_auc == report["test_roc_auc"] == pytest.approx(measured)
     assert (audit["id_overlap"], audit["test_metrics"]["f2"]) == (0, winner.test_f2)
-    assert (audit["preprocessing_inside_pipeline"], audit["threshold_selected_on_test"]) == (True, False)
+    assert audit["preprocessing_inside_pipeline"] and audit["threshold_selected_on_test"] is False
     assert read_json(tmp_path / "metadata")["decision_threshold"] == winner.decision_threshold
 
 

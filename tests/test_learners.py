@@ -230,9 +230,9 @@ def test_every_boosted_split_is_the_best_under_the_current_gradients(
         drawn = boosting.drawn_slots(learner, number, len(matrix))
         tests = candidate_tests[[drawn[slot] for slot, _ in candidate_cuts]]
         sides = inside[:, None] & tests, inside[:, None] & ~tests, inside[:, None]
+        gradients, curvatures = weights * (LABELS - p), weights * p * (1 - p)
         above, below, whole = (
-            (rows @ (weights * (LABELS - p))) ** 2 / (rows @ (weights * p * (1 - p)) + learner.l2 + 1e-30)
-            for rows in sides
+            (rows @ gradients) ** 2 / (rows @ curvatures + learner.l2 + 1e-30) for rows in sides
         )
         large_enough = np.minimum(*(rows.sum(axis=2) for rows in sides[:2])) >= learner.min_leaf
         gains, is_split = np.where(large_enough, above + below - whole, 0), tree["slot"] >= 0
@@ -241,7 +241,9 @@ def test_every_boosted_split_is_the_best_under_the_current_gradients(
         levels = np.array([len(path_to(tree, node)) - 1 for node in range(len(tree))])
         if learner.symmetric:
             for level in (levels == level for level in range(learner.depth)):
-                assert achieved[level].sum() == pytest.approx(gains[level].sum(axis=0).max(), rel=1e-5)
+                assert achieved[level].sum() == pytest.approx(
+                    gains[level].sum(axis=0).max(), rel=1e-5
+                )
         else:
             assert achieved[is_split] == pytest.approx(gains.max(axis=1)[is_split], rel=1e-5)
         if learner.max_leaves:

@@ -64,7 +64,8 @@ def test_monthly_report(spark, awkward_dir):
     saved = read_model_tables(spark, awkward_dir)["boosted"]
 
     def scored(table: str) -> pd.DataFrame:
-        (batch,) = build_features(read_table(spark, awkward_dir, table)).toArrow().combine_chunks().to_batches()
+        rows = build_features(read_table(spark, awkward_dir, table)).toArrow()
+        (batch,) = rows.combine_chunks().to_batches()
         log_odds = saved.model.classifier.output(saved.model.encoding.matrix(batch))
         return batch.to_pandas().assign(churn_probability=1 / (1 + np.exp(-log_odds)))
 
