@@ -1,10 +1,13 @@
 """The corpus tables, samples to train on, and ways to apply decisions to documents."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.operators.ordering import sample_rows
 from staycast.operators.sizing import attach, spread
+from staycast.session import checkpoint
 from staycast.sources.tables import table_path
 
 ID_COLUMNS = {
@@ -48,13 +51,27 @@ def labelled_sample(
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         .select("doc_id", "label")
     )
-    drawn = F.broadcast(sample_rows(known, "doc_id", size, seed))
+    drawn = F.broadcast(checkpoint(sample_rows(known, "doc_id", size, seed)))
     texts = docs.select("doc_id", "text").join(drawn, "doc_id")
     parallelism = docs.sparkSession.sparkContext.defaultParallelism
     once = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     return once.repartition(parallelism, "doc_id")
 
 
+def commonest(counted: DataFrame, limit: int) -> DataFrame:
+    """The rows with the highest ``count``, at most ``limit`` of them, without sorting any.
+
+    A histogram of the counts' logarithms gives the lowest count that may stay, so rows of about
+    equal count stay or go together. ``counted`` is read twice.
+    """
+    size = F.floor(8 * F.log2("count"))
+    rows, smallest = 0, math.inf
+    for own, number in sorted(counted.groupBy(size).count().collect(), reverse=True):
+        rows += number
+        smallest = own if rows <= limit else smallest
+    return counted.where(size >= smallest)
+
+
 def document_key() -> list[Column]:
     """Two columns, never null, that are equal only for rows with the same id and text."""
     return [

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from staycast.llm import bloom, runs
 from staycast.llm.bloom import Levels
+from staycast.llm.corpus import commonest
 from staycast.llm.ngrams import Tokens
 from staycast.llm.words import text_chunks
 from staycast.session import map_batches, run_together
@@ -138,13 +139,13 @@ def score_texts(
 
     ``score`` is the model's log10 probability of the text. ``base_score`` is that of the unigram
     distribution on exact counts, and ``n_known`` counts the tokens seen in training. The counts of
-    the ``common_tokens`` are broadcast and all others joined, so the join has no hot key.
+    at most ``common_tokens`` are broadcast and the rarer ones joined, so the join has no hot key.
 
     A null text is an empty one: just its end. Null ids and repeated rows pass through. A model
     that saw no text knows only the unknown token, and gives every text a score of 0.
     """
     rows, smoothing = docs.select(F.col("doc_id").cast("long"), "text"), model.smoothing
-    common = model.vocabulary.orderBy(F.desc("count"), "token").limit(common_tokens).toArrow()
+    common = commonest(model.vocabulary, common_tokens).toArrow()
     common = [column.to_numpy() for column in common.sort_by("token").columns]
     common = docs.sparkSession.sparkContext.broadcast(common)
 

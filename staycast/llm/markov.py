@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.llm import runs
+from staycast.llm.corpus import commonest
 from staycast.llm.words import text_bytes, text_chunks
-from staycast.session import map_batches
+from staycast.session import checkpoint, map_batches
 
 MAX_ORDER = 6
 # Two bytes that UTF-8 never uses mark the ends of a string.
@@ -44,7 +45,7 @@ def fit_markov(texts: DataFrame, order: int, min_context: int, max_ngrams: int)
     """Count the n-grams of every ``text``, with contexts of up to ``order`` bytes.
 
     A context is used if it occurs ``min_context`` times, so the order varies with the evidence.
-    The model holds the ``max_ngrams`` commonest n-grams, 32 bytes each at most; the probability of
+    The model holds the commonest n-grams, at most ``max_ngrams`` of 32 bytes; the probability of
     the others passes to the shorter context, so every distribution still sums to one.
     """
     if not 0 <= order <= MAX_ORDER:
@@ -58,7 +59,7 @@ def fit_markov(texts: DataFrame, order: int, min_context: int, max_ngrams: int)
 
     # A context has at most 256 followers.
     followers = Window.partitionBy(F.shiftright("ngram", 8))
-    table = (
+    counted = checkpoint(
         map_batches(texts.select("text"), count, "ngram long, count long")
         .groupBy("ngram")
         .agg(F.sum("count").alias("count"))
@@ -66,12 +67,9 @@ def fit_markov(texts: DataFrame, order: int, min_context: int, max_ngrams: int)
             {"total": F.sum("count").over(followers), "kinds": F.count("*").over(followers)}
         )
         .where(F.col("total") >= min_context)
-        .orderBy(F.desc("count"), "ngram")
-        .limit(max_ngrams)
-        .select("ngram", (F.col("count") / (F.col("total") + F.col("kinds"))).alias("share"))
-        .toArrow()
-        .sort_by("ngram")
     )
+    share = (F.col("count") / (F.col("total") + F.col("kinds"))).alias("share")
+    table = commonest(counted, max_ngrams).select("ngram", share).toArrow().sort_by("ngram")
     ngrams, share = table["ngram"].to_numpy(), table["share"].to_numpy()
     contexts, sizes = np.unique(ngrams >> 8, return_counts=True)
     return MarkovModel(order, ngrams, share, contexts, 1 - runs.sums(share, sizes))

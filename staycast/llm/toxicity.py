@@ -82,7 +82,7 @@ def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
         # Each distinct span of a chunk is scored once, so larger chunks save work.
         return pa.concat_arrays([judge(chunk) for chunk in in_chunks(texts, 3 * CHUNK_BYTES)])
 
-    return verdict(docs["text"])
+    return verdict(F.make_valid_utf8(docs["text"]))
 
 
 def _pooled(margins: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -103,7 +103,8 @@ def fit_toxicity(
     Null labels are ignored. Without words of both classes, every text gets the same score: the
     smoothed share of toxic examples, or nearly 0 if there are none.
     """
-    labelled = labelled.select(F.col("label").cast("int"), "text").where("label IN (0, 1)")
+    text = F.make_valid_utf8("text").alias("text")
+    labelled = labelled.select(F.col("label").cast("int"), text).where("label IN (0, 1)")
     bags = map_batches(labelled, _bags, "label int, spans array<string>")
     bags = checkpoint(bags.withColumn("bag", F.monotonically_increasing_id()))
     occurrences = bags.select("bag", "label", F.explode("spans").alias("span")).where("span != ''")
