@@ -31,10 +31,10 @@ URL_RULES = (
 
 
 def language_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
-    """A classifier of the weighted languages, from the documents that ``labels`` has reviewed."""
+    """A classifier of the weighted languages, from the documents that ``labels`` covers."""
     docs = read_table(spark, data_dir, "documents")
-    reviewed = read_table(spark, data_dir, "labels").select("doc_id")
-    languages = docs.select("doc_id", "lang").join(reviewed, "doc_id", "left_semi")
+    covered = read_table(spark, data_dir, "labels").select("doc_id")
+    languages = docs.select("doc_id", "lang").join(covered, "doc_id", "left_semi")
     labelled = labelled_sample(docs, languages, "lang", LANGUAGE_SAMPLE)
     return fit_domain_classifier(labelled, list(LANGUAGE_WEIGHTS))
 

@@ -73,8 +73,8 @@ def test_query_meets_the_language_weights(spark, odd_corpus):
     assert list(tokens / rates["n_tokens"].sum()) == pytest.approx(
         list(recipe.LANGUAGE_WEIGHTS.values()), abs=2e-3
     )
-    reviewed = {row["doc_id"] for row in rows_of(odd_corpus, "labels")}
+    covered = {row["doc_id"] for row in rows_of(odd_corpus, "labels")}
     docs, likeliest = rows_of(odd_corpus, "documents"), rates.filter(like="p_").idxmax(axis=1)
     assert all(rates["n_tokens"][doc["doc_id"]] == len(words_of(doc["text"])) for doc in docs)
-    unseen = [doc for doc in docs if doc["lang"] and doc["doc_id"] not in reviewed]
+    unseen = [doc for doc in docs if doc["lang"] and doc["doc_id"] not in covered]
     assert np.mean([likeliest[doc["doc_id"]] == f"p_{doc['lang']}" for doc in unseen]) > 0.95
