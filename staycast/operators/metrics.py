@@ -126,8 +126,8 @@ def score_metrics(
     """Exact average precision and ROC-AUC per group, along with all the decision metrics.
 
     ``pr_auc`` is a sum over distinct scores without interpolation, and 0 without positives.
-    ``roc_auc`` counts ties as half, and is null unless both classes occur. ``df`` is read several
-    times, so store scores that are expensive to compute. ``cuts`` are as in ``running_totals``.
+    ``roc_auc`` counts ties as half, and is null unless both classes occur. ``cuts`` are as in
+    ``running_totals``; without them ``df`` is also counted and sampled, so store costly scores.
     """
     flagged = reaches_threshold(score) if flagged is None else flagged
     positive = F.col(label).eqNullSafe(1)

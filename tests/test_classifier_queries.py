@@ -3,29 +3,35 @@
 import pytest
 
 from staycast.queries import audits, classifiers, explanations, preparation
+from staycast.session import run_together
 from tests.synthetic import roc_auc
 
+QUERIES = [
+    classifiers.logistic_regression,
+    classifiers.decision_tree,
+    classifiers.random_forest,
+    classifiers.extra_trees,
+    classifiers.gradient_boosting,
+    classifiers.ada_boost,
+    classifiers.leafwise_boosting,
+    classifiers.balanced_boosting,
+]
+
 
 @pytest.fixture(scope="module")
 def holdout_profiles(spark, awkward_dir):
     return audits.profile_fingerprints(spark, awkward_dir).where("split = 'test'").toPandas()
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        classifiers.logistic_regression,
-        classifiers.decision_tree,
-        classifiers.random_forest,
-        classifiers.extra_trees,
-        classifiers.gradient_boosting,
-        classifiers.ada_boost,
-        classifiers.leafwise_boosting,
-        classifiers.balanced_boosting,
-    ],
-)
-def test_holdout_scores(spark, awkward_dir, holdout_profiles, query):
-    scores = query(spark, awkward_dir).toPandas().merge(holdout_profiles, validate="one_to_one")
+@pytest.fixture(scope="module")
+def results(spark, awkward_dir):
+    steps = [lambda query=query: query(spark, awkward_dir).toPandas() for query in QUERIES]
+    return dict(zip(QUERIES, run_together(spark, steps)))
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_holdout_scores(results, holdout_profiles, query):
+    scores = results[query].merge(holdout_profiles, validate="one_to_one")
     probability = scores["churn_probability"]
     assert len(scores) == len(holdout_profiles)
     assert probability.between(0, 1).all()

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from staycast.operators.evaluation import fold_metrics
 from staycast.queries import (
     audits,
     classifiers,
@@ -15,6 +16,7 @@ from staycast.queries import (
     profiling,
     scoring,
 )
+from staycast.sources.tables import read_table
 
 
 def plan_of(query, spark, data_dir) -> str:
@@ -63,6 +65,13 @@ def test_running_totals_over_scores_are_divided_by_range(spark, small_dir):
     assert windows and all("_range" in window for window in windows)
 
 
+def test_fold_metrics_with_given_cuts_read_the_scores_once(spark, small_dir):
+    metrics = fold_metrics(read_table(spark, small_dir, "fold_scores"), cuts=[0.5])
+    metrics.collect()
+    executed = plan_of(lambda *_: metrics, spark, small_dir).split("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 1
+
+
 def test_top_rows_are_cut_before_the_shuffle_and_scans_are_narrow(spark, small_dir):
     plan = plan_of(scoring.top_risk_customers, spark, small_dir)
     assert re.search(r"row_number\(\), 20, Partial", plan)
