@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staycast.operators.sizing import spread
 from staycast.session import checkpoint, map_batches
@@ -26,7 +27,8 @@ Block = dict[str, np.ndarray]
 BlockSums = Callable[[int, Block], Iterable[tuple[int, np.ndarray]]]
 
 BLOCK_SCHEMA = "training_set long, payload binary"
-_SUMS_SCHEMA = "key long, lane long, payload binary"
+# Not given as text, which Spark would parse anew for each of hundreds of passes.
+_SUMS_SCHEMA = StructType().add("key", "long").add("lane", "long").add("payload", "binary")
 
 
 def to_payload(arrays: object) -> bytes:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.statistics import chi_square_tail, continuity_corrected
 from staycast.operators.reshape import count_categories
-from staycast.operators.sizing import task_count
+from staycast.operators.sizing import attach, task_count
 
 ALPHA = 0.05
 CATEGORY = ["variable", "category"]
@@ -35,7 +35,7 @@ def crosstab(cells: DataFrame) -> DataFrame:
     )
     n = F.coalesce("n", F.lit(0))
     return (
-        categories.join(outcomes, "variable")
+        attach(categories, outcomes, ["variable"])
         .join(cells, [*CATEGORY, "outcome"], "left")
         .select(
             *CATEGORY,

@@ -62,7 +62,7 @@ def attach(
     how: str = "inner",
     max_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key, however skewed the keys are.
+    """Join ``rows`` to a table with few rows per key, however skewed the keys are.
 
     The lookup is measured, and broadcast if it is small. Otherwise every row gets a salt from its
     values, and a lookup row is copied once per salt that occurs with its key: a hot key is shared
