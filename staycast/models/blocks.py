@@ -136,16 +136,18 @@ def store_blocks(
     """The blocks that ``encode`` makes of the rows' batches.
 
     With fewer than ``task_rows`` rows, a task costs more to start than to run. A small table is
-    therefore first dealt out by its ``_key`` into pieces of about that size.
+    therefore first dealt out by its ``_key`` into pieces of about that size. Training sets get
+    tasks of their own, as long as these hold a quarter of that.
     """
     lanes = max(2, math.ceil(max(rows_per_set) / task_rows))
     if lanes >= rows.sparkSession.sparkContext.defaultParallelism:
         return Blocks(map_batches(spread(rows, "_key"), encode, BLOCK_SCHEMA))
     blocks = map_batches(rows.repartition(lanes, "_key"), encode, BLOCK_SCHEMA)
     if len(rows_per_set) > 1:
+        worthwhile = max(lanes, math.ceil(4 * sum(rows_per_set) / task_rows))
         target = F.col("training_set").cast("int") * lanes + F.spark_partition_id()
-        blocks = blocks.withColumn("target", target)
-        blocks = blocks.repartitionById(len(rows_per_set) * lanes, "target").drop("target")
+        tasks = min(len(rows_per_set) * lanes, worthwhile)
+        blocks = blocks.withColumn("target", target).repartitionById(tasks, "target").drop("target")
     return Blocks(blocks)
 
 
