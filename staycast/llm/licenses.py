@@ -119,9 +119,9 @@ def _joined(lines: Column) -> Column:
 
 def _digest(unit: Column) -> Column:
     """The SHA-256 of canonical words, with spellings unified and the spaces removed."""
-    padded = respelt = F.concat(F.lit(" "), unit, F.lit(" "))
-    for variant, usual in EQUIVALENT_SPELLINGS.items():
-        respelt = F.replace(respelt, F.lit(f" {variant}"), F.lit(f" {usual}"))
+    padded = F.concat(F.lit(" "), unit, F.lit(" "))
+    pairs = F.lit([[f" {variant}", f" {usual}"] for variant, usual in EQUIVALENT_SPELLINGS.items()])
+    respelt = F.aggregate(pairs, padded, lambda text, pair: F.replace(text, pair[0], pair[1]))
     # One search spares most texts all the replacements.
     has_variant = padded.rlike(f" (?:{'|'.join(map(re.escape, EQUIVALENT_SPELLINGS))})")
     words = F.when(has_variant, respelt).when(unit != "", unit)
