@@ -100,6 +100,13 @@ def test_exploration_delivers_its_reports_and_a_numeric_table(spark, small_dir,
     assert encoded.filter(like="_").to_numpy().sum() == sparse["indicators"].map(len).sum()
 
 
+def test_a_column_too_wide_to_encode_costs_no_other_report(spark, small_dir, tmp_path):
+    customers = read_table(spark, small_dir, "subscribers")
+    with pytest.raises(ValueError, match="too many categories"):
+        explore.explore_and_encode(customers, str(tmp_path), max_indicators=5)
+    assert len(list(tmp_path.glob("*/_SUCCESS"))) == 12
+
+
 @pytest.fixture(scope="module")
 def trained(spark, medium_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("trained")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 
-from staycast.models import summary
+from staycast.models.encoding import MAX_FEATURES
 from staycast.models.imputation import learn_fill_values
 from staycast.models.stages import FeatureBuilder, Preprocessor
 from staycast.models.store import load_encoding, save_encoding
@@ -69,9 +69,8 @@ def test_each_training_set_gets_its_own_exact_figures(spark, monkeypatch, subcel
             assert result.class_variances[1, slot] == pytest.approx(leavers.var())
 
 
-def test_an_unbounded_vocabulary_can_be_imputed_but_not_encoded(spark, monkeypatch):
-    monkeypatch.setattr(summary, "MAX_FEATURES", 10)
-    notes = spark.range(100).selectExpr("string(id) AS note", "double(null) AS empty")
+def test_an_unbounded_vocabulary_can_be_imputed_but_not_encoded(spark):
+    notes = spark.range(MAX_FEATURES + 1).selectExpr("string(id) AS note", "double(null) AS empty")
     assert learn_fill_values(notes, notes.columns) == {"note": "0", "empty": None}
     with pytest.raises(ValueError, match="too many categories"):
         fit_encoding(notes, ["note"])
