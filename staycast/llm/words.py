@@ -19,6 +19,8 @@ def in_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Arra
     cuts = [0, *(np.flatnonzero(np.diff(run)) + 1), len(texts)]
     for start, end in zip(cuts, cuts[1:]):
         yield texts[start:end]
+    # Workers outlive their tasks, and Arrow would keep its peak memory for as long.
+    pa.default_memory_pool().release_unused()
 
 
 def text_chunks(
