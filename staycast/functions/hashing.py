@@ -4,7 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    FloatType,
+    MapType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from staycast.functions import ColumnOrName
 from staycast.functions.numbers import nan_to_null
@@ -15,6 +24,19 @@ def shuffle_key(purpose: str, seed: int, *columns: ColumnOrName) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *columns)
 
 
+def row_hash(schema: StructType) -> Column:
+    """A 64-bit hash of all columns, or of their text if they hold a map or a variant."""
+    return F.xxhash64("*" if _is_hashable(schema) else F.struct("*").cast("string"))
+
+
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
+
+
 def row_fingerprint(fields: Sequence[StructField]) -> Column:
     """A 128-bit hash of the fields' values, as 32 hex digits.
 

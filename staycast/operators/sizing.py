@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from staycast.functions.hashing import row_hash
 from staycast.session import checkpoint, hadoop_path
 
 BROADCAST_BYTES = 32 << 20
@@ -73,7 +74,7 @@ def attach(
     if (size or 0) <= max_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
     salts = 4 * task_count(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(salts)))
+    salted = rows.withColumn("_salt", F.pmod(row_hash(rows.schema), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(lookup.hint("merge"), list(keys))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

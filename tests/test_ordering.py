@@ -61,6 +61,17 @@ def test_attach_with_a_hot_key(spark, max_bytes):
     assert_same_rows(unmatched.collect(), [(i, key) for i, key in rows if key not in lookup])
 
 
+@pytest.mark.parametrize(
+    "extra", ["map('n', id)", "struct(array(map('n', id)))", "parse_json(string(id))"]
+)
+def test_salted_attach_carries_columns_that_cannot_be_hashed(spark, extra):
+    rows = spark.range(6).selectExpr("id", "id % 2 AS key", f"{extra} AS extra")
+    lookup = local_table(spark, [(0, 10), (1, 11)], "key long, value long")
+    joined = attach(rows, lookup, ["key"], max_bytes=0)
+    expected = rows.selectExpr("id", "key + 10", "string(extra)").collect()
+    assert_same_rows(joined.selectExpr("id", "value", "string(extra)").collect(), expected)
+
+
 def test_collect_bounded_fails_instead_of_truncating(spark):
     assert collect_bounded(spark.range(10), 10, "rows").num_rows == 10
     with pytest.raises(ValueError, match="too many rows"):
