@@ -2,6 +2,9 @@
 
 A vector lives in its nearest cell and visits the next nearest ones. A pair is found when either
 visits the other's cell. Pairs never leave a tile: it returns a count per vector and a few stars.
+
+Visits are made with a code of one byte per component. Codes rule out pairs that are too far apart
+even with the worst rounding, and a whole vector travels only to tiles where it may still link.
 """
 
 import numpy as np
@@ -11,12 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.llm.components import stars
+from staycast.llm.words import byte_strings, text_bytes
 from staycast.operators.sizing import attach
 from staycast.session import ship_package
 
 NO_BALL = -1
 TILE_SIDE = 4_000
 FINDING_SCHEMA = "node long, links long, root long"
+_TILE = ["cell", "residents", "visitors"]
 _VISITORS_AT_ONCE = 250
 
 
@@ -27,14 +32,65 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def link_within_cells(placed: DataFrame, threshold: float, tile_side: int = TILE_SIDE) -> DataFrame:
+def byte_codes(rows: np.ndarray) -> pa.Array:
+    """Each non-zero row scaled to a largest magnitude of 127, and rounded to signed bytes."""
+    codes = np.rint(127 * rows / np.abs(rows).max(axis=1, keepdims=True)).astype(np.int8)
+    return byte_strings(codes.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
+
+
+def link_within_cells(
+    placed: DataFrame, nodes: DataFrame, threshold: float, tile_side: int = TILE_SIDE
+) -> DataFrame:
     """Verify the pairs that meet in a cell, except those within one ``ball``.
 
-    ``placed`` has a unique ``node``, its ``vector``, its ``weight`` in rows, its ``ball`` and its
-    ``cells``, nearest first. Each result row either adds ``links`` (the weight of linked nodes) to
-    a node, or connects it to a ``root``.
+    Both tables have one row per ``node``. ``placed`` has its ``code``, its ``ball`` and its
+    ``cells``, nearest first; ``nodes`` has its ``vector`` and its ``weight`` in rows. Each result
+    row either adds ``links`` (the weight of linked nodes) to a node, or connects it to a ``root``.
     """
     ship_package(placed.sparkSession)
+
+    def screen(tile: pa.Table) -> pa.Table:
+        ids, is_resident = tile["node"].to_numpy(), tile["is_resident"].to_numpy()
+        possible = may_link(tile["code"].combine_chunks(), ids, is_resident, threshold)
+        return tile.drop_columns("code").filter(possible)
+
+    def verify(tile: pa.Table) -> pa.Table:
+        residents = tile.filter(tile["is_resident"])
+        return _verify(residents, tile.filter(pc.invert(tile["is_resident"])), threshold)
+
+    seats = _seats(placed, tile_side)
+    candidates = seats.groupBy(*_TILE).applyInArrow(screen, seats.drop("code").schema)
+    tiles = attach(nodes.select("node", "weight", "vector"), candidates, ["node"])
+    return tiles.groupBy(*_TILE).applyInArrow(verify, FINDING_SCHEMA)
+
+
+def may_link(
+    codes: pa.Array, nodes: np.ndarray, is_resident: np.ndarray, threshold: float
+) -> np.ndarray:
+    """Which seats of a tile could link with another node on the other side. No link is missed.
+
+    Rounding moves each component by at most a half, which bounds the angle between a vector and
+    its code. The linking angle is widened by that bound for both ends of a pair.
+    """
+    rows = text_bytes(codes)[0].view(np.int8).reshape(len(codes), -1).astype(np.float64)
+    norms = np.linalg.norm(rows, axis=1)
+    rows /= norms[:, None]
+    error = np.arcsin(np.minimum(np.sqrt(rows.shape[1]) / 2 / norms, 1))
+    hosts, guests = np.flatnonzero(is_resident), np.flatnonzero(~is_resident)
+    angle = np.arccos(threshold) + error + error[hosts].max(initial=0)
+    lowest = np.cos(np.minimum(angle, np.pi)) - 1e-9
+    host_rows, possible = rows[hosts], np.zeros(len(rows), bool)
+    for start in range(0, len(guests), _VISITORS_AT_ONCE):
+        some = guests[start : start + _VISITORS_AT_ONCE]
+        close = rows[some] @ host_rows.T >= lowest[some, None]
+        close &= nodes[some, None] != nodes[hosts]
+        possible[some] = close.any(axis=1)
+        possible[hosts] |= close.any(axis=0)
+    return possible
+
+
+def _seats(placed: DataFrame, tile_side: int) -> DataFrame:
+    """A row for each node and tile in which it is a resident, or a visitor."""
     visits = placed.select("*", F.posexplode("cells").alias("rank", "cell"))
     at_home = F.col("rank") == 0
     seated = attach(visits, _tiling(visits, tile_side), ["cell", "ball"])
@@ -49,18 +105,12 @@ def link_within_cells(placed: DataFrame, threshold: float, tile_side: int = TILE
             sides[1].alias("visitors"),
             F.lit(resident).alias("is_resident"),
             "node",
-            "weight",
-            "vector",
+            "code",
             (F.col("cells") if resident else F.slice("cells", 1, 1)).alias("cells"),
         )
 
-    def verify(tile: pa.Table) -> pa.Table:
-        residents = tile.filter(tile["is_resident"])
-        return _verify(residents, tile.filter(pc.invert(tile["is_resident"])), threshold)
-
     residents = seats(True, "resident_blocks", "visited_by")
-    tiles = residents.unionByName(seats(False, "visitor_blocks", "visits"))
-    return tiles.groupBy("cell", "residents", "visitors").applyInArrow(verify, FINDING_SCHEMA)
+    return residents.unionByName(seats(False, "visitor_blocks", "visits"))
 
 
 def _tiling(visits: DataFrame, tile_side: int) -> DataFrame:

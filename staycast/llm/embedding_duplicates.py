@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from staycast.functions.hashing import row_fingerprint
 from staycast.llm import runs
-from staycast.llm.cell_join import FINDING_SCHEMA, NO_BALL, TILE_SIDE, link_within_cells, unit_rows
+from staycast.llm.cell_join import (
+    FINDING_SCHEMA,
+    NO_BALL,
+    TILE_SIDE,
+    byte_codes,
+    link_within_cells,
+    unit_rows,
+)
 from staycast.llm.components import connected_components
 from staycast.llm.multi_index import MultiIndex, turned_by
 from staycast.operators.ordering import sample_rows
@@ -113,31 +120,32 @@ def _search(nodes: DataFrame, count: int, threshold: float, settings: IndexSetti
     depth = index.depth_for_recall(few, turned_by(few, threshold, random), settings.target_recall)
 
     place = _placement(nodes, index, depth, _ball_centres(few, threshold), threshold)
-    placed = nodes.select("node", "weight", "vector", place.alias("place"))
-    placed = stage_table(placed.select("node", "weight", "vector", "place.*"), "placed-vectors")
+    placed = nodes.select("node", "weight", place.alias("place"))
+    placed = stage_table(placed.select("node", "weight", "place.*"), "placed-vectors")
     # One row per ball, and there are fewer balls than calibration vectors.
     balls = placed.where(F.col("ball") != NO_BALL).groupBy("ball")
     balls = F.broadcast(balls.agg(F.sum("weight").alias("total"), F.min("node").alias("root")))
     in_balls = placed.join(balls, "ball").select(
         "node", (F.col("total") - F.col("weight")).alias("links"), "root"
     )
-    return link_within_cells(placed, threshold, settings.tile_side).unionByName(in_balls)
+    return link_within_cells(placed, nodes, threshold, settings.tile_side).unionByName(in_balls)
 
 
 def _placement(
     nodes: DataFrame, index: MultiIndex, depth: int, centres: np.ndarray, threshold: float
 ) -> Column:
-    """The ``cells`` that a vector visits and the ``ball`` that it lies in."""
+    """The ``cells`` that a vector visits, the ``ball`` that it lies in, and its ``code``."""
     ship_package(nodes.sparkSession)
     fitted = nodes.sparkSession.sparkContext.broadcast((index, centres))
 
-    @F.arrow_udf("struct<cells: array<long>, ball: long>")
+    @F.arrow_udf("struct<cells: array<long>, ball: long, code: binary>")
     def place(vectors: pa.Array) -> pa.Array:
         (grid, balls), rows = fitted.value, unit_rows(vectors)
         cells = runs.to_lists(grid.nearest_cells(rows, depth).ravel(), np.full(len(rows), depth))
         rim = np.full(len(rows), _ball_cosine(threshold))
         ball = np.column_stack([rim, rows @ balls.T]).argmax(axis=1) + NO_BALL
-        return pa.StructArray.from_arrays([cells, ball], ["cells", "ball"])
+        placement = {"cells": cells, "ball": ball, "code": byte_codes(rows)}
+        return pa.record_batch(placement).to_struct_array()
 
     return place("vector")
 

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from staycast.llm import queries
+from staycast.llm.cell_join import byte_codes, may_link
 from staycast.llm.embedding_duplicates import IndexSettings, embedding_groups, measure_recall
-from staycast.llm.multi_index import MultiIndex
+from staycast.llm.multi_index import MultiIndex, turned_by
 from staycast.operators.sizing import local_table
 from tests.llm.samples import rows_of, smallest_reachable, with_clashes
 
@@ -29,6 +30,27 @@ def test_traversal_visits_cells_in_order_of_distance():
     assert (index.nearest_cells(vectors, 25) == expected).all()
 
 
+@pytest.mark.parametrize("length", [2, 7, 64, 1_024])
+@pytest.mark.parametrize("threshold", [0.5, 0.9, 0.9999])
+def test_codes_never_rule_out_a_pair_at_the_threshold(length, threshold):
+    random = np.random.default_rng(length)
+    # Heavy tails leave most components only a few of the 255 steps.
+    vectors = unit(random.standard_t(1.5, size=(300, length)))
+    for pair in zip(vectors, turned_by(vectors, threshold, random)):
+        codes = byte_codes(np.array(pair))
+        assert may_link(codes, np.arange(2), np.array([True, False]), threshold).all()
+
+
+def test_codes_rule_out_strangers_and_a_visit_to_oneself():
+    vectors = unit(np.random.default_rng(3).normal(size=(400, 64)))
+    vectors[399] = vectors[0] + 0.01
+    codes, nodes = byte_codes(np.vstack([vectors, vectors])), np.tile(np.arange(400), 2)
+    possible = may_link(codes, nodes, np.repeat([True, False], 400), 0.9)
+    assert nodes[possible].tolist() == [0, 399, 0, 399]
+    for one_side in (True, False):
+        assert not may_link(codes, nodes, np.full(800, one_side), 0.9).any()
+
+
 def test_crowds_across_tiles_are_counted_exactly(spark):
     random = np.random.default_rng(1)
     centres = unit(random.normal(size=(3, 16)))
