@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycast.functions.hashing import row_hash
 from staycast.llm import runs
 from staycast.llm.cutting_stock import Configuration, plan_bins
 from staycast.llm.tokens import ID_TYPE, TextEncoder
@@ -94,7 +95,8 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> Da
         sequence = first_sequence[seat] + rank - first_rank[seat]
         return pa.record_batch({"sequence_id": sequence, "offset": offset[seat]}).to_struct_array()
 
-    rows = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("*").alias("identity"))
+    identity = row_hash(pieces.schema).alias("identity")
+    rows = pieces.select(F.struct("*").alias("row"), "length", identity)
     ranked = shuffled_positions(rows, ["length"], "identity", seed=0)
     seated = ranked.select("row", seat_of("length", "position").alias("seat"))
     return seated.select("row.*", "seat.*")

@@ -91,3 +91,11 @@ def test_sequences_hold_the_documents(spark, tokenizer_file):
         3: empty,
         None: sorted(short),
     }
+
+
+def test_a_map_column_travels_with_its_piece(spark):
+    columns = "id AS doc_id", "0 AS piece", "4L AS length", "map('id', id) AS metadata"
+    packed = packing.pack_pieces(spark.range(6).selectExpr(*columns), sequence_length=8).collect()
+    assert all(row.metadata == {"id": row.doc_id} for row in packed)
+    seats = sorted((row.sequence_id, row.offset) for row in packed)
+    assert seats == [(sequence, offset) for sequence in range(3) for offset in (0, 4)]
