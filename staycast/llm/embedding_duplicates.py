@@ -25,7 +25,7 @@ from staycast.llm.cell_join import (
     unit_rows,
 )
 from staycast.llm.components import connected_components
-from staycast.llm.multi_index import MultiIndex, turned_by
+from staycast.llm.multi_index import MultiIndex
 from staycast.operators.ordering import sample_rows
 from staycast.operators.sizing import attach, collect_bounded, local_table
 from staycast.session import ship_package
@@ -117,7 +117,7 @@ def _search(nodes: DataFrame, count: int, threshold: float, settings: IndexSetti
     sample = unit_rows(sample.sort_by("digest")["vector"])
     index = MultiIndex.fit(sample, max(8, math.isqrt(count // settings.cell_size)), random)
     few = sample[:_CALIBRATION_VECTORS]
-    depth = index.depth_for_recall(few, turned_by(few, threshold, random), settings.target_recall)
+    depth = index.calibrate_depth(few, threshold, settings.target_recall, random)
 
     place = _placement(nodes, index, depth, _ball_centres(few, threshold), threshold)
     placed = nodes.select("node", "weight", place.alias("place"))

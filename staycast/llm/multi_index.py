@@ -11,6 +11,7 @@ from itertools import islice
 import numpy as np
 
 KMEANS_ROUNDS = 12
+CALIBRATION_LINKS = 2_000
 _ROWS_AT_ONCE = 2_000
 
 
@@ -67,6 +68,21 @@ class MultiIndex:
             needed.append(depths)
         return int(np.quantile(np.concatenate(needed), recall, method="higher"))
 
+    def calibrate_depth(
+        self, sample: np.ndarray, threshold: float, recall: float, random: np.random.Generator
+    ) -> int:
+        """A depth that reaches ``recall`` on pairs turned to the threshold, and on real links.
+
+        Turned pairs alone flatter a codebook that has learned a few vectors by heart. The real
+        links are those within ``sample``, found by brute force.
+        """
+        depth = self.depth_for_recall(sample, turned_by(sample, threshold, random), recall)
+        links = np.flatnonzero(np.triu(sample @ sample.T >= threshold, 1))
+        if not len(links):
+            return depth
+        left, right = np.divmod(random.permutation(links)[:CALIBRATION_LINKS], len(sample))
+        return max(depth, self.depth_for_recall(sample[left], sample[right], recall))
+
 
 def turned_by(vectors: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
     """Each unit vector turned until it has exactly this cosine with itself.

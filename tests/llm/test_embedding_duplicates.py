@@ -30,6 +30,18 @@ def test_traversal_visits_cells_in_order_of_distance():
     assert (index.nearest_cells(vectors, 25) == expected).all()
 
 
+@pytest.mark.parametrize("pairs", [2, 4, 10])
+def test_depth_suffices_when_the_codebooks_know_every_vector(pairs):
+    for seed in range(20):
+        random = np.random.default_rng(seed)
+        base = unit(random.normal(size=(pairs, 64)))
+        vectors = np.vstack([base, turned_by(base, 0.905, random)])
+        index = MultiIndex.fit(vectors, 8, random)
+        cells = index.nearest_cells(vectors, index.calibrate_depth(vectors, 0.9, 0.95, random))
+        visits = (cells[:, :, None] == cells[:, 0]).any(axis=1)
+        assert (visits | visits.T)[true_links(vectors)].mean() >= 0.95
+
+
 @pytest.mark.parametrize("length", [2, 7, 64, 1_024])
 @pytest.mark.parametrize("threshold", [0.5, 0.9, 0.9999])
 def test_codes_never_rule_out_a_pair_at_the_threshold(length, threshold):
