@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from staycast.models.blocks import Block, Blocks, from_payload, records, to_payload
 from staycast.models.classifiers import Classifier, TreeEnsemble
-from staycast.models.growing import Forest, Grower, open_members
+from staycast.models.growing import Forest, Grower
+from staycast.models.node_rows import open_rows
 from staycast.models.stored_forest import BATCH_NODES, PIECE_SCHEMA, TRUNK, StoredForest
 from staycast.models.training import TrainingSets, trains
 from staycast.models.trees import OPEN, WAITING, path_to, route, rows_by_node, with_stem
@@ -96,20 +97,20 @@ def _grow_by_level(blocks: Blocks, growing: Growing) -> Growing:
 
 
 def _walk(growing: Growing, training_set: int, block: Block) -> Iterator[tuple]:
-    """For each tree that trains on the block: its key, the bins, its sample and where that ends."""
+    """For each tree that trains on the block: its key, its sample and where that ends."""
     bins = None
     for key, (grower, tree) in growing.items():
         if grower.training_set == training_set:
             bins = grower.binning.unpack(block["packed"]) if bins is None else bins
             rows, kinds = grower.sample(block["keys"], block["labels"])
-            yield key, bins, rows, kinds, route(tree, bins)[rows]
+            yield key, rows, kinds, route(tree, bins).take(rows)
 
 
 def _block_counts(growing: Growing, training_set: int, block: Block) -> Iterator[tuple]:
-    for key, bins, *sample in _walk(growing, training_set, block):
+    for key, *sample in _walk(growing, training_set, block):
         grower, tree = growing[key]
         slots, _ = grower.candidates(tree)
-        yield key, grower.count(slots, bins, open_members(tree, *sample))
+        yield key, grower.count(slots, open_rows(grower.binning, tree, block["packed"], *sample))
 
 
 def _add_level(
@@ -129,7 +130,7 @@ def _finish_and_store(blocks: Blocks, trunks: Growing) -> DataFrame:
     def send_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for training_set, payload in records(batches):
             block = from_payload(payload)
-            for key, _, rows, kinds, ends in _walk(trunks, training_set, block):
+            for key, rows, kinds, ends in _walk(trunks, training_set, block):
                 drawn = np.vstack([block["packed"].take(rows, axis=1), kinds])
                 pieces = [
                     {"tree": key, "node": node, "payload": to_payload(drawn.take(own, axis=1))}
