@@ -110,6 +110,7 @@ def test_boosting_survives_losing_its_cache_and_storing_its_margins(
 
     def sum_after_a_loss(self, *arguments):
         spark.catalog.clearCache()
+        self.cached.unpersist(blocking=True)
         return plain_sum(self, *arguments)
 
     monkeypatch.setattr(blocks.Blocks, "sum", sum_after_a_loss)
