@@ -1,9 +1,10 @@
 """Passes over cached blocks of training rows."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from staycast.models.blocks import BLOCK_SCHEMA, Blocks, to_payload
-from staycast.operators.sizing import local_table
+from staycast.operators.sizing import even_out, local_table
 from staycast.session import ship_package
 
 
@@ -23,3 +24,11 @@ def test_a_pass_plans_no_query_and_the_cache_is_released(spark, monkeypatch):
         assert blocks.sum_then(by_set, 3, lambda key, own: key + own.sum()) == {0: 120, 1: 151}
         assert blocks.cached.is_cached
     assert not blocks.cached.is_cached
+
+
+def test_blocks_of_one_partition_are_dealt_evenly_to_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    blocks = spark.range(0, 10 * cores, numPartitions=1)
+    shares = even_out(blocks, 100 + F.col("id") % 2).rdd.glom().collect()
+    assert [len(share) for share in shares] == [10] * cores
+    assert sorted(row for share in shares for row in share) == blocks.collect()
